@@ -1,6 +1,7 @@
 """General helpers for building column expressions."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names for ``selectExpr``, which builds wide selections much faster than ``select``."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]
@@ -27,6 +33,13 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
+def is_one_of(column: str, values: Collection) -> Column:
+    """``isin`` for long lists of labels, which reach the JVM in one call instead of one each."""
+    if values and all(isinstance(value, str) for value in values):
+        return F.expr(f"`{column}` IN ({', '.join(map(_text_literal, values))})")
+    return F.col(column).isin(*values)
+
+
 def is_true(condition: ColumnLike) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))
@@ -44,3 +57,8 @@ def computed_once(**columns: Column) -> Column:
     does not do so below a generator, and this one yields exactly one row.
     """
     return F.inline(F.array(F.struct(*named(columns))))
+
+
+def _text_literal(text: str) -> str:
+    """Quote text for Spark SQL, which also reads ``${...}`` as a variable."""
+    return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"

@@ -10,6 +10,7 @@ import numpy as np
 FITS_PER_BLOCK = 256
 ROBUSTNESS_PASSES = 15
 NEWTON_STEPS = 50
+SIGNIFICANT_BITS = 32
 NEGLIGIBLE = 1e-12
 
 
@@ -70,7 +71,7 @@ def season_and_trend(y: np.ndarray, period: int, trend_span: int) -> tuple[np.nd
     time = np.arange(len(y), dtype=float)
     cycle = period if len(y) > 2 * period else 1
     phase = np.arange(len(y)) % cycle
-    noise_floor = 1e-9 * max(np.abs(y).max(), NEGLIGIBLE)
+    noise_floor = np.ldexp(1.0, np.frexp(np.abs(y).max())[1] - SIGNIFICANT_BITS)
 
     trend = time * np.median(y[cycle:] - y[:-cycle]) / cycle
     season = np.array([np.median((y - trend)[step::cycle]) for step in range(cycle)])[phase]
@@ -82,8 +83,10 @@ def season_and_trend(y: np.ndarray, period: int, trend_span: int) -> tuple[np.nd
         season = (pattern - pattern.mean())[phase]
         blocks = _smoother_blocks(time, trend_span / len(y), degree=1, weights=weights)
         trend = np.concatenate([rows @ (y - season) for rows in blocks])
+    # Without this, rounding error alone would put some points of a perfect fit outside the fences.
+    season, trend = (np.rint(part / noise_floor) * noise_floor + 0.0 for part in (season, trend))
     remainder = y - season - trend
-    remainder[np.abs(remainder) < noise_floor] = 0.0
+    remainder[np.abs(remainder) <= noise_floor] = 0.0
     return season, y - season - remainder, remainder
 
 

@@ -9,7 +9,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.functions.columns import ColumnLike, as_column, first_match, is_true
+from beatlens.functions.columns import (
+    ColumnLike,
+    as_column,
+    first_match,
+    is_one_of,
+    is_true,
+    quoted,
+)
 from beatlens.functions.text import leading_letters, remove_first, snake_case, squish
 from beatlens.operators.joins import enrich
 
@@ -17,6 +24,15 @@ from beatlens.operators.joins import enrich
 Labels = Mapping[str, str] | DataFrame
 
 
+def pinned(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Evaluate existing columns once per row, in the manner of ``computed_once``."""
+    if not columns:
+        return df
+    others = quoted(name for name in df.columns if name not in columns)
+    barrier = f"inline(array(struct({', '.join(quoted(columns))})))"
+    return df.selectExpr(*others, barrier).selectExpr(*quoted(df.columns))
+
+
 def normalize_columns(
     df: DataFrame,
     lower: Sequence[str] = (),
@@ -48,7 +64,7 @@ def look_up(df: DataFrame, column: str, labels: Labels, into: str) -> DataFrame:
     olds_by_new: dict[str, list[str]] = {}
     for old, new in labels.items():
         olds_by_new.setdefault(new, []).append(old)
-    cases = [(F.col(column).isin(olds), new) for new, olds in olds_by_new.items()]
+    cases = [(is_one_of(column, olds), new) for new, olds in olds_by_new.items()]
     return df.withColumn(into, first_match(cases).cast("string"))
 
 
@@ -108,8 +124,8 @@ def select_cohort(
 ) -> DataFrame:
     """Keep the rows that pass every test. A null is in no list, so ``exclude`` keeps it."""
     tests = [
-        *(F.col(name).isin(*values) for name, values in (include or {}).items()),
-        *(~is_true(F.col(name).isin(*values)) for name, values in (exclude or {}).items()),
+        *(is_one_of(name, values) for name, values in (include or {}).items()),
+        *(~is_true(is_one_of(name, values)) for name, values in (exclude or {}).items()),
         *(F.col(name).isNotNull() for name in not_null),
         *(F.col(name).between(*bounds) for name, bounds in (between or {}).items()),
         *(F.col(name).rlike(pattern) for name, pattern in (matching or {}).items()),

@@ -1,6 +1,6 @@
 """Hit rates and the mix of outcomes. A ``hit`` column is boolean, and null when unknown."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike, is_true
 from beatlens.operators.aggregation import count_by, suppress_small, trim_by_quantile
-from beatlens.operators.joins import attach, fill_universe, level_table
+from beatlens.operators.joins import attach, fill_universe
 from beatlens.operators.periods import add_periods
-from beatlens.operators.ranking import is_highest, top_k
+from beatlens.operators.ranking import distinct_first, is_highest
 from beatlens.operators.rates import share_of_total
 from beatlens.operators.smoothing import loess_smooth
 from beatlens.runtime import materialize
@@ -41,28 +41,27 @@ def hit_rate(
     return with_hit_rate(hit_counts(events, hit, by), unknown)
 
 
-def outcome_mix(
-    events: DataFrame, category: str, outcome: str, levels: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """The count ``n`` and ``share`` of each outcome within each category, for the given levels.
+def outcome_mix(events: DataFrame, category: str, outcome: str, cells: DataFrame) -> DataFrame:
+    """The count ``n`` and ``share`` of each outcome within each category.
 
-    The ``commonest`` outcome is judged over all the events, listed or not. ``highest`` and
-    ``lowest`` mark the categories that use it most and least.
+    ``cells`` lists the combinations wanted, under any further keys. The ``commonest`` outcome is
+    judged over all events, listed or not; ``highest`` and ``lowest`` mark the categories that use
+    it most and least.
     """
-    counts = materialize(count_by(events, [category, outcome]))
-    overall = count_by(counts, [F.col(outcome).alias("modal")], weight="n")
-    modal = top_k(overall, "n", "modal", 1).select("modal")
-    listed = fill_universe(counts, level_table(events.sparkSession, **levels), [category, outcome])
+    by = cells.drop(category, outcome).columns
+    counts = materialize(count_by(events, cells.columns))
+    overall = count_by(counts, [*by, F.col(outcome).alias("modal")], weight="n")
+    modal = distinct_first(overall, by, [F.desc("n"), "modal"]).drop("n")
+    shares = share_of_total(fill_universe(counts, cells, cells.columns), "n", [*by, category])
     commonest = is_true(F.col(outcome) == F.col("modal"))
     modal_share = F.when(commonest, F.col("share"))
-    return attach(share_of_total(listed, "n", [category]), modal).select(
-        category,
-        outcome,
+    return attach(shares, modal, by).select(
+        *cells.columns,
         "n",
         "share",
         commonest.alias("commonest"),
-        is_highest(modal_share, [category]).alias("highest"),
-        is_highest(-modal_share, [category]).alias("lowest"),
+        is_highest(modal_share, [category], by).alias("highest"),
+        is_highest(-modal_share, [category], by).alias("lowest"),
     )
 
 

@@ -80,15 +80,16 @@ def order_levels(
     by_value: Column,
     first: Sequence[str] = (),
     last: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per level, with the aggregate ``by_value`` and a ``display_order`` from 1.
 
     Levels run from the highest aggregate down, between those pinned ``first`` and ``last``.
     """
-    levels = df.groupBy(column).agg(by_value)
+    levels = df.groupBy(*by, column).agg(by_value)
     pins = [*enumerate(first, -len(first)), *enumerate(last, 1)]
     pinned = first_match([(F.col(column) == level, place) for place, level in pins], 0)
-    order = Window.orderBy(pinned, levels[1].desc(), column)
+    order = Window.partitionBy(*by).orderBy(pinned, levels[-1].desc(), column)
     return levels.withColumn("display_order", F.row_number().over(order))
 
 

@@ -1,52 +1,138 @@
 """Point-in-polygon joins that neither shuffle nor regroup the points.
 
-The plane is cut into tiles, and each tile lists the areas that reach into it. Where no edge comes
-near a tile, the answer is settled when the index is built. Elsewhere the tile keeps the few edges
-that a ray cast eastwards from inside it could meet. A point then costs one hash lookup and a
-handful of multiplications, whether it comes from a table or a stream, and a location that holds
-a third of all rows is no hotter than any other.
+A polygon layer is first turned into one of two lookups, which give the same answers:
+
+* A ``Gazetteer`` lists the area of each known location. Where events are snapped to map points, the
+  geometry is done once per point and an event costs one hash lookup.
+* An ``AreaIndex`` lists the edges near each tile of the plane, and tests every event on the spot.
+  It serves streams, and events with too many distinct locations to list.
+
+Each is measured when it is built, and broadcast if it is small enough, so a location that holds a
+third of all rows is no hotter than any other. Both use the even-odd rule on a ray cast eastwards:
+borders belong to an area, holes do not, and where several areas qualify the lowest key wins.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatlens.functions.columns import ColumnLike, as_column, is_true
+from beatlens.functions.columns import is_true, quoted
 from beatlens.operators.aggregation import total
 from beatlens.operators.joins import enrich
-from beatlens.operators.spatial.shapes import ENDS, pointing_up
+from beatlens.operators.spatial.shapes import ENDS, RING_WEST, pointing_up
 from beatlens.runtime import materialize_measured
 
 TILE = ("tile_x", "tile_y")
-# Upper bounds on what Spark's row format spends on each part of the index, text aside.
-BYTES_PER_EDGE, BYTES_PER_AREA, BYTES_PER_KEY = 56, 128, 16
+# Upper bounds on what Spark's hash tables spend on each part of a lookup, text aside.
+BYTES_PER_ROW, BYTES_PER_KEY, BYTES_PER_EDGE = 128, 16, 56
 
 
 class Tiling(NamedTuple):
-    """A grid of rectangles. Its size affects speed only, never results."""
+    """A grid of rectangles that joins meet on. Its size affects speed only, never results."""
 
     width: float
     height: float
 
     @classmethod
     def suited_to(cls, edges: DataFrame) -> Self:
-        """Flat tiles about as high as a typical edge is long, which keeps rays short."""
+        """Flat tiles about as high as a typical edge is long, so that a ray meets few edges."""
         length = edges.agg(F.expr("avg(hypot(x2 - x1, y2 - y1))")).first()[0] or 1.0
         return cls(4 * length, length)
 
-    def column(self, x: ColumnLike) -> Column:
+    def column(self, x: str) -> str:
+        """SQL for the column of tiles holding ``x``."""
         return _tile_number(x, self.width)
 
-    def row(self, y: ColumnLike) -> Column:
+    def row(self, y: str) -> str:
+        """SQL for the row of tiles holding ``y``."""
         return _tile_number(y, self.height)
 
+    def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Add each point's tile."""
+        column, row = self.column(f"`{x}`"), self.row(f"`{y}`")
+        return points.selectExpr("*", f"{column} AS tile_x", f"{row} AS tile_y")
+
+    def cover(self, edges: DataFrame, west: str = "least(x1, x2)") -> DataFrame:
+        """Copy each edge to every tile of its bounding box, which may be stretched ``west``."""
+        rows = f"sequence({self.row('y1')}, {self.row('y2')})"
+        columns = f"sequence({self.column(west)}, {self.column('greatest(x1, x2)')})"
+        in_rows = edges.selectExpr("*", f"explode({rows}) AS tile_y")
+        return in_rows.selectExpr("*", f"explode({columns}) AS tile_x")
+
+
+@dataclass(frozen=True)
+class Layer:
+    """Polygons as ``edges``, with the ``keys`` that name each area and are given to its points."""
+
+    edges: DataFrame
+    keys: Sequence[str]
+    tiling: Tiling
+
+    @classmethod
+    def of(cls, edges: DataFrame, keys: Sequence[str]) -> Self:
+        """A layer whose tiles are sized from its own edges."""
+        return cls(edges, keys, Tiling.suited_to(edges))
+
+
+def containing_areas(locations: DataFrame, layer: Layer, count: int | None = None) -> DataFrame:
+    """Pair distinct rows that have an ``x`` and ``y`` with the keys of every area holding them.
+
+    Each edge goes to the tiles from which a ray could reach it. If the ``count`` of locations is
+    known and small they are broadcast; otherwise both sides are shuffled by tile.
+    """
+    edges = layer.edges
+    if RING_WEST not in edges.columns:
+        area_west = F.min(F.least("x1", "x2")).over(Window.partitionBy(*layer.keys))
+        edges = edges.withColumn(RING_WEST, area_west)
+    shadows = layer.tiling.cover(pointing_up(edges), west=RING_WEST)
+    tiled = layer.tiling.place(locations, "x", "y")
+    if count is None:
+        pairs = shadows.join(tiled.hint("merge"), list(TILE))
+    else:
+        pairs = enrich(shadows, tiled, TILE, True, measured_bytes=count * BYTES_PER_ROW)
+    rays = pairs.selectExpr("*", f"{_crosses('', 'x', 'y')} AS crosses")
+    return (
+        rays.where("crosses IS NOT FALSE")
+        .repartition("x", "y")
+        .groupBy(*locations.columns, *layer.keys)
+        .agg(F.expr("bool_or(crosses IS NULL) OR bit_xor(1) = 1").alias("is_held"))
+        .where("is_held")
+        .drop("is_held")
+    )
+
+
+@dataclass(frozen=True)
+class Gazetteer:
+    """The area of every listed location. A location that was not listed lies in none."""
+
+    places: DataFrame
+    keys: Sequence[str]
+    size_bytes: int
+
+    @classmethod
+    def build(cls, layer: Layer, locations: DataFrame, count: int | None = None) -> Self:
+        """Look up the distinct ``x``, ``y`` locations, of which there are ``count`` if known."""
+        held = containing_areas(locations, layer, count).groupBy("x", "y")
+        lowest = held.agg(F.min(F.struct(*layer.keys)).alias("area"))
+        places, measured = materialize_measured(
+            lowest.select("x", "y", "area.*"), size=total(_row_bytes(layer.keys))
+        )
+        return cls(places, layer.keys, measured["size"])
+
+    def look_up(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        places = self.places.toDF(x, y, *self.keys)
+        return enrich(points, places, [x, y], measured_bytes=self.size_bytes)
+
 
 @dataclass(frozen=True)
 class AreaIndex:
-    """A polygon layer prepared for containment tests, stored once and measured."""
+    """The areas that reach into each tile, with the edges that a ray from the tile could meet.
+
+    Where no edge comes near a tile, the answer is settled beforehand and no edges are kept.
+    """
 
     tiles: DataFrame
     tiling: Tiling
@@ -54,61 +140,59 @@ class AreaIndex:
     size_bytes: int
 
     @classmethod
-    def build(cls, edges: DataFrame, keys: Sequence[str], tiling: Tiling | None = None) -> Self:
-        """Index the areas named by ``keys``, which are also the columns that points will get."""
-        tiling = tiling or Tiling.suited_to(edges)
-        entries = _tile_entries(edges, keys, tiling)
-        text_bytes = F.octet_length(F.concat_ws("", *keys))
-        entry_bytes = BYTES_PER_AREA + BYTES_PER_KEY * len(keys) + text_bytes
-        tiles = entries.groupBy(*TILE).agg(
-            F.sort_array(F.collect_list(F.struct(*keys, "edges"))).alias("candidates"),
-            F.sum(entry_bytes + BYTES_PER_EDGE * F.zeroifnull(F.array_size("edges"))).alias("size"),
+    def build(cls, layer: Layer) -> Self:
+        edge_bytes = BYTES_PER_EDGE * F.zeroifnull(F.array_size("edges"))
+        candidates = F.sort_array(F.collect_list(F.struct(*layer.keys, "edges")))
+        tiles = (
+            _tile_entries(layer)
+            .groupBy(*TILE)
+            .agg(
+                candidates.alias("_candidates"),
+                F.sum(_row_bytes(layer.keys) + edge_bytes).alias("size"),
+            )
         )
         tiles, measured = materialize_measured(tiles, size=total("size"))
-        return cls(tiles.drop("size"), tiling, keys, measured["size"])
+        return cls(tiles.drop("size"), layer.tiling, layer.keys, measured["size"])
 
-    def with_candidates(self, points: DataFrame, x: ColumnLike, y: ColumnLike) -> DataFrame:
-        """Add the ``candidates`` of each point's tile: broadcast if the index is small enough."""
-        tiled = points.withColumns({"tile_x": self.tiling.column(x), "tile_y": self.tiling.row(y)})
-        return enrich(tiled, self.tiles, TILE, measured_bytes=self.size_bytes)
+    def look_up(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        tiled = self.tiling.place(points, x, y)
+        nearby = enrich(tiled, self.tiles, TILE, measured_bytes=self.size_bytes)
+        matches = f"filter(_candidates, _area -> {_holds('_area.edges', f'`{x}`', f'`{y}`')})"
+        found = nearby.selectExpr("*", f"explode_outer(slice({matches}, 1, 1)) AS _match")
+        return found.withColumns({key: F.col("_match")[key] for key in self.keys})
 
 
-def assign_area(
-    points: DataFrame, index: AreaIndex, x: str, y: str, every_match: bool = False
-) -> DataFrame:
-    """Add the keys of the area that each point lies in, or nulls if it lies in none.
+Lookup = Gazetteer | AreaIndex
 
-    Borders belong to an area and holes do not. Where several areas qualify the lowest key wins,
-    so each point stays one row, unless ``every_match`` asks for a row per area.
-    """
-    matches = f"filter(candidates, _area -> {_holds('_area.edges', f'`{x}`', f'`{y}`')})"
-    chosen = F.expr(matches if every_match else f"slice({matches}, 1, 1)")
-    found = index.with_candidates(points, x, y).withColumn("_match", F.explode_outer(chosen))
-    return found.select(*points.columns, *(F.col("_match")[key].alias(key) for key in index.keys))
+
+def assign_area(points: DataFrame, lookup: Lookup, x: str, y: str) -> DataFrame:
+    """Add the keys of the area that each point lies in, or nulls. Each point stays one row."""
+    return lookup.look_up(points, x, y).selectExpr(*quoted([*points.columns, *lookup.keys]))
 
 
 def geofence(
-    points: DataFrame, index: AreaIndex, x: str, y: str, applies_to: Column | None = None
+    points: DataFrame, lookup: Lookup, x: str, y: str, applies_to: Column | None = None
 ) -> DataFrame:
     """Keep the points that lie in some area. Rows outside ``applies_to`` pass untested."""
     tested = F.lit(True) if applies_to is None else is_true(applies_to)
-    inside = F.expr(f"exists(candidates, _area -> {_holds('_area.edges', f'`{x}`', f'`{y}`')})")
-    nearby = index.with_candidates(points, F.when(tested, F.col(x)), y)
-    return nearby.where(~tested | inside).select(*points.columns)
+    placed = lookup.look_up(points.withColumn("_x", F.when(tested, F.col(x))), "_x", y)
+    kept = placed.where(~tested | F.col(lookup.keys[0]).isNotNull())
+    return kept.selectExpr(*quoted(points.columns))
 
 
-def _tile_entries(edges: DataFrame, keys: Sequence[str], tiling: Tiling) -> DataFrame:
+def _tile_entries(layer: Layer) -> DataFrame:
     """One row per tile and area that reaches into it; ``edges`` is null if it covers the tile."""
-    banded = pointing_up(edges).select(
-        *keys,
-        F.explode(F.sequence(tiling.row("y1"), tiling.row("y2"))).alias("tile_y"),
-        tiling.column(F.least("x1", "x2")).alias("west"),
-        tiling.column(F.greatest("x1", "x2")).alias("east"),
-        *ENDS,
+    tiling, keys = layer.tiling, layer.keys
+    banded = pointing_up(layer.edges).selectExpr(
+        "*",
+        f"explode(sequence({tiling.row('y1')}, {tiling.row('y2')})) AS tile_y",
+        f"{tiling.column('least(x1, x2)')} AS west",
+        f"{tiling.column('greatest(x1, x2)')} AS east",
     )
     # One shuffle by row of tiles serves both this grouping and the later one by tile.
+    cores = banded.sparkSession.sparkContext.defaultParallelism
     bands = (
-        banded.repartition("tile_y")
+        banded.repartition(cores, "tile_y")
         .groupBy("tile_y", *keys)
         .agg(
             F.collect_list(F.struct(*ENDS, "west", "east")).alias("band"),
@@ -125,18 +209,28 @@ def _tile_entries(edges: DataFrame, keys: Sequence[str], tiling: Tiling) -> Data
     )
 
 
+def _crosses(edge: str, x: str, y: str) -> str:
+    """SQL for whether a point's eastward ray crosses an upward edge; null if it starts on it."""
+    x1, y1, x2, y2 = (f"{edge}{end}" for end in ENDS)
+    side = f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"
+    return f"""CASE
+        WHEN {y} < {y1} OR {y} > {y2} OR {x} > greatest({x1}, {x2}) THEN false
+        WHEN {x} < least({x1}, {x2}) OR {side} > 0 THEN {y} < {y2}
+        WHEN {side} < 0 THEN false
+        END"""
+
+
 def _holds(edges: str, x: str, y: str) -> str:
-    """SQL for the even-odd rule over upward edges. A point on an edge is held, as is any if null."""
-    side = f"""((_edge.x2 - _edge.x1) * ({y} - _edge.y1)
-              - (_edge.y2 - _edge.y1) * ({x} - _edge.x1))"""
-    return f"""coalesce(aggregate({edges}, false, (_inside, _edge) -> CASE
-        WHEN {y} < _edge.y1 OR {y} > _edge.y2 OR {x} > greatest(_edge.x1, _edge.x2) THEN _inside
-        WHEN {x} < least(_edge.x1, _edge.x2) OR {side} > 0 THEN _inside != ({y} < _edge.y2)
-        WHEN {side} < 0 THEN _inside
-        END), true)"""
+    """SQL for the even-odd rule over an array of edges. A null array holds every point."""
+    flip = f"(_inside, _edge) -> _inside != {_crosses('_edge.', x, y)}"
+    return f"coalesce(aggregate({edges}, false, {flip}), true)"
 
 
-def _tile_number(coordinate: ColumnLike, size: float) -> Column:
+def _tile_number(coordinate: str, size: float) -> str:
     """Null for NaN and for coordinates too large to lie in any tile."""
-    scaled = as_column(coordinate) / size
-    return F.when(F.abs(scaled) < 2**31 - 1, F.floor(scaled).cast("int"))
+    scaled = f"{coordinate} / {size}D"
+    return f"if(abs({scaled}) < {2**31 - 1}, int(floor({scaled})), NULL)"
+
+
+def _row_bytes(keys: Sequence[str]) -> Column:
+    return BYTES_PER_ROW + BYTES_PER_KEY * len(keys) + F.octet_length(F.concat_ws("", *keys))

@@ -4,40 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.operators.joins import stack
-from beatlens.operators.spatial.containment import TILE, AreaIndex, Tiling, assign_area
-from beatlens.operators.spatial.shapes import ENDS, RING
+from beatlens.operators.spatial.containment import TILE, Layer, containing_areas
+from beatlens.operators.spatial.shapes import ENDS
 
 
-def polygons_intersecting(
-    left: DataFrame, left_index: AreaIndex, right: DataFrame, right_index: AreaIndex
-) -> DataFrame:
+def polygons_intersecting(left: Layer, right: Layer) -> DataFrame:
     """The keys of every pair of areas that share a point, once each. Touching counts.
 
-    Each layer comes as its edges and its index, and the two must use different key names. Two
-    shapes meet if their edges do, which is an equi-join on tiles. Failing that, one holds a whole
-    shell of the other, and a single corner of each shell tells.
+    Two shapes meet if their edges do, which is an equi-join on tiles. Failing that, one holds a
+    whole shell of the other, and a single corner of each shell tells. The layers must come from
+    ``shape_edges`` and use different key names.
     """
-    pair = [*left_index.keys, *right_index.keys]
-    tiling = min(left_index.tiling, right_index.tiling)
-    ours = _by_tile(left, tiling).select(*TILE, *left_index.keys, F.struct(*ENDS).alias("a"))
-    theirs = _by_tile(right, tiling).select(*TILE, *right_index.keys, F.struct(*ENDS).alias("b"))
-    crossing = ours.join(theirs, list(TILE)).where(f"{_reaches('a', 'b')} AND {_reaches('b', 'a')}")
+    tiling = min(left.tiling, right.tiling)
+    ours = tiling.cover(left.edges).select(*TILE, *left.keys, F.struct(*ENDS).alias("a"))
+    theirs = tiling.cover(right.edges).select(*TILE, *right.keys, F.struct(*ENDS).alias("b"))
+    nearby = ours.join(theirs.hint("merge"), list(TILE))
     meetings = (
-        crossing,
-        _shells_inside(left, left_index, right_index),
-        _shells_inside(right, right_index, left_index),
+        nearby.where(f"{_reaches('a', 'b')} AND {_reaches('b', 'a')}"),
+        containing_areas(_shell_corners(left), right),
+        containing_areas(_shell_corners(right), left),
     )
-    return stack(*(meeting.select(*pair) for meeting in meetings)).distinct()
-
-
-def _by_tile(edges: DataFrame, tiling: Tiling) -> DataFrame:
-    columns = F.sequence(tiling.column("x1"), tiling.column("x2"))
-    rows = F.sequence(tiling.row("y1"), tiling.row("y2"))
-    return edges.withColumn("tile_x", F.explode(columns)).withColumn("tile_y", F.explode(rows))
+    return stack(*(meeting.select(*left.keys, *right.keys) for meeting in meetings)).distinct()
 
 
 def _reaches(edge: str, other: str) -> str:
-    """SQL that holds both ways round exactly when two segments share a point."""
+    """SQL that holds in both directions exactly when two segments share a point."""
 
     def side(end: int) -> str:
         return f"""signum(({other}.x2 - {other}.x1) * ({edge}.y{end} - {other}.y1)
@@ -48,8 +39,6 @@ def _reaches(edge: str, other: str) -> str:
         AND {side(1)} * {side(2)} <= 0"""
 
 
-def _shells_inside(edges: DataFrame, own: AreaIndex, other: AreaIndex) -> DataFrame:
-    shells = edges.where("ring = 0").groupBy(*own.keys, *RING)
-    corners = shells.agg(F.min("x1").alias("x"), F.min_by("y1", "x1").alias("y"))
-    placed = assign_area(corners, other, "x", "y", every_match=True)
-    return placed.where(F.col(other.keys[0]).isNotNull())
+def _shell_corners(layer: Layer) -> DataFrame:
+    first_edges = layer.edges.where("ring = 0 AND edge = 0")
+    return first_edges.selectExpr(*layer.keys, "polygon AS shell", "x1 AS x", "y1 AS y")

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from beatlens.functions.columns import computed_once
+from beatlens.functions.columns import quoted
+from beatlens.operators.spatial.shapes import RING_WEST
 
 
 class Ellipsoid(NamedTuple):
@@ -93,7 +93,7 @@ def project_edges(edges: DataFrame) -> DataFrame:
     """Convert a polygon layer to metres, vertex by vertex."""
     for end in (("x1", "y1"), ("x2", "y2")):
         edges = project(edges, end, end)
-    return edges
+    return edges.drop(RING_WEST)
 
 
 def _change_datum(source: Ellipsoid, target: Ellipsoid, direction: int) -> list[Stage]:
@@ -101,16 +101,16 @@ def _change_datum(source: Ellipsoid, target: Ellipsoid, direction: int) -> list[
     tx, ty, tz = (direction * metres for metres in SHIFT_METRES)
     rx, ry, rz = (direction * math.radians(seconds / 3600) for seconds in ROTATION_ARCSECONDS)
     scale = 1 + direction * SCALE_PER_MILLION / 1e6
-    flattening = source.eccentricity_squared
+    eccentricity2 = source.eccentricity_squared
     major, minor = target
     focal = major**2 - minor**2
     return [
         {"_sin": "sin(_lat)", "_cos": "cos(_lat)"},
-        {"_nu": f"{source.major} / sqrt(1 - {flattening} * _sin * _sin)"},
+        {"_nu": f"{source.major} / sqrt(1 - {eccentricity2} * _sin * _sin)"},
         {
             "_x": "_nu * _cos * cos(_lon)",
             "_y": "_nu * _cos * sin(_lon)",
-            "_z": f"_nu * _sin * {1 - flattening}",
+            "_z": f"_nu * _sin * {1 - eccentricity2}",
         },
         {
             "_x": f"{tx} + {scale} * _x - ({rz}) * _y + ({ry}) * _z",
@@ -130,12 +130,12 @@ def _change_datum(source: Ellipsoid, target: Ellipsoid, direction: int) -> list[
 
 def _curvature() -> list[Stage]:
     """The terms at ``_lat`` that the projection's series share in both directions."""
-    flattening = AIRY.eccentricity_squared
+    eccentricity2 = AIRY.eccentricity_squared
     return [
         {"_sin": "sin(_lat)", "_cos": "cos(_lat)"},
         {
-            "_nu": f"{AIRY.major * CENTRAL_SCALE} / sqrt(1 - {flattening} * _sin * _sin)",
-            "_eta2": f"{flattening / (1 - flattening)} * _cos * _cos",
+            "_nu": f"{AIRY.major * CENTRAL_SCALE} / sqrt(1 - {eccentricity2} * _sin * _sin)",
+            "_eta2": f"{eccentricity2 / (1 - eccentricity2)} * _cos * _cos",
             "_t": "_sin / _cos",
             "_t2": "_sin * _sin / (_cos * _cos)",
         },
@@ -153,14 +153,16 @@ def _meridian_arc() -> str:
 
 
 def _evaluate(df: DataFrame, stages: Sequence[Stage], results: Stage) -> DataFrame:
-    kept = df.drop(*results).columns
+    """Work through the stages, and emit the results from a generator as ``computed_once`` does."""
+    columns, kept = df.columns, [name for name in df.columns if name not in results]
     for stage in stages:
-        df = df.withColumns({name: _double_formula(sql) for name, sql in stage.items()})
-    return df.select(
-        *kept, computed_once(**{name: _double_formula(sql) for name, sql in results.items()})
-    )
+        columns = [name for name in columns if name not in stage]
+        df = df.selectExpr(*quoted(columns), *_assignments(stage))
+        columns += stage
+    return df.selectExpr(*quoted(kept), f"inline(array(struct({', '.join(_assignments(results))})))")
 
 
-def _double_formula(sql: str):
-    """Parse a formula whose fractional literals are doubles, which SQL would read as decimals."""
-    return F.expr(re.sub(r"(?<![\w`])\d+\.\d+(e[+-]?\d+)?", r"\g<0>D", sql))
+def _assignments(stage: Stage) -> list[str]:
+    """The stage as SQL, with fractional literals marked as doubles lest they be read as decimals."""
+    fraction = re.compile(r"(?<![\w`])\d+\.\d+(e[+-]?\d+)?")
+    return [fraction.sub(r"\g<0>D", formula) + f" AS `{name}`" for name, formula in stage.items()]

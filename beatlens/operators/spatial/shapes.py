@@ -9,23 +9,24 @@ from beatlens.operators.joins import attach
 
 ENDS = ("x1", "y1", "x2", "y2")
 RING = ("polygon", "ring")
+RING_WEST = "ring_west"
 BOUNDS = {"min_x": F.min, "min_y": F.min, "max_x": F.max, "max_y": F.max}
 
 
 def shape_edges(areas: DataFrame, keys: Sequence[str], shape: str = "shape") -> DataFrame:
-    """One row per edge of each area, with its ``polygon`` and ``ring``; ring 0 is the shell."""
+    """One row per edge of each area, numbered by ``polygon``, ``ring`` and ``edge`` from 0.
+
+    Ring 0 is the shell. ``ring_west`` is the least x of the edge's ring.
+    """
     polygons = areas.select(*keys, F.posexplode_outer(shape).alias("polygon", "rings"))
-    rings = polygons.select(*keys, "polygon", F.posexplode("rings").alias("ring", "corners"))
-    pairs = rings.select(
-        *keys,
-        *RING,
-        F.expr(
-            """inline(arrays_zip(slice(corners, 1, size(corners) - 1),
-                                 slice(corners, 2, size(corners) - 1))) AS (tail, head)"""
-        ),
+    tails, heads = (f"slice(corners, {start}, size(corners) - 1)" for start in (1, 2))
+    return (
+        polygons.selectExpr("*", "posexplode(rings) AS (ring, corners)")
+        .selectExpr("*", f"array_min(corners)[0] AS {RING_WEST}", f"{tails} AS a", f"{heads} AS b")
+        .selectExpr("*", "posexplode(arrays_zip(a, b)) AS (edge, ends)")
+        .selectExpr("*", "ends.a[0] AS x1", "ends.a[1] AS y1", "ends.b[0] AS x2", "ends.b[1] AS y2")
+        .drop("rings", "corners", "a", "b", "ends")
     )
-    ends = [F.col(corner)[axis] for corner in ("tail", "head") for axis in (0, 1)]
-    return pairs.select(*keys, *RING, *(end.alias(name) for name, end in zip(ENDS, ends)))
 
 
 def describe_shapes(areas: DataFrame, shape: str = "shape") -> DataFrame:
@@ -42,10 +43,10 @@ def describe_shapes(areas: DataFrame, shape: str = "shape") -> DataFrame:
 
 def pointing_up(edges: DataFrame) -> DataFrame:
     """Turn every edge to run upwards, so that neighbours describe a shared border identically."""
-    is_upward = F.expr("y1 < y2 OR (y1 = y2 AND x1 <= x2)")
+    is_upward = "y1 < y2 OR (y1 = y2 AND x1 <= x2)"
     opposites = zip(ENDS, ENDS[2:] + ENDS[:2])
     return edges.withColumns(
-        {end: F.when(is_upward, F.col(end)).otherwise(F.col(other)) for end, other in opposites}
+        {end: F.expr(f"if({is_upward}, {end}, {other})") for end, other in opposites}
     )
 
 

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatlens.functions.columns import is_one_of, quoted
 from beatlens.operators.cleaning import look_up
 from beatlens.operators.joins import fill_universe, level_table
 from beatlens.runtime import materialize
@@ -28,7 +29,7 @@ class OneOf:
     def test(self, df: DataFrame) -> tuple[DataFrame, Column]:
         """The table with anything the test needs, and whether a non-null value passes."""
         if not isinstance(self.labels, DataFrame):
-            return df, F.col(self.column).isin(*self.labels)
+            return df, is_one_of(self.column, self.labels)
         match = f"_listed_{self.column}"
         listed = self.labels.select(self.labels.columns[0], F.lit(True)).distinct()
         return look_up(df, self.column, listed, match), F.col(match).isNotNull()
@@ -64,7 +65,7 @@ def check_schema(df: DataFrame, types: Mapping[str, str]) -> None:
 def keep_valid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule."""
     tested, passes = _apply(df, rules)
-    return tested.where(reduce(and_, passes, F.lit(True))).select(*df.columns)
+    return tested.where(reduce(and_, passes, F.lit(True))).selectExpr(*quoted(df.columns))
 
 
 def with_failed_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -57,14 +57,12 @@ def trend_features(spark: SparkSession, data: Data) -> DataFrame:
 
 def weapons_anomaly_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Unusual months of weapons searches under each power, with the biggest spikes ranked."""
-    study = Study.open(spark, data)
-    months = weapons_months(study).withColumnRenamed("searches", "observed")
-    series = "month_start", "observed"
-    flags = smoothing.detect_anomalies(months, *series, MONTHS_PER_CYCLE, ["category"])
-    current = Period.quarter_of(study.last_month)
-    return smoothing.summarize_anomalies(flags, *series, current, ["category"]).select(
-        "category", *series, "timing", "remainder", "anomaly_kind", "spike_rank", "top_spike"
-    )
+    return _weapons_anomalies(Study.open(spark, data))
+
+
+def regional_weapons_anomalies(spark: SparkSession, data: Data) -> DataFrame:
+    """Each region's unusual months of weapons searches under each power."""
+    return _weapons_anomalies(Study.open(spark, data), REGION)
 
 
 def weapons_curves_without_anomalies(spark: SparkSession, data: Data) -> DataFrame:
@@ -75,3 +73,13 @@ def weapons_curves_without_anomalies(spark: SparkSession, data: Data) -> DataFra
     ordinary = F.when(~F.col("left_out"), F.col("observed"))
     curves = smoothing.loess_smooth(months, F.unix_date("month_start"), ordinary, ["category"])
     return curves.drop("band_low", "band_high")
+
+
+def _weapons_anomalies(study: Study, *by: str) -> DataFrame:
+    months = weapons_months(study, *by).withColumnRenamed("searches", "observed")
+    series, keys = ("month_start", "observed"), [*by, "category"]
+    flags = smoothing.detect_anomalies(months, *series, MONTHS_PER_CYCLE, keys)
+    current = Period.quarter_of(study.last_month)
+    return smoothing.summarize_anomalies(flags, *series, current, keys).select(
+        *keys, *series, "timing", "remainder", "anomaly_kind", "spike_rank", "top_spike"
+    )

@@ -13,7 +13,7 @@ from beatlens.operators.aggregation import (
     sum_by,
     with_total,
 )
-from beatlens.operators.cleaning import recode, refine_category, select_cohort
+from beatlens.operators.cleaning import recode, refine_category, select_cohort, split_hierarchy
 from beatlens.operators.joins import fill_universe, level_table, stack, with_levels
 from beatlens.operators.peers import compare_to_benchmark
 from beatlens.operators.ranking import is_highest, rank_of
@@ -59,16 +59,12 @@ def region_population(study: Study) -> DataFrame:
 
 def demographic_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The people searched in the year by gender, by age and by self-defined ethnicity."""
-    people = person_searches(Study.open(spark, data).year_searches())
-    not_stated = F.col("self_defined_ethnicity") == ETHNICITY_NOT_STATED
-    people = refine_category(people, "ethnic_group", [(not_stated, "not stated")], "ethnicity")
-    gender = F.when(F.col("gender").isin(*STRATA["sex"]), F.col("gender")).alias("gender")
-    counts = count_searches(people, gender, F.col("age_range").alias("age"), "ethnicity")
+    return _profile(Study.open(spark, data))
 
-    answers = counts.unpivot("searches", None, "breakdown", "label").dropna(subset=["label"])
-    stated = answers.withColumn("label", F.nullif("label", F.lit("not stated")))
-    shares = frequency_table(stated, "label", ["breakdown"], "searches", weight="searches")
-    return shares.fillna({"label": "not stated"})
+
+def regional_demographic_profile(spark: SparkSession, data: Data) -> DataFrame:
+    """The people searched in each region by gender, by age and by self-defined ethnicity."""
+    return _profile(Study.open(spark, data), REGION)
 
 
 def region_age_crosstab(spark: SparkSession, data: Data) -> DataFrame:
@@ -116,6 +112,26 @@ def disparity_to_reference_group(spark: SparkSession, data: Data) -> DataFrame:
     return minorities.withColumn("ratio_rank", rank_of("rate_ratio")).withColumnsRenamed(RATE_NAMES)
 
 
+def detailed_ethnicity_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """Search rates for each detailed ethnicity against its broad group, whose rate can hide them."""
+    study, label = Study.open(spark, data), "self_defined_ethnicity"
+    compared = {name: STRATA[name] for name in ("sex", "age_range")}
+    residents = select_cohort(city_population(study), include=compared)
+    table = rates.population_rates(
+        person_searches(study.year_searches()), residents, [*compared, label], report_by=[label]
+    )
+    named = split_hierarchy(table, label, into=("group", "ethnicity", "ethnic_group"))
+    return rates.relative_to_overall(named, ["ethnic_group"]).select(
+        "ethnic_group",
+        "ethnicity",
+        F.col("events").alias("searches"),
+        "people",
+        F.col("rate").alias("search_rate"),
+        F.col("overall_rate").alias("group_rate"),
+        "relative_rate",
+    )
+
+
 def regional_disparity_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Search rates by sex, age and ethnic group in each region, and in all regions together."""
     study = Study.open(spark, data)
@@ -168,6 +184,19 @@ def top_group_consensus(spark: SparkSession, data: Data) -> DataFrame:
     return rates.top_group_consensus(table, "category", attribute_sets, [REGION])
 
 
+def _profile(study: Study, *by: str) -> DataFrame:
+    people = select_cohort(person_searches(study.year_searches(*by)), not_null=by)
+    not_stated = F.col("self_defined_ethnicity") == ETHNICITY_NOT_STATED
+    people = refine_category(people, "ethnic_group", [(not_stated, "not stated")], "ethnicity")
+    gender = F.when(F.col("gender").isin(*STRATA["sex"]), F.col("gender")).alias("gender")
+    counts = count_searches(people, *by, gender, F.col("age_range").alias("age"), "ethnicity")
+
+    answers = counts.unpivot([*by, "searches"], None, "breakdown", "label").dropna(subset=["label"])
+    stated = answers.withColumn("label", F.nullif("label", F.lit("not stated")))
+    shares = frequency_table(stated, "label", [*by, "breakdown"], "searches", weight="searches")
+    return shares.fillna({"label": "not stated"})
+
+
 def _residents(population: DataFrame, areas: DataFrame) -> DataFrame:
     """The ``people`` in every stratum of each row of ``areas``; 0 where there are none."""
     strata = with_levels(areas, **STRATA)

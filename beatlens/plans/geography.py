@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.operators.joins import enrich, level_table
-from beatlens.operators.spatial.containment import AreaIndex, Tiling
+from beatlens.operators.spatial.containment import AreaIndex, Layer, Tiling
 from beatlens.operators.spatial.hexgrid import hex_grid
 from beatlens.operators.spatial.overlay import polygons_intersecting
 from beatlens.operators.spatial.projection import project_edges
 from beatlens.operators.spatial.shapes import shape_edges
 from beatlens.plans.terms import CITYWIDE
-from beatlens.runtime import concurrently, materialize, once
+from beatlens.runtime import materialize, once
 from beatlens.sources.geojson import parse_shape
 from beatlens.sources.inputs import Inputs
 
@@ -45,18 +45,18 @@ class Geography:
     @property
     def boroughs(self) -> DataFrame:
         """The boroughs that together are the city."""
-        return self._layer("borough").where(_is_in_city())
+        return self._named_areas("borough").where(_is_in_city())
 
     @property
     def wards(self) -> DataFrame:
         """The wards that the lookup assigns to a borough of the city, with that borough."""
         parents = self._inputs.read("ward_lookup").where(_is_in_city()).drop("ward_name")
-        return enrich(self._layer("ward"), parents, [WARD], matched_only=True)
+        return enrich(self._named_areas("ward"), parents, [WARD], matched_only=True)
 
     @property
     def neighbourhoods(self) -> DataFrame:
         """All neighbourhoods, including those beyond the city."""
-        return self._layer("neighbourhood")
+        return self._named_areas("neighbourhood")
 
     @property
     def regions(self) -> DataFrame:
@@ -67,38 +67,42 @@ class Geography:
     def regions_and_city(self) -> DataFrame:
         return self.regions.union(level_table(self._inputs.spark, region_name=[CITYWIDE]))
 
+    def scope(self, *by: str) -> DataFrame:
+        """The areas that a table reports on: each region if ``by`` names it, else just the city."""
+        return self.regions if REGION in by else level_table(self._inputs.spark)
+
     def with_region(self, areas: DataFrame) -> DataFrame:
         """Add the region of each row's ``borough_name``; null for a borough without one."""
         return enrich(areas, self._inputs.read("borough_regions"), ["borough_name"])
 
-    def edges(self, place: str) -> DataFrame:
-        """The edges, in degrees, of the areas that give searches the column ``place``."""
-        areas = {
-            BOROUGH: lambda: self.boroughs,
-            REGION: lambda: self.with_region(self.boroughs),
-            WARD: lambda: self.wards,
-            NEIGHBOURHOOD: lambda: self.neighbourhoods,
-        }[place]()
-        return shape_edges(areas, place_columns(place))
+    @once
+    def layer(self, place: str) -> Layer:
+        """The areas, in degrees, that give searches the column ``place``."""
+        if place == REGION:
+            areas, keys = self.with_region(self.boroughs), [BOROUGH, REGION]
+        elif place == BOROUGH:
+            areas, keys = self.boroughs, [BOROUGH]
+        elif place == WARD:
+            areas, keys = self.wards, [WARD]
+        elif place == NEIGHBOURHOOD:
+            areas, keys = self.neighbourhoods, [NEIGHBOURHOOD]
+        else:
+            raise ValueError(f"searches cannot be placed by {place!r}")
+        return Layer(shape_edges(areas, keys), keys, CITY_TILES)
 
     @once
     def index(self, place: str) -> AreaIndex:
-        """The index that tags points with ``place``."""
-        return AreaIndex.build(self.edges(place), place_columns(place), CITY_TILES)
+        """The lookup that can place any point at all by ``place``."""
+        return AreaIndex.build(self.layer(place))
 
     @once
     def edges_in_metres(self, place: str) -> DataFrame:
-        return materialize(project_edges(self.edges(place)))
+        return materialize(project_edges(self.layer(place).edges))
 
     @once
     def neighbourhoods_meeting(self, place: str) -> DataFrame:
         """Each neighbourhood with every borough that it meets, under the columns of ``place``."""
-        fine, coarse = concurrently(
-            self._inputs.spark, lambda: self.index(NEIGHBOURHOOD), lambda: self.index(place)
-        )
-        return materialize(
-            polygons_intersecting(self.edges(NEIGHBOURHOOD), fine, self.edges(place), coarse)
-        )
+        return materialize(polygons_intersecting(self.layer(NEIGHBOURHOOD), self.layer(place)))
 
     @property
     def city_neighbourhoods(self) -> DataFrame:
@@ -114,15 +118,10 @@ class Geography:
         edges = self.edges_in_metres(REGION).where(F.col(REGION).isNotNull())
         return hex_grid(edges, cell_size, [REGION])
 
-    def _layer(self, name: str) -> DataFrame:
+    def _named_areas(self, name: str) -> DataFrame:
         areas = self.areas(name).select("area_code", "area_name", "shape")
         return areas.toDF(f"{name}_code", f"{name}_name", "shape")
 
 
-def place_columns(place: str) -> list[str]:
-    """The columns that a search gets when it is placed by ``place``."""
-    return [BOROUGH, REGION] if place == REGION else [place]
-
-
 def _is_in_city() -> Column:
     return F.col(BOROUGH).startswith(CITY_CODE_PREFIX)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatlens.functions.columns import first_match
 from beatlens.operators.aggregation import complete_counts, frequency_table, with_total
 from beatlens.operators.cleaning import select_cohort
-from beatlens.operators.joins import enrich, level_table, with_levels
+from beatlens.operators.joins import enrich, with_levels
 from beatlens.operators.peers import peer_range
 from beatlens.operators.periods import fill_calendar
 from beatlens.operators.ranking import order_levels, rank_peers
@@ -42,10 +42,10 @@ def weapons_searches(searches: DataFrame) -> DataFrame:
 
 
 @once
-def weapons_months(study: Study) -> DataFrame:
-    """The monthly ``searches`` for weapons under each power."""
-    counts = count_searches(weapons_searches(study.searches()), "category", "month_start")
-    powers = level_table(study.spark, category=WEAPONS_POWERS)
+def weapons_months(study: Study, *by: str) -> DataFrame:
+    """The monthly ``searches`` for weapons under each power, citywide or by region."""
+    counts = count_searches(weapons_searches(study.searches(*by)), *by, "category", "month_start")
+    powers = with_levels(study.geography.scope(*by), category=WEAPONS_POWERS)
     return materialize(
         fill_calendar(counts, powers, "month_start", "month", FIRST_WEAPONS_MONTH, study.last_month)
     )
@@ -72,11 +72,12 @@ def object_shares(spark: SparkSession, data: Data) -> DataFrame:
 
 def object_index_series(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly searches for each main object, indexed to the first month with complete records."""
-    months = materialize(_object_months(Study.open(spark, data)))
-    order = order_levels(months, "object_group", F.sum("searches").alias("total")).drop("total")
-    charted = months.where(F.col("month_start") >= FIRST_COMPLETE_MONTH)
-    indexed = index_to_first(charted, "month_start", "searches", ["object_group"])
-    return enrich(indexed.drop("change_from_start"), order, ["object_group"])
+    return _object_index(Study.open(spark, data))
+
+
+def regional_object_index_series(spark: SparkSession, data: Data) -> DataFrame:
+    """Each region's monthly searches for each main object, indexed to a common starting month."""
+    return _object_index(Study.open(spark, data), REGION)
 
 
 def object_smooth_curves(spark: SparkSession, data: Data) -> DataFrame:
@@ -117,25 +118,12 @@ def weapons_share_trend(spark: SparkSession, data: Data) -> DataFrame:
 
 def weapons_power_trends(spark: SparkSession, data: Data) -> DataFrame:
     """The split, trend and typical growth of weapons searches with and without suspicion."""
-    study = Study.open(spark, data)
-    months, year = weapons_months(study), study.report_year
-    trends = linear_trend(
-        months.where(year.holds_day("month_start")),
-        year.month_number("month_start"),
-        "searches",
-        ["category"],
-        searches=F.sum("searches"),
-    )
-    growth = typical_growth(months, "month_start", "searches", ["category"], last_n=year.months)
-    return enrich(share_of_total(trends, "searches"), growth, ["category"]).select(
-        "category",
-        "searches",
-        "share",
-        "slope",
-        "p_value",
-        "direction",
-        F.col("growth").alias("median_growth"),
-    )
+    return _power_trends(Study.open(spark, data))
+
+
+def regional_weapons_power_trends(spark: SparkSession, data: Data) -> DataFrame:
+    """Each region's split, trend and growth of weapons searches with and without suspicion."""
+    return _power_trends(Study.open(spark, data), REGION)
 
 
 def object_peer_ranges(spark: SparkSession, data: Data) -> DataFrame:
@@ -178,7 +166,36 @@ def section60_share_by_region(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _object_months(study: Study) -> DataFrame:
-    counts = count_searches(study.searches(), "object_group", "month_start")
-    objects = level_table(study.spark, object_group=MAIN_OBJECTS)
+def _object_months(study: Study, *by: str) -> DataFrame:
+    counts = count_searches(study.searches(*by), *by, "object_group", "month_start")
+    objects = with_levels(study.geography.scope(*by), object_group=MAIN_OBJECTS)
     return fill_calendar(counts, objects, "month_start", "month", FIRST_MONTH, study.last_month)
+
+
+def _object_index(study: Study, *by: str) -> DataFrame:
+    months, keys = materialize(_object_months(study, *by)), [*by, "object_group"]
+    order = order_levels(months, "object_group", F.sum("searches").alias("total"), by=by)
+    charted = months.where(F.col("month_start") >= FIRST_COMPLETE_MONTH)
+    indexed = index_to_first(charted, "month_start", "searches", keys)
+    return enrich(indexed, order, keys).drop("change_from_start", "total")
+
+
+def _power_trends(study: Study, *by: str) -> DataFrame:
+    months, year, keys = weapons_months(study, *by), study.report_year, [*by, "category"]
+    trends = linear_trend(
+        months.where(year.holds_day("month_start")),
+        year.month_number("month_start"),
+        "searches",
+        keys,
+        searches=F.sum("searches"),
+    )
+    growth = typical_growth(months, "month_start", "searches", keys, last_n=year.months)
+    return enrich(share_of_total(trends, "searches", by), growth, keys).select(
+        *keys,
+        "searches",
+        "share",
+        "slope",
+        "p_value",
+        "direction",
+        F.col("growth").alias("median_growth"),
+    )

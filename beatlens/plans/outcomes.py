@@ -18,6 +18,7 @@ from beatlens.operators.periods import fill_calendar
 from beatlens.operators.ranking import rank_of
 from beatlens.operators.rates import share_of_total
 from beatlens.operators.series import moving_average
+from beatlens.operators.smoothing import loess_smooth
 from beatlens.operators.trends import baseline_vs_recent, linear_trend
 from beatlens.plans.disparity import cohort
 from beatlens.plans.geography import REGION
@@ -68,18 +69,20 @@ def hit_rates_by_category(spark: SparkSession, data: Data) -> DataFrame:
 
 def hit_rate_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the hit rate of each kind of search rose or fell over the year."""
-    study = Study.open(spark, data)
-    monthly = hit_rate(study.year_searches(), "hit", ["category", "month_start"])
-    monthly = enrich(level_table(spark, category=CATEGORIES), monthly, ["category"])
-    month_number = study.report_year.month_number("month_start")
-    return linear_trend(monthly, month_number, "hit_rate", ["category"]).select(
-        "category",
-        F.col("points").alias("months_used"),
-        "slope",
-        "std_error",
-        "p_value",
-        "direction",
-    )
+    return _hit_rate_trends(Study.open(spark, data))
+
+
+def regional_hit_rate_trends(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether the hit rate of each kind of search rose or fell over the year, in each region."""
+    return _hit_rate_trends(Study.open(spark, data), REGION)
+
+
+def hit_rate_smooth_curves(spark: SparkSession, data: Data) -> DataFrame:
+    """Each kind of search's monthly hit rate over the whole history, with a smooth curve."""
+    decided = select_cohort(Study.open(spark, data).searches(), not_null=["category", "hit"])
+    monthly = hit_rate(decided, "hit", ["category", "month_start"]).drop("events")
+    curves = loess_smooth(monthly, F.unix_date("month_start"), "hit_rate", ["category"])
+    return curves.drop("band_low", "band_high")
 
 
 def hit_rate_moving_average(spark: SparkSession, data: Data) -> DataFrame:
@@ -117,10 +120,12 @@ def hit_rate_baseline_vs_recent(spark: SparkSession, data: Data) -> DataFrame:
 
 def outcome_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Which formal action follows each kind of search, and where the commonest is used most."""
-    hits = Study.open(spark, data).year_searches().where("hit")
-    levels = {"category": CATEGORIES, "outcome": FORMAL_OUTCOMES}
-    mix = outcomes.outcome_mix(hits, "category", "outcome", levels)
-    return mix.withColumnRenamed("n", "searches")
+    return _outcome_mix(Study.open(spark, data))
+
+
+def regional_outcome_mix(spark: SparkSession, data: Data) -> DataFrame:
+    """Which formal action follows each kind of search in each region."""
+    return _outcome_mix(Study.open(spark, data), REGION)
 
 
 def implausible_outcomes(spark: SparkSession, data: Data) -> DataFrame:
@@ -149,14 +154,12 @@ def hit_rates_by_ethnicity(spark: SparkSession, data: Data) -> DataFrame:
 
 def outcome_gap_model(spark: SparkSession, data: Data) -> DataFrame:
     """Whether searches of Asian or Black people have other hit rates than those of White people."""
-    searches = Study.open(spark, data).year_searches()
-    return _outcome_gaps(searches, level_table(spark), ["Asian", "Black"]).drop("known")
+    return _outcome_gaps(Study.open(spark, data), ["Asian", "Black"]).drop("known")
 
 
 def regional_outcome_gap_model(spark: SparkSession, data: Data) -> DataFrame:
     """Whether hit rates for Asian, Black and Mixed people differ from White people's, by region."""
-    study = Study.open(spark, data)
-    return _outcome_gaps(study.year_searches(REGION), study.geography.regions, MINORITY_GROUPS)
+    return _outcome_gaps(Study.open(spark, data), MINORITY_GROUPS, REGION)
 
 
 def outcome_odds_model(spark: SparkSession, data: Data) -> DataFrame:
@@ -200,12 +203,28 @@ def volume_yield_curve(spark: SparkSession, data: Data) -> DataFrame:
     return curve.withColumnsRenamed({"events": "searches", "smooth": "fitted"})
 
 
-def _outcome_gaps(searches: DataFrame, areas: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _hit_rate_trends(study: Study, *by: str) -> DataFrame:
+    keys = [*by, "category"]
+    monthly = hit_rate(study.year_searches(*by), "hit", [*keys, "month_start"])
+    monthly = enrich(with_levels(study.geography.scope(*by), category=CATEGORIES), monthly, keys)
+    month_number = study.report_year.month_number("month_start")
+    return linear_trend(monthly, month_number, "hit_rate", keys).select(
+        *keys, F.col("points").alias("months_used"), "slope", "std_error", "p_value", "direction"
+    )
+
+
+def _outcome_mix(study: Study, *by: str) -> DataFrame:
+    cells = with_levels(study.geography.scope(*by), category=CATEGORIES, outcome=FORMAL_OUTCOMES)
+    mix = outcomes.outcome_mix(study.year_searches(*by).where("hit"), "category", "outcome", cells)
+    return mix.withColumnRenamed("n", "searches")
+
+
+def _outcome_gaps(study: Study, groups: Sequence[str], *by: str) -> DataFrame:
     """Each area's contrasts per category; hit rates are said to vary if most are significant."""
-    keys = [*areas.columns, "category"]
+    searches, keys = study.year_searches(*by), [*by, "category"]
     gaps = models.outcome_gap_model(searches, "hit", "ethnic_group", BASELINE_ETHNIC_GROUP, keys)
-    contrasts = with_levels(areas, category=CATEGORIES, ethnic_group=groups)
+    contrasts = with_levels(study.geography.scope(*by), category=CATEGORIES, ethnic_group=groups)
     table = enrich(contrasts, gaps, contrasts.columns).fillna({"known": 0, "significant": False})
-    area = Window.partitionBy(*areas.columns)
+    area = Window.partitionBy(*by)
     varies = 2 * F.count_if("significant").over(area) > F.count("*").over(area)
     return table.withColumn("varies", varies)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.columns import first_match
 from beatlens.functions.dates import utc_midnight
-from beatlens.functions.text import leading_letters
 from beatlens.operators.cleaning import (
     classify_by_pattern,
+    look_up,
     normalize_columns,
+    pinned,
     recode,
     refine_category,
 )
 from beatlens.operators.periods import add_periods
-from beatlens.operators.spatial.containment import AreaIndex, assign_area, geofence
+from beatlens.operators.spatial.containment import Lookup, assign_area, geofence
 from beatlens.operators.validation import (
     Between,
     OneOf,
@@ -71,7 +72,7 @@ QUARANTINE_COLUMNS = (*RECORD_TYPES, "failed_rules")
 
 def with_force(raw: DataFrame, path: str) -> DataFrame:
     """Add the ``police_force`` that a file's path names; null for forces outside the city."""
-    return classify_by_pattern(raw, path, FORCES, "police_force")
+    return pinned(classify_by_pattern(raw, path, FORCES, "police_force"), ["police_force"])
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
@@ -91,37 +92,54 @@ def record_rules(vocabulary: Vocabulary) -> list[Rule]:
     ]
 
 
-def to_searches(
-    records: DataFrame, vocabulary: Vocabulary, city: AreaIndex, layers: Sequence[AreaIndex] = ()
-) -> DataFrame:
-    """The searches among the records, each tagged with its area in every one of ``layers``."""
+def accept_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The valid records from 2018 on, with harmonised labels."""
     check_schema(records, RECORD_TYPES)
-    valid = keep_valid(records.where(_is_recent()), record_rules(vocabulary))
-    return _locate(_harmonise(valid, vocabulary), _works_nationwide(), city, layers)
+    recent = pinned(records.where(_is_recent()), CASELESS_LABELS)
+    return _harmonise(keep_valid(recent, record_rules(vocabulary)), vocabulary)
 
 
-def screen_records(
-    records: DataFrame, vocabulary: Vocabulary, city: AreaIndex, layers: Sequence[AreaIndex] = ()
-) -> DataFrame:
-    """The rows of ``to_searches`` together with the invalid records, so that one pass stores both.
+def screen_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of ``accept_records`` with the invalid ones, so that one pass can store both.
 
-    Invalid records keep their own values and have ``failed_rules``, which is null for searches.
+    Invalid records keep their own values and have ``failed_rules``, which is null for the rest.
     """
     check_schema(records, RECORD_TYPES)
-    is_valid = F.col("failed_rules").isNull()
-    checked = with_failed_rules(records, record_rules(vocabulary)).where(~is_valid | _is_recent())
-    harmonised = _harmonise(checked.withColumn("_raw", F.struct(*REWRITTEN_LABELS)), vocabulary)
+    checked = with_failed_rules(pinned(records, CASELESS_LABELS), record_rules(vocabulary))
+    kept = pinned(checked, ["failed_rules"]).where(is_quarantined() | _is_recent())
+    harmonised = _harmonise(kept.withColumn("_raw", F.struct(*REWRITTEN_LABELS)), vocabulary)
     for name in REWRITTEN_LABELS:
-        harmonised = refine_category(harmonised, name, [(~is_valid, F.col("_raw")[name])])
-    return _locate(harmonised.drop("_raw"), is_valid & _works_nationwide(), city, layers)
+        harmonised = refine_category(harmonised, name, [(is_quarantined(), F.col("_raw")[name])])
+    return harmonised.drop("_raw")
 
 
-def _is_recent() -> Column:
-    return F.col("searched_at") >= utc_midnight(FIRST_MONTH)
+def place_in_city(df: DataFrame, city: Lookup, layers: Sequence[Lookup] = ()) -> DataFrame:
+    """Turn accepted records into searches, tagged with their area in each of ``layers``.
+
+    The transport force works nationwide, so its records must lie in the ``city``. The other forces
+    need no coordinates, and quarantined rows pass through.
+    """
+    must_be_inside = F.col("police_force") == TRANSPORT_POLICE
+    if "failed_rules" in df.columns:
+        must_be_inside &= ~is_quarantined()
+    others = [layer for layer in layers if layer is not city]
+    if len(others) == len(layers):
+        df = geofence(df, city, *POSITION, applies_to=must_be_inside)
+    else:
+        df = assign_area(df, city, *POSITION)
+        df = df.where(~must_be_inside | F.col(city.keys[0]).isNotNull())
+    for layer in others:
+        df = assign_area(df, layer, *POSITION)
+    return df
+
 
+def is_quarantined() -> Column:
+    """Whether a row of ``screen_records`` is invalid."""
+    return F.col("failed_rules").isNotNull()
 
-def _works_nationwide() -> Column:
-    return F.col("police_force") == TRANSPORT_POLICE
+
+def _is_recent() -> Column:
+    return F.col("searched_at") >= utc_midnight(FIRST_MONTH)
 
 
 def _under_section(number: int) -> Column:
@@ -139,21 +157,7 @@ def _harmonise(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     derived = {
         "category": first_match(categories),
         "hit": F.when(outcome != UNKNOWN, outcome != "no further action"),
-        "ethnic_group": leading_letters("self_defined_ethnicity"),
     }
-    return add_periods(df.withColumns(derived), "searched_at", {"month_start": "month"})
-
-
-def _locate(
-    df: DataFrame, must_be_inside: Column, city: AreaIndex, layers: Sequence[AreaIndex]
-) -> DataFrame:
-    """Tag the rows with their areas, testing against the city only once if it is among them."""
-    others = [layer for layer in layers if layer is not city]
-    if len(others) == len(layers):
-        df = geofence(df, city, *POSITION, applies_to=must_be_inside)
-    else:
-        df = assign_area(df, city, *POSITION)
-        df = df.where(~must_be_inside | F.col(city.keys[0]).isNotNull())
-    for layer in others:
-        df = assign_area(df, layer, *POSITION)
-    return df
+    ethnic_groups = vocabulary.first_words("self_defined_ethnicity")
+    df = look_up(df.withColumns(derived), "self_defined_ethnicity", ethnic_groups, "ethnic_group")
+    return add_periods(df, "searched_at", {"month_start": "month"})

@@ -61,7 +61,12 @@ HEADLINE_NAMES = {
 TOP_OBJECT = ("top_object", "top_object_share")
 
 
-def city_annual_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def city_annual_report(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    sections: Sequence[Section] = CITY_SECTIONS,
+) -> DataFrame:
     """The main report: the latest twelve months' headlines, stored with all its sections.
 
     The raw records are validated, placed and stored once, and the sections then run side by side
@@ -74,8 +79,8 @@ def city_annual_report(spark: SparkSession, data: Data, output: str | None = Non
     def store(section: Section) -> None:
         write_table(section(spark, study), f"{folder}/{section.__name__}")
 
-    sections = [partial(store, section) for section in CITY_SECTIONS]
-    headlines, *_ = concurrently(spark, lambda: materialize(_city_headlines(study)), *sections)
+    writers = [partial(store, section) for section in sections]
+    headlines, *_ = concurrently(spark, lambda: materialize(_city_headlines(study)), *writers)
     return write_table(headlines, f"{folder}/headlines")
 
 
@@ -96,6 +101,7 @@ def regional_reports(
     data: Data,
     output: str | None = None,
     regions: Sequence[str] | None = None,
+    sections: Sequence[Section] = REGION_SECTIONS,
 ) -> DataFrame:
     """The report of every police region, or of those listed, with the city as its benchmark.
 
@@ -116,9 +122,9 @@ def regional_reports(
     def store(section: Section) -> None:
         deal_out(section(spark, study), section.__name__)
 
-    sections = [partial(store, section) for section in REGION_SECTIONS]
+    writers = [partial(store, section) for section in sections]
     headlines, *_ = concurrently(
-        spark, lambda: materialize(_region_headlines(study, names)), *sections
+        spark, lambda: materialize(_region_headlines(study, names)), *writers
     )
     deal_out(headlines, "headlines")
     return headlines

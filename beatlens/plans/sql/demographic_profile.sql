@@ -1,16 +1,2 @@
--- uses: year_searches
-WITH people AS (
-    SELECT if(gender IN ('male', 'female'), gender, NULL) AS gender, age_range AS age,
-        if(self_defined_ethnicity = 'Other ethnic group - Not stated', 'not stated', ethnic_group)
-            AS ethnicity
-    FROM year_searches
-    WHERE search_type <> 'Vehicle search'
-), counts AS (
-    SELECT breakdown, label, count(*) AS searches, if(label = 'not stated', NULL, count(*)) AS stated
-    FROM (UNPIVOT people ON gender, age, ethnicity INTO NAME breakdown VALUE label)
-    GROUP BY breakdown, label
-)
-SELECT breakdown, label, searches, searches / sum(searches) OVER w AS share,
-    stated / sum(stated) OVER w AS valid_share
-FROM counts
-WINDOW w AS (PARTITION BY breakdown)
+-- uses: profiles
+SELECT * EXCLUDE (region_name) FROM profiles WHERE region_name = 'Citywide'

@@ -1,21 +1,6 @@
 -- uses: object_index_series
-WITH pairs AS (
-    SELECT object_group, here.month_start, here.searches, other.searches AS y,
-        other.month_start - here.month_start AS gap,
-        list_sort(list(abs(gap)) OVER w)[3 * count(*) OVER w // 4] AS radius,
-        gap / radius AS u, pow(1 - pow(abs(u), 3), 3) AS w
-    FROM object_index_series AS here JOIN object_index_series AS other USING (object_group)
-    WINDOW w AS (PARTITION BY object_group, here.month_start)
-), moments AS (
-    SELECT object_group, month_start, sum(w) AS m0, sum(w * u) AS m1, sum(w * u ^ 2) AS m2,
-        sum(w * u ^ 3) AS m3, sum(w * u ^ 4) AS m4, sum(w * y) AS y0, sum(w * y * u) AS y1,
-        sum(w * y * u ^ 2) AS y2
-    FROM pairs
-    WHERE abs(gap) < radius
-    GROUP BY ALL
-    HAVING count(*) >= 3
+WITH points AS (
+    SELECT *, object_group AS series, searches AS y FROM object_index_series
 )
-SELECT object_group, month_start, searches,
-    (y0 * (m2 * m4 - m3 * m3) - y1 * (m1 * m4 - m2 * m3) + y2 * (m1 * m3 - m2 * m2))
-    / (m0 * (m2 * m4 - m3 * m3) - m1 * (m1 * m4 - m2 * m3) + m2 * (m1 * m3 - m2 * m2)) AS smooth
-FROM object_index_series LEFT JOIN moments USING (object_group, month_start)
+SELECT object_group, month_start, searches, smooth
+FROM points LEFT JOIN {{local_quadratic(points)}} USING (series, month_start)

@@ -1,24 +1,2 @@
--- uses: year_searches, categories
-WITH mix AS (
-    SELECT category, outcome, count(record_id) AS searches,
-        searches / nullif(sum(count(record_id)) OVER (PARTITION BY category), 0) AS share,
-        outcome IN (
-            SELECT outcome FROM year_searches WHERE hit
-            GROUP BY outcome ORDER BY count(*) DESC, outcome LIMIT 1
-        ) AS commonest
-    FROM (
-        SELECT category,
-            unnest(['arrest', 'charged by post', 'fixed penalty', 'community/local resolution'])
-                AS outcome
-        FROM categories
-    ) LEFT JOIN year_searches USING (category, outcome)
-    GROUP BY category, outcome
-), contenders AS (
-    SELECT * FROM mix WHERE commonest AND share IS NOT NULL
-)
-SELECT *,
-    commonest AND category IN (SELECT category FROM contenders ORDER BY -share, category LIMIT 1)
-        AS highest,
-    commonest AND category IN (SELECT category FROM contenders ORDER BY share, category LIMIT 1)
-        AS lowest
-FROM mix
+-- uses: outcome_shares
+SELECT * EXCLUDE (region_name) FROM outcome_shares WHERE region_name = 'Citywide'

@@ -1,18 +1,2 @@
--- uses: months, categories
-WITH series AS (
-    SELECT category, 12 - ago AS x, count(*) FILTER (object_of_search <> 'crossbows') AS y
-    FROM (SELECT * FROM categories, months WHERE month_start >= DATE '2018-06-01')
-    LEFT JOIN placed_searches USING (category, month_start)
-    WHERE starts_with(category, 'weapons')
-    GROUP BY ALL
-), points AS (
-    SELECT * FROM series WHERE x >= 1
-), growth AS (
-    SELECT points.category, median((points.y - earlier.y) / nullif(earlier.y, 0)) AS median_growth
-    FROM points
-    LEFT JOIN series AS earlier ON earlier.category = points.category AND earlier.x = points.x - 1
-    GROUP BY ALL
-)
-SELECT category, sy::BIGINT AS searches, sy / nullif(sum(sy) OVER (), 0) AS share, slope, p_value,
-    direction, median_growth
-FROM {{line_fit(points)}} JOIN growth USING (category)
+-- uses: power_trends
+SELECT * EXCLUDE (region_name) FROM power_trends WHERE region_name = 'Citywide'

@@ -1,32 +1,43 @@
 """The data behind a set of reports, with the groundwork that they share done once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike
-from beatlens.functions.dates import Period
+from beatlens.functions.dates import Period, period_start, utc_date
 from beatlens.operators.aggregation import count_by
-from beatlens.operators.periods import reporting_window
-from beatlens.operators.spatial.containment import AreaIndex, assign_area
+from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_area
 from beatlens.plans.geography import BOROUGH, REGION, Geography
 from beatlens.plans.records import (
     POSITION,
     QUARANTINE_COLUMNS,
+    accept_records,
     clean_records,
+    is_quarantined,
+    place_in_city,
     screen_records,
-    to_searches,
 )
 from beatlens.plans.terms import Vocabulary
-from beatlens.runtime import concurrently, once
+from beatlens.runtime import concurrently, materialize_measured, once
 from beatlens.sources.inputs import Inputs
 from beatlens.sources.tables import Target, read_table, table_notes, write_split
 
 YEAR = "search_year"
+MAX_LISTED_LOCATIONS = 500_000
+
+
+class Census(NamedTuple):
+    """What one narrow pass over the records finds: their distinct locations and their last month."""
+
+    locations: DataFrame
+    count: int
+    last_month: date | None
 
 
 class Study:
@@ -35,13 +46,22 @@ class Study:
     Every job takes either an input folder or a study. Give several jobs the same study and they
     share its groundwork; give them a ``stored`` one and they also stop re-reading the raw records.
     ``records`` can replace the cleaned ``search_records`` input.
+
+    Records are snapped to map points, so each distinct location is placed just once. Beyond
+    ``max_listed_locations`` of them, every record is tested against the boundaries instead.
     """
 
-    def __init__(self, inputs: Inputs, records: DataFrame | None = None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        records: DataFrame | None = None,
+        max_listed_locations: int = MAX_LISTED_LOCATIONS,
+    ):
         self.spark = inputs.spark
         self.inputs = inputs
         self.geography = Geography(inputs)
         self._records = records
+        self._max_listed_locations = max_listed_locations
 
     @staticmethod
     def open(spark: SparkSession, data: "Data") -> "Study":
@@ -61,10 +81,11 @@ class Study:
         return Vocabulary(self.inputs.read("label_map"))
 
     @property
-    @once
     def report_year(self) -> Period:
         """The twelve months that end with the latest record's, never with today's."""
-        return reporting_window(self.records, "searched_at")
+        if self._census.last_month is None:
+            raise ValueError("no record has a date, so there is no period to report on")
+        return Period.ending(self._census.last_month, 12)
 
     @property
     def last_month(self) -> date:
@@ -73,42 +94,59 @@ class Study:
     def searches(self, *places: str, period: Period | None = None) -> DataFrame:
         """The searches of ``period``, or all, with the named place columns.
 
-        Nothing is shuffled or stored: each row is checked, placed and relabelled as it is scanned.
+        No search is shuffled or stored: each is checked, relabelled and placed as it is scanned.
         """
-        groundwork = self.groundwork(places)
-        records = self.records.where(period.holds_time("searched_at")) if period else self.records
-        return to_searches(records, *groundwork)
+        searches = self._searches(*places)
+        return searches.where(period.holds_time("searched_at")) if period else searches
 
     def year_searches(self, *places: str) -> DataFrame:
         """The searches of the report year, with the named place columns."""
-        concurrently(self.spark, lambda: self.groundwork(places), lambda: self.report_year)
-        return self.searches(*places, period=self.report_year)
-
-    def groundwork(self, places: Sequence[str]) -> tuple[Vocabulary, AreaIndex, list[AreaIndex]]:
-        """What turns records into placed searches: the vocabulary, the city and the layers."""
-        city = REGION if REGION in places else BOROUGH
-        indexes = [partial(self.geography.index, place) for place in (city, *places)]
-        vocabulary, city_index, *layers = concurrently(
-            self.spark, lambda: self.vocabulary, *indexes
-        )
-        return vocabulary, city_index, layers
+        return self._searches(*places).where(self.report_year.holds_time("searched_at"))
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         """Write the ``searches`` and ``quarantine`` tables in one pass, and read from there on."""
-        groundwork, last_month = concurrently(
-            self.spark, lambda: self.groundwork(places), lambda: self.last_month
-        )
-        screened = screen_records(self.records, *groundwork)
-        is_valid = F.col("failed_rules").isNull()
-        screened = screened.withColumn(YEAR, F.when(is_valid, F.year("month_start")))
-        notes = {"last_month": last_month.isoformat()}
+        screened = self._placed(screen_records, places)
+        screened = screened.withColumn(YEAR, F.when(~is_quarantined(), F.year("month_start")))
+        notes = {"last_month": self.last_month.isoformat()}
         targets = {
-            True: Target(f"{folder}/searches", screened.drop("failed_rules").columns, notes),
-            False: Target(f"{folder}/quarantine", QUARANTINE_COLUMNS),
+            False: Target(f"{folder}/searches", screened.drop("failed_rules").columns, notes),
+            True: Target(f"{folder}/quarantine", QUARANTINE_COLUMNS),
         }
-        write_split(screened, is_valid, targets, partition_by=[YEAR])
+        write_split(screened, is_quarantined(), targets, partition_by=[YEAR])
         return StoredStudy(self.inputs, folder, self.geography)
 
+    @property
+    @once
+    def _census(self) -> Census:
+        latest = F.max("searched_at").alias("latest")
+        locations, seen = materialize_measured(
+            self.records.groupBy(*POSITION).agg(latest),
+            count=F.count("*"),
+            last_month=period_start(utc_date(F.max("latest")), "month"),
+        )
+        return Census(locations.drop("latest").toDF("x", "y"), **seen)
+
+    @once
+    def _lookup(self, place: str) -> Lookup:
+        layer, census = self.geography.layer(place), self._census
+        if census.count > self._max_listed_locations:
+            return self.geography.index(place)
+        return Gazetteer.build(layer, census.locations, census.count)
+
+    @once
+    def _searches(self, *places: str) -> DataFrame:
+        return self._placed(accept_records, places)
+
+    def _placed(self, check: Callable, places: Sequence[str]) -> DataFrame:
+        city = REGION if REGION in places else BOROUGH
+        _, checked, city_lookup, *layers = concurrently(
+            self.spark,
+            lambda: self._census,
+            lambda: check(self.records, self.vocabulary),
+            *(partial(self._lookup, place) for place in (city, *places)),
+        )
+        return place_in_city(checked, city_lookup, layers)
+
 
 class StoredStudy(Study):
     """A study that reads the searches which ``Study.stored`` wrote to ``folder``."""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatlens.functions.text import leading_letters
 from beatlens.operators.cleaning import Labels
 
 CITYWIDE = "Citywide"
@@ -43,12 +44,19 @@ class Vocabulary:
     """
 
     def __init__(self, label_map: DataFrame, max_inlined: int = MAX_INLINED_LABELS):
-        self._table = label_map
-        rows = label_map.take(max_inlined + 1)
+        self._table = label_map.withColumn("first_word", leading_letters("raw_label"))
+        rows = self._table.take(max_inlined + 1)
         self._rows = rows if len(rows) <= max_inlined else None
 
     def __getitem__(self, field: str) -> Labels:
+        """The field's raw labels with their clean forms."""
+        return self._labels(field, "clean_label")
+
+    def first_words(self, field: str) -> Labels:
+        """The field's raw labels with their first words, which spares a regex on every event."""
+        return self._labels(field, "first_word")
+
+    def _labels(self, field: str, form: str) -> Labels:
         if self._rows is None:
-            entries = self._table.where(F.col("field_name") == field)
-            return entries.select("raw_label", "clean_label")
-        return {row.raw_label: row.clean_label for row in self._rows if row.field_name == field}
+            return self._table.where(F.col("field_name") == field).select("raw_label", form)
+        return {row.raw_label: row[form] for row in self._rows if row.field_name == field}

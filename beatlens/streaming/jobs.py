@@ -19,9 +19,11 @@ from beatlens.plans.geography import BOROUGH
 from beatlens.plans.records import (
     QUARANTINE_COLUMNS,
     SEARCH_COLUMNS,
+    accept_records,
     clean_records,
+    is_quarantined,
+    place_in_city,
     screen_records,
-    to_searches,
 )
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Study
@@ -45,8 +47,9 @@ def follow_searches(
 
     The two are partitions of one sink, so each batch is read once and committed to both together.
     """
-    screened = screen_records(clean_records(raw), *study.groundwork(()))
-    routed = screened.withColumn("quarantined", F.col("failed_rules").isNotNull().cast("int"))
+    screened = screen_records(clean_records(raw), study.vocabulary)
+    placed = place_in_city(screened, study.geography.index(BOROUGH))
+    routed = placed.withColumn("quarantined", is_quarantined().cast("int"))
     writer = routed.writeStream.format("parquet").partitionBy("quarantined")
     return _start(writer.option("path", f"{output}/screened"), f"{output}/screened", interval)
 
@@ -78,7 +81,8 @@ def follow_monthly_hit_rates(
     raw: DataFrame, study: Study, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``monthly_hit_rates`` current: searches and hit rates per month and object."""
-    searches = to_searches(clean_records(raw), *study.groundwork(()))
+    accepted = accept_records(clean_records(raw), study.vocabulary)
+    searches = place_in_city(accepted, study.geography.index(BOROUGH))
     totals = hit_rate(searches, "hit", ["month_start", "object_group"])
     renamed = totals.withColumnRenamed("events", "searches")
     return _publish_totals(renamed, f"{output}/monthly_hit_rates", interval)
@@ -88,7 +92,9 @@ def follow_weekly_borough_counts(
     raw: DataFrame, study: Study, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``weekly_borough_counts`` current, with no-suspicion searches counted apart."""
-    searches = to_searches(clean_records(raw), *study.groundwork([BOROUGH]))
+    accepted = accept_records(clean_records(raw), study.vocabulary)
+    boroughs = study.geography.index(BOROUGH)
+    searches = place_in_city(accepted, boroughs, [boroughs])
     totals = (
         add_periods(searches, "searched_at", {"week_start": "sunday_week"})
         .where(F.col(BOROUGH).isNotNull())
