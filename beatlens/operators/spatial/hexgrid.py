@@ -175,7 +175,7 @@ def _overlaps(cells: DataFrame, edges: DataFrame, area: str) -> DataFrame:
     def integral(at_a: Column | float, at_b: Column | float) -> Column:
         """Of the height times a function that is linear from a to b."""
         weighted = (2 * height_a + height_b) * at_a + (height_a + 2 * height_b) * at_b
-        return F.sum((b - a) * weighted / 6)
+        return F.sum(-north * (b - a) * weighted / 6)
 
     sums = {
         "size": integral(1.0, 1.0),

@@ -41,14 +41,14 @@ RATE_NAMES = {"events": "searches", "rate": "search_rate"}
 
 
 def person_searches(searches: DataFrame) -> DataFrame:
-    """The searches in which a person was searched, with or without a vehicle."""
-    return select_cohort(searches, exclude={"search_type": ["Vehicle search"]})
+    """The searches of people, with their gender named ``sex`` as in the population tables."""
+    people = select_cohort(searches, exclude={"search_type": ["Vehicle search"]})
+    return people.withColumnRenamed("gender", "sex")
 
 
 def cohort(searches: DataFrame) -> DataFrame:
     """The searches of people who fall into one of the demographic strata."""
-    people = person_searches(searches).withColumnRenamed("gender", "sex")
-    return select_cohort(people, include=STRATA)
+    return select_cohort(person_searches(searches), include=STRATA)
 
 
 def region_population(study: Study) -> DataFrame:
@@ -188,7 +188,7 @@ def _profile(study: Study, *by: str) -> DataFrame:
     people = select_cohort(person_searches(study.year_searches(*by)), not_null=by)
     not_stated = F.col("self_defined_ethnicity") == ETHNICITY_NOT_STATED
     people = refine_category(people, "ethnic_group", [(not_stated, "not stated")], "ethnicity")
-    gender = F.when(F.col("gender").isin(*STRATA["sex"]), F.col("gender")).alias("gender")
+    gender = F.when(F.col("sex").isin(*STRATA["sex"]), F.col("sex")).alias("gender")
     counts = count_searches(people, *by, gender, F.col("age_range").alias("age"), "ethnicity")
 
     answers = counts.unpivot([*by, "searches"], None, "breakdown", "label").dropna(subset=["label"])

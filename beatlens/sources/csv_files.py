@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from beatlens.functions.text import null_if_missing, parse_decimal, parse_timestamp
 from beatlens.runtime import materialize
-from beatlens.sources.folders import Folder
+from beatlens.sources.folders import Folder, literal_path
 from beatlens.sources.unpacking import (
     ARCHIVE_ERRORS,
     CsvLayout,
@@ -83,8 +83,9 @@ def extract_archives(
 
     Executors write the files. Returns the ``folder`` and ``member_path`` of everything extracted.
     """
-    root_uri = quote(Folder(archives.sparkSession, root).qualified_path, safe="/:@")
-    root_uri = root_uri.replace("s3a://", "s3://", 1)
+    tree = Folder(archives.sparkSession, root)
+    tree.create()
+    root_uri = quote(tree.qualified_path, safe="/:@").replace("s3a://", "s3://", 1)
 
     def extract(rows):
         files, base = FileSystem.from_uri(root_uri)
@@ -107,7 +108,9 @@ def read_event_csvs(spark: SparkSession, root: str, glob: str, layout: CsvLayout
     ``source_path`` is the file's path below ``root``.
     """
     prefix = len(Folder(spark, root).qualified_path) + 1
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
+    files = spark.read.load(
+        literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
+    )
     no_values = [None] * len(layout.columns)
 
     def entries(rows):

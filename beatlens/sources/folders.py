@@ -1,10 +1,16 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's and Hadoop's readers, which take every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -19,12 +25,16 @@ class Folder:
         """The path with its scheme, spelled as Spark spells the paths of the files in it."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The names of the direct subfolders that contain a file of this name."""
-        matches = self._files.globStatus(self._child(f"*/{file_name}")) or []
+        pattern = self._hadoop_path(f"{literal_path(self.path)}/*/{file_name}")
+        matches = self._files.globStatus(pattern) or []
         return [match.getPath().getParent().getName() for match in matches]
 
     def read_text(self, name: str) -> str:
@@ -40,7 +50,7 @@ class Folder:
 
     def move(self, name: str, destination: "Folder", new_name: str) -> None:
         """Move an entry into another folder of the same file system."""
-        self._files.mkdirs(destination._root)
+        destination.create()
         self._rename(self._child(name), destination._child(new_name))
 
     def _rename(self, source, target) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatlens.functions.columns import quoted
-from beatlens.sources.folders import Folder
+from beatlens.sources.folders import Folder, literal_path
 
 MARKER = "_published.json"
 ROUTE = "route"
@@ -106,4 +106,4 @@ def _read_marker(spark: SparkSession, path: str, version: str) -> dict:
 def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     # Spark discovers partition folders under one root only.
     reader = spark.read.schema(schema).option("recursiveFileLookup", len(folders) > 1)
-    return reader.parquet(*folders).selectExpr(*quoted(schema.names))
+    return reader.parquet(*map(literal_path, folders)).selectExpr(*quoted(schema.names))

@@ -2,7 +2,7 @@ import json
 import zipfile
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from beatlens.operators.spatial.shapes import describe_shapes
 from beatlens.sources import csv_files, geojson
@@ -82,7 +82,7 @@ def test_lookups_must_match_their_declared_header(spark, tmp_path):
     expected = [("007", 'St "A", North')]
     for source in (str(path), expected):
         assert rows(csv_files.read_lookup(spark, source, "code string, name string")) == expected
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
         csv_files.read_lookup(spark, str(path), "name string, code string").collect()
 
 
