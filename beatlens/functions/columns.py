@@ -33,11 +33,15 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
-def is_one_of(column: str, values: Collection) -> Column:
-    """``isin`` for long lists of labels, which reach the JVM in one call instead of one each."""
-    if values and all(isinstance(value, str) for value in values):
-        return F.expr(f"`{column}` IN ({', '.join(map(_text_literal, values))})")
-    return F.col(column).isin(*values)
+def is_one_of(column: str, labels: Collection[str]) -> Column:
+    """``isin`` for long lists of labels: one call to the JVM, and one loop in generated code."""
+    return F.expr(f"array_contains({_text_array(labels)}, `{column}`)")
+
+
+def relabelled(column: str, labels: Mapping[str, str]) -> Column:
+    """The new label of the column's value; null if it has none."""
+    lookup = f"map_from_arrays({_text_array(labels)}, {_text_array(labels.values())})"
+    return F.expr(f"{lookup}[`{column}`]")
 
 
 def is_true(condition: ColumnLike) -> Column:
@@ -59,6 +63,7 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*named(columns))))
 
 
-def _text_literal(text: str) -> str:
-    """Quote text for Spark SQL, which also reads ``${...}`` as a variable."""
-    return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
+def _text_array(texts: Iterable[str]) -> str:
+    """An array literal in Spark SQL, which gives meaning to quotes, backslashes and ``${...}``."""
+    escaped = (re.sub(r"['\\$]", lambda mark: f"\\u{ord(mark[0]):04x}", text) for text in texts)
+    return "cast(array(" + ", ".join(f"'{text}'" for text in escaped) + ") AS array<string>)"

@@ -13,9 +13,9 @@ from beatlens.functions.columns import (
     ColumnLike,
     as_column,
     first_match,
-    is_one_of,
     is_true,
     quoted,
+    relabelled,
 )
 from beatlens.functions.text import leading_letters, remove_first, snake_case, squish
 from beatlens.operators.joins import enrich
@@ -61,11 +61,7 @@ def look_up(df: DataFrame, column: str, labels: Labels, into: str) -> DataFrame:
     """Add the new label of each value as the column ``into``; null where there is none."""
     if isinstance(labels, DataFrame):
         return enrich(df, labels.toDF(column, into), [column]).select(*df.columns, into)
-    olds_by_new: dict[str, list[str]] = {}
-    for old, new in labels.items():
-        olds_by_new.setdefault(new, []).append(old)
-    cases = [(is_one_of(column, olds), new) for new, olds in olds_by_new.items()]
-    return df.withColumn(into, first_match(cases).cast("string"))
+    return df.withColumn(into, relabelled(column, labels))
 
 
 def recode(
@@ -124,8 +120,8 @@ def select_cohort(
 ) -> DataFrame:
     """Keep the rows that pass every test. A null is in no list, so ``exclude`` keeps it."""
     tests = [
-        *(is_one_of(name, values) for name, values in (include or {}).items()),
-        *(~is_true(is_one_of(name, values)) for name, values in (exclude or {}).items()),
+        *(F.col(name).isin(*values) for name, values in (include or {}).items()),
+        *(~is_true(F.col(name).isin(*values)) for name, values in (exclude or {}).items()),
         *(F.col(name).isNotNull() for name in not_null),
         *(F.col(name).between(*bounds) for name, bounds in (between or {}).items()),
         *(F.col(name).rlike(pattern) for name, pattern in (matching or {}).items()),

@@ -109,14 +109,16 @@ class Geography:
         """The codes of the neighbourhoods that share any point with the city."""
         return self.neighbourhoods_meeting(BOROUGH).select(NEIGHBOURHOOD).distinct()
 
+    @once
     def city_grid(self, cell_size: int) -> DataFrame:
         """The hexagons that share any point with the city."""
-        return hex_grid(self.edges_in_metres(BOROUGH), cell_size)
+        return materialize(hex_grid(self.edges_in_metres(BOROUGH), cell_size))
 
+    @once
     def region_grids(self, cell_size: int) -> DataFrame:
         """Each region's hexagons. A cell on a border belongs to the regions on both sides."""
         edges = self.edges_in_metres(REGION).where(F.col(REGION).isNotNull())
-        return hex_grid(edges, cell_size, [REGION])
+        return materialize(hex_grid(edges, cell_size, [REGION]))
 
     def _named_areas(self, name: str) -> DataFrame:
         areas = self.areas(name).select("area_code", "area_name", "shape")

@@ -1,5 +1,7 @@
 """Where do searches cluster? Density surfaces, hotspots and their names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from beatlens.plans.maps import HOTSPOT_CELLS, OVERVIEW_CELLS, STREET_CELLS
 from beatlens.plans.records import POSITION
 from beatlens.plans.study import Data, Study, count_searches
 from beatlens.plans.terms import CATEGORIES
-from beatlens.runtime import materialize, once
+from beatlens.runtime import concurrently, materialize, once
 
 CITY_HOTSPOTS_NAMED, REGION_HOTSPOTS_NAMED = 12, 10
 REGION_HOTSPOT_PERCENTILE = 0.5
@@ -27,26 +29,28 @@ LABEL_COLUMNS = ("hotspot_number", *CELL, "density", "station_id", "place_name",
 def nearest_station(spark: SparkSession, data: Data) -> DataFrame:
     """Every search location in the city, named after its nearest station."""
     study = Study.open(spark, data)
-    locations = materialize(_locations(study.searches(BOROUGH)))
-    named = nearest_feature(locations, _stations(study), "station_id")
+    locations, stations = concurrently(
+        spark, lambda: materialize(_locations(study.searches(BOROUGH))), lambda: _stations(study)
+    )
+    named = nearest_feature(locations, stations, "station_id")
     return named.drop("x", "y").withColumnRenamed("distance", "distance_m")
 
 
 def hex_counts_latest_month(spark: SparkSession, data: Data) -> DataFrame:
     """The last month's searches in one-kilometre hexagons, for the monthly map."""
     study = Study.open(spark, data)
-    searches = study.year_searches(BOROUGH)
+    searches, grid = _year_and_grid(study, study.geography.city_grid, OVERVIEW_CELLS)
     latest = searches.where(Period.ending(study.last_month, 1).holds_time("searched_at"))
-    grid = study.geography.city_grid(OVERVIEW_CELLS).select(*CELL)
-    return hex_counts(_locations(latest), grid, OVERVIEW_CELLS, weight="searches", into="searches")
+    cells = hex_counts(_locations(latest), grid, OVERVIEW_CELLS, weight="searches", into="searches")
+    return cells.drop("x", "y")
 
 
 def kernel_density_surface(spark: SparkSession, data: Data) -> DataFrame:
     """A fine, smooth surface of the year's search density over the whole city."""
     study = Study.open(spark, data)
-    locations = _locations(study.year_searches(BOROUGH))
-    grid = study.geography.city_grid(STREET_CELLS)
-    return kernel_density(locations, grid, STREET_CELLS, weight="searches").select(*CELL, "density")
+    searches, grid = _year_and_grid(study, study.geography.city_grid, STREET_CELLS)
+    surface = kernel_density(_locations(searches), grid, STREET_CELLS, weight="searches")
+    return surface.select(*CELL, "density")
 
 
 def city_hotspots(spark: SparkSession, data: Data) -> DataFrame:
@@ -57,10 +61,10 @@ def city_hotspots(spark: SparkSession, data: Data) -> DataFrame:
 def hotspots_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """A separate hotspot map for each of the five main kinds of search."""
     study = Study.open(spark, data)
-    searches = study.year_searches(BOROUGH).dropna(subset=["category"])
-    grid = with_levels(study.geography.city_grid(HOTSPOT_CELLS), category=CATEGORIES)
-    locations = _locations(searches, "category")
-    cells = hotspots(locations, grid, HOTSPOT_CELLS, ["category"], weight="searches")
+    searches, grid = _year_and_grid(study, study.geography.city_grid, HOTSPOT_CELLS)
+    locations = _locations(searches.dropna(subset=["category"]), "category")
+    grids = with_levels(grid, category=CATEGORIES)
+    cells = hotspots(locations, grids, HOTSPOT_CELLS, ["category"], weight="searches")
     return _as_report(cells, "category")
 
 
@@ -110,6 +114,10 @@ def hotspot_zones(spark: SparkSession, data: Data) -> DataFrame:
     return attach(zones, totals, [REGION]).select(*zones.columns, share.alias("share"))
 
 
+def _year_and_grid(study: Study, grid: Callable[[int], DataFrame], cell_size: int) -> list[DataFrame]:
+    return concurrently(study.spark, lambda: study.year_searches(BOROUGH), lambda: grid(cell_size))
+
+
 def _locations(searches: DataFrame, *keys: str) -> DataFrame:
     """The ``searches`` at each distinct place in the city, so that each is projected only once."""
     in_city = searches.where(F.col(BOROUGH).isNotNull())
@@ -122,16 +130,14 @@ def _stations(study: Study) -> DataFrame:
 
 @once
 def _city_cells(study: Study) -> DataFrame:
-    locations = _locations(study.year_searches(BOROUGH))
-    grid = study.geography.city_grid(HOTSPOT_CELLS)
-    return hotspots(locations, grid, HOTSPOT_CELLS, weight="searches")
+    searches, grid = _year_and_grid(study, study.geography.city_grid, HOTSPOT_CELLS)
+    return hotspots(_locations(searches), grid, HOTSPOT_CELLS, weight="searches")
 
 
 @once
 def _region_cells(study: Study) -> DataFrame:
-    locations = _locations(study.year_searches(BOROUGH))
-    grids = study.geography.region_grids(STREET_CELLS)
-    return hotspots(locations, grids, STREET_CELLS, [REGION], weight="searches")
+    searches, grids = _year_and_grid(study, study.geography.region_grids, STREET_CELLS)
+    return hotspots(_locations(searches), grids, STREET_CELLS, [REGION], weight="searches")
 
 
 def _as_report(cells: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatlens.operators.aggregation import count_by
 from beatlens.operators.joins import stack
-from beatlens.operators.spatial.hexgrid import CELL, clip_grid
+from beatlens.operators.spatial.hexgrid import CELL, clip_grid, hex_grid
 from beatlens.operators.spatial.hotspots import REACH
 from beatlens.operators.spatial.projection import project, project_edges, unproject
 from beatlens.operators.spatial.proximity import distance_neighbors
@@ -23,7 +23,7 @@ from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, REGION, Geography
 from beatlens.plans.records import POSITION
 from beatlens.plans.study import Data, Study
 from beatlens.plans.terms import CITYWIDE
-from beatlens.runtime import materialize, output_folder
+from beatlens.runtime import output_folder
 from beatlens.sources.csv_files import read_lookup
 from beatlens.sources.geojson import read_geojson
 from beatlens.sources.inputs import SCHEMAS, Inputs
@@ -116,9 +116,9 @@ def neighbourhood_borough_pairs(spark: SparkSession, data: Data) -> DataFrame:
 
 def hex_grid_cells(spark: SparkSession, data: Data) -> DataFrame:
     """The cells of the city's three hexagonal grids, with their centres in metres and degrees."""
-    geography = Study.open(spark, data).geography
+    edges = Study.open(spark, data).geography.edges_in_metres(BOROUGH)
     grids = [
-        geography.city_grid(size).select(F.lit(size).alias("cell_size"), "*")
+        hex_grid(edges, size).select(F.lit(size).alias("cell_size"), "*")
         for size in (STREET_CELLS, HOTSPOT_CELLS, OVERVIEW_CELLS)
     ]
     return unproject(stack(*grids))
@@ -132,7 +132,7 @@ def clip_grid_to_city(spark: SparkSession, data: Data) -> DataFrame:
 
 def hex_neighbour_graph(spark: SparkSession, data: Data) -> DataFrame:
     """Each hotspot cell with itself and its adjoining cells, for local spatial statistics."""
-    grid = materialize(Study.open(spark, data).geography.city_grid(HOTSPOT_CELLS))
+    grid = Study.open(spark, data).geography.city_grid(HOTSPOT_CELLS)
     pairs = distance_neighbors(grid, CELL, REACH * HOTSPOT_CELLS)
     neighbours = F.count("*").over(Window.partitionBy(*CELL)).cast("int")
     return pairs.withColumnRenamed("distance", "distance_m").withColumn("neighbours", neighbours)

@@ -18,7 +18,7 @@ from beatlens.plans.lookups import borough_population, deprivation_ranks, recent
 from beatlens.plans.records import POSITION
 from beatlens.plans.study import Data, Study, count_searches
 from beatlens.plans.terms import ALL, CATEGORIES, CITYWIDE, SECTION_1, SECTION_60
-from beatlens.runtime import materialize
+from beatlens.runtime import concurrently, materialize
 
 MARKED_BOROUGHS = 3
 CITY_WARDS_LISTED, REGION_WARDS_LISTED = 20, 10
@@ -113,8 +113,12 @@ def section60_borough_majority(spark: SparkSession, data: Data) -> DataFrame:
 def neighbourhood_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """The city's neighbourhoods from the busiest, and the point where they pass half of all."""
     study = Study.open(spark, data)
-    counts = count_searches(study.year_searches(NEIGHBOURHOOD), NEIGHBOURHOOD)
-    counts = fill_universe(counts, study.geography.city_neighbourhoods, [NEIGHBOURHOOD])
+    searches, areas = concurrently(
+        spark,
+        lambda: study.year_searches(NEIGHBOURHOOD),
+        lambda: study.geography.city_neighbourhoods,
+    )
+    counts = fill_universe(count_searches(searches, NEIGHBOURHOOD), areas, [NEIGHBOURHOOD])
     return concentration.majority_set(counts, NEIGHBOURHOOD, "searches").select(
         NEIGHBOURHOOD,
         "searches",
@@ -128,16 +132,15 @@ def neighbourhood_concentration(spark: SparkSession, data: Data) -> DataFrame:
 def deprivation_share(spark: SparkSession, data: Data) -> DataFrame:
     """The share of searches made in the most deprived half of neighbourhoods."""
     study = Study.open(spark, data)
-    located = study.year_searches(REGION, NEIGHBOURHOOD).dropna(subset=list(POSITION))
+    searches, ranks = concurrently(
+        spark, lambda: study.year_searches(REGION, NEIGHBOURHOOD), lambda: deprivation_ranks(study)
+    )
+    located = searches.dropna(subset=list(POSITION))
     other_weapons = (F.col("object_group") == "weapons") & F.col("category").isNull()
     kinds = refine_category(located, "category", [(other_weapons, SECTION_1)], "search_kind")
     keys, measures = [REGION, "search_kind"], ["searches", "deprived"]
     counts = concentration.deprivation_share(
-        count_searches(kinds, *keys, NEIGHBOURHOOD),
-        deprivation_ranks(study),
-        NEIGHBOURHOOD,
-        "searches",
-        by=keys,
+        count_searches(kinds, *keys, NEIGHBOURHOOD), ranks, NEIGHBOURHOOD, "searches", by=keys
     ).drop("share")
     counts = with_total(counts, "search_kind", ALL, measures)
     counts = with_total(counts, REGION, CITYWIDE, measures)

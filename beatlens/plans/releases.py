@@ -141,14 +141,15 @@ def reload_search_releases(
 
 def audit_search_csv_tree(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Unpack the releases, and report each search file's size, bad values and header drift."""
-    inputs = Study.open(spark, data).inputs
+    archives = Study.open(spark, data).inputs.read("release_archives")
     tree = f"{output_folder(spark, output)}/csv_tree"
-    archives = spread(inputs.read("release_archives"))
-    members = extract_archives(archives, tree, "archive_id", SEARCH_FILE_PATTERN, "zip_bytes")
+    members = extract_archives(
+        spread(archives), tree, "archive_id", SEARCH_FILE_PATTERN, content="zip_bytes"
+    )
 
     expected = StructType.fromDDL(SCHEMAS["search_records"]).names[1:]
     layout = CsvLayout(expected, HEADING_ALIASES)
-    entries = read_event_csvs(spark, tree, f"*{SEARCH_FILE_SUFFIX}", layout)
+    entries = read_event_csvs(spark, tree, f"*{SEARCH_FILE_SUFFIX}", layout, task_count(archives))
     is_bad = {
         name: null_if_missing(name).isNotNull() & typed_value(name, kind).isNull()
         for name, kind in CSV_TYPES.items()

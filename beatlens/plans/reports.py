@@ -58,6 +58,7 @@ HEADLINE_NAMES = {
     "top_share": "top_object_share",
     "miss_rate": "no_action_share",
 }
+EVERY_PLACE = (REGION, WARD, NEIGHBOURHOOD)
 TOP_OBJECT = ("top_object", "top_object_share")
 
 
@@ -74,7 +75,7 @@ def city_annual_report(
     """
     study = Study.open(spark, data)
     folder = _edition_folder(study, output)
-    study = study.stored(folder, REGION, WARD, NEIGHBOURHOOD)
+    study = _store_searches(study, folder, EVERY_PLACE, overlay=BOROUGH)
 
     def store(section: Section) -> None:
         write_table(section(spark, study), f"{folder}/{section.__name__}")
@@ -93,7 +94,8 @@ def releases_to_annual_report(
     store.apply(inputs.read("release_archives"))
     study = Study(inputs, store.records().select(*RECORD_TYPES))
     folder = _edition_folder(study, root)
-    return write_table(_city_headlines(study.stored(folder, NEIGHBOURHOOD)), f"{folder}/headlines")
+    study = _store_searches(study, folder, [NEIGHBOURHOOD], overlay=BOROUGH)
+    return write_table(_city_headlines(study), f"{folder}/headlines")
 
 
 def regional_reports(
@@ -110,7 +112,7 @@ def regional_reports(
     """
     study = Study.open(spark, data)
     folder, names = _edition_folder(study, output), _report_names(study, regions)
-    study = study.stored(folder, REGION, WARD, NEIGHBOURHOOD)
+    study = _store_searches(study, folder, EVERY_PLACE, overlay=REGION)
 
     def deal_out(table: DataFrame, name: str) -> None:
         targets = {
@@ -210,6 +212,16 @@ def monthly_report(spark: SparkSession, data: Data, output: str | None = None) -
     return write_table(report, f"{output_folder(spark, output)}/{month:%Y_%m}/headlines")
 
 
+def _store_searches(study: Study, folder: str, placed_by: Sequence[str], overlay: str) -> Study:
+    """Store the searches, and meanwhile find the neighbourhoods that the headlines will need."""
+    stored, _ = concurrently(
+        study.spark,
+        lambda: study.stored(folder, *placed_by),
+        lambda: study.geography.neighbourhoods_meeting(overlay),
+    )
+    return stored
+
+
 def _city_headlines(study: Study) -> DataFrame:
     year, edition = study.report_year, quarter_name(study.last_month)
     cube = _headline_counts(study.year_searches(NEIGHBOURHOOD), F.lit(edition).alias("edition"))
@@ -288,15 +300,14 @@ def _headlines(
 
 def _quarterly_counts(study: Study) -> tuple[DataFrame, Period]:
     """The headline counts of every ``quarter_start``, and the months that the searches span."""
-    cube = _headline_counts(study.searches(NEIGHBOURHOOD), "month_start")
-    (counts, seen), last_month, _ = concurrently(
-        study.spark,
-        partial(materialize_measured, cube, first=F.min("month_start")),
-        lambda: study.last_month,
-        lambda: study.geography.city_neighbourhoods,
-    )
+
+    def count() -> tuple[DataFrame, dict]:
+        monthly = _headline_counts(study.searches(NEIGHBOURHOOD), "month_start")
+        return materialize_measured(monthly, first=F.min("month_start"))
+
+    (counts, seen), _ = concurrently(study.spark, count, lambda: study.geography.city_neighbourhoods)
     quarterly = counts.withColumn("quarter_start", period_start("month_start", "quarter"))
-    return quarterly, Period(seen["first"] or last_month, last_month)
+    return quarterly, Period(seen["first"] or study.last_month, study.last_month)
 
 
 def _direction(period: Period) -> Column:

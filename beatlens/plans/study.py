@@ -24,7 +24,7 @@ from beatlens.plans.records import (
     screen_records,
 )
 from beatlens.plans.terms import Vocabulary
-from beatlens.runtime import concurrently, materialize_measured, once
+from beatlens.runtime import concurrently, materialize_measured, once, spread
 from beatlens.sources.inputs import Inputs
 from beatlens.sources.tables import Target, read_table, table_notes, write_split
 
@@ -105,7 +105,9 @@ class Study:
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         """Write the ``searches`` and ``quarantine`` tables in one pass, and read from there on."""
-        screened = self._placed(screen_records, places)
+        screened = self._placed(
+            lambda: screen_records(spread(self.records, "searched_at"), self.vocabulary), places
+        )
         screened = screened.withColumn(YEAR, F.when(~is_quarantined(), F.year("month_start")))
         notes = {"last_month": self.last_month.isoformat()}
         targets = {
@@ -135,14 +137,15 @@ class Study:
 
     @once
     def _searches(self, *places: str) -> DataFrame:
-        return self._placed(accept_records, places)
+        return self._placed(lambda: accept_records(self.records, self.vocabulary), places)
 
-    def _placed(self, check: Callable, places: Sequence[str]) -> DataFrame:
+    def _placed(self, check: Callable[[], DataFrame], places: Sequence[str]) -> DataFrame:
+        """Place the checked records, preparing everything that this needs side by side."""
         city = REGION if REGION in places else BOROUGH
         _, checked, city_lookup, *layers = concurrently(
             self.spark,
             lambda: self._census,
-            lambda: check(self.records, self.vocabulary),
+            check,
             *(partial(self._lookup, place) for place in (city, *places)),
         )
         return place_in_city(checked, city_lookup, layers)

@@ -24,6 +24,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -85,10 +86,13 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are few but costly; large scans are left be."""
-    tasks = task_count(scan)
-    return scan.repartition(tasks) if tasks > scan.rdd.getNumPartitions() else scan
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that has few splits and costly work ahead of it.
+
+    A large scan already has enough tasks, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

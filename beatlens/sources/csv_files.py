@@ -102,15 +102,20 @@ def extract_archives(
     return materialize(_flat_map(archives.select(folder, content), extract, schema))
 
 
-def read_event_csvs(spark: SparkSession, root: str, glob: str, layout: CsvLayout) -> DataFrame:
+def read_event_csvs(
+    spark: SparkSession, root: str, glob: str, layout: CsvLayout, max_tasks: int | None = None
+) -> DataFrame:
     """The entries of every file under ``root`` whose name matches ``glob``.
 
-    ``source_path`` is the file's path below ``root``.
+    ``source_path`` is the file's path below ``root``. Spark gives a task only a few dozen files
+    however small they are, which ``max_tasks`` can overrule.
     """
     prefix = len(Folder(spark, root).qualified_path) + 1
     files = spark.read.load(
         literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
     )
+    if max_tasks:
+        files = files.coalesce(max_tasks)
     no_values = [None] * len(layout.columns)
 
     def entries(rows):

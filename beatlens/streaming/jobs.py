@@ -31,6 +31,10 @@ from beatlens.plans.terms import SECTION_60
 from beatlens.sources.inputs import SCHEMAS
 from beatlens.sources.tables import write_table
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Tasks add up their own rows first, so only a few thousand subtotals each reach the state.
+STATE_PARTITIONS = 4
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -114,7 +118,15 @@ def _publish_totals(totals: DataFrame, path: str, interval: str | None) -> Strea
     def publish(batch: DataFrame, _: int) -> None:
         write_table(batch, path)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), path, interval)
+    # A query keeps the number of partitions that it starts with, and each is a state store.
+    settings = totals.sparkSession.conf
+    usual = settings.get(PARTITIONS_SETTING)
+    settings.set(PARTITIONS_SETTING, STATE_PARTITIONS)
+    try:
+        writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+        return _start(writer, path, interval)
+    finally:
+        settings.set(PARTITIONS_SETTING, usual)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
