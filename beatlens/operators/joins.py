@@ -47,7 +47,8 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def with_levels(rows: DataFrame, **levels: Sequence) -> DataFrame:
     """Repeat each row for every combination of the declared levels."""
     for name, values in levels.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+        listed = F.lit(list(values)) if values else F.array().cast("array<string>")
+        rows = rows.withColumn(name, F.explode(listed))
     return rows
 
 

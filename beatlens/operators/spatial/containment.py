@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.columns import is_true, quoted
 from beatlens.operators.aggregation import total
+from beatlens.operators.cleaning import pinned
 from beatlens.operators.joins import enrich
 from beatlens.operators.spatial.shapes import ENDS, RING_WEST, pointing_up
 from beatlens.runtime import materialize_measured
@@ -151,15 +152,17 @@ class AreaIndex:
                 F.sum(_row_bytes(layer.keys) + edge_bytes).alias("size"),
             )
         )
+        tiles = tiles.withColumn("_is_settled", F.expr("_candidates[0].edges IS NULL"))
         tiles, measured = materialize_measured(tiles, size=total("size"))
         return cls(tiles.drop("size"), layer.tiling, layer.keys, measured["size"])
 
     def look_up(self, points: DataFrame, x: str, y: str) -> DataFrame:
         tiled = self.tiling.place(points, x, y)
         nearby = enrich(tiled, self.tiles, TILE, measured_bytes=self.size_bytes)
-        matches = f"filter(_candidates, _area -> {_holds('_area.edges', f'`{x}`', f'`{y}`')})"
-        found = nearby.selectExpr("*", f"explode_outer(slice({matches}, 1, 1)) AS _match")
-        return found.withColumns({key: F.col("_match")[key] for key in self.keys})
+        verdicts = f"transform(_candidates, _area -> {_holds('_area.edges', *quoted([x, y]))})"
+        first_holder = f"if(_is_settled, 0, int(array_position({verdicts}, true)) - 1)"
+        found = pinned(nearby.selectExpr("*", f"{first_holder} AS _match"), ["_match"])
+        return found.withColumns({key: F.get("_candidates", "_match")[key] for key in self.keys})
 
 
 Lookup = Gazetteer | AreaIndex

@@ -1,5 +1,7 @@
 """The city's boroughs, police regions, wards and neighbourhoods."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ CITY_CODE_PREFIX = "E09"
 BOROUGH, REGION = "borough_code", "region_name"
 WARD, NEIGHBOURHOOD = "ward_code", "neighbourhood_code"
 
-# In degrees: about 500 by 200 metres at these latitudes.
-CITY_TILES = Tiling(1 / 128, 1 / 512)
+# In degrees: about 500 by 200 metres for joins, and flatter where every search pays for each edge.
+JOIN_TILES, INDEX_TILES = Tiling(1 / 128, 1 / 512), Tiling(1 / 128, 1 / 2048)
 
 
 class Geography:
@@ -88,12 +90,12 @@ class Geography:
             areas, keys = self.neighbourhoods, [NEIGHBOURHOOD]
         else:
             raise ValueError(f"searches cannot be placed by {place!r}")
-        return Layer(shape_edges(areas, keys), keys, CITY_TILES)
+        return Layer(shape_edges(areas, keys), keys, JOIN_TILES)
 
     @once
     def index(self, place: str) -> AreaIndex:
         """The lookup that can place any point at all by ``place``."""
-        return AreaIndex.build(self.layer(place))
+        return AreaIndex.build(replace(self.layer(place), tiling=INDEX_TILES))
 
     @once
     def edges_in_metres(self, place: str) -> DataFrame:

@@ -176,8 +176,8 @@ def ward_searches_vs_violence(spark: SparkSession, data: Data) -> DataFrame:
 def approx_distinct_locations(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different places see searches, per borough and year and in total.
 
-    Each borough-year gets a fixed-size sketch, and the totals merge those sketches, so no location
-    is ever shuffled.
+    Each borough-year gets a fixed-size sketch, and the totals merge those sketches instead of
+    counting the locations again.
     """
     searches = Study.open(spark, data).searches(BOROUGH).dropna(subset=[BOROUGH])
     year = F.year("month_start").cast("string").alias("search_year")

@@ -54,7 +54,7 @@ class ReleaseStore:
 
     def apply(self, archives: DataFrame) -> bool:
         """Load the archives not seen before, and say whether anything was written."""
-        loads, tasks = self._committed_loads(), task_count(archives)
+        loads = self._committed_loads()
         if loads:
             seen = self._read("ledger", loads).where(F.col("entry") == ARCHIVE)
             archives = absent_members(archives, seen, ["archive_id"])
@@ -67,7 +67,7 @@ class ReleaseStore:
                 f"{self._folder}/ledger", [*ARCHIVE_COLUMNS, "entry", "member_path", "problem"]
             ),
         }
-        entries = _parse(archives.repartition(tasks, "archive_id").dropDuplicates(["archive_id"]))
+        entries = _parse(archives.dropDuplicates(["archive_id"]))
         route = F.when(F.col("entry") == RECORD, "records").otherwise("ledger")
         load = write_split(entries, route, targets)
 
@@ -89,6 +89,13 @@ class ReleaseStore:
         stored = self._read("records", self._committed_loads())
         return stored.join(current, list(VERSION_KEY), "left_semi").select(*stored.columns)
 
+    def snapshot(self) -> DataFrame:
+        """The current records as the plain table ``current``, rewritten only after a new load."""
+        path, notes = f"{self._folder}/current", {"load": self._committed_loads()[-1]}
+        if table_notes(self._spark, path) == notes:
+            return read_table(self._spark, path)
+        return write_table(self.records(), path, notes=notes)
+
     def _committed_loads(self) -> list[dict[str, str]]:
         return table_notes(self._spark, f"{self._folder}/files").get("loads", [])
 
@@ -112,7 +119,7 @@ class ReleaseStore:
 def ingest_search_archives(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the city forces' records from every release, and quarantine unreadable archives."""
     folder = output_folder(spark, output)
-    entries = _parse(spread(Study.open(spark, data).inputs.read("release_archives")))
+    entries = _parse(Study.open(spark, data).inputs.read("release_archives"))
     targets = {
         RECORD: Target(f"{folder}/archive_records", [*VERSION_KEY, *RECORD_TYPES]),
         ARCHIVE: Target(f"{folder}/archive_quarantine", [*ARCHIVE_COLUMNS, "problem"]),
@@ -136,7 +143,7 @@ def reload_search_releases(
     cuts = archives.select(released.alias("time")).approxQuantile("time", fractions, 0.01)
     for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         store.apply(archives.where((released > after) & (released <= until)))
-    return store.records()
+    return store.snapshot()
 
 
 def audit_search_csv_tree(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def releases_to_annual_report(
     inputs, root = Study.open(spark, data).inputs, output_folder(spark, output)
     store = ReleaseStore(spark, f"{root}/releases")
     store.apply(inputs.read("release_archives"))
-    study = Study(inputs, store.records().select(*RECORD_TYPES))
+    study = Study(inputs, store.snapshot().select(*RECORD_TYPES))
     folder = _edition_folder(study, root)
     study = _store_searches(study, folder, [NEIGHBOURHOOD], overlay=BOROUGH)
     return write_table(_city_headlines(study), f"{folder}/headlines")

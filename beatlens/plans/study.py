@@ -24,20 +24,21 @@ from beatlens.plans.records import (
     screen_records,
 )
 from beatlens.plans.terms import Vocabulary
-from beatlens.runtime import concurrently, materialize_measured, once, spread
+from beatlens.runtime import concurrently, materialize_measured, once, split_count, spread
 from beatlens.sources.inputs import Inputs
 from beatlens.sources.tables import Target, read_table, table_notes, write_split
 
 YEAR = "search_year"
 MAX_LISTED_LOCATIONS = 500_000
+FEW_SPLITS = 16
 
 
 class Census(NamedTuple):
-    """What one narrow pass over the records finds: their distinct locations and their last month."""
+    """The records' last month and their distinct locations, unless those are too many to list."""
 
-    locations: DataFrame
-    count: int
     last_month: date | None
+    count: int
+    locations: DataFrame | None = None
 
 
 class Study:
@@ -120,18 +121,12 @@ class Study:
     @property
     @once
     def _census(self) -> Census:
-        latest = F.max("searched_at").alias("latest")
-        locations, seen = materialize_measured(
-            self.records.groupBy(*POSITION).agg(latest),
-            count=F.count("*"),
-            last_month=period_start(utc_date(F.max("latest")), "month"),
-        )
-        return Census(locations.drop("latest").toDF("x", "y"), **seen)
+        return _take_census(self.records, self._max_listed_locations)
 
     @once
     def _lookup(self, place: str) -> Lookup:
         layer, census = self.geography.layer(place), self._census
-        if census.count > self._max_listed_locations:
+        if census.locations is None:
             return self.geography.index(place)
         return Gazetteer.build(layer, census.locations, census.count)
 
@@ -188,3 +183,18 @@ Data = str | PathLike | Study
 def count_searches(searches: DataFrame, *keys: ColumnLike) -> DataFrame:
     """The number of ``searches`` per key."""
     return count_by(searches, keys, "searches")
+
+
+def _take_census(records: DataFrame, max_locations: int) -> Census:
+    """One narrow pass over the records, or two if they are so many that listing could be costly."""
+    last_month = period_start(utc_date(F.max("searched_at")), "month")
+    if split_count(records) > FEW_SPLITS:
+        estimate = F.approx_count_distinct(F.xxhash64(*POSITION))
+        sketched = Census(*records.agg(last_month, estimate).first())
+        if sketched.count > max_locations:
+            return sketched
+    latest = records.groupBy(*POSITION).agg(F.max("searched_at").alias("searched_at"))
+    locations, seen = materialize_measured(latest, last_month=last_month, count=F.count("*"))
+    if seen["count"] > max_locations:
+        return Census(**seen)
+    return Census(**seen, locations=locations.drop("searched_at").toDF("x", "y"))

@@ -81,9 +81,14 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks into which Spark divides a scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def task_count(scan: DataFrame) -> int:
-    """The number of tasks that Spark gives a scan, or of cores if there are more of those."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+    """A scan's splits, or the cores if there are more of those."""
+    return max(split_count(scan), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
@@ -92,7 +97,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     A large scan already has enough tasks, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if split_count(scan) < cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

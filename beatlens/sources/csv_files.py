@@ -12,9 +12,8 @@ for empty files and damaged archives:
 * ``archive``: one per archive, with a ``problem`` if it could not be read.
 """
 
-import io
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beatlens.functions.columns import quoted
 from beatlens.functions.text import null_if_missing, parse_decimal, parse_timestamp
 from beatlens.runtime import materialize
 from beatlens.sources.folders import Folder, literal_path
@@ -30,6 +30,7 @@ from beatlens.sources.unpacking import (
     ARCHIVE_ERRORS,
     CsvLayout,
     batches_of,
+    csv_pieces,
     extract_member,
     open_archive,
     rows_of,
@@ -37,6 +38,7 @@ from beatlens.sources.unpacking import (
 )
 
 RECORD, FILE, ARCHIVE = "record", "file", "archive"
+RECORDS_PER_BATCH, PIECES_PER_BATCH = 10_000, 16
 PARSERS = {"timestamp": parse_timestamp, "double": parse_decimal}
 
 
@@ -52,28 +54,32 @@ def read_zipped_csvs(
     ``archives`` holds one ZIP file per row in ``content``, as a ``binaryFile`` scan does. Its other
     columns are copied to every entry. A damaged archive yields only its ``archive`` entry.
     Members that do not also match ``parse_only`` are checked for damage but not parsed.
+
+    Unzipping is cheap beside parsing, so the members are cut into pieces and dealt out evenly in
+    between. One huge archive or member therefore does not hold up the job.
     """
-    copied = archives.drop(content)
-    no_values = [None] * len(layout.columns)
 
-    def entries(rows):
+    def unzip(rows):
         for *keys, data in rows:
             try:
                 archive, members = open_archive(data, member_pattern)
             except ARCHIVE_ERRORS as error:
-                yield *keys, ARCHIVE, None, None, repr(error), *no_values
+                yield *keys, None, repr(error), None, None
                 continue
-            yield *keys, ARCHIVE, None, None, None, *no_values
+            yield *keys, None, None, None, None
             for member in filter(re.compile(parse_only).search, members):
-                with archive.open(member) as stream:
-                    header, records = layout.read(stream)
-                    yield *keys, FILE, member, header, None, *no_values
-                    origin = [*keys, RECORD, member, None, None]
-                    yield from (origin + record for record in records)
-
-    added = "entry string, member_path string, header array<string>, problem string"
-    schema = StructType([*copied.schema, *_with_text_fields(added, layout)])
-    return _flat_map(archives.select(*copied.columns, content), entries, schema)
+                for number, piece in enumerate(csv_pieces(archive, member)):
+                    yield *keys, member, None, number, piece
+
+    copied = archives.drop(content).schema
+    added = StructType.fromDDL("member_path string, problem string, piece int, content binary")
+    pieces = _flat_map(
+        archives.select(*copied.names, content),
+        unzip,
+        StructType([*copied, *added]),
+        PIECES_PER_BATCH,
+    )
+    return _parse_pieces(pieces.hint("rebalance"), layout)
 
 
 def extract_archives(
@@ -116,17 +122,8 @@ def read_event_csvs(
     )
     if max_tasks:
         files = files.coalesce(max_tasks)
-    no_values = [None] * len(layout.columns)
-
-    def entries(rows):
-        for path, data in rows:
-            header, records = layout.read(io.BytesIO(data))
-            yield FILE, path[prefix:], header, *no_values
-            origin = [RECORD, path[prefix:], None]
-            yield from (origin + record for record in records)
-
-    schema = _with_text_fields("entry string, source_path string, header array<string>", layout)
-    return _flat_map(files.select("path", "content"), entries, schema)
+    pieces = files.selectExpr(f"substr(path, {prefix + 1}) AS source_path", "0 AS piece", "content")
+    return _parse_pieces(pieces, layout)
 
 
 def typed_value(column: str, kind: str) -> Column:
@@ -155,13 +152,31 @@ def read_lookup(spark: SparkSession, source: str | Sequence[tuple], schema: str)
     )
 
 
-def _with_text_fields(fields: str, layout: CsvLayout) -> StructType:
-    return StructType.fromDDL(", ".join([fields, *(f"`{name}` string" for name in layout.columns)]))
+def _parse_pieces(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Replace the last columns, ``piece`` and ``content``, by entries. Archives have no content."""
+    no_values = [None] * len(layout.columns)
 
+    def parse(rows):
+        for *keys, piece, data in rows:
+            if data is None:
+                yield *keys, ARCHIVE, None, *no_values
+                continue
+            header, records = layout.read(data)
+            if piece == 0:
+                yield *keys, FILE, header, *no_values
+            origin = [*keys, RECORD, None]
+            yield from (origin + record for record in records)
 
-def _flat_map(files: DataFrame, expand, schema: StructType) -> DataFrame:
+    values = ", ".join(f"{name} string" for name in quoted(layout.columns))
+    added = StructType.fromDDL(f"entry string, header array<string>, {values}")
+    return _flat_map(pieces, parse, StructType([*pieces.drop("piece", "content").schema, *added]))
+
+
+def _flat_map(
+    files: DataFrame, expand: Callable, schema: StructType, batch_size: int = RECORDS_PER_BATCH
+) -> DataFrame:
     """Turn rows that hold whole files into other rows, moving both in Arrow batches."""
     arrow_schema = to_arrow_schema(schema)
     return files.mapInArrow(
-        lambda batches: batches_of(expand(rows_of(batches)), arrow_schema), schema
+        lambda batches: batches_of(expand(rows_of(batches)), arrow_schema, batch_size), schema
     )

@@ -1,4 +1,4 @@
-"""What tasks do with ZIP and CSV bytes. Everything is streamed, so no member must fit in memory."""
+"""What tasks do with ZIP and CSV bytes. Members are streamed, so none need fit in memory."""
 
 import csv
 import io
@@ -19,7 +19,8 @@ from pyarrow.fs import FileSystem
 
 from beatlens.functions.text import snake_case
 
-ROWS_PER_BATCH = 10_000
+WHOLE_MEMBER_BYTES = 4 << 20
+RECORDS_PER_PIECE = 10_000
 BYTES_PER_READ = 1 << 20
 MAX_FIELD_CHARACTERS = 2**31 - 1
 # Everything that zipfile raises for damaged, encrypted or unsupported archives.
@@ -46,11 +47,9 @@ class CsvLayout:
         name = snake_case(heading)
         return self.aliases.get(name, name)
 
-    def read(self, stream: IO[bytes]) -> tuple[list[str], Iterator[list[str | None]]]:
+    def read(self, content: bytes) -> tuple[list[str], Iterator[list[str | None]]]:
         """A file's column names, and its records cut or padded to the wanted columns."""
-        csv.field_size_limit(MAX_FIELD_CHARACTERS)
-        characters = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-        lines = filter(None, csv.reader(characters))
+        lines = _records(_text_lines(io.BytesIO(content)))
         header = [self.column_name(heading) for heading in next(lines, [])]
         positions = [header.index(name) if name in header else -1 for name in self.columns]
         padding = [None] * len(header)
@@ -73,6 +72,29 @@ def open_archive(content: bytes, member_pattern: str) -> tuple[zipfile.ZipFile,
     return archive, members
 
 
+def csv_pieces(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+    """A small member whole; a large one cut between records, with its header on every piece."""
+    if archive.getinfo(member).file_size <= WHOLE_MEMBER_BYTES:
+        yield archive.read(member)
+        return
+    taken: list[str] = []
+
+    def noting(lines: Iterable[str]) -> Iterator[str]:
+        for line in lines:
+            taken.append(line)
+            yield line
+
+    with archive.open(member) as stream:
+        records = _records(noting(_text_lines(stream)))
+        next(records, None)
+        header_lines = len(taken)
+        for number, _ in enumerate(records, 1):
+            if number % RECORDS_PER_PIECE == 0:
+                yield "".join(taken).encode()
+                del taken[header_lines:]
+    yield "".join(taken).encode()
+
+
 def safe_relative_path(member: str) -> str:
     """Percent-encode a member's path so that it stays inside its folder and Spark lists it.
 
@@ -101,9 +123,19 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield [cell.as_py() for cell in cells]
 
 
-def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows packed into Arrow batches of bounded length."""
+def batches_of(rows: Iterable[Sequence], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows packed into Arrow batches of at most ``size``."""
     rows = iter(rows)
-    while chunk := list(itertools.islice(rows, ROWS_PER_BATCH)):
+    while chunk := list(itertools.islice(rows, size)):
         columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), schema.types)]
         yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _text_lines(stream: IO[bytes]) -> IO[str]:
+    return io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+
+
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The CSV records of a text, without blank lines."""
+    csv.field_size_limit(MAX_FIELD_CHARACTERS)
+    return filter(None, csv.reader(lines))

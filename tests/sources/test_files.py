@@ -6,16 +6,17 @@ from py4j.protocol import Py4JJavaError
 
 from beatlens.operators.spatial.shapes import describe_shapes
 from beatlens.sources import csv_files, geojson
-from beatlens.sources.unpacking import ROWS_PER_BATCH, CsvLayout
+from beatlens.sources.unpacking import RECORDS_PER_PIECE, CsvLayout
 from tests.operators.geometry import box
 from tests.support import frame, rows, zipped
 
+QUOTE = '"'
 LAYOUT = CsvLayout(["kind", "age_range"], aliases={"type": "kind"})
 
 # Made-up files with the blemishes of real releases.
 FILES = {
     "a/plain.csv": "Type,Age range\nPerson,10-17\n\nPerson,10-17\n",
-    "a/shuffled.csv": '﻿"Age-Range",Extra,Type\r\n"1,2",x,"say ""hi""\r\n\r\nagain"\r\n',
+    "a/shuffled.csv": '\ufeff"Age-Range",Extra,Type\r\n"1,2",x,"say ""hi""\r\n\r\nagain"\r\n',
     "b/ragged.csv": "Type,Age range\nshort\nlong,1,2,3",
     "b/narrow.csv": "Type\nonly\n",
     "b/empty.csv": "Type,Age range\n",
@@ -51,11 +52,19 @@ def test_a_damaged_archive_gives_no_records_at_all():
     assert rows(entries.selectExpr("entry", "problem IS NOT NULL")) == [("archive", True)] * 3
 
 
-def test_long_files_and_long_fields_are_read_whole():
-    count = 2 * ROWS_PER_BATCH + 1
-    content = zipped({"big.csv": "Type\n" + "x\n" * count + "y" * 300_000})
-    records = csv_files.read_zipped_csvs(archives(content), "", LAYOUT)
-    assert rows(records.selectExpr("count(kind)", "max(length(kind))")) == [(count + 1, 300_000)]
+def test_a_large_member_is_read_whole_by_several_tasks(settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    kinds = [f'{number}\n"{"x" * 120}"\n' for number in range(4 * RECORDS_PER_PIECE)]
+    kinds += ["y" * 300_000]
+    lines = [f'"{kind.replace(QUOTE, 2 * QUOTE)}",5" blade\n' for kind in kinds]
+    content = zipped({"big.csv": "\nType,Age range\n" + "".join(lines)})
+    entries = csv_files.read_zipped_csvs(archives(content), "", LAYOUT)
+    assert rows(entries, "entry", "kind") == [
+        ("archive", None),
+        ("file", None),
+        *(("record", kind) for kind in sorted(kinds)),
+    ]
+    assert entries.selectExpr("spark_partition_id()").distinct().count() >= 4
 
 
 def test_a_tree_reads_like_the_archive_it_came_from(spark, tmp_path):
