@@ -68,11 +68,6 @@ def ordinal(number: ColumnLike) -> Column:
     return F.concat(value.cast("string"), first_match([(teens, "th"), *endings], "th"))
 
 
-def percent_label(share: ColumnLike, decimals: int = 0) -> Column:
-    """A share as a percentage, like ``12%``. Halves go to the even digit."""
-    return F.concat(F.format_number(as_column(share) * 100, decimals), F.lit("%"))
-
-
 def word_list(words: ColumnLike) -> Column:
     """An array of words as prose: ``a``, ``a and b``, ``a, b and c``."""
     count = F.size(words)

@@ -36,8 +36,8 @@ def log_rate_model(
 ) -> DataFrame:
     """Regress the logarithm of the positive rates on the factors, unweighted, in each group.
 
-    Returns one row per ``term``, with ``observations``, ``estimate``, ``std_error`` and ``p_value``.
-    All three are null if the terms are collinear, and the last two if the fit is exact.
+    Returns each ``term`` with the number of ``observations``, and its ``estimate``, ``std_error``
+    and ``p_value``. All three are null if the terms are collinear, the last two for an exact fit.
     """
     terms = model_terms(factors)
     names, width = list(terms), len(terms) + 1

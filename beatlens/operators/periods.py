@@ -35,12 +35,19 @@ def add_periods(events: DataFrame, timestamp: str, grains: Mapping[str, Grain])
     return events.withColumns({name: period_start(day, grain) for name, grain in grains.items()})
 
 
-def reporting_window(events: DataFrame, timestamp: str, months: int = 12, offset: int = 0) -> Period:
+def latest_month(timestamp: str) -> Column:
+    """An aggregate: the first day of the UTC month of the latest event."""
+    return period_start(utc_date(F.max(timestamp)), "month")
+
+
+def reporting_window(
+    events: DataFrame, timestamp: str, months: int = 12, offset: int = 0
+) -> Period:
     """The ``months`` months that end ``offset`` months before the month of the latest event.
 
     The bounds come back as plain dates, so that ``Period.holds_time`` filters reach the scan.
     """
-    last_month = events.agg(period_start(utc_date(F.max(timestamp)), "month")).first()[0]
+    last_month = events.agg(latest_month(timestamp)).first()[0]
     if last_month is None:
         raise ValueError(f"no row has a {timestamp}, so there is no period to report on")
     return Period.ending(last_month, months).shifted(-offset)

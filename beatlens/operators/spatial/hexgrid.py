@@ -129,8 +129,8 @@ def _crossed_cells(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 def _overlaps(cells: DataFrame, edges: DataFrame, area: str) -> DataFrame:
     """Each ring's signed overlap with each unit cell, and its moments about the cell's centre.
 
-    A ring is the signed sum of what lies below its edges. A hexagon is what lies above its two lower
-    sides less what lies above its two upper sides. So the overlap is a signed sum of trapezoids,
+    A ring is the signed sum of what lies below its edges. A hexagon is what lies above its lower
+    sides less what lies above its upper sides. So the overlap is a signed sum of trapezoids,
     each between one side and one edge above it, and those meet in vertical strips half a cell wide.
     """
     x1, y1, x2, y2 = map(F.col, ENDS)

@@ -39,11 +39,13 @@ CENTRAL_SCALE = 0.9996012717
 FALSE_EASTING, FALSE_NORTHING = 400_000, -100_000
 LONGITUDE_RANGE, LATITUDE_RANGE = (-9, 2), (49, 61)
 
+DEGREES, METRES = ("longitude", "latitude"), ("x", "y")
+
 Stage = Mapping[str, str]
 
 
 def project(
-    df: DataFrame, degrees: Sequence[str] = ("longitude", "latitude"), into: Sequence[str] = "xy"
+    df: DataFrame, degrees: Sequence[str] = DEGREES, into: Sequence[str] = METRES
 ) -> DataFrame:
     """Add the easting and northing of each point. Both are null outside the grid's range."""
     longitude, latitude = (f"`{name}`" for name in degrees)
@@ -65,7 +67,7 @@ def project(
 
 
 def unproject(
-    df: DataFrame, metres: Sequence[str] = "xy", into: Sequence[str] = ("longitude", "latitude")
+    df: DataFrame, metres: Sequence[str] = METRES, into: Sequence[str] = DEGREES
 ) -> DataFrame:
     """Add the longitude and latitude of each grid position, undoing ``project`` to a centimetre."""
     east, north = f"(`{metres[0]}` - {FALSE_EASTING})", f"(`{metres[1]}` - ({FALSE_NORTHING}))"
@@ -159,10 +161,11 @@ def _evaluate(df: DataFrame, stages: Sequence[Stage], results: Stage) -> DataFra
         columns = [name for name in columns if name not in stage]
         df = df.selectExpr(*quoted(columns), *_assignments(stage))
         columns += stage
-    return df.selectExpr(*quoted(kept), f"inline(array(struct({', '.join(_assignments(results))})))")
+    outputs = ", ".join(_assignments(results))
+    return df.selectExpr(*quoted(kept), f"inline(array(struct({outputs})))")
 
 
 def _assignments(stage: Stage) -> list[str]:
-    """The stage as SQL, with fractional literals marked as doubles lest they be read as decimals."""
+    """The stage as SQL, with fractional literals marked as doubles rather than decimals."""
     fraction = re.compile(r"(?<![\w`])\d+\.\d+(e[+-]?\d+)?")
     return [fraction.sub(r"\g<0>D", formula) + f" AS `{name}`" for name, formula in stage.items()]

@@ -51,7 +51,7 @@ def pointing_up(edges: DataFrame) -> DataFrame:
 
 
 def ring_sign(signed_area: str) -> Column:
-    """The factor that makes a shell's sums positive and a hole's negative, whichever way it runs."""
+    """The sign that makes a shell's sums positive and a hole's negative, whichever way it runs."""
     return F.signum(signed_area) * F.when(F.col("ring") == 0, 1).otherwise(-1)
 
 
@@ -76,7 +76,7 @@ def polygon_metrics(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def dissolve(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The outline of each group's union, as edges that ``AreaIndex`` and ``hex_grid`` accept.
+    """The outline of each group's union, as edges that ``Layer`` and ``hex_grid`` accept.
 
     The areas must not overlap, and neighbours must share their border's vertices. An inner border
     then occurs twice and cancels out.

@@ -113,7 +113,7 @@ def disparity_to_reference_group(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def detailed_ethnicity_rates(spark: SparkSession, data: Data) -> DataFrame:
-    """Search rates for each detailed ethnicity against its broad group, whose rate can hide them."""
+    """Search rates for each detailed ethnicity against its broad group, which can mask them."""
     study, label = Study.open(spark, data), "self_defined_ethnicity"
     compared = {name: STRATA[name] for name in ("sex", "age_range")}
     residents = select_cohort(city_population(study), include=compared)

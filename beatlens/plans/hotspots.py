@@ -114,8 +114,8 @@ def hotspot_zones(spark: SparkSession, data: Data) -> DataFrame:
     return attach(zones, totals, [REGION]).select(*zones.columns, share.alias("share"))
 
 
-def _year_and_grid(study: Study, grid: Callable[[int], DataFrame], cell_size: int) -> list[DataFrame]:
-    return concurrently(study.spark, lambda: study.year_searches(BOROUGH), lambda: grid(cell_size))
+def _year_and_grid(study: Study, grid: Callable[[int], DataFrame], size: int) -> list[DataFrame]:
+    return concurrently(study.spark, lambda: study.year_searches(BOROUGH), lambda: grid(size))
 
 
 def _locations(searches: DataFrame, *keys: str) -> DataFrame:

@@ -90,7 +90,7 @@ def area_shape_metrics(spark: SparkSession, data: Data) -> DataFrame:
 def dissolve_regions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the boroughs into police regions and into the whole city, and measure the results.
 
-    The merged shapes are stored as ``region_outlines``: edges in metres, ready for ``AreaIndex``.
+    The merged shapes are stored as ``region_outlines``: edges in metres, ready for a ``Layer``.
     """
     edges = Study.open(spark, data).geography.edges_in_metres(REGION)
     members = edges.withColumn(REGION, F.explode(F.array(REGION, F.lit(CITYWIDE))))

@@ -23,7 +23,7 @@ from beatlens.runtime import concurrently, materialize
 MARKED_BOROUGHS = 3
 CITY_WARDS_LISTED, REGION_WARDS_LISTED = 20, 10
 NOTABLE_DEPRIVED_SHARE, NOTABLE_DEPRIVED_GAP = 0.55, 0.03
-# 2 ** 14 registers give a standard error of 0.8%.
+# Keeping 2 ** 14 hashes gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
@@ -176,18 +176,18 @@ def ward_searches_vs_violence(spark: SparkSession, data: Data) -> DataFrame:
 def approx_distinct_locations(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different places see searches, per borough and year and in total.
 
-    Each borough-year gets a fixed-size sketch, and the totals merge those sketches instead of
-    counting the locations again.
+    Each borough-year gets a sketch of bounded size, and the totals merge those. Theta sketches are
+    used because their merged estimate does not depend on the order of the rows.
     """
     searches = Study.open(spark, data).searches(BOROUGH).dropna(subset=[BOROUGH])
     year = F.year("month_start").cast("string").alias("search_year")
     sketches = searches.groupBy(BOROUGH, year).agg(
         F.count("*").alias("searches"),
-        F.hll_sketch_agg(F.xxhash64(*POSITION), SKETCH_BITS).alias("places"),
+        F.theta_sketch_agg(F.xxhash64(*POSITION), SKETCH_BITS).alias("places"),
     )
     totals = sketches.cube(BOROUGH, "search_year").agg(
         F.sum("searches").alias("searches"),
-        F.hll_sketch_estimate(F.hll_union_agg("places")).alias("locations"),
+        F.theta_sketch_estimate(F.theta_union_agg("places", SKETCH_BITS)).alias("locations"),
     )
     return totals.fillna({BOROUGH: CITYWIDE, "search_year": ALL})
 

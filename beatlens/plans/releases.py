@@ -1,6 +1,7 @@
 """Jobs that load the forces' ZIP releases, each of which repeats and revises monthly CSV files."""
 
 import re
+import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +150,7 @@ def reload_search_releases(
 def audit_search_csv_tree(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Unpack the releases, and report each search file's size, bad values and header drift."""
     archives = Study.open(spark, data).inputs.read("release_archives")
-    tree = f"{output_folder(spark, output)}/csv_tree"
+    tree = f"{output_folder(spark, output)}/csv_trees/{uuid.uuid4().hex}"
     members = extract_archives(
         spread(archives), tree, "archive_id", SEARCH_FILE_PATTERN, content="zip_bytes"
     )

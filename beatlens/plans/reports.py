@@ -305,7 +305,9 @@ def _quarterly_counts(study: Study) -> tuple[DataFrame, Period]:
         monthly = _headline_counts(study.searches(NEIGHBOURHOOD), "month_start")
         return materialize_measured(monthly, first=F.min("month_start"))
 
-    (counts, seen), _ = concurrently(study.spark, count, lambda: study.geography.city_neighbourhoods)
+    (counts, seen), _ = concurrently(
+        study.spark, count, lambda: study.geography.city_neighbourhoods
+    )
     quarterly = counts.withColumn("quarter_start", period_start("month_start", "quarter"))
     return quarterly, Period(seen["first"] or study.last_month, study.last_month)
 

@@ -37,8 +37,8 @@ def compose(sql: str) -> str:
 
     result = _expand(sql)
     add_used(result)
-    definitions = [f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items()]
-    return "WITH " + ",\n".join([*definitions, f"result AS (\n{result})"]) + "\nSELECT * FROM result"
+    definitions = "".join(f"{name} AS MATERIALIZED (\n{text}),\n" for name, text in tables.items())
+    return f"WITH {definitions}result AS (\n{result})\nSELECT * FROM result"
 
 
 def _expand(sql: str) -> str:

@@ -6,8 +6,8 @@ WITH boxed AS (
     WINDOW w AS (PARTITION BY area_code)
 ), triangles AS (
     SELECT *, ((x1 - min_x) * (y2 - min_y) - (x2 - min_x) * (y1 - min_y)) / 2 AS signed,
-        signed * sign(sum(signed) OVER (PARTITION BY area_code, polygon, ring)) * if(ring = 1, 1, -1)
-            AS size
+        signed * sign(sum(signed) OVER (PARTITION BY area_code, polygon, ring))
+            * if(ring = 1, 1, -1) AS size
     FROM boxed
 )
 SELECT area_code, layer_name, sum(size) AS area_m2,

@@ -8,8 +8,9 @@ WITH counts AS (
         1000 * searches / nullif(people, 0) AS search_rate,
         row_number() OVER (ORDER BY searches DESC, borough_code)::INT AS count_position
     FROM counts
-    LEFT JOIN (SELECT borough_name, sum(people) AS people FROM build_borough_population GROUP BY ALL)
-        USING (borough_name)
+    LEFT JOIN (
+        SELECT borough_name, sum(people) AS people FROM build_borough_population GROUP BY ALL
+    ) USING (borough_name)
 )
 SELECT *,
     if(search_rate IS NULL, NULL, rank() OVER (ORDER BY search_rate DESC))::INT AS rate_rank,

@@ -16,7 +16,8 @@ WITH kinds AS (
 SELECT own.*,
     if(own.search_kind = 'all', 100 * own.deprived > 55 * own.searches,
         row_number() OVER (
-            PARTITION BY region_name ORDER BY own.search_kind = 'all', own.share DESC, own.search_kind
+            PARTITION BY region_name
+            ORDER BY own.search_kind = 'all', own.share DESC, own.search_kind
         ) = 1 AND 100 * (own.deprived * whole.searches - whole.deprived * own.searches)
             > 3 * own.searches * whole.searches) AS notable
 FROM counts AS own JOIN counts AS whole USING (region_name)

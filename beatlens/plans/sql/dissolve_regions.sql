@@ -11,5 +11,6 @@ SELECT region_name, count(*)::INT AS boroughs, sum(area_m2) AS area_m2, outline_
     min(min_x) AS min_x, min(min_y) AS min_y, max(max_x) AS max_x, max(max_y) AS max_y
 FROM members
 JOIN area_shape_metrics USING (area_code)
-JOIN (SELECT region_name, sum(metres) AS outline_m FROM outer_edges GROUP BY ALL) USING (region_name)
+JOIN (SELECT region_name, sum(metres) AS outline_m FROM outer_edges GROUP BY ALL)
+    USING (region_name)
 GROUP BY region_name, outline_m

@@ -10,7 +10,8 @@ SELECT own.region_name, own.object_group, own.share, min(peer.share) AS peer_min
     max(peer.share) AS peer_max, (peer_min + peer_max) / 2 AS peer_mid,
     (1 + count(*) FILTER (peer.share > own.share))::INT AS rank_highest,
     (1 + count(*) FILTER (peer.share < own.share))::INT AS rank_lowest,
-    least(rank_highest, rank_lowest) <= 2 AND own.object_group NOT IN ('other', 'unknown') AS notable
+    least(rank_highest, rank_lowest) <= 2 AND own.object_group NOT IN ('other', 'unknown')
+        AS notable
 FROM shares AS own
 LEFT JOIN shares AS peer
     ON peer.object_group = own.object_group AND peer.region_name <> own.region_name

@@ -1,6 +1,9 @@
 -- uses: top_wards
 WITH boroughs AS (
-    SELECT borough_code, count(*) AS n FROM year_searches WHERE borough_code IS NOT NULL GROUP BY ALL
+    SELECT borough_code, count(*) AS n
+    FROM year_searches
+    WHERE borough_code IS NOT NULL
+    GROUP BY ALL
 ), wards AS (
     SELECT sum(count(*)) OVER (ORDER BY count(*), ward_code) AS running
     FROM year_searches

@@ -1,7 +1,7 @@
 -- uses: cohort, region_residents, categories
 WITH counts AS (
-    SELECT region_name, category, sex, age_range, ethnic_group, count(record_id) AS searches, people,
-        1000 * count(record_id) / nullif(people, 0) AS search_rate
+    SELECT region_name, category, sex, age_range, ethnic_group, count(record_id) AS searches,
+        people, 1000 * count(record_id) / nullif(people, 0) AS search_rate
     FROM (SELECT * FROM categories, region_residents WHERE region_name <> 'Citywide')
     LEFT JOIN cohort USING (region_name, category, sex, age_range, ethnic_group)
     GROUP BY region_name, category, sex, age_range, ethnic_group, people

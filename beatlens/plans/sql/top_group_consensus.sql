@@ -10,11 +10,13 @@ WITH leaders AS (
 ), agreements AS (
     SELECT region_name, sex, age_range, ethnic_group, count(*)::INT AS categories
     FROM leaders
-    GROUP BY region_name, sex, GROUPING SETS ((age_range, ethnic_group), (ethnic_group), (age_range))
+    GROUP BY region_name, sex,
+        GROUPING SETS ((age_range, ethnic_group), (ethnic_group), (age_range))
     HAVING count(*) >= 3
 )
 SELECT region_name,
-    CASE WHEN categories = 5 THEN 'all' WHEN categories >= 3 THEN 'most' ELSE 'none' END AS agreement,
+    CASE WHEN categories = 5 THEN 'all' WHEN categories >= 3 THEN 'most' ELSE 'none' END
+        AS agreement,
     sex, age_range, ethnic_group, categories
 FROM regions_and_city LEFT JOIN agreements USING (region_name)
 QUALIFY row_number() OVER (

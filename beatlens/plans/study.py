@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike
-from beatlens.functions.dates import Period, period_start, utc_date
+from beatlens.functions.dates import Period
 from beatlens.operators.aggregation import count_by
+from beatlens.operators.periods import latest_month
 from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_area
 from beatlens.plans.geography import BOROUGH, REGION, Geography
 from beatlens.plans.records import (
@@ -187,7 +188,7 @@ def count_searches(searches: DataFrame, *keys: ColumnLike) -> DataFrame:
 
 def _take_census(records: DataFrame, max_locations: int) -> Census:
     """One narrow pass over the records, or two if they are so many that listing could be costly."""
-    last_month = period_start(utc_date(F.max("searched_at")), "month")
+    last_month = latest_month("searched_at")
     if split_count(records) > FEW_SPLITS:
         estimate = F.approx_count_distinct(F.xxhash64(*POSITION))
         sketched = Census(*records.agg(last_month, estimate).first())

@@ -18,13 +18,12 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatlens.functions.columns import quoted
 from beatlens.functions.text import null_if_missing, parse_decimal, parse_timestamp
-from beatlens.runtime import materialize
+from beatlens.runtime import materialize, setting
 from beatlens.sources.folders import Folder, literal_path
 from beatlens.sources.unpacking import (
     ARCHIVE_ERRORS,
@@ -87,7 +86,8 @@ def extract_archives(
 ) -> DataFrame:
     """Unpack each readable archive into ``root``, in a subfolder named by its ``folder`` column.
 
-    Executors write the files. Returns the ``folder`` and ``member_path`` of everything extracted.
+    Executors write the files through Arrow's file systems, so on HDFS they need ``libhdfs``.
+    Returns the ``folder`` and ``member_path`` of everything extracted.
     """
     tree = Folder(archives.sparkSession, root)
     tree.create()
@@ -109,19 +109,18 @@ def extract_archives(
 
 
 def read_event_csvs(
-    spark: SparkSession, root: str, glob: str, layout: CsvLayout, max_tasks: int | None = None
+    spark: SparkSession, root: str, glob: str, layout: CsvLayout, max_tasks: int = 10_000
 ) -> DataFrame:
     """The entries of every file under ``root`` whose name matches ``glob``.
 
-    ``source_path`` is the file's path below ``root``. Spark gives a task only a few dozen files
-    however small they are, which ``max_tasks`` can overrule.
+    ``source_path`` is the file's path below ``root``. However small the files are, Spark would list
+    each folder in a task of its own and read a few dozen files per task; ``max_tasks`` curbs both.
     """
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", max_tasks):
+        files = spark.read.load(
+            literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
+        ).coalesce(max_tasks)
     prefix = len(Folder(spark, root).qualified_path) + 1
-    files = spark.read.load(
-        literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-    )
-    if max_tasks:
-        files = files.coalesce(max_tasks)
     pieces = files.selectExpr(f"substr(path, {prefix + 1}) AS source_path", "0 AS piece", "content")
     return _parse_pieces(pieces, layout)
 

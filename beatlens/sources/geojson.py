@@ -1,17 +1,13 @@
 """Polygon layers in GeoJSON."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike, as_column
-from beatlens.runtime import materialize
 
 # A shape is a list of polygons, each a list of closed rings of [x, y] with the shell first.
 POLYGON_TYPE = "array<array<array<double>>>"
 SHAPE_TYPE = f"array<{POLYGON_TYPE}>"
-FEATURES_PER_FILE = 10_000
 
 
 def parse_shape(geometry: ColumnLike) -> Column:
@@ -29,29 +25,10 @@ def parse_shape(geometry: ColumnLike) -> Column:
 def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """One row per feature of the feature collections at ``path``, a file or a folder.
 
-    ``properties`` declares the attributes to keep; the geometry is returned as ``shape``.
+    ``properties`` declares the attributes to keep; the geometry is returned as ``shape``. A task
+    holds one file at a time, so a very large layer should come as several.
     """
     schema = f"features array<struct<properties struct<{properties}>, geometry string>>"
     collections = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
     features = collections.select(F.inline("features"))
     return features.select("properties.*", parse_shape("geometry").alias("shape"))
-
-
-def write_geojson(
-    features: DataFrame, path: str, geometry: str = "geojson", partition_by: Sequence[str] = ()
-) -> None:
-    """Write rows with GeoJSON geometry text as feature collections, into a new folder.
-
-    A collection is one JSON value that a task must hold whole, so large layers take several files.
-    """
-    properties = F.to_json(F.struct(*features.drop(geometry, *partition_by).columns))
-    feature = F.format_string(
-        '{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry
-    )
-    file_number = F.expr(f"monotonically_increasing_id() div {FEATURES_PER_FILE}")
-    collection = F.format_string(
-        '{"type":"FeatureCollection","features":[%s]}', F.concat_ws(",", F.collect_list(feature))
-    )
-    numbered = materialize(features.withColumn("_file", file_number))
-    files = numbered.groupBy(*partition_by, "_file").agg(collection.alias("text")).drop("_file")
-    files.write.option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(path)

@@ -28,10 +28,10 @@ from beatlens.plans.records import (
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Study
 from beatlens.plans.terms import SECTION_60
+from beatlens.runtime import setting
 from beatlens.sources.inputs import SCHEMAS
 from beatlens.sources.tables import write_table
 
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # Tasks add up their own rows first, so only a few thousand subtotals each reach the state.
 STATE_PARTITIONS = 4
 
@@ -119,14 +119,9 @@ def _publish_totals(totals: DataFrame, path: str, interval: str | None) -> Strea
         write_table(batch, path)
 
     # A query keeps the number of partitions that it starts with, and each is a state store.
-    settings = totals.sparkSession.conf
-    usual = settings.get(PARTITIONS_SETTING)
-    settings.set(PARTITIONS_SETTING, STATE_PARTITIONS)
-    try:
+    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
         return _start(writer, path, interval)
-    finally:
-        settings.set(PARTITIONS_SETTING, usual)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

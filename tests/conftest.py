@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from beatlens.runtime import get_session
+from beatlens.runtime import get_session, setting
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -31,16 +32,10 @@ def data_root() -> Path:
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    previous = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+
+        def change(values: dict[str, str]) -> None:
+            for name, value in values.items():
+                changes.enter_context(setting(spark, name, value))
+
+        yield change

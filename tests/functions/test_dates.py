@@ -57,7 +57,8 @@ def test_fiscal_years_turn_in_april():
 
 def test_a_year_ending_in_a_leap_february():
     year = Period.ending(date(2024, 2, 1), 12)
-    assert (year.first_month, year.last_day, year.days) == (date(2023, 3, 1), date(2024, 2, 29), 366)
+    assert (year.first_month, year.last_day) == (date(2023, 3, 1), date(2024, 2, 29))
+    assert year.days == 366
     assert year.shifted(-12).last_day == date(2023, 2, 28)
 
 

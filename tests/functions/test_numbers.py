@@ -66,7 +66,8 @@ def test_local_quadratic_matches_pointwise_weighted_fits(count, span):
 def test_confidence_band_covers_the_truth_at_its_stated_rate():
     random, x = np.random.default_rng(2), np.arange(15.0)
     truth = 3 + x - 0.1 * x**2
-    fits = [fitting.local_quadratic(x, truth + random.normal(size=15), 2, 0.95) for _ in range(1500)]
+    samples = truth + random.normal(size=(1500, 15))
+    fits = [fitting.local_quadratic(x, y, 2, 0.95) for y in samples]
     coverage = np.mean([np.abs(fitted - truth) <= margin for fitted, margin in fits])
     assert coverage == pytest.approx(0.95, abs=0.012)
 

@@ -53,10 +53,6 @@ def test_ordinals():
     check(text.ordinal, cases | {112: "112th"}, "int")
 
 
-def test_percent_labels_take_halves_to_even():
-    check(text.percent_label, {0.125: "12%", 0.375: "38%", 12.5: "1,250%", None: None}, "double")
-
-
 def test_word_lists():
     lists = frame("words array<string>", [[], ["a"], ["a", "b"], ["a", "b", "c"]])
     assert values(lists, text.word_list("words")) == ["", "a", "a and b", "a, b and c"]

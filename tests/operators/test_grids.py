@@ -141,7 +141,10 @@ def test_nearest_feature_has_no_distance_limit():
     found = proximity.nearest_feature(
         frame("x double, y double", [*points, (None, 0.0)]), features, "id"
     )
-    nearest = [(*p, *min((math.dist(p, s), i) for i, s in enumerate(sites))) for p in sorted(points)]
+    nearest = [
+        (*point, *min((math.dist(point, site), i) for i, site in enumerate(sites)))
+        for point in sorted(points)
+    ]
     assert rows(found, "x", "y", "distance", "id") == [
         *map(pytest.approx, nearest),
         (None, 0.0, None, None),

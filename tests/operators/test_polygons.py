@@ -59,7 +59,8 @@ def test_overlapping_jagged_areas_without_a_broadcast(build_lookup, settings):
     areas = {f"area {i}": [[star(chance, 3.0 * i, chance.uniform(-2, 2), 4)]] for i in range(5)}
     scattered = [(chance.uniform(-4, 16), chance.uniform(-6, 6)) for _ in range(800)]
     points = numbered(scattered)
-    placed = assign_area(points, build_lookup(Layer.of(edges_of(areas), ["area"]), points), "x", "y")
+    lookup = build_lookup(Layer.of(edges_of(areas), ["area"]), points)
+    placed = assign_area(points, lookup, "x", "y")
     assert values(placed, "area", "id") == [lowest_area(areas, point) for point in scattered]
     assert "Broadcast" not in final_plan(placed)
 

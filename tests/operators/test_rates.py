@@ -73,7 +73,7 @@ def test_unanimity_beats_a_more_specific_majority():
 
 
 def test_unknown_outcomes_are_left_out_or_missed():
-    events = frame("kind string, hit boolean", [("a", True), ("a", None), ("b", False), ("c", None)])
+    events = frame("kind string, hit boolean", zip("aabc", [True, None, False, None]))
     assert values(outcomes.hit_rate(events, "hit", ["kind"]), "hit_rate", "kind") == [1, 0, None]
     missed = outcomes.hit_rate(events, "hit", ["kind"], "negative")
     assert values(missed, "hit_rate", "kind") == [0.5, 0, 0]
@@ -101,7 +101,7 @@ def test_log_rate_model_reports_what_it_cannot_estimate():
         "no children": [1.0, 3.0, 0.0, 9.0, 31.0, None],
         "noisy": noisy,
     }
-    cells = [(name, *s, rate) for name, column in regions.items() for s, rate in zip(strata, column)]
+    cells = [(name, *cell, rate) for name in regions for cell, rate in zip(strata, regions[name])]
     table = frame("region string, sex string, age string, rate double", cells)
     fit = models.log_rate_model(table, "rate", FACTORS, ["region"]).where("term = 'male'")
 
@@ -148,7 +148,8 @@ def test_outcome_gap_model():
 
 def test_logistic_model_recovers_the_odds_that_made_the_data():
     odds = {"female": 1, "male": 2, "old": 1, "young": 3, "child": 4}
-    groups = [(s, a, odds[s] * odds[a], odds[s] * odds[a] + 5) for s, a in product(*FACTORS.values())]
+    made = {(sex, age): odds[sex] * odds[age] for sex, age in product(*FACTORS.values())}
+    groups = [(*stratum, hits, hits + 5) for stratum, hits in made.items()]
     strays = [("other", "old", True), ("male", "old", None)]
     events = frame("sex string, age string, hit boolean", outcomes_of(*groups) + strays)
     fit = models.logistic_model(events, "hit", FACTORS)
@@ -214,7 +215,7 @@ def test_exactly_half_is_a_majority_but_not_past_the_tipping_point():
 def test_concentration_equals_sorting_the_areas(share):
     chance = random.Random(6)
     groups = [[chance.choice([0, 0, 1, 1, 2, 7]) for _ in range(8)] for _ in range(150)] + [[0] * 8]
-    cells = [(key, area, n) for key, group in enumerate(groups) for area, n in enumerate(group + [9])]
+    cells = [(key, *cell) for key, group in enumerate(groups) for cell in enumerate([*group, 9])]
     counts, universe = frame("key int, area int, n bigint", cells), frame("area int", range(8))
     found = concentration.concentration(counts, universe, "area", "n", share, ["key"])
 
@@ -222,7 +223,8 @@ def test_concentration_equals_sorting_the_areas(share):
         running = accumulate(sorted(group, reverse=True))
         return (1 + sum(held <= share * sum(group) for held in running)) / 8
 
-    assert rows(found) == [(key, by_sorting(group)) for key, group in enumerate(groups) if any(group)]
+    expected = [(key, by_sorting(group)) for key, group in enumerate(groups) if any(group)]
+    assert rows(found) == expected
 
 
 def test_unranked_areas_stay_in_the_deprivation_denominator():

@@ -33,7 +33,8 @@ def test_the_window_follows_the_latest_event():
 
 def test_period_counts_share_one_calendar():
     moments = [("a", utc("2021-01-31T23:00")), ("a", utc("2021-01-02")), (None, utc("2021-03-01"))]
-    counts = periods.period_counts(frame("key string, at timestamp", moments), "at", "month", ["key"])
+    events = frame("key string, at timestamp", moments)
+    counts = periods.period_counts(events, "at", "month", ["key"])
     assert [row[2] for row in rows(counts)] == [2, 0, 0, 0, 0, 1]
     assert periods.period_counts(frame("at timestamp", []), "at", "week").isEmpty()
 
@@ -92,9 +93,7 @@ def test_index_and_growth():
 
 
 def test_largest_change_since():
-    table = monthly(
-        a=[0, 50, 51, 52, 53, 54, 55, 45], b=[1, 2, 9], c=[1, 5, 1], d=[1, 9], e=[3]
-    )
+    table = monthly(a=[0, 50, 51, 52, 53, 54, 55, 45], b=[1, 2, 9], c=[1, 5, 1], d=[1, 9], e=[3])
     found = series.largest_change_since(table, *KEYED, ["key"])
     assert rows(found, "key", "stands_out", "larger_period", "largest_on_record") == [
         ("a", True, date(2018, 2, 1), False),

@@ -115,7 +115,9 @@ def test_small_cells_are_withheld_alone_or_with_their_group():
     assert values(aggregation.suppress_small(cells, "n", by=["kind"]), "n") == [10]
 
 
-@pytest.mark.parametrize(("count", "bounds", "kept"), [(40, (1.975, 39.025), 38), (41, (2, 40), 39)])
+@pytest.mark.parametrize(
+    ("count", "bounds", "kept"), [(40, (1.975, 39.025), 38), (41, (2, 40), 39)]
+)
 def test_trim_by_quantile(count, bounds, kept):
     trimmed = aggregation.trim_by_quantile(frame("n int", range(1, count + 1)), "n")
     assert rows(trimmed, "low_bound", "high_bound") == [pytest.approx(bounds)] * kept
@@ -166,7 +168,8 @@ def test_percentile_buckets_are_exact():
 def test_running_totals_carry_across_slices(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(3)
-    table = [(chance.choice(["hot", "hot", "cold", None]), i, chance.randrange(4)) for i in range(900)]
+    keys = ["hot", "hot", "cold", None]
+    table = [(chance.choice(keys), i, chance.randrange(4)) for i in range(900)]
     counts = frame("key string, id int, n int", table)
     shares = ranking.cumulative_share(counts, "n", [F.desc("n"), "id"], ["key"])
     assert "SinglePartition" not in final_plan(shares)

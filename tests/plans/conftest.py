@@ -44,7 +44,7 @@ def input_folder(data_root, tmp_path_factory):
     tables["search_records"] = pa.concat_tables([tables["search_records"], extra, extra])
     for name, table in tables.items():
         for column in NULLABLE.get(name, []):
-            kept = [value if chance.random() > 0.03 else None for value in table[column].to_pylist()]
+            kept = [cell if chance.random() > 0.03 else None for cell in table[column].to_pylist()]
             field = table.schema.field(column)
             table = table.set_column(table.schema.names.index(column), field, [kept])
         pq.write_table(table, folder / f"{name}.parquet")

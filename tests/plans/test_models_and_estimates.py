@@ -39,7 +39,8 @@ def indicators(data: pd.DataFrame, factors: dict) -> pd.DataFrame:
 )
 def test_anomalies_follow_from_their_components(spark, study, table, job, counted, period, cycle):
     found = job(spark, study).toPandas().sort_values(["region_name", period])
-    assert list(found.observed) == list(table(counted).sort_values(["region_name", period]).searches)
+    counts = table(counted).sort_values(["region_name", period])
+    assert list(found.observed) == list(counts.searches)
     for _, series in found.groupby("region_name"):
         assert np.allclose(series.season + series.trend + series.remainder, series.observed)
         assert list(series.season[cycle:]) == list(series.season[:-cycle])
@@ -96,7 +97,8 @@ def test_trend_features(spark, study, table):
 def test_volume_yield_curve(spark, study, table):
     weeks = table("weekly_volume_hit_rates")
     found = rows(outcomes.volume_yield_curve(spark, study))
-    assert {row[:2]: row[2] for row in found} == dict(weeks.groupby(["category", "searches"]).size())
+    weeks_per_volume = weeks.groupby(["category", "searches"]).size()
+    assert {row[:2]: row[2] for row in found} == dict(weeks_per_volume)
     for category, volume, _, fitted, low, high in found:
         own = weeks[weeks.category == category]
         radius = 2 * np.abs(own.searches - volume).max()
@@ -167,6 +169,13 @@ def test_distinct_locations_are_estimated_closely(spark, study, table):
         assert row == (*key, len(group), pytest.approx(exact, rel=0.05, abs=2))
 
 
+def test_repeating_records_does_not_move_the_estimates(spark, study, monkeypatch):
+    monkeypatch.setattr(places, "SKETCH_BITS", 5)
+    doubled = Study(study.inputs, study.records.union(study.records).repartition(5))
+    once, twice = (places.approx_distinct_locations(spark, data) for data in (study, doubled))
+    assert rows(once.drop("searches")) == rows(twice.drop("searches"))
+
+
 def test_ward_week_quantiles_are_estimated_closely(spark, study, table):
     searches = table("placed_searches")
     weeks = [day.isocalendar()[:2] for day in searches.utc_day]

@@ -147,4 +147,5 @@ def test_real_releases_against_reading_them_one_by_one(spark, study):
     audit = releases.audit_search_csv_tree(spark, study)
     assert {row[:2]: row[3] for row in rows(audit)} == sizes
     assert counted(releases.ingest_search_archives) == ours
-    assert counted(releases.reload_search_releases) == {key: ours[key] for key in current & set(ours)}
+    expected = {key: size for key, size in ours.items() if key in current}
+    assert counted(releases.reload_search_releases) == expected

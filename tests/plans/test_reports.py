@@ -32,7 +32,7 @@ def test_invalid_records_are_quarantined_unchanged(spark, study, tmp_path):
 
 @pytest.mark.parametrize("job", [searches.validate_search_records, searches.prepare_searches])
 def test_records_of_the_wrong_type_are_refused(spark, input_folder, study, job):
-    raw = study.inputs.read("search_records").withColumn("latitude", F.col("latitude").cast("string"))
+    raw = study.inputs.read("search_records").withColumn("latitude", F.expr("string(latitude)"))
     with pytest.raises(ValidationError, match="latitude"):
         job(spark, Study(Inputs(spark, input_folder, search_records=raw)))
 

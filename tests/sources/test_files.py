@@ -82,7 +82,7 @@ def test_members_cannot_leave_their_folder_or_hide(spark, tmp_path):
     csv_files.extract_archives(archives(content), f"{tmp_path}/tree", "id")
     assert all(file.is_relative_to(tmp_path / "tree/0") for file in tmp_path.rglob("*.csv"))
     entries = csv_files.read_event_csvs(spark, f"{tmp_path}/tree/0", "*.csv", LAYOUT)
-    assert rows(entries.selectExpr("url_decode(source_path)")) == [(path,) for path in sorted(paths)]
+    assert rows(entries.selectExpr("url_decode(source_path)")) == sorted(zip(paths))
 
 
 def test_lookups_must_match_their_declared_header(spark, tmp_path):
@@ -95,12 +95,13 @@ def test_lookups_must_match_their_declared_header(spark, tmp_path):
         csv_files.read_lookup(spark, str(path), "name string, code string").collect()
 
 
-def test_geojson_round_trip(spark, tmp_path):
+def test_polygons_and_multipolygons_are_read_alike(spark, tmp_path):
     lake, isles = [box(0, 0, 9, 9), box(1, 1, 2, 2.123456789012)], [[box(0, 0, 1, 1)]] * 2
     features = [
-        ('The "Lake"', json.dumps({"type": "Polygon", "coordinates": lake})),
-        ("Îles", json.dumps({"coordinates": isles, "type": "MultiPolygon"}, indent=1)),
+        {"properties": {"name": 'A "Lake"'}, "geometry": {"type": "Polygon", "coordinates": lake}},
+        {"geometry": {"coordinates": isles, "type": "MultiPolygon"}, "properties": {"name": "Île"}},
     ]
-    geojson.write_geojson(frame("name string, geojson string", features), f"{tmp_path}/layer")
-    areas = geojson.read_geojson(spark, f"{tmp_path}/layer", "name string")
-    assert rows(describe_shapes(areas)) == [('The "Lake"', [lake], 1, 1, 8), ("Îles", isles, 2, 0, 8)]
+    path = tmp_path / "layer.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+    areas = describe_shapes(geojson.read_geojson(spark, str(path), "name string"))
+    assert rows(areas) == [('A "Lake"', [lake], 1, 1, 8), ("Île", isles, 2, 0, 8)]

@@ -15,7 +15,7 @@ def test_a_second_write_replaces_the_first(spark, tmp_path):
 
 
 def test_a_failed_write_is_never_read(spark, tmp_path):
-    failing = spark.range(80, numPartitions=8).selectExpr("if(id < 79, id, raise_error('lost')) AS id")
+    failing = spark.range(80).selectExpr("if(id < 79, id, raise_error('lost')) AS id")
     with pytest.raises(PySparkException):
         write_table(failing, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,4 +1,4 @@
-"""The streams are stopped and resumed between deliveries, and must end up with the batch figures."""
+"""The streams are stopped and resumed between deliveries, and must reach the batch figures."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,7 +56,8 @@ def expected(folder, statement: str):
 
 def test_searches(spark, folder, study, follow, tmp_path):
     output = follow(jobs.follow_searches)
-    assert_same_table(jobs.streamed_searches(spark, output), expected(folder, "FROM prepare_searches"))
+    searches = jobs.streamed_searches(spark, output)
+    assert_same_table(searches, expected(folder, "FROM prepare_searches"))
     study.stored(f"{tmp_path}/batch")
     quarantine = read_table(spark, f"{tmp_path}/batch/quarantine")
     assert rows(jobs.streamed_quarantine(spark, output)) == rows(quarantine) != []
