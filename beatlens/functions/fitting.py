@@ -3,50 +3,50 @@
 Their inputs are bounded by the calendar or by the number of model terms, never by the events.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
-FITS_PER_BLOCK = 256
+WEIGHTS_PER_BLOCK = 100_000
 ROBUSTNESS_PASSES = 15
 NEWTON_STEPS = 50
 SIGNIFICANT_BITS = 32
 NEGLIGIBLE = 1e-12
 
 
-def _smoother_blocks(
-    x: np.ndarray, span: float, degree: int, weights: np.ndarray | float = 1.0
-) -> Iterator[np.ndarray]:
-    """Successive rows of the matrix that maps observations to their local polynomial fit.
+def _local_fits(
+    x: np.ndarray, y: np.ndarray, span: float, degree: int, weights: np.ndarray
+) -> np.ndarray:
+    """Fit a weighted polynomial around each of the ascending x (Cleveland, 1979).
 
-    Points get tricube weights out to the ``span * n``-th nearest (Cleveland, 1979); a span above
-    1 stretches the distance to the farthest. A row is NaN if too few distinct x have weight.
+    Points get tricube weights out to the ``span * n``-th nearest; a span above 1 stretches the
+    distance to the farthest. Returns three rows: the fitted values, their variances per unit of
+    noise, and each point's leverage. All are NaN where too few distinct x have weight.
     """
-    nearest = max(int(min(span, 1) * len(x) + 1e-9), 1)
-    distinct = np.unique(x, return_index=True)[1]
-    for start in range(0, len(x), FITS_PER_BLOCK):
-        offsets = x - x[start : start + FITS_PER_BLOCK, None]
-        radius = np.partition(np.abs(offsets), nearest - 1)[:, [nearest - 1]] * max(span, 1)
+    count = len(x)
+    nearest = max(int(min(span, 1) * count + 1e-9), 1)
+    window_starts = np.searchsorted((x[: count - nearest] + x[nearest:]) / 2, x)
+    is_new_x = np.diff(x, prepend=-np.inf) > 0
+    results = np.empty((3, count))
+    for points in np.array_split(np.arange(count), 1 + count * nearest // WEIGHTS_PER_BLOCK):
+        windows = window_starts[points, None] + np.arange(nearest)
+        offsets = x[windows] - x[points, None]
+        radius = np.abs(offsets).max(axis=1, keepdims=True) * max(span, 1)
         scaled = np.divide(offsets, radius, out=np.ones_like(offsets), where=radius > 0)
-        closeness = np.clip(1 - np.abs(scaled) ** 3, 0, None) ** 3
-        roots = np.sqrt(closeness * weights)
+        closeness = (1 - np.abs(scaled) ** 3) ** 3
+        roots = np.sqrt(closeness * weights[windows])
         design = np.stack([roots * scaled**power for power in range(degree + 1)], axis=-1)
-        rows = np.linalg.pinv(design)[:, 0] * roots
-        rows[np.count_nonzero(closeness[:, distinct], axis=1) <= degree] = np.nan
-        yield rows
+        influence = np.linalg.pinv(design)[:, 0] * roots
+        influence[np.count_nonzero(closeness * is_new_x[windows], axis=1) <= degree] = np.nan
+        factors = [y[windows], influence, windows == points[:, None]]
+        results[:, points] = (influence * factors).sum(axis=-1)
+    return results
 
 
 def local_quadratic(
     x: np.ndarray, y: np.ndarray, span: float, confidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The local quadratic fit at every x, and the half-width of its confidence interval."""
-    fits, variances, leverage = [], [], 0.0
-    for number, rows in enumerate(_smoother_blocks(x, span, degree=2)):
-        fits.append(rows @ y)
-        variances.append((rows**2).sum(axis=1))
-        leverage += np.nansum(rows.diagonal(number * FITS_PER_BLOCK))
-    fitted, variance = np.concatenate(fits), np.concatenate(variances)
-    freedom = np.isfinite(fitted).sum() - 2 * leverage + np.nansum(variance)
+    """The local quadratic fit at each of the ascending x, and the half-width of its interval."""
+    fitted, variance, leverage = _local_fits(x, y, span, degree=2, weights=np.ones_like(x))
+    freedom = np.nansum(1 - 2 * leverage + variance)
     noise = np.nansum((y - fitted) ** 2) / freedom if freedom > 1e-9 else 0.0
     return fitted, _student_quantile(confidence, max(freedom, 1.0)) * np.sqrt(noise * variance)
 
@@ -81,8 +81,7 @@ def season_and_trend(y: np.ndarray, period: int, trend_span: int) -> tuple[np.nd
         weights = np.clip(1 - (misfit / cutoff) ** 2, 0, None) ** 2 + NEGLIGIBLE
         pattern = np.bincount(phase, weights * (y - trend)) / np.bincount(phase, weights)
         season = (pattern - pattern.mean())[phase]
-        blocks = _smoother_blocks(time, trend_span / len(y), degree=1, weights=weights)
-        trend = np.concatenate([rows @ (y - season) for rows in blocks])
+        trend = _local_fits(time, y - season, trend_span / len(y), degree=1, weights=weights)[0]
     # Without this, rounding error alone would put some points of a perfect fit outside the fences.
     season, trend = (np.rint(part / noise_floor) * noise_floor + 0.0 for part in (season, trend))
     remainder = y - season - trend

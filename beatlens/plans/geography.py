@@ -36,29 +36,21 @@ class Geography:
         self._inputs = inputs
         self._shapes = shapes
 
-    def areas(self, layer: str | None = None) -> DataFrame:
-        """The areas of one layer or of all, inside the city or not, each with its ``shape``."""
-        areas = self._shapes
-        if areas is None:
-            boundaries = self._inputs.read("area_boundaries")
-            areas = boundaries.withColumn("shape", parse_shape("geojson")).drop("geojson")
-        return areas.where(F.col("layer_name") == layer) if layer else areas
-
     @property
     def boroughs(self) -> DataFrame:
         """The boroughs that together are the city."""
-        return self._named_areas("borough").where(_is_in_city())
+        return self._areas("borough").where(_is_in_city())
 
     @property
     def wards(self) -> DataFrame:
         """The wards that the lookup assigns to a borough of the city, with that borough."""
         parents = self._inputs.read("ward_lookup").where(_is_in_city()).drop("ward_name")
-        return enrich(self._named_areas("ward"), parents, [WARD], matched_only=True)
+        return enrich(self._areas("ward"), parents, [WARD], matched_only=True)
 
     @property
     def neighbourhoods(self) -> DataFrame:
         """All neighbourhoods, including those beyond the city."""
-        return self._named_areas("neighbourhood")
+        return self._areas("neighbourhood")
 
     @property
     def regions(self) -> DataFrame:
@@ -122,9 +114,16 @@ class Geography:
         edges = self.edges_in_metres(REGION).where(F.col(REGION).isNotNull())
         return materialize(hex_grid(edges, cell_size, [REGION]))
 
-    def _named_areas(self, name: str) -> DataFrame:
-        areas = self.areas(name).select("area_code", "area_name", "shape")
-        return areas.toDF(f"{name}_code", f"{name}_name", "shape")
+    def _areas(self, layer: str) -> DataFrame:
+        """The code, name and ``shape`` of a layer's areas, whether inside the city or not."""
+        areas = self._all_shapes().where(F.col("layer_name") == layer)
+        return areas.selectExpr(f"area_code AS {layer}_code", f"area_name AS {layer}_name", "shape")
+
+    @once
+    def _all_shapes(self) -> DataFrame:
+        if self._shapes is not None:
+            return self._shapes
+        return self._inputs.read("area_boundaries").withColumn("shape", parse_shape("geojson"))
 
 
 def _is_in_city() -> Column:

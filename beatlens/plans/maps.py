@@ -23,9 +23,9 @@ from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, REGION, Geography
 from beatlens.plans.records import POSITION
 from beatlens.plans.study import Data, Study
 from beatlens.plans.terms import CITYWIDE
-from beatlens.runtime import output_folder
+from beatlens.runtime import output_folder, spread
 from beatlens.sources.csv_files import read_lookup
-from beatlens.sources.geojson import read_geojson
+from beatlens.sources.geojson import parse_shape, read_geojson
 from beatlens.sources.inputs import SCHEMAS, Inputs
 from beatlens.sources.tables import write_table
 
@@ -83,7 +83,8 @@ def project_search_points(spark: SparkSession, data: Data) -> DataFrame:
 def area_shape_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Every boundary's area, centroid and bounding box in metres."""
     keys = ["area_code", "layer_name"]
-    edges = project_edges(shape_edges(Study.open(spark, data).geography.areas(), keys))
+    boundaries = spread(Study.open(spark, data).inputs.read("area_boundaries"), *keys)
+    edges = project_edges(shape_edges(boundaries.withColumn("shape", parse_shape("geojson")), keys))
     return polygon_metrics(edges, keys).withColumnRenamed("area", "area_m2")
 
 

@@ -66,8 +66,15 @@ OPTIONAL_LABELS = (
 )
 CASELESS_LABELS = ("gender", "object_of_search", "outcome")
 REWRITTEN_LABELS = ("object_of_search", "outcome")
-SEARCH_COLUMNS = (*RECORD_TYPES, "object_group", "category", "hit", "ethnic_group", "month_start")
-QUARANTINE_COLUMNS = (*RECORD_TYPES, "failed_rules")
+SEARCH_TYPES = {
+    **RECORD_TYPES,
+    "object_group": "string",
+    "category": "string",
+    "hit": "boolean",
+    "ethnic_group": "string",
+    "month_start": "date",
+}
+QUARANTINE_TYPES = {**RECORD_TYPES, "failed_rules": "array<string>"}
 
 
 def with_force(raw: DataFrame, path: str) -> DataFrame:

@@ -59,8 +59,11 @@ class ReleaseStore:
         if loads:
             seen = self._read("ledger", loads).where(F.col("entry") == ARCHIVE)
             archives = absent_members(archives, seen, ["archive_id"])
-            if archives.isEmpty():
-                return False
+        offered, distinct = archives.agg(F.count("*"), F.count_distinct("archive_id")).first()
+        if loads and not offered:
+            return False
+        if offered > distinct:
+            archives = archives.dropDuplicates(["archive_id"])
 
         targets = {
             "records": Target(f"{self._folder}/records", ["feed_id", *VERSION_KEY, *RECORD_TYPES]),
@@ -68,9 +71,8 @@ class ReleaseStore:
                 f"{self._folder}/ledger", [*ARCHIVE_COLUMNS, "entry", "member_path", "problem"]
             ),
         }
-        entries = _parse(archives.dropDuplicates(["archive_id"]))
         route = F.when(F.col("entry") == RECORD, "records").otherwise("ledger")
-        load = write_split(entries, route, targets)
+        load = write_split(_parse(archives), route, targets)
 
         unreadable = self._read("ledger", [*loads, load]).where(F.col("problem").isNotNull())
         write_table(unreadable.select(*ARCHIVE_COLUMNS, "problem"), f"{self._folder}/quarantine")
@@ -139,11 +141,11 @@ def reload_search_releases(
     """
     archives = Study.open(spark, data).inputs.read("release_archives")
     store = ReleaseStore(spark, f"{output_folder(spark, output)}/releases")
-    released = F.unix_seconds("released_at")
-    fractions = [part / loads for part in range(1, loads)]
-    cuts = archives.select(released.alias("time")).approxQuantile("time", fractions, 0.01)
-    for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        store.apply(archives.where((released > after) & (released <= until)))
+    times = archives.select(F.unix_seconds("released_at").alias("time"))
+    seconds = times.approxQuantile("time", [part / loads for part in range(1, loads)], 0.01)
+    by_then = [F.col("released_at") <= F.timestamp_seconds(F.lit(cut)) for cut in seconds]
+    for done, due in pairwise([F.lit(False), *by_then, F.lit(True)]):
+        store.apply(archives.where(due & ~done))
     return store.snapshot()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatlens.operators.validation import validate
 from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, REGION, WARD
-from beatlens.plans.records import RECORD_TYPES, SEARCH_COLUMNS, record_rules
+from beatlens.plans.records import RECORD_TYPES, SEARCH_TYPES, record_rules
 from beatlens.plans.study import Data, Study
 from beatlens.runtime import output_folder
 from beatlens.sources.tables import write_table
@@ -24,7 +24,7 @@ def validate_search_records(spark: SparkSession, data: Data, strict: bool = Fals
 def prepare_searches(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the search table that all reports rest on, and quarantine the invalid records."""
     stored = Study.open(spark, data).stored(output_folder(spark, output))
-    return stored.searches().select(*SEARCH_COLUMNS)
+    return stored.searches().select(*SEARCH_TYPES)
 
 
 def locate_searches(spark: SparkSession, data: Data) -> DataFrame:

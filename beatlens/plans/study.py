@@ -17,7 +17,7 @@ from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_are
 from beatlens.plans.geography import BOROUGH, REGION, Geography
 from beatlens.plans.records import (
     POSITION,
-    QUARANTINE_COLUMNS,
+    QUARANTINE_TYPES,
     accept_records,
     clean_records,
     is_quarantined,
@@ -114,7 +114,7 @@ class Study:
         notes = {"last_month": self.last_month.isoformat()}
         targets = {
             False: Target(f"{folder}/searches", screened.drop("failed_rules").columns, notes),
-            True: Target(f"{folder}/quarantine", QUARANTINE_COLUMNS),
+            True: Target(f"{folder}/quarantine", list(QUARANTINE_TYPES)),
         }
         write_split(screened, is_quarantined(), targets, partition_by=[YEAR])
         return StoredStudy(self.inputs, folder, self.geography)

@@ -17,8 +17,8 @@ from beatlens.operators.outcomes import hit_rate
 from beatlens.operators.periods import add_periods
 from beatlens.plans.geography import BOROUGH
 from beatlens.plans.records import (
-    QUARANTINE_COLUMNS,
-    SEARCH_COLUMNS,
+    QUARANTINE_TYPES,
+    SEARCH_TYPES,
     accept_records,
     clean_records,
     is_quarantined,
@@ -53,20 +53,19 @@ def follow_searches(
     """
     screened = screen_records(clean_records(raw), study.vocabulary)
     placed = place_in_city(screened, study.geography.index(BOROUGH))
-    routed = placed.withColumn("quarantined", is_quarantined().cast("int"))
+    routed = placed.withColumn("quarantined", is_quarantined())
     writer = routed.writeStream.format("parquet").partitionBy("quarantined")
     return _start(writer.option("path", f"{output}/screened"), f"{output}/screened", interval)
 
 
 def streamed_searches(spark: SparkSession, output: str) -> DataFrame:
     """The searches that ``follow_searches`` has committed so far."""
-    return spark.read.parquet(f"{output}/screened").where("quarantined = 0").select(*SEARCH_COLUMNS)
+    return _read_screened(spark, output, SEARCH_TYPES, quarantined=False)
 
 
 def streamed_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The invalid records that ``follow_searches`` has set aside, with the rules that they fail."""
-    screened = spark.read.parquet(f"{output}/screened")
-    return screened.where("quarantined = 1").select(*QUARANTINE_COLUMNS)
+    return _read_screened(spark, output, QUARANTINE_TYPES, quarantined=True)
 
 
 def follow_releases(
@@ -112,6 +111,14 @@ def follow_weekly_borough_counts(
     return _publish_totals(totals, f"{output}/weekly_borough_counts", interval)
 
 
+def _read_screened(
+    spark: SparkSession, output: str, types: dict[str, str], quarantined: bool
+) -> DataFrame:
+    schema = "".join(f"{name} {kind}, " for name, kind in types.items()) + "quarantined boolean"
+    screened = spark.read.schema(schema).parquet(f"{output}/screened")
+    return screened.where(F.col("quarantined") == quarantined).drop("quarantined")
+
+
 def _publish_totals(totals: DataFrame, path: str, interval: str | None) -> StreamingQuery:
     """Replace the table with the running totals after each batch, which is safe to repeat."""
 
