@@ -25,20 +25,17 @@ def statement(name: str) -> str:
 
 def compose(sql: str) -> str:
     """Make a statement self-contained by prefixing everything that it uses."""
-    tables: dict[str, str] = {}
+    tables = "".join(f"{name} AS MATERIALIZED (\n{text}),\n" for name, text in used_by(sql).items())
+    return f"WITH {tables}result AS (\n{_expand(sql)})\nSELECT * FROM result"
+
 
-    def add_used(text: str) -> None:
-        for line in re.findall(r"-- uses: (.*)", text):
-            for name in line.split(", "):
-                if name not in tables:
-                    used = _expand(_read(name))
-                    add_used(used)
-                    tables[name] = used
-
-    result = _expand(sql)
-    add_used(result)
-    definitions = "".join(f"{name} AS MATERIALIZED (\n{text}),\n" for name, text in tables.items())
-    return f"WITH {definitions}result AS (\n{result})\nSELECT * FROM result"
+def used_by(sql: str) -> dict[str, str]:
+    """The definitions of all tables that a statement needs, each after those it needs in turn."""
+    tables: dict[str, str] = {}
+    for line in re.findall(r"-- uses: (.*)", _expand(sql)):
+        for name in line.split(", "):
+            tables |= used_by(_read(name)) | {name: _expand(_read(name))}
+    return tables
 
 
 def _expand(sql: str) -> str:

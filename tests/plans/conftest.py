@@ -1,14 +1,16 @@
 import json
 import math
 import random
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from beatlens.plans.catalogue import JOBS
 from beatlens.plans.study import Study
 from beatlens.sources.inputs import SCHEMAS
-from tests.support import duckdb_over, utc
+from tests.support import ExpectedTables, utc
 
 NULLABLE = {
     "deprivation_scores": ["imd_score"],
@@ -57,5 +59,11 @@ def study(spark, input_folder):
 
 
 @pytest.fixture(scope="session")
-def duck(input_folder):
-    return duckdb_over(input_folder)
+def result(spark, study):
+    """A job's result by name. Several tests look at each, so it is run only once."""
+    return cache(lambda name: JOBS[name](spark, study))
+
+
+@pytest.fixture(scope="session")
+def expected(input_folder):
+    return ExpectedTables(input_folder)

@@ -5,29 +5,42 @@ import pytest
 from beatlens.operators.joins import BROADCAST_LIMIT_SETTING
 from beatlens.plans import searches, sql
 from beatlens.plans.catalogue import JOBS
-from beatlens.plans.study import Study
+from beatlens.plans.study import FEW_SPLITS, Study
 from beatlens.plans.terms import MAX_INLINED_LABELS
+from beatlens.runtime import split_count
 from beatlens.sources.inputs import Inputs
-from tests.support import assert_same_table
+from tests.support import assert_same_table, duckdb_over
 
 
 @pytest.mark.parametrize("name", sql.job_names())
-def test_job(spark, study, duck, name):
-    assert_same_table(JOBS[name](spark, study), duck.sql(sql.statement(name)).to_arrow_table())
+def test_job(result, expected, name):
+    assert_same_table(result(name), expected[name])
+
+
+def test_a_statement_runs_on_its_own(result, input_folder):
+    alone = duckdb_over(input_folder).sql(sql.statement("object_trends"))
+    assert_same_table(result("object_trends"), alone.to_arrow_table())
 
 
 @pytest.mark.parametrize("name", ["prepare_searches", "build_station_names", "disparity_rates"])
-def test_a_vocabulary_too_large_to_inline(spark, input_folder, study, duck, name):
+def test_a_vocabulary_too_large_to_inline(spark, input_folder, study, expected, name):
     padding = spark.range(MAX_INLINED_LABELS).selectExpr("'unused'", "string(id)", "'x'")
     inputs = Inputs(spark, input_folder, label_map=study.inputs.read("label_map").union(padding))
-    expected = duck.sql(sql.statement(name)).to_arrow_table()
-    assert_same_table(JOBS[name](spark, Study(inputs)), expected)
+    assert_same_table(JOBS[name](spark, Study(inputs)), expected[name])
 
 
 @pytest.mark.parametrize(("max_listed", "broadcast_limit"), [(10, 1 << 27), (10**6, 0)])
 def test_too_many_locations_to_list_or_to_broadcast(
-    spark, study, duck, settings, max_listed, broadcast_limit
+    spark, study, expected, settings, max_listed, broadcast_limit
 ):
     settings({BROADCAST_LIMIT_SETTING: str(broadcast_limit)})
     located = searches.locate_searches(spark, Study(study.inputs, max_listed_locations=max_listed))
-    assert_same_table(located, duck.sql(sql.statement("locate_searches")).to_arrow_table())
+    assert_same_table(located, expected["locate_searches"])
+
+
+@pytest.mark.parametrize("max_listed", [10, 10**6])
+def test_records_in_many_splits(spark, study, expected, settings, max_listed):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    sketched = Study(study.inputs, max_listed_locations=max_listed)
+    assert split_count(sketched.records) > FEW_SPLITS
+    assert_same_table(JOBS["object_shares"](spark, sketched), expected["object_shares"])

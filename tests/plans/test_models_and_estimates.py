@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatlens.operators.spatial.projection import project
-from beatlens.plans import anomalies, disparity, maps, outcomes, places, sql
+from beatlens.plans import anomalies, disparity, maps, outcomes, places
 from beatlens.plans.study import Study
 from beatlens.plans.terms import CATEGORIES, MINORITY_GROUPS, STRATA
 from tests.support import rows
 
 
 @pytest.fixture(scope="module")
-def table(duck):
-    return lambda name: duck.sql(sql.statement(name)).to_arrow_table().to_pandas()
+def table(expected):
+    return lambda name: expected[name].to_pandas()
 
 
 def local_fit(x, y, at: float, radius: float) -> float:

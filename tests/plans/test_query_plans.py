@@ -22,8 +22,8 @@ def planned(df) -> str:
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_pairs_rows_blindly_or_rereads_the_records(spark, study, name):
-    plan = planned(JOBS[name](spark, study))
+def test_no_analysis_pairs_rows_blindly_or_rereads_the_records(result, name):
+    plan = planned(result(name).select("*"))
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
     assert plan.count("search_records.parquet") <= 1
 

@@ -3,13 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from beatlens.plans import sql
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Study
 from beatlens.sources.tables import read_table
 from beatlens.streaming import jobs
 from tests.plans.test_releases import HISTORY, archives, assert_up_to_date
-from tests.support import assert_same_table, duckdb_over, rows
+from tests.support import ExpectedTables, assert_same_table, rows
 
 
 @pytest.fixture(scope="module")
@@ -49,30 +48,31 @@ def follow(replay, folder, study):
     return lambda job: replay("search_records", files, lambda raw, output: job(raw, study, output))
 
 
-def expected(folder, statement: str):
-    query = sql.compose(f"-- uses: placed_searches, prepare_searches\n{statement}")
-    return duckdb_over(folder).sql(query).to_arrow_table()
+@pytest.fixture(scope="module")
+def expected(folder):
+    return ExpectedTables(folder)
 
 
-def test_searches(spark, folder, study, follow, tmp_path):
+def test_searches(spark, expected, study, follow, tmp_path):
     output = follow(jobs.follow_searches)
     searches = jobs.streamed_searches(spark, output)
-    assert_same_table(searches, expected(folder, "FROM prepare_searches"))
+    assert_same_table(searches, expected["prepare_searches"])
     study.stored(f"{tmp_path}/batch")
     quarantine = read_table(spark, f"{tmp_path}/batch/quarantine")
     assert rows(jobs.streamed_quarantine(spark, output)) == rows(quarantine) != []
 
 
-def test_monthly_hit_rates(spark, folder, follow):
+def test_monthly_hit_rates(spark, expected, follow):
     output = follow(jobs.follow_monthly_hit_rates)
     statement = """
         SELECT month_start, object_group, count(*) AS searches, count(hit) AS known,
             count(*) FILTER (hit) AS hits, avg(hit::INT) AS hit_rate
         FROM placed_searches GROUP BY ALL"""
-    assert_same_table(read_table(spark, f"{output}/monthly_hit_rates"), expected(folder, statement))
+    stored = read_table(spark, f"{output}/monthly_hit_rates")
+    assert_same_table(stored, expected.query(statement, uses="placed_searches"))
 
 
-def test_weekly_borough_counts(spark, folder, follow):
+def test_weekly_borough_counts(spark, expected, follow):
     output = follow(jobs.follow_weekly_borough_counts)
     statement = """
         SELECT borough_code, utc_day - dayofweek(utc_day)::INT AS week_start, count(*) AS searches,
@@ -80,7 +80,7 @@ def test_weekly_borough_counts(spark, folder, follow):
             max(searched_at) AS latest_search
         FROM placed_searches WHERE borough_code IS NOT NULL GROUP BY ALL"""
     stored = read_table(spark, f"{output}/weekly_borough_counts")
-    assert_same_table(stored, expected(folder, statement))
+    assert_same_table(stored, expected.query(statement, uses="placed_searches"))
 
 
 def test_releases(spark, replay):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beatlens.plans import sql
 from beatlens.sources.inputs import SCHEMAS
 
 
@@ -67,6 +68,21 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class ExpectedTables:
+    """The results of the library's DuckDB statements over one input folder, each computed once."""
+
+    def __init__(self, folder: Path):
+        self._connection = duckdb_over(folder)
+
+    def __getitem__(self, name: str) -> pa.Table:
+        return self.query(f"FROM {name}", uses=name)
+
+    def query(self, statement: str, uses: str) -> pa.Table:
+        for name, definition in sql.used_by(f"-- uses: {uses}").items():
+            self._connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS\n{definition}")
+        return self._connection.sql(statement).to_arrow_table()
+
+
 def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, doubles to seven digits."""
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
