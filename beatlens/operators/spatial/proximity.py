@@ -32,7 +32,7 @@ def nearest_feature(points: DataFrame, features: DataFrame, key: str) -> DataFra
         unmatched = sites.withColumn("distance", F.lit(None).cast("double"))
         return stack(points, unmatched).select(*points.columns, *attributes, "distance")
 
-    reach = math.hypot(seen["width"], seen["height"]) * 2 / math.sqrt(seen["count"]) or 1.0
+    reach = math.hypot(seen["width"], seen["height"]) / math.sqrt(seen["count"]) or 1.0
     match = F.struct("distance", *(F.col("other")[name].alias(name) for name in attributes))
     best = F.min(F.when(F.col("distance").isNotNull(), match)).alias("best")
     searching, found = _located(points).select("x", "y").distinct(), []

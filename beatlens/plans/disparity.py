@@ -165,7 +165,12 @@ def log_rate_model(spark: SparkSession, data: Data) -> DataFrame:
 
 def dominant_rate_terms(spark: SparkSession, data: Data) -> DataFrame:
     """The sex and age effects that predict search rates more strongly than any ethnic group."""
-    found = models.dominant_terms(log_rate_model(spark, data), MINORITY_GROUPS, [REGION])
+    return describe_dominant_terms(log_rate_model(spark, data))
+
+
+def describe_dominant_terms(coefficients: DataFrame) -> DataFrame:
+    """Sum up each region's rows of ``log_rate_model``, wording adjoining age bands as one."""
+    found = models.dominant_terms(coefficients, MINORITY_GROUPS, [REGION])
     ages = word_list(F.array_remove("dominant", "male"))
     summary = found.select(
         REGION,

@@ -134,8 +134,12 @@ def regional_reports(
 
 def quarterly_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The headlines of the latest quarter and of every earlier one, each in its own folder."""
-    study = Study.open(spark, data)
-    counts, history = _quarterly_counts(study)
+    study, output = Study.open(spark, data), output_folder(spark, output)
+    (counts, history), _ = concurrently(
+        spark,
+        lambda: _quarterly_counts(study),
+        lambda: study.store_quarantine(_edition_folder(study, output)),
+    )
     quarters = sorted({Period.quarter_of(month).first_month for month in history.month_starts()})
     figures = _headlines(study, counts, level_table(spark, quarter_start=quarters))
     days = F.date_diff(F.add_months("quarter_start", 3), "quarter_start")

@@ -14,10 +14,12 @@ from beatlens.functions.dates import Period
 from beatlens.operators.aggregation import count_by
 from beatlens.operators.periods import latest_month
 from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_area
+from beatlens.operators.validation import check_schema
 from beatlens.plans.geography import BOROUGH, REGION, Geography
 from beatlens.plans.records import (
     POSITION,
     QUARANTINE_TYPES,
+    RECORD_TYPES,
     accept_records,
     clean_records,
     is_quarantined,
@@ -27,7 +29,7 @@ from beatlens.plans.records import (
 from beatlens.plans.terms import Vocabulary
 from beatlens.runtime import concurrently, materialize_measured, once, split_count, spread
 from beatlens.sources.inputs import Inputs
-from beatlens.sources.tables import Target, read_table, table_notes, write_split
+from beatlens.sources.tables import Target, read_table, table_notes, write_split, write_table
 
 YEAR = "search_year"
 MAX_LISTED_LOCATIONS = 500_000
@@ -72,10 +74,12 @@ class Study:
     @property
     @once
     def records(self) -> DataFrame:
-        """The cleaned records, valid or not."""
-        if self._records is not None:
-            return self._records
-        return clean_records(self.inputs.read_as_stored("search_records"))
+        """The cleaned records, valid or not. Wrong columns or types stop every job here."""
+        records = self._records
+        if records is None:
+            records = clean_records(self.inputs.read_as_stored("search_records"))
+        check_schema(records, RECORD_TYPES)
+        return records
 
     @property
     @once
@@ -119,6 +123,11 @@ class Study:
         write_split(screened, is_quarantined(), targets, partition_by=[YEAR])
         return StoredStudy(self.inputs, folder, self.geography)
 
+    def store_quarantine(self, folder: str) -> None:
+        """Write only the ``quarantine`` table, for jobs that read the searches just once."""
+        invalid = screen_records(self.records, self.vocabulary).where(is_quarantined())
+        write_table(invalid.select(*QUARANTINE_TYPES), f"{folder}/quarantine")
+
     @property
     @once
     def _census(self) -> Census:
@@ -177,6 +186,9 @@ class StoredStudy(Study):
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         return self
 
+    def store_quarantine(self, folder: str) -> None:
+        """The quarantine was written together with the stored searches."""
+
 
 Data = str | PathLike | Study
 

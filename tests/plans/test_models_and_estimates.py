@@ -11,7 +11,7 @@ from beatlens.operators.spatial.projection import project
 from beatlens.plans import anomalies, disparity, maps, outcomes, places
 from beatlens.plans.study import Study
 from beatlens.plans.terms import CATEGORIES, MINORITY_GROUPS, STRATA
-from tests.support import rows
+from tests.support import frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +124,22 @@ def test_log_rate_model_and_its_dominant_terms(spark, study, table):
         assert dominant[region] == (pytest.approx(largest), len(strong), "male" in strong)
 
 
+def test_adjoining_age_bands_are_worded_as_one():
+    wordings = {
+        "25-34 male 10-17 18-24": "under 35",
+        "18-24 10-17": "under 25",
+        "18-24 25-34": "18-34",
+        "25-34 10-17": "10-17 and 25-34",
+        "18-24": "18-24",
+        "male": None,
+    }
+    terms = [(key, term, 2.0, 0.0) for key in wordings for term in key.split()]
+    terms += [(key, "Black", 1.0, 0.0) for key in wordings]
+    fits = frame("region_name string, term string, estimate double, p_value double", terms)
+    described = disparity.describe_dominant_terms(fits)
+    assert dict(rows(described, "region_name", "dominant_ages")) == wordings
+
+
 def test_outcome_odds_maximise_the_likelihood(spark, study, table):
     factors = {**STRATA, "category": CATEGORIES}
     searches = table("prepare_searches").rename(columns={"gender": "sex"}).dropna(subset="hit")

@@ -80,6 +80,18 @@ def test_each_edition_has_its_own_folder(spark, study, tmp_path, job, table, key
     assert [stored] == rows(result.where(key))
 
 
+def test_the_quarterly_report_quarantines_invalid_records(spark, study, expected, tmp_path):
+    reports.quarterly_report(spark, study, str(tmp_path))
+    invalid = expected["violations"]["record_id"].unique()
+    assert read_table(spark, f"{tmp_path}/2022_q1/quarantine").count() == len(invalid)
+
+
+def test_less_than_a_year_of_records_has_no_editions(spark, study):
+    recent = Study(study.inputs, study.records.where("searched_at > '2022-01-15'"))
+    editions = reports.annual_editions_backfill(spark, recent)
+    assert (rows(editions), editions.dtypes[0]) == ([], ("edition", "string"))
+
+
 def test_the_report_from_releases_equals_one_from_their_current_records(
     spark, study, input_folder, tmp_path
 ):
