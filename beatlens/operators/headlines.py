@@ -1,27 +1,47 @@
 """The few figures that open a report."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatlens.functions.columns import named
 from beatlens.operators.aggregation import sum_by
 from beatlens.operators.concentration import concentration
 from beatlens.operators.joins import attach
-from beatlens.operators.outcomes import HIT_COUNTS
+from beatlens.operators.outcomes import HIT_COUNTS, hit_aggregates
+
+
+def headline_counts(
+    events: DataFrame,
+    hit: str,
+    category: str,
+    area: str,
+    by: Sequence[str] = (),
+    **other_aggregates: Column,
+) -> DataFrame:
+    """Each group's ``hit_counts`` per category and, in rows marked ``is_area``, per area.
+
+    One pass gives both, without the far larger table of every category in every area.
+    """
+    sets = events.groupingSets([[*by, category], [*by, area]], *by, category, area)
+    is_area = (F.grouping(area) == 0).alias("is_area")
+    return sets.agg(*hit_aggregates(hit), is_area, *named(other_aggregates))
 
 
 def headline_metrics(
     counts: DataFrame, groups: DataFrame, category: str, universe: DataFrame, area: str
 ) -> DataFrame:
-    """One row of figures for each row of ``groups``, such as editions or regions.
+    """One row of figures for each row of ``groups``, from stored ``headline_counts``.
 
-    ``counts`` are stored ``hit_counts`` by the groups' columns, ``category`` and ``area``. Returns
-    ``events``, ``top_category`` and its ``top_share``, ``hit_rate`` among all events, ``miss_rate``
-    among known outcomes, and ``concentration`` within ``universe``. Empty groups get 0 and nulls.
+    Returns ``events``, ``top_category`` and its ``top_share``, ``hit_rate`` among all events,
+    ``miss_rate`` among known outcomes, and ``concentration`` within the areas of ``universe``.
+    Groups without events get 0 and nulls.
     """
     by = groups.columns
     events, known, hits = map(F.sum, HIT_COUNTS)
     totals = (
-        sum_by(counts, [*by, category], HIT_COUNTS)
+        sum_by(counts.where("NOT is_area"), [*by, category], HIT_COUNTS)
         .groupBy(*by)
         .agg(
             events.alias("events"),
@@ -31,5 +51,5 @@ def headline_metrics(
             F.try_divide(known - hits, known).alias("miss_rate"),
         )
     )
-    crowding = concentration(counts, universe, area, "events", by=by)
+    crowding = concentration(counts.where("is_area"), universe, area, "events", by=by)
     return attach(attach(groups, totals, by), crowding, by).fillna(0, ["events"])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike, is_true
@@ -20,11 +20,15 @@ HIT_COUNTS = ("events", "known", "hits")
 DENOMINATORS = {"exclude": "known", "negative": "events"}
 
 
+def hit_aggregates(hit: str) -> list[Column]:
+    """The numbers of all ``events``, of those with a ``known`` outcome, and of ``hits``."""
+    counts = F.count("*"), F.count(hit), F.count_if(hit)
+    return [count.alias(name) for count, name in zip(counts, HIT_COUNTS)]
+
+
 def hit_counts(events: DataFrame, hit: str, by: Sequence[ColumnLike] = ()) -> DataFrame:
-    """Count all ``events``, those with a ``known`` outcome, and the ``hits``. These add up."""
-    return events.groupBy(*by).agg(
-        F.count("*").alias("events"), F.count(hit).alias("known"), F.count_if(hit).alias("hits")
-    )
+    """Each group's ``hit_aggregates``. Unlike rates, these can be added up further."""
+    return events.groupBy(*by).agg(*hit_aggregates(hit))
 
 
 def with_hit_rate(

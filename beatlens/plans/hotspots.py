@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlens.functions.dates import Period
 from beatlens.operators.aggregation import count_by
 from beatlens.operators.joins import attach, with_levels
 from beatlens.operators.spatial.hexgrid import CELL, hex_counts
@@ -39,8 +38,11 @@ def nearest_station(spark: SparkSession, data: Data) -> DataFrame:
 def hex_counts_latest_month(spark: SparkSession, data: Data) -> DataFrame:
     """The last month's searches in one-kilometre hexagons, for the monthly map."""
     study = Study.open(spark, data)
-    searches, grid = _year_and_grid(study, study.geography.city_grid, OVERVIEW_CELLS)
-    latest = searches.where(Period.ending(study.last_month, 1).holds_time("searched_at"))
+    latest, grid = concurrently(
+        spark,
+        lambda: study.last_month_searches(BOROUGH),
+        lambda: study.geography.city_grid(OVERVIEW_CELLS),
+    )
     cells = hex_counts(_locations(latest), grid, OVERVIEW_CELLS, weight="searches", into="searches")
     return cells.drop("x", "y")
 

@@ -1,35 +1,32 @@
-"""The published editions: headline figures, with every section stored as a table beside them."""
+"""The published editions: which tables each has, and where they are stored."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlens.functions.columns import ColumnLike
-from beatlens.functions.dates import Period, period_start, quarter_name
-from beatlens.operators.aggregation import sum_by
-from beatlens.operators.cleaning import look_up
-from beatlens.operators.headlines import headline_metrics
-from beatlens.operators.joins import attach, enrich, level_table
-from beatlens.operators.outcomes import hit_counts
-from beatlens.operators.periods import average_per_unit, compare_periods
-from beatlens.operators.ranking import top_k
-from beatlens.operators.series import period_change, typical_growth
+from beatlens.functions.dates import quarter_name
 from beatlens.plans import anomalies, disparity, hotspots, objects, outcomes, places, volumes
 from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, REGION, WARD
+from beatlens.plans.headlines import (
+    city_headlines,
+    edition_of,
+    month_headlines,
+    quarter_headlines,
+    region_headlines,
+    rolling_year_headlines,
+)
 from beatlens.plans.records import RECORD_TYPES
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Data, Study
-from beatlens.plans.terms import CITYWIDE
-from beatlens.plans.volumes import WEEKS_PER_QUARTER, WEEKS_PER_YEAR, city_months, region_months
-from beatlens.runtime import concurrently, materialize, materialize_measured, output_folder
+from beatlens.runtime import concurrently, materialize, output_folder
 from beatlens.sources.tables import Target, write_split, write_table
 
 Section = Callable[[SparkSession, Study], DataFrame]
 
+# The slowest sections come first, so that the others run in their shadow.
 CITY_SECTIONS: Sequence[Section] = (
     hotspots.label_city_hotspots,
     places.deprivation_share,
@@ -52,14 +49,7 @@ REGION_SECTIONS: Sequence[Section] = (
     disparity.regional_disparity_rates,
     outcomes.region_benchmarks,
 )
-HEADLINE_NAMES = {
-    "events": "searches",
-    "top_category": "top_object",
-    "top_share": "top_object_share",
-    "miss_rate": "no_action_share",
-}
 EVERY_PLACE = (REGION, WARD, NEIGHBOURHOOD)
-TOP_OBJECT = ("top_object", "top_object_share")
 
 
 def city_annual_report(
@@ -81,7 +71,7 @@ def city_annual_report(
         write_table(section(spark, study), f"{folder}/{section.__name__}")
 
     writers = [partial(store, section) for section in sections]
-    headlines, *_ = concurrently(spark, lambda: materialize(_city_headlines(study)), *writers)
+    headlines, *_ = concurrently(spark, lambda: materialize(city_headlines(study)), *writers)
     return write_table(headlines, f"{folder}/headlines")
 
 
@@ -95,7 +85,7 @@ def releases_to_annual_report(
     study = Study(inputs, store.snapshot().select(*RECORD_TYPES))
     folder = _edition_folder(study, root)
     study = _store_searches(study, folder, [NEIGHBOURHOOD], overlay=BOROUGH)
-    return write_table(_city_headlines(study), f"{folder}/headlines")
+    return write_table(city_headlines(study), f"{folder}/headlines")
 
 
 def regional_reports(
@@ -108,7 +98,8 @@ def regional_reports(
     """The report of every police region, or of those listed, with the city as its benchmark.
 
     Each section is computed once for all regions and then dealt out to their folders, so the
-    number of passes over the searches does not depend on the number of regions.
+    number of passes over the searches does not depend on the number of regions. Any job whose
+    result has a ``region_name`` can be a section.
     """
     study = Study.open(spark, data)
     folder, names = _edition_folder(study, output), _report_names(study, regions)
@@ -126,7 +117,7 @@ def regional_reports(
 
     writers = [partial(store, section) for section in sections]
     headlines, *_ = concurrently(
-        spark, lambda: materialize(_region_headlines(study, names)), *writers
+        spark, lambda: materialize(region_headlines(study, names)), *writers
     )
     deal_out(headlines, "headlines")
     return headlines
@@ -134,28 +125,13 @@ def regional_reports(
 
 def quarterly_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The headlines of the latest quarter and of every earlier one, each in its own folder."""
-    study, output = Study.open(spark, data), output_folder(spark, output)
-    (counts, history), _ = concurrently(
+    study, root = Study.open(spark, data), output_folder(spark, output)
+    headlines, _ = concurrently(
         spark,
-        lambda: _quarterly_counts(study),
-        lambda: study.store_quarantine(_edition_folder(study, output)),
-    )
-    quarters = sorted({Period.quarter_of(month).first_month for month in history.month_starts()})
-    figures = _headlines(study, counts, level_table(spark, quarter_start=quarters))
-    days = F.date_diff(F.add_months("quarter_start", 3), "quarter_start")
-    figures = average_per_unit(figures, "searches", day=days, week=WEEKS_PER_QUARTER)
-    report = period_change(figures, "quarter_start", "searches").select(
-        "quarter_start",
-        "searches",
-        "per_day",
-        "per_week",
-        F.col("relative_change").alias("quarter_change"),
-        *TOP_OBJECT,
-        "hit_rate",
-        "concentration",
+        lambda: quarter_headlines(study),
+        lambda: study.store_quarantine(_edition_folder(study, root)),
     )
-    folders = {quarter: f"{quarter_name(quarter)}/quarter_headlines" for quarter in quarters}
-    return _store_each(report, "quarter_start", folders, output)
+    return _store_editions(headlines, edition_of(F.col("quarter_start")), root, "quarter_headlines")
 
 
 def annual_editions_backfill(
@@ -163,57 +139,16 @@ def annual_editions_backfill(
 ) -> DataFrame:
     """Recompute the twelve-month headlines of every quarterly edition, after records are revised.
 
-    The searches are counted once, and each quarter's counts then feed four editions.
+    Each goes to its edition's folder as ``revised_headlines``, beside what was first published.
     """
-    study = Study.open(spark, data)
-    counts, history = _quarterly_counts(study)
-    closing_months = [month for month in history.month_starts()[11:] if month.month % 3 == 0]
-    editions = [quarter_name(month) for month in closing_months]
-    later_quarters = F.array(*(F.add_months("quarter_start", step) for step in (0, 3, 6, 9)))
-    counts = counts.withColumn("closing", F.explode(later_quarters)).withColumn(
-        "edition", F.concat(F.year("closing"), F.lit("_q"), F.quarter("closing"))
-    )
-    figures = _headlines(study, counts, level_table(spark, edition=editions))
-    report = period_change(figures, "edition", "searches", lag=4).select(
-        "edition",
-        "searches",
-        F.col("relative_change").alias("annual_change"),
-        *TOP_OBJECT,
-        "no_action_share",
-        "concentration",
-    )
-    folders = {edition: f"{edition}/revised_headlines" for edition in editions}
-    return _store_each(report, "edition", folders, output)
+    headlines, root = rolling_year_headlines(Study.open(spark, data)), output_folder(spark, output)
+    return _store_editions(headlines, F.col("edition"), root, "revised_headlines")
 
 
 def monthly_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The headlines of the latest month in the data, stored in that month's folder."""
-    study = Study.open(spark, data)
-    searches = study.year_searches(BOROUGH, NEIGHBOURHOOD)
-    month = study.last_month
-    latest = searches.where(Period(month, month).holds_time("searched_at"))
-    counts, series, _ = concurrently(
-        spark,
-        lambda: materialize(_headline_counts(latest, "month_start", BOROUGH)),
-        lambda: city_months(study),
-        lambda: study.geography.city_neighbourhoods,
-    )
-    changes = period_change(series, "month_start", "searches").drop("searches")
-    growth = typical_growth(series, "month_start", "searches", last_n=24, statistic="mean")
-    busiest = top_k(sum_by(counts, [BOROUGH], ["events"]).dropna(), "events", BOROUGH, 1)
-
-    figures = _headlines(study, counts, level_table(spark, month_start=[month]))
-    report = attach(attach(enrich(figures, changes, ["month_start"]), growth), busiest).select(
-        "month_start",
-        "searches",
-        F.col("relative_change").alias("month_change"),
-        F.col("growth").alias("mean_growth"),
-        *TOP_OBJECT,
-        "hit_rate",
-        F.col(BOROUGH).alias("top_borough_code"),
-        "concentration",
-    )
-    return write_table(report, f"{output_folder(spark, output)}/{month:%Y_%m}/headlines")
+    study, root = Study.open(spark, data), output_folder(spark, output)
+    return write_table(month_headlines(study), f"{root}/{study.last_month:%Y_%m}/headlines")
 
 
 def _store_searches(study: Study, folder: str, placed_by: Sequence[str], overlay: str) -> Study:
@@ -226,101 +161,12 @@ def _store_searches(study: Study, folder: str, placed_by: Sequence[str], overlay
     return stored
 
 
-def _city_headlines(study: Study) -> DataFrame:
-    year, edition = study.report_year, quarter_name(study.last_month)
-    cube = _headline_counts(study.year_searches(NEIGHBOURHOOD), F.lit(edition).alias("edition"))
-    counts, months, _ = concurrently(
-        study.spark,
-        lambda: materialize(cube),
-        lambda: city_months(study),
-        lambda: study.geography.city_neighbourhoods,
-    )
-    change = compare_periods(months, "month_start", "searches", year)
-    direction = months.where(year.holds_day("month_start")).agg(_direction(year))
-
-    figures = _headlines(study, counts, level_table(study.spark, edition=[edition]))
-    figures = average_per_unit(figures, "searches", week=WEEKS_PER_YEAR)
-    return attach(attach(figures, change), direction).select(
-        "edition",
-        "searches",
-        "per_week",
-        F.col("change").alias("annual_change"),
-        "change_class",
-        "direction",
-        *TOP_OBJECT,
-        "no_action_share",
-        "concentration",
-    )
-
-
-def _region_headlines(study: Study, report_names: dict[str, str]) -> DataFrame:
-    counts, months, pairs = concurrently(
-        study.spark,
-        lambda: materialize(_headline_counts(study.year_searches(REGION, NEIGHBOURHOOD), REGION)),
-        lambda: region_months(study),
-        lambda: study.geography.neighbourhoods_meeting(REGION),
-    )
-    regions = level_table(study.spark, region_name=list(report_names))
-    figures = _headlines(study, counts, regions, pairs.select(REGION, NEIGHBOURHOOD).distinct())
-
-    first_month = months.agg(F.min("month_start")).first()[0]
-    history = Period(first_month or study.last_month, study.last_month)
-    changes = volumes.annual_change_by_region(study.spark, study).select(REGION, "annual_change")
-    directions = months.groupBy(REGION).agg(_direction(history))
-    city_change = changes.where(F.col(REGION) == CITYWIDE).select(
-        F.col("annual_change").alias("city_annual_change")
-    )
-    city_misses = counts.agg(
-        F.expr("try_divide(sum(known - hits), sum(known))").alias("city_no_action_share")
-    )
-    figures = enrich(enrich(figures, changes, [REGION]), directions, [REGION])
-    figures = attach(attach(figures, city_change), city_misses)
-    return look_up(figures, REGION, report_names, "report_name").select(
-        REGION,
-        "report_name",
-        "searches",
-        "annual_change",
-        "city_annual_change",
-        "direction",
-        *TOP_OBJECT,
-        "no_action_share",
-        "city_no_action_share",
-        "concentration",
-    )
-
-
-def _headline_counts(searches: DataFrame, *keys: ColumnLike) -> DataFrame:
-    return hit_counts(searches, "hit", [*keys, "object_group", NEIGHBOURHOOD])
-
-
-def _headlines(
-    study: Study, counts: DataFrame, groups: DataFrame, neighbourhoods: DataFrame | None = None
-) -> DataFrame:
-    if neighbourhoods is None:
-        neighbourhoods = study.geography.city_neighbourhoods
-    figures = headline_metrics(counts, groups, "object_group", neighbourhoods, NEIGHBOURHOOD)
-    return figures.withColumnsRenamed(HEADLINE_NAMES)
-
-
-def _quarterly_counts(study: Study) -> tuple[DataFrame, Period]:
-    """The headline counts of every ``quarter_start``, and the months that the searches span."""
-
-    def count() -> tuple[DataFrame, dict]:
-        monthly = _headline_counts(study.searches(NEIGHBOURHOOD), "month_start")
-        return materialize_measured(monthly, first=F.min("month_start"))
-
-    (counts, seen), _ = concurrently(
-        study.spark, count, lambda: study.geography.city_neighbourhoods
-    )
-    quarterly = counts.withColumn("quarter_start", period_start("month_start", "quarter"))
-    return quarterly, Period(seen["first"] or study.last_month, study.last_month)
-
-
-def _direction(period: Period) -> Column:
-    """The sign of the least-squares slope of a period's monthly searches, found in integers."""
-    from_middle = (2 * period.month_number("month_start") - period.months - 1).cast("bigint")
-    is_rising = F.sum(from_middle * F.col("searches")) > 0
-    return F.when(is_rising, "increased").otherwise("decreased").alias("direction")
+def _store_editions(headlines: DataFrame, edition: Column, root: str, table: str) -> DataFrame:
+    """Store each row as ``table`` in the folder of its edition."""
+    headlines = materialize(headlines)
+    editions = [name for (name,) in headlines.select(edition).collect()]
+    write_split(headlines, edition, {name: Target(f"{root}/{name}/{table}") for name in editions})
+    return headlines
 
 
 def _edition_folder(study: Study, output: str | None) -> str:
@@ -334,13 +180,3 @@ def _report_names(study: Study, chosen: Sequence[str] | None) -> dict[str, str]:
         raise ValueError(f"unknown regions {sorted(unknown)}; the regions are {known}")
     edition = quarter_name(study.last_month, "-")
     return {name: f"{name.lower().replace(' ', '-')}-{edition}" for name in chosen or known}
-
-
-def _store_each(
-    report: DataFrame, key: str, folders: dict[date | str, str], output: str | None
-) -> DataFrame:
-    """Store each row of a report in the folder listed for its key."""
-    root, report = output_folder(report.sparkSession, output), materialize(report)
-    targets = {value: Target(f"{root}/{folder}") for value, folder in folders.items()}
-    write_split(report, F.col(key), targets)
-    return report

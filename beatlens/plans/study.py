@@ -103,11 +103,15 @@ class Study:
         No search is shuffled or stored: each is checked, relabelled and placed as it is scanned.
         """
         searches = self._searches(*places)
-        return searches.where(period.holds_time("searched_at")) if period else searches
+        return self._within(searches, period) if period else searches
 
     def year_searches(self, *places: str) -> DataFrame:
         """The searches of the report year, with the named place columns."""
-        return self._searches(*places).where(self.report_year.holds_time("searched_at"))
+        return self._within(self._searches(*places), self.report_year)
+
+    def last_month_searches(self, *places: str) -> DataFrame:
+        """The searches of the last month, with the named place columns."""
+        return self._within(self._searches(*places), Period.ending(self.last_month, 1))
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         """Write the ``searches`` and ``quarantine`` tables in one pass, and read from there on."""
@@ -144,6 +148,9 @@ class Study:
     def _searches(self, *places: str) -> DataFrame:
         return self._placed(lambda: accept_records(self.records, self.vocabulary), places)
 
+    def _within(self, searches: DataFrame, period: Period) -> DataFrame:
+        return searches.where(period.holds_time("searched_at"))
+
     def _placed(self, check: Callable[[], DataFrame], places: Sequence[str]) -> DataFrame:
         """Place the checked records, preparing everything that this needs side by side."""
         city = REGION if REGION in places else BOROUGH
@@ -169,25 +176,23 @@ class StoredStudy(Study):
     def report_year(self) -> Period:
         return Period.ending(date.fromisoformat(self._notes["last_month"]), 12)
 
-    def searches(self, *places: str, period: Period | None = None) -> DataFrame:
+    def stored(self, folder: str, *places: str) -> "StoredStudy":
+        return self
+
+    def store_quarantine(self, folder: str) -> None:
+        """The quarantine was written together with the stored searches."""
+
+    def _searches(self, *places: str) -> DataFrame:
         searches = self._table
-        if period:
-            years = F.col(YEAR).between(period.first_month.year, period.last_month.year)
-            searches = searches.where(years & period.holds_day("month_start"))
         for place in places:
             if place not in searches.columns:
                 index = self.geography.index(place)
                 searches = assign_area(searches.drop(*index.keys), index, *POSITION)
-        return searches.drop(YEAR)
-
-    def year_searches(self, *places: str) -> DataFrame:
-        return self.searches(*places, period=self.report_year)
-
-    def stored(self, folder: str, *places: str) -> "StoredStudy":
-        return self
+        return searches
 
-    def store_quarantine(self, folder: str) -> None:
-        """The quarantine was written together with the stored searches."""
+    def _within(self, searches: DataFrame, period: Period) -> DataFrame:
+        years = F.col(YEAR).between(period.first_month.year, period.last_month.year)
+        return searches.where(years & period.holds_day("month_start"))
 
 
 Data = str | PathLike | Study
