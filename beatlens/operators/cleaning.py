@@ -95,7 +95,7 @@ def band(
     """Label a number by the interval between ascending ``breaks`` that holds it."""
     if len(labels) != len(breaks) + 1:
         raise ValueError("there must be one label more than there are breaks")
-    number = as_column(value)
+    df, number = df.withColumn(into, as_column(value)), F.col(into)
     below = [number <= edge if closed == "right" else number < edge for edge in breaks]
     is_number = number.isNotNull() & ~F.isnan(number)
     return df.withColumn(into, first_match(zip([*below, is_number], labels)))

@@ -37,7 +37,7 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     """
     if not by:
         figures = summary.select(F.struct(*summary.columns)).scalar()
-        return rows.withColumn("_summary", figures).select(*rows.columns, "_summary.*")
+        return rows.withColumn("_summary", figures).select("*", "_summary.*").drop("_summary")
     aliases = {key: f"_summary_{key}" for key in by}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = rows.join(summary.withColumnsRenamed(aliases), same_group, "left")

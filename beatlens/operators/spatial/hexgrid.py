@@ -29,7 +29,7 @@ def hex_grid(edges: DataFrame, cell_size: float, by: Sequence[str] = ()) -> Data
 def with_cell(points: DataFrame, cell_size: float) -> DataFrame:
     """Add the ``q`` and ``r`` of the cell holding each ``x`` and ``y``. This needs no join."""
     located = points.select("*", computed_once(_cell=cell_of(cell_size)))
-    return located.select(*points.columns, "_cell.q", "_cell.r")
+    return located.select("*", "_cell.q", "_cell.r").drop("_cell")
 
 
 def hex_counts(

@@ -73,7 +73,7 @@ def with_failed_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     tested, passes = _apply(df, rules)
     names = F.concat_ws(",", *(F.when(~ok, rule.column) for rule, ok in zip(rules, passes)))
     failed = F.when(~reduce(and_, passes, F.lit(True)), F.split(names, ","))
-    return tested.select(*df.columns, failed.alias("failed_rules"))
+    return tested.withColumn("failed_rules", failed).selectExpr(*quoted(df.columns), "failed_rules")
 
 
 def validate(

@@ -14,7 +14,7 @@ from beatlens.operators.aggregation import (
     with_total,
 )
 from beatlens.operators.cleaning import recode, refine_category, select_cohort, split_hierarchy
-from beatlens.operators.joins import fill_universe, level_table, stack, with_levels
+from beatlens.operators.joins import fill_universe, stack, with_levels
 from beatlens.operators.peers import compare_to_benchmark
 from beatlens.operators.ranking import is_highest, rank_of
 from beatlens.plans.geography import REGION
@@ -27,6 +27,7 @@ from beatlens.plans.terms import (
     MINORITY_GROUPS,
     STRATA,
 )
+from beatlens.runtime import concurrently
 
 ETHNICITY_NOT_STATED = "Other ethnic group - Not stated"
 AGE_GROUPS = ("under_18", "aged_18_24", "over_24")
@@ -211,20 +212,25 @@ def _residents(population: DataFrame, areas: DataFrame) -> DataFrame:
 
 def _city_rates(study: Study, **levels: tuple[str, ...]) -> DataFrame:
     """The city's rates per stratum, and per level of any further column."""
-    searches = cohort(study.year_searches())
-    people = with_levels(_residents(city_population(study), level_table(study.spark)), **levels)
-    return rates.population_rates(searches, people, [*levels, *STRATA])
+    searches, people = concurrently(
+        study.spark,
+        lambda: cohort(study.year_searches()),
+        lambda: _residents(city_population(study), study.geography.scope()),
+    )
+    return rates.population_rates(searches, with_levels(people, **levels), [*levels, *STRATA])
 
 
 def _region_and_city_rates(study: Study, **levels: tuple[str, ...]) -> DataFrame:
     """The rows of ``_city_rates`` beside each region's, from a single pass over the searches."""
+
+    def residents() -> DataFrame:
+        population = stack(
+            region_population(study).where(F.col(REGION) != CITYWIDE),
+            city_population(study).withColumn(REGION, F.lit(CITYWIDE)),
+        )
+        return with_levels(_residents(population, study.geography.regions_and_city), **levels)
+
+    searches, people = concurrently(study.spark, lambda: study.year_searches(REGION), residents)
     keys = [REGION, *levels, *STRATA]
-    counts = count_searches(cohort(study.year_searches(REGION)), *keys)
-    population = stack(
-        region_population(study).where(F.col(REGION) != CITYWIDE),
-        city_population(study).withColumn(REGION, F.lit(CITYWIDE)),
-    )
-    people = with_levels(_residents(population, study.geography.regions_and_city), **levels)
-    return rates.population_rates(
-        with_total(counts, REGION, CITYWIDE, ["searches"]), people, keys, weight="searches"
-    )
+    counts = with_total(count_searches(cohort(searches), *keys), REGION, CITYWIDE, ["searches"])
+    return rates.population_rates(counts, people, keys, weight="searches")
