@@ -47,6 +47,7 @@ class ReleaseStore:
     ``files`` table that says which version of each file is current. That last write is the commit:
     until then readers see the previous state, and a stopped load is simply run again. A load never
     rewrites stored records, so its cost follows the new releases, not the history.
+    A store takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

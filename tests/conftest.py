@@ -9,9 +9,9 @@ from beatlens.runtime import get_session, setting
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    # The zone is deliberately far from UTC: no result may depend on it.
+    # Tasks get a second attempt, as on a cluster. The zone is deliberately far from UTC.
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
