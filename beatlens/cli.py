@@ -32,8 +32,7 @@ def list_jobs(_: argparse.Namespace) -> None:
 def run_jobs(options: argparse.Namespace) -> None:
     """Run the jobs on one study. A result that a job does not store itself goes under its name."""
     spark = get_session(options.master)
-    inputs = Inputs(spark, options.input)
-    study = StoredStudy(inputs, options.stored) if options.stored else Study(inputs)
+    study = _open_study(Inputs(spark, options.input), options)
     for name in options.jobs:
         accepted = inspect.signature(JOBS[name]).parameters
         given = {option: getattr(options, option) for option in JOB_OPTIONS if option in accepted}
@@ -56,6 +55,14 @@ def run_stream(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _open_study(inputs: Inputs, options: argparse.Namespace) -> Study:
+    if options.stored:
+        return StoredStudy.read(inputs, options.stored)
+    if options.streamed:
+        return streams.streamed_study(inputs, options.streamed)
+    return Study(inputs)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("beatlens", description="Reports on police searches.")
     commands = parser.add_subparsers(required=True)
@@ -68,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run batch jobs")
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
-    run.add_argument("--stored", help="read the searches that an earlier job stored in this folder")
+    prepared = run.add_mutually_exclusive_group()
+    prepared.add_argument("--stored", help="use the searches that a job stored in this folder")
+    prepared.add_argument("--streamed", help="use the searches that a stream keeps in this folder")
     run.add_argument("--region", dest="regions", action="append", help="report on this region only")
     run.add_argument("--strict", action="store_true", help="let validation fail on any violation")
     run.add_argument("--force", action="store_true", help="refresh tables that are up to date too")

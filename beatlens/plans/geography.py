@@ -1,5 +1,6 @@
 """The city's boroughs, police regions, wards and neighbourhoods."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -126,5 +127,10 @@ class Geography:
         return self._inputs.read("area_boundaries").withColumn("shape", parse_shape("geojson"))
 
 
+def city_place(places: Collection[str]) -> str:
+    """The place whose layer delimits the city. Regions come with all boroughs, so they serve."""
+    return REGION if REGION in places else BOROUGH
+
+
 def _is_in_city() -> Column:
     return F.col(BOROUGH).startswith(CITY_CODE_PREFIX)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from os import PathLike
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from beatlens.operators.aggregation import count_by
 from beatlens.operators.periods import latest_month
 from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_area
 from beatlens.operators.validation import check_schema
-from beatlens.plans.geography import BOROUGH, REGION, Geography
+from beatlens.plans.geography import Geography, city_place
 from beatlens.plans.records import (
     POSITION,
     QUARANTINE_TYPES,
@@ -49,7 +49,7 @@ class Study:
 
     Every job takes either an input folder or a study. Give several jobs the same study and they
     share its groundwork; give them a ``stored`` one and they also stop re-reading the raw records.
-    ``records`` can replace the cleaned ``search_records`` input.
+    ``records`` and ``geography`` can replace what would be derived from the inputs.
 
     Records are snapped to map points, so each distinct location is placed just once. Beyond
     ``max_listed_locations`` of them, every record is tested against the boundaries instead.
@@ -59,11 +59,12 @@ class Study:
         self,
         inputs: Inputs,
         records: DataFrame | None = None,
+        geography: Geography | None = None,
         max_listed_locations: int = MAX_LISTED_LOCATIONS,
     ):
         self.spark = inputs.spark
         self.inputs = inputs
-        self.geography = Geography(inputs)
+        self.geography = geography or Geography(inputs)
         self._records = records
         self._max_listed_locations = max_listed_locations
 
@@ -125,7 +126,7 @@ class Study:
             True: Target(f"{folder}/quarantine", list(QUARANTINE_TYPES)),
         }
         write_split(screened, is_quarantined(), targets, partition_by=[YEAR])
-        return StoredStudy(self.inputs, folder, self.geography)
+        return StoredStudy.read(self.inputs, folder, self.geography)
 
     def store_quarantine(self, folder: str) -> None:
         """Write only the ``quarantine`` table, for jobs that read the searches just once."""
@@ -153,28 +154,40 @@ class Study:
 
     def _placed(self, check: Callable[[], DataFrame], places: Sequence[str]) -> DataFrame:
         """Place the checked records, preparing everything that this needs side by side."""
-        city = REGION if REGION in places else BOROUGH
         _, checked, city_lookup, *layers = concurrently(
             self.spark,
             lambda: self._census,
             check,
-            *(partial(self._lookup, place) for place in (city, *places)),
+            *(partial(self._lookup, place) for place in (city_place(places), *places)),
         )
         return place_in_city(checked, city_lookup, layers)
 
 
 class StoredStudy(Study):
-    """A study that reads the searches which ``Study.stored`` wrote to ``folder``."""
+    """A study of ``searches`` that are already prepared. Places they lack are added on use."""
 
-    def __init__(self, inputs: Inputs, folder: str, geography: Geography | None = None):
-        super().__init__(inputs)
-        self.geography = geography or self.geography
-        self._table = read_table(self.spark, f"{folder}/searches")
-        self._notes = table_notes(self.spark, f"{folder}/searches")
+    def __init__(
+        self,
+        inputs: Inputs,
+        searches: DataFrame,
+        report_year: Period,
+        geography: Geography | None = None,
+    ):
+        super().__init__(inputs, geography=geography)
+        self._table = searches
+        self._report_year = report_year
+
+    @classmethod
+    def read(cls, inputs: Inputs, folder: str, geography: Geography | None = None) -> Self:
+        """The study that ``Study.stored`` wrote to ``folder``."""
+        path = f"{folder}/searches"
+        searches = read_table(inputs.spark, path)
+        last_month = date.fromisoformat(table_notes(inputs.spark, path)["last_month"])
+        return cls(inputs, searches, Period.ending(last_month, 12), geography)
 
     @property
     def report_year(self) -> Period:
-        return Period.ending(date.fromisoformat(self._notes["last_month"]), 12)
+        return self._report_year
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         return self
@@ -191,8 +204,10 @@ class StoredStudy(Study):
         return searches
 
     def _within(self, searches: DataFrame, period: Period) -> DataFrame:
-        years = F.col(YEAR).between(period.first_month.year, period.last_month.year)
-        return searches.where(years & period.holds_day("month_start"))
+        if YEAR in searches.columns:
+            years = period.first_month.year, period.last_month.year
+            searches = searches.where(F.col(YEAR).between(*years))
+        return searches.where(period.holds_day("month_start"))
 
 
 Data = str | PathLike | Study

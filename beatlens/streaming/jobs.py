@@ -9,13 +9,15 @@ By default a job works through what has landed and stops. Give it an ``interval`
 ``"10 minutes"`` to keep it running.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatlens.operators.outcomes import hit_rate
-from beatlens.operators.periods import add_periods
-from beatlens.plans.geography import BOROUGH
+from beatlens.operators.periods import add_periods, reporting_window
+from beatlens.plans.geography import BOROUGH, city_place
 from beatlens.plans.records import (
     QUARANTINE_TYPES,
     SEARCH_TYPES,
@@ -26,10 +28,10 @@ from beatlens.plans.records import (
     screen_records,
 )
 from beatlens.plans.releases import ReleaseStore
-from beatlens.plans.study import Study
+from beatlens.plans.study import StoredStudy, Study
 from beatlens.plans.terms import SECTION_60
 from beatlens.runtime import setting
-from beatlens.sources.inputs import SCHEMAS
+from beatlens.sources.inputs import SCHEMAS, Inputs
 from beatlens.sources.tables import write_table
 
 # Tasks add up their own rows first, so only a few thousand subtotals each reach the state.
@@ -45,14 +47,20 @@ def read_arrivals(
 
 
 def follow_searches(
-    raw: DataFrame, study: Study, output: str, interval: str | None = None
+    raw: DataFrame,
+    study: Study,
+    output: str,
+    interval: str | None = None,
+    places: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append arriving rows to the search table, or to its quarantine if they are invalid.
 
     The two are partitions of one sink, so each batch is read once and committed to both together.
+    Searches are stored with the columns named in ``places``, which spares later jobs the lookups.
     """
     screened = screen_records(clean_records(raw), study.vocabulary)
-    placed = place_in_city(screened, study.geography.index(BOROUGH))
+    city, *layers = map(study.geography.index, (city_place(places), *places))
+    placed = place_in_city(screened, city, layers)
     routed = placed.withColumn("quarantined", is_quarantined())
     writer = routed.writeStream.format("parquet").partitionBy("quarantined")
     return _start(writer.option("path", f"{output}/screened"), f"{output}/screened", interval)
@@ -68,6 +76,16 @@ def streamed_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return _read_screened(spark, output, QUARANTINE_TYPES, quarantined=True)
 
 
+def streamed_study(inputs: Inputs, output: str) -> StoredStudy:
+    """A study of what ``follow_searches`` has committed, on which any batch job can run.
+
+    Its report year ends with the latest search or quarantined record.
+    """
+    screened = inputs.spark.read.parquet(f"{output}/screened")
+    searches = screened.where("NOT boolean(quarantined)").drop("quarantined", "failed_rules")
+    return StoredStudy(inputs, searches, reporting_window(screened, "searched_at"))
+
+
 def follow_releases(
     archives: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:

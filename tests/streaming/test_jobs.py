@@ -1,8 +1,11 @@
 """The streams are stopped and resumed between deliveries, and must reach the batch figures."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
+from beatlens.plans.catalogue import JOBS
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Study
 from beatlens.sources.tables import read_table
@@ -54,13 +57,17 @@ def expected(folder):
 
 
 def test_searches(spark, expected, study, follow, tmp_path):
-    output = follow(jobs.follow_searches)
+    output = follow(partial(jobs.follow_searches, places=["borough_code"]))
     searches = jobs.streamed_searches(spark, output)
     assert_same_table(searches, expected["prepare_searches"])
     study.stored(f"{tmp_path}/batch")
     quarantine = read_table(spark, f"{tmp_path}/batch/quarantine")
     assert rows(jobs.streamed_quarantine(spark, output)) == rows(quarantine) != []
 
+    live = jobs.streamed_study(study.inputs, output)
+    for name in ("borough_league_table", "monthly_search_series"):
+        assert_same_table(JOBS[name](spark, live), expected[name])
+
 
 def test_monthly_hit_rates(spark, expected, follow):
     output = follow(jobs.follow_monthly_hit_rates)
