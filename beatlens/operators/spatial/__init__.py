@@ -1,6 +1,6 @@
 """Spatial joins, grids and hotspot statistics, built from equi-joins and aggregations.
 
 A point is two double columns. A polygon layer is a table of *edges*: the columns that name an area,
-and ``x1``, ``y1``, ``x2``, ``y2`` (see ``shapes.shape_edges``). No task ever needs a whole shape,
-so a detailed coastline is spread over the cluster like any other table.
+and ``x1``, ``y1``, ``x2``, ``y2`` (see ``shapes.shape_edges``). No step after that needs a whole
+shape, so a detailed coastline is spread over the cluster like any other table.
 """

@@ -25,7 +25,7 @@ from beatlens.plans.study import Data, Study, count_searches
 from beatlens.plans.terms import CITYWIDE
 from beatlens.runtime import materialize, materialize_measured, once
 
-# The first week and month from which all forces' individual records are complete enough to chart.
+# Where the weekly series start, and where individual records take over from the annual totals.
 FIRST_WEEK = date(2018, 4, 1)
 FIRST_COMPLETE_MONTH = date(2018, 8, 1)
 DAYS_PER_YEAR, WEEKS_PER_YEAR, WEEKS_PER_QUARTER = 365, 52, 13
