@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.beatlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
+HOT_KEY_SETTING = "spark.beatlens.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 100_000
 
 
 def enrich(
@@ -30,6 +33,34 @@ def enrich(
     return events.join(dimension, list(on), "inner" if matched_only else "left")
 
 
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", hint: str = ""
+) -> DataFrame:
+    """An inner or left join in which no key of ``rows`` can overload a task.
+
+    Keys are counted first, so ``rows`` is read twice. A key gets one salt for every
+    ``spark.beatlens.hotKeyRows`` rows, and its dimension rows are repeated once per salt. Only the
+    ``MAX_HOT_KEYS`` busiest keys are broadcast; any other holds a negligible share of the rows.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = (
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *on)
+        .limit(MAX_HOT_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), list(on), "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    left = salted(rows, F.spark_partition_id() % salts)
+    right = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right.hint(hint) if hint else right, [*on, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the figures of its group, from a summary with one row per group.
 

@@ -1,8 +1,9 @@
 """Session settings and the few execution helpers that all jobs share."""
 
 import functools
+import os
 import posixpath
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -15,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "BEATLENS_LOCAL_FOLDER"
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on any of these settings; they only make the jobs faster or tidier.
@@ -63,15 +65,15 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session, where all tasks
-    share one disk, falls back to a temporary folder.
+    A cluster must name it in ``spark.checkpoint.dir``. A single-process session without that
+    setting uses the folder in ``BEATLENS_LOCAL_FOLDER``, or else its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="beatlens-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if posixpath.normpath(urlsplit(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -98,6 +100,28 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+class Checkpoint:
+    """A measured checkpoint for long chains of steps, whose disk use should not add up.
+
+    The shuffle files that led to ``rows`` are released as soon as it is written.
+    """
+
+    def __init__(self, df: DataFrame, **measures: Column):
+        observation = Observation()
+        if measures:
+            df = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        self.rows = materialize(df)
+        self.measured: dict[str, Any] = observation.get if measures else {}
+        df.rdd.cleanShuffleDependencies(blocking=True)
+
+    def discard(self) -> None:
+        """Remove the files that this checkpoint wrote. ``rows`` cannot be read afterwards."""
+        spark = self.rows.sparkSession
+        written = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        own_files = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+        own_files.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_files, True)
+
+
 def split_count(scan: DataFrame) -> int:
     """The number of tasks into which Spark divides a scan."""
     return scan.rdd.getNumPartitions()
