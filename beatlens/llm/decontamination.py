@@ -50,8 +50,8 @@ def find_contamination(
 
     A benchmark is dealt into automata of about ``automaton_bytes`` of text, which bounds what is
     collected and sent to tasks; each takes one pass over the documents and about 150 times its text
-    in memory. Null and empty texts have no words, on either side. Items without an id cause hits but
-    are not listed. Document rows are independent, so repeats and null ids pass through.
+    in memory. Null and empty texts have no words, on either side. Items without an id cause hits
+    but are not listed. Document rows are independent, so repeats and null ids pass through.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -90,7 +90,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: float) -> Dat
 
 
 class BenchmarkIndex:
-    """The automaton of some items, in which the state of each window knows the items that have it."""
+    """The automaton of some items, in which each window's state knows the items that have it."""
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
@@ -162,7 +162,9 @@ def _scanner(index: BenchmarkIndex):
     return F.arrow_udf(scan, FINDING_TYPE)
 
 
-def _update_findings(index: BenchmarkIndex, texts: pa.Array, earlier: list[dict | None]) -> pa.Array:
+def _update_findings(
+    index: BenchmarkIndex, texts: pa.Array, earlier: list[dict | None]
+) -> pa.Array:
     words = split_words(texts, ALPHANUMERIC)
     findings = [
         finding or {"n_words": count, "longest_match": 0, "hit_spans": [], "items": []}

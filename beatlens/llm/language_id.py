@@ -100,7 +100,7 @@ def fit_languages(
         counts.join(F.broadcast(totals), ["language", "length"])
         .withColumn("score", F.log(F.col("count") / F.col("total")))
         .groupBy("length", "feature")
-        .agg(F.collect_list(F.struct("language", "score")).alias("seen"), F.max("score").alias("top"))
+        .agg(F.expr("collect_list(struct(language, score)) AS seen"), F.max("score").alias("top"))
         .orderBy(F.desc("top"), "length", "feature")
         .limit(max_scores // len(languages))
         .toArrow()

@@ -114,7 +114,7 @@ class _Block:
             keys = combine(self.previous(keys, START_HASH), self.tokens)
 
     def counts(self, replies: Records, order: int) -> list[np.ndarray]:
-        """Per order, the corpus count of each token's n-gram, from one reply per distinct n-gram."""
+        """Per order, the corpus count of each token's n-gram, given a reply per distinct one."""
         counts = []
         for n, keys in enumerate(islice(self.grams(), order), 1):
             own = np.flatnonzero(replies["order"] == n)

@@ -6,17 +6,22 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-LINE_TYPE = "struct<text:string, weight:int, gap:int, kin:string, headline:boolean, article:boolean>"
+LINE_TYPE = "struct<text:string,weight:int,gap:int,kin:string,headline:boolean,article:boolean>"
 WIDE_GAP = 1000
 
 # HTML elements by the part they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ITEMS = set("dd dt li td th tr".split())
-CONTAINERS = set("article aside body center div footer form header html main nav section td".split())
-BLOCKS = CONTAINERS | HEADINGS | ITEMS
-BLOCKS |= set("address blockquote br caption details dl figcaption figure hr ol p pre table ul".split())
-UNSEEN = set("button iframe noscript object script select style svg template textarea title".split())
+CONTAINERS = set(
+    "article aside body center dialog div footer form header html main nav section td".split()
+)
+BLOCKS = (CONTAINERS | HEADINGS | ITEMS).union(
+    "address blockquote br caption details dl figcaption figure hr ol p pre table ul".split()
+)
+UNSEEN = set(
+    "button iframe noscript object script select style svg template textarea title".split()
+)
 FURNITURE = set("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name page furniture.
 FURNITURE_WORDS = set(
@@ -100,7 +105,7 @@ class _Element:
 
 
 class _Parser(HTMLParser):
-    """Lists a page's events: (block, text, weight) for a line, with empty text for a block's edge."""
+    """Lists a page's events: (block, text, weight) for a line, with no text for a block's edge."""
 
     def __init__(self):
         super().__init__()

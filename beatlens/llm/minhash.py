@@ -1,8 +1,8 @@
 """Shingle sets, b-bit MinHash signatures (Li and Konig, 2010) and their multi-index keys.
 
 By the pigeonhole principle, two signatures that differ in fewer than ``chunks * (errors + 1)``
-values have a chunk that differs in at most ``errors`` (Norouzi, Punjani and Fleet, 2012). Each chunk
-is indexed once for every way of blanking that many values, so such signatures share a key.
+values have a chunk that differs in at most ``errors`` (Norouzi, Punjani and Fleet, 2012). Each
+chunk is indexed once for every way of blanking that many values, so such signatures share a key.
 """
 
 import math
@@ -63,7 +63,7 @@ class SignatureScheme:
 
     @classmethod
     def for_similarity(cls, similarity: float, max_miss: float = 2e-4) -> Self:
-        """The most selective scheme that rarely puts a pair of this similarity beyond its radius."""
+        """The most selective scheme that rarely puts so similar a pair beyond its radius."""
         for values in range(8, 1, -1):
             for chunks in range(CHUNKS_PER_WORD, MAX_CHUNKS + 1, CHUNKS_PER_WORD):
                 if (scheme := cls(chunks, values)).miss_probability(similarity) <= max_miss:
@@ -112,7 +112,7 @@ class SignatureScheme:
 
     def close_pairs(self, left: np.ndarray, right: np.ndarray, probe: int) -> np.ndarray:
         """Which pairs lie within the radius and share no key before the given probe."""
-        left, right = (side.view(np.uint64).reshape(len(side), self.bits, -1) for side in (left, right))
+        left, right = (s.view(np.uint64).reshape(len(s), self.bits, -1) for s in (left, right))
         differing = np.zeros((left.shape[2], len(left), len(right)), np.uint64)
         for plane, word in np.ndindex(left.shape[1:]):
             differing[word] |= left[:, plane, word, None] ^ right[:, plane, word].copy()

@@ -148,7 +148,8 @@ def _shared_index_entries(nodes: DataFrame, count: int, scheme: SignatureScheme)
                 members = np.repeat(part["node"].to_numpy(), keys.shape[1])
                 probes = np.tile(np.arange(keys.shape[1], dtype=np.int32), len(keys))
                 entries = {"key": keys.ravel(), "position": probes, "doc": members}
-                yield from send_occurrences(route, entries | {"anchor": members.copy()}).to_batches()
+                entries["anchor"] = members.copy()
+                yield from send_occurrences(route, entries).to_batches()
 
     def shared(entries: Records) -> pa.Table:
         entries = repeats_among(entries)
@@ -204,15 +205,16 @@ def _remaining_trials(entries: DataFrame, nodes: DataFrame, scheme: SignatureSch
         ),
         weight=F.sum(F.col("rows") * F.col("bucket_weight")),
     )
-    # Every member lies in one column of its bucket's tiles; one outside the main label also in a row.
+    # Each member lies in a column of its bucket's tiles; one outside the main label also in a row.
     row, column = (F.pmod(F.xxhash64("node"), F.col(side)) for side in ("rows", "columns"))
     outsider = F.col("label") != F.col("main_label")
     down = F.sequence(column, F.col("rows") * F.col("columns") - 1, F.col("columns"))
     across = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
+    cells = F.when(outsider, F.array_union(down, across)).otherwise(down)
     batches = math.ceil((mixed.measured["weight"] or 1) / (2 * TILE_WEIGHT))
     tiles = (
         salted_join(members, mixed.rows, BUCKET)
-        .withColumn("cell", F.explode(F.when(outsider, F.array_union(down, across)).otherwise(down)))
+        .withColumn("cell", F.explode(cells))
         .select(
             F.xxhash64(*BUCKET, "cell").alias("tile"),
             "probe",

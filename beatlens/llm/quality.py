@@ -152,5 +152,7 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
 
 
 def _covered_words(starts: Column) -> Column:
-    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
-    return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    def gain(start: Column, i: Column) -> Column:
+        return F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+
+    return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, more: total + more)

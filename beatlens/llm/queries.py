@@ -69,9 +69,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         text_key(text).alias("group_key"),
     )
-    return assign_shards(index, SHARDS, F.col("group_key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = assign_shards(index, SHARDS, F.col("group_key"), F.col("size"))
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

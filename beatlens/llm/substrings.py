@@ -44,9 +44,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_length: int | None = N
 
     A window is ``window`` consecutive words, compared unchanged and always on the input. Earlier
     means a smaller ``doc_id``, or an earlier start in the same document. Every row is returned with
-    ``n_words`` (before the cut), ``n_removed``, ``removed_spans`` (half-open ranges of word numbers)
-    and ``longest_repeat``: the greatest of ``window``, twice that, and so on, at which any window
-    of the document occurs elsewhere too, or 0. ``max_length`` ends the doubling early, which limits
+    ``n_words`` (before the cut), ``n_removed``, ``removed_spans`` (half-open ranges of words) and
+    ``longest_repeat``: the greatest of ``window``, twice that, and so on, at which any window of
+    the document occurs elsewhere too, or 0. ``max_length`` ends the doubling early, which limits
     that last figure and changes nothing else.
 
     Null, empty and short texts come back as they are; long ones are processed whole. A null id

@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts here are made up, and damaged on purpose where they are."""
+"""Small corpora for the tests. All texts here are made up, and the odd ones on purpose."""
 
 import random
 import re

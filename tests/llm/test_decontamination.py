@@ -62,7 +62,7 @@ def test_coverage_limit_is_inclusive_and_long_texts_are_read_to_the_end(spark, r
     benchmark = spark.createDataFrame([(None, item)], ITEM_SCHEMA)
     rows = in_id_order(find_contamination(documents(spark, texts), benchmark))
     found = [(row.n_hit, row.longest_match, row.contaminated, row["items"]) for row in rows]
-    assert found == [(20, 20, True, []), (20, 20, False, []), (20, 20, False, []), (0, 0, False, [])]
+    assert found == [(20, 20, True, []), *[(20, 20, False, [])] * 2, (0, 0, False, [])]
 
 
 def test_decontaminate_drops_cuts_and_leaves_the_rest_alone(spark, rng):

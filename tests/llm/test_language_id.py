@@ -19,7 +19,8 @@ def profiles(spark):
 
 
 def test_words_come_first_and_then_ever_shorter_grams(profiles):
-    scores = profiles.word_scores(pa.array([b"de", b"abq", b"qbcq", b"qgq", b"q"], pa.large_binary()))
+    words = pa.array([b"de", b"abq", b"qbcq", b"qgq", b"q"], pa.large_binary())
+    scores = profiles.word_scores(words)
     frequencies = [(1 / 3, 1 / 2), (2 / 8, 0.1 / 8), (2 / 11, 0.1 / 11), (0.1 / 8, 1 / 5), (1, 1)]
     assert profiles.languages == ["xx", "yy"]
     assert scores.T.tolist() == [pytest.approx(list(map(math.log, pair))) for pair in frequencies]
@@ -44,11 +45,13 @@ def test_sample_and_model_keep_their_bounds(spark):
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
     untrained = fit_languages(spark.createDataFrame([], TRAINING_SCHEMA))
-    assert tuple(identify_languages(documents(spark, ["a"]), untrained).first()) == (0, "a", "und", 0)
+    row = identify_languages(documents(spark, ["a"]), untrained).first()
+    assert tuple(row) == (0, "a", "und", 0)
 
 
 def test_held_out_accuracy(spark, folder):
     docs = queries.read_corpus_table(spark, folder, "documents")
-    rows = queries.predicted_languages(spark, folder).where("held_out").join(docs, "doc_id").collect()
+    held_out = queries.predicted_languages(spark, folder).where("held_out")
+    rows = held_out.join(docs, "doc_id").collect()
     assert sum(row.lang_pred == row.lang for row in rows) >= 0.98 * len(rows) > 0
     assert all(0 <= row.score <= 1 for row in rows)

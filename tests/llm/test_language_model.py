@@ -85,7 +85,8 @@ def test_scores_match_a_plain_implementation(spark, rng, crowded, order):
 def test_expectation_maximisation_recovers_a_known_weight(spark):
     # Of ten words the estimate always names one. At weight 0.6 it is right in 64% of the tokens.
     right = (np.arange(10_000) < 6400).astype(int)
-    table = spark.createDataFrame(Estimates.from_counts([5 * right], [np.full(10_000, 5)]).to_table())
+    estimates = Estimates.from_counts([5 * right], [np.full(10_000, 5)])
+    table = spark.createDataFrame(estimates.to_table())
     mixture = fit_mixture(table, order=1, floor=0.1, tolerance=1e-7)
     assert mixture.weights[0, 3] == pytest.approx(0.6, abs=1e-3)
     assert mixture.weights[0, 0] == 0

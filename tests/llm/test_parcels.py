@@ -44,7 +44,8 @@ def test_relays_bring_every_record_to_its_bucket_with_a_small_fan_out(spark, cro
         return pa.table({"values": [np.sort(records["value"])]})
 
     groups = route.process(spark.createDataFrame(sent, PARCEL_SCHEMA), listed, "values array<long>")
-    assert sorted(row[0] for row in groups.collect()) == [values[at::27].tolist() for at in range(27)]
+    expected = [values[bucket::27].tolist() for bucket in range(27)]
+    assert sorted(row[0] for row in groups.collect()) == expected
 
 
 def test_keys_repeat_only_in_all_their_bits_and_in_another_place():

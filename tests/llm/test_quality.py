@@ -25,7 +25,8 @@ def base_counts(text):
 
 
 def test_signals_match_brute_force_and_base_rules_need_no_labels(spark, rng):
-    texts = [*ODD_TEXTS, "<a> | #1 & 5% *$", prose(rng, 49), prose(rng, 50), prose(rng, 200_000, 80)]
+    texts = [*ODD_TEXTS, "<a> | #1 & 5% *$", prose(rng, 49), prose(rng, 50)]
+    texts += [prose(rng, 200_000, vocabulary=80)]
     texts += [prose(rng, 80, vocabulary) for vocabulary in range(2, 12)]
     docs = documents(spark, texts).withColumn("lang", F.lit(None))
     rows = in_id_order(judge_quality(docs, spark.createDataFrame([], LABEL_SCHEMA)))
@@ -70,7 +71,8 @@ def test_thin_strata_are_pooled_and_the_level_is_divided_among_all_tests(spark):
 def test_rules_share_the_guarantee_in_order_of_profit(spark, good, active):
     rows = [("s", True, 0.5)] * good + [("s", False, 1.0)] * 5 + [("s", False, 0.0)] * 3
     rules = [Rule("low", "x", "below", (0.1,)), HIGH]
-    assert set(calibrate(spark.createDataFrame(rows, LABELLED_SCHEMA), rules).first().cutoffs) == active
+    calibration = calibrate(spark.createDataFrame(rows, LABELLED_SCHEMA), rules)
+    assert set(calibration.first().cutoffs) == active
 
 
 def test_filter_keeps_rows_whole_despite_odd_ids_labels_and_columns(spark, rng):

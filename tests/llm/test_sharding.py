@@ -29,7 +29,9 @@ def assert_gapless(rows):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
-@pytest.mark.parametrize(("seed", "shards", "spread"), [(0, 1, 9), (1, 4, 63), (2, 7, 9), (3, 16, 63)])
+@pytest.mark.parametrize(
+    ("seed", "shards", "spread"), [(0, 1, 9), (1, 4, 63), (2, 7, 9), (3, 16, 63)]
+)
 def test_capacity_is_the_optimum_however_coarse_the_summary(spark, seed, shards, spread):
     rng = random.Random(seed)
     keys = sorted({rng.randrange(-(2**spread), 2**spread) for _ in range(120)})

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from beatlens.llm import queries
 from beatlens.llm.substrings import level_lengths, remove_repeats
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, in_id_order, mutated, prose, words
+from tests.llm.corpus import (
+    DOCUMENT_SCHEMA,
+    ODD_TEXTS,
+    documents,
+    in_id_order,
+    mutated,
+    prose,
+    words,
+)
 
 
 def windows(text, length):
@@ -44,7 +52,8 @@ def test_levels_pass_through_the_window():
 def test_doubling_matches_brute_force_at_every_level(spark, rng, crowded):
     passage = prose(rng, 60)
     texts = [*ODD_TEXTS, *(prose(rng, 150, vocabulary=2) for _ in range(8))]
-    texts += [f"{prose(rng, 15)}\n{mutated(rng, passage, n % 4)}\t{prose(rng, n)}" for n in range(20)]
+    for n in range(20):
+        texts.append(f"{prose(rng, 15)}\n{mutated(rng, passage, n % 4)}\t{prose(rng, n)}")
     rows = in_id_order(remove_repeats(documents(spark, texts), window=13))
     assert [words(row.text) for row in rows] == list(kept_words(texts, 13))
     assert [row.n_words for row in rows] == [len(words(text)) for text in texts]
@@ -84,6 +93,7 @@ def test_empty_table(spark):
 
 def test_query_matches_brute_force(spark, folder):
     texts = [row.text for row in in_id_order(queries.read_corpus_table(spark, folder, "documents"))]
-    expected = [hashlib.sha256(" ".join(kept).encode()).hexdigest() for kept in kept_words(texts, 20)]
+    kept = (" ".join(rest).encode() for rest in kept_words(texts, 20))
+    expected = [hashlib.sha256(text).hexdigest() for text in kept]
     rows = in_id_order(queries.repeated_passages(spark, folder))
     assert [row.kept_sha256 for row in rows] == expected
