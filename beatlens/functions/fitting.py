@@ -7,6 +7,8 @@ import numpy as np
 
 WEIGHTS_PER_BLOCK = 100_000
 ROBUSTNESS_PASSES = 15
+# About ten standard deviations of normal noise, in median deviations of its differences.
+OUTLIER_SCALE = 10
 NEWTON_STEPS = 50
 SIGNIFICANT_BITS = 32
 NEGLIGIBLE = 1e-12
@@ -63,7 +65,9 @@ def season_and_trend(y: np.ndarray, period: int, trend_span: int) -> tuple[np.nd
     """Robust STL with a strictly periodic season (Cleveland et al., 1990).
 
     Returns season, trend and remainder. The passes start from a fit made of medians, because with
-    only a few cycles a least-squares start would let one spike spoil its whole phase.
+    only a few cycles a least-squares start would let one spike spoil its whole phase. Weights are
+    scaled by the noise between cycles too: by the misfit alone, each pass would chase a few values
+    per phase more closely, shrink the remainders, and make ordinary periods look unusual.
     """
     if len(y) < 4:
         middle = np.full_like(y, np.median(y))
@@ -73,11 +77,13 @@ def season_and_trend(y: np.ndarray, period: int, trend_span: int) -> tuple[np.nd
     phase = np.arange(len(y)) % cycle
     noise_floor = np.ldexp(1.0, np.frexp(np.abs(y).max())[1] - SIGNIFICANT_BITS)
 
-    trend = time * np.median(y[cycle:] - y[:-cycle]) / cycle
+    steps = y[cycle:] - y[:-cycle]
+    least_cutoff = max(OUTLIER_SCALE * np.median(np.abs(steps - np.median(steps))), noise_floor)
+    trend = time * np.median(steps) / cycle
     season = np.array([np.median((y - trend)[step::cycle]) for step in range(cycle)])[phase]
     for _ in range(ROBUSTNESS_PASSES):
         misfit = np.abs(y - season - trend)
-        cutoff = max(6 * np.median(misfit), noise_floor)
+        cutoff = max(6 * np.median(misfit), least_cutoff)
         weights = np.clip(1 - (misfit / cutoff) ** 2, 0, None) ** 2 + NEGLIGIBLE
         pattern = np.bincount(phase, weights * (y - trend)) / np.bincount(phase, weights)
         season = (pattern - pattern.mean())[phase]

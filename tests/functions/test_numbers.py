@@ -119,3 +119,16 @@ def test_logistic_regression_without_a_finite_maximum(design, successes):
     trials = np.full(len(design), 50.0)
     estimates, _ = fitting.logistic_regression(np.array(design, float), trials, np.array(successes))
     assert np.isnan(estimates).all()
+
+
+@pytest.mark.parametrize("months", [25, 31, 37, 51])
+def test_plain_noise_stays_within_the_fences_but_a_modest_spike_does_not(months):
+    def outside(series):
+        remainder = fitting.season_and_trend(series, 12, 25)[2]
+        low, high = np.quantile(remainder, [0.25, 0.75])
+        return (remainder < low - 3 * (high - low)) | (remainder > high + 3 * (high - low))
+
+    noise = np.random.default_rng(months).poisson(1000, (80, months)).astype(float)
+    assert np.mean([outside(series) for series in noise]) < 0.01
+    noise[:, months // 2] += 400
+    assert all(outside(series)[months // 2] for series in noise[:15])
