@@ -1,9 +1,8 @@
 """Joins by distance between points with planar ``x`` and ``y`` columns."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import is_finite
@@ -11,41 +10,56 @@ from beatlens.operators.joins import enrich, stack
 from beatlens.operators.ranking import distinct_first
 from beatlens.runtime import materialize_measured
 
-WIDENING = 4
+MAX_CANDIDATES = 16
+# The locations' extent is 2 ** GRID_BITS cells wide, and a round splits a tile into 8 x 8.
+GRID_BITS, SPLIT_BITS = 48, 3
+TILE = ["shift", "tile_x", "tile_y"]
 
 
 def nearest_feature(points: DataFrame, features: DataFrame, key: str) -> DataFrame:
     """Add to each point the columns of its nearest feature and the ``distance`` to it.
 
-    The result is exact and there is no distance limit; ties go to the lowest ``key``. Each distinct
-    location first searches as far as features typically lie apart. Only those that find nothing
-    search again, farther each time. ``points`` is read twice, so store it first if it is costly.
+    The result is exact and there is no distance limit; ties go to the lowest ``key``. ``points`` is
+    read twice, so store it first if it is costly.
     """
     attributes = [key, *features.drop(key, "x", "y").columns]
-    sites, seen = materialize_measured(
-        distinct_first(_located(features), ["x", "y"], [key]),
-        count=F.count("*"),
-        width=F.percentile_approx("x", 0.9) - F.percentile_approx("x", 0.1),
-        height=F.percentile_approx("y", 0.9) - F.percentile_approx("y", 0.1),
+    pairs = nearest_candidates(points, distinct_first(_located(features), ["x", "y"], [key]))
+    distance = F.sqrt(_squared_distance(F.col("x"), F.col("y"), F.col("other"))).alias("distance")
+    best = F.min(F.struct(distance, *(F.col("other")[name].alias(name) for name in attributes)))
+    nearest = pairs.groupBy("x", "y").agg(best.alias("best")).select("x", "y", "best.*")
+    return enrich(points, nearest, ["x", "y"]).select(*points.columns, *attributes, "distance")
+
+
+def nearest_candidates(points: DataFrame, features: DataFrame) -> DataFrame:
+    """Pair each distinct location with the few features, as ``other``, that could be its nearest.
+
+    Starting from one tile over all locations, each tile keeps only the features that can be nearest
+    somewhere in it, and is split again while it keeps more than ``MAX_CANDIDATES``. So a location
+    has no more than that, however the features cluster, unless more are tied for nearest.
+    """
+    locations, extent = materialize_measured(
+        _located(points).select("x", "y").distinct(),
+        x=F.min("x"),
+        y=F.min("y"),
+        size=F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y")),
     )
-    if not seen["count"]:
-        unmatched = sites.withColumn("distance", F.lit(None).cast("double"))
-        return stack(points, unmatched).select(*points.columns, *attributes, "distance")
-
-    reach = math.hypot(seen["width"], seen["height"]) / math.sqrt(seen["count"]) or 1.0
-    match = F.struct("distance", *(F.col("other")[name].alias(name) for name in attributes))
-    best = F.min(F.when(F.col("distance").isNotNull(), match)).alias("best")
-    searching, found = _located(points).select("x", "y").distinct(), []
-    while True:
-        pairs = _pairs_within(searching, sites, reach, "left")
-        result, left = materialize_measured(
-            pairs.groupBy("x", "y").agg(best), count=F.count_if(F.col("best").isNull())
+    candidates = features.selectExpr("struct(*) AS other", "0L AS tile_x", "0L AS tile_y")
+
+    def in_tiles(shifts: list[int]) -> DataFrame:
+        scale = (2**GRID_BITS - 1) / (extent["size"] or 1.0)
+        cells = {axis: F.floor((F.col(axis) - (extent[axis] or 0.0)) * scale) for axis in "xy"}
+        return locations.withColumn("shift", F.explode(F.lit(shifts))).withColumns(
+            {f"tile_{a}": F.call_function("shiftright", cells[a], F.col("shift")) for a in cells}
         )
-        found.append(result.where("best IS NOT NULL").select("x", "y", "best.*"))
-        if not left["count"]:
-            matched = enrich(points, stack(*found), ["x", "y"])
-            return matched.select(*points.columns, *attributes, "distance")
-        searching, reach = result.where("best IS NULL").select("x", "y"), reach * WIDENING
+
+    settled = {}
+    for shift in range(GRID_BITS - SPLIT_BITS, -1, -SPLIT_BITS):
+        pruned = _prune(_split(candidates, shift), in_tiles([shift]))
+        pruned, seen = materialize_measured(pruned, crowded=F.count_if("crowded"))
+        settled[shift], candidates = pruned.where("NOT crowded"), pruned.where("crowded")
+        if not seen["crowded"]:
+            break
+    return in_tiles(list(settled)).join(stack(*settled.values()), TILE).select("x", "y", "other")
 
 
 def distance_neighbors(
@@ -57,7 +71,7 @@ def distance_neighbors(
     """
     located = _located(points).select(*keys, "x", "y")
     others = {f"neighbour_{key}": F.col("other")[key] for key in keys}
-    pairs = _pairs_within(located, located, radius, "inner").withColumns(others)
+    pairs = _pairs_within(located, located, radius).withColumns(others)
     if not include_self:
         pairs = pairs.where(F.struct(*keys) != F.struct(*others))
     return pairs.select(*keys, *others, "distance")
@@ -67,7 +81,44 @@ def _located(points: DataFrame) -> DataFrame:
     return points.where(is_finite("x") & is_finite("y"))
 
 
-def _pairs_within(points: DataFrame, others: DataFrame, radius: float, how: str) -> DataFrame:
+def _squared_distance(x: Column, y: Column, other: Column) -> Column:
+    east, north = x - other.x, y - other.y
+    return east * east + north * north
+
+
+def _split(candidates: DataFrame, shift: int) -> DataFrame:
+    """Copy each tile's candidates to its parts."""
+    parts = candidates.select("other", F.lit(shift).alias("shift"), "tile_x", "tile_y")
+    for axis in ("tile_x", "tile_y"):
+        first = F.shiftleft(axis, SPLIT_BITS)
+        parts = parts.withColumn(axis, F.explode(F.sequence(first, first + 2**SPLIT_BITS - 1)))
+    return parts
+
+
+def _prune(candidates: DataFrame, locations: DataFrame) -> DataFrame:
+    """Drop the candidates that one other beats throughout the box around a tile's locations."""
+    boxes = locations.groupBy(*TILE).agg(
+        F.expr("(min(x) + max(x)) / 2 AS x"),
+        F.expr("(min(y) + max(y)) / 2 AS y"),
+        F.expr("max(x) - min(x) AS width"),
+        F.expr("max(y) - min(y) AS height"),
+    )
+    tile = Window.partitionBy(*TILE)
+    # The gap between two squared distances is linear in the position, so a corner makes it least.
+    # The factor keeps rounding from dropping a feature that ties.
+    leeway = "width * abs(other.x - best.x) + height * abs(other.y - best.y)"
+    divisible = F.expr("shift > 0 AND width + height > 0")
+    return (
+        candidates.join(boxes, TILE)
+        .withColumn("squared", _squared_distance(F.col("x"), F.col("y"), F.col("other")))
+        .withColumn("best", F.min(F.struct("squared", "other.x", "other.y")).over(tile))
+        .where(f"squared <= (best.squared + {leeway}) * (1 + 1e-9D)")
+        .withColumn("crowded", divisible & (F.count("*").over(tile) > MAX_CANDIDATES))
+        .select(*TILE, "other", "crowded")
+    )
+
+
+def _pairs_within(points: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     """Join each point to the ``other`` rows within ``radius``, through the 3 x 3 tiles around."""
     # Slightly oversized tiles keep rounding from separating points that are exactly a radius apart.
     tile = radius * (1 + 1e-9)
@@ -78,9 +129,6 @@ def _pairs_within(points: DataFrame, others: DataFrame, radius: float, how: str)
         .withColumn("tile_y", F.explode(F.sequence(row - 1, row + 1)))
         .select("tile_x", "tile_y", "other")
     )
-    east, north = F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y")
-    distance = F.sqrt(east * east + north * north)
+    distance = F.sqrt(_squared_distance(F.col("x"), F.col("y"), F.col("other")))
     nearby = [column == F.col("tile_x"), row == F.col("tile_y"), distance <= radius]
-    return points.join(copies, nearby, how).select(
-        *points.columns, "other", distance.alias("distance")
-    )
+    return points.join(copies, nearby).select(*points.columns, "other", distance.alias("distance"))

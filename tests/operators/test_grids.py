@@ -151,6 +151,18 @@ def test_nearest_feature_has_no_distance_limit():
     ]
 
 
+@pytest.mark.parametrize("cluster_radius", [100, 5, 0.001])
+def test_clustered_features_leave_each_point_few_candidates(cluster_radius):
+    sites, points = scatter(17, 600, cluster_radius), scatter(18, 3000, 100)
+    pairs = proximity.nearest_candidates(*(frame("x double, y double", p) for p in (points, sites)))
+    candidates = {}
+    for x, y, other in rows(pairs.selectExpr("x", "y", "array(other.x, other.y)")):
+        candidates.setdefault((x, y), []).append(tuple(other))
+    assert max(map(len, candidates.values())) <= proximity.MAX_CANDIDATES
+    for point in points:
+        assert sites[np.hypot(*(np.array(sites) - point).T).argmin()] in candidates[point]
+
+
 @pytest.mark.parametrize(("sites", "expected"), [([], (None, None)), ([(7, 30.0, 40.0)], (7, 50))])
 def test_nearest_among_no_features_or_one(sites, expected):
     points = frame("x double, y double", [(0.0, 0.0)])
