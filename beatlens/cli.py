@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from beatlens.plans.catalogue import JOBS
+from beatlens.plans.reports import report_from_tables
 from beatlens.plans.study import StoredStudy, Study
 from beatlens.runtime import get_session
 from beatlens.sources.inputs import Inputs
@@ -16,7 +17,7 @@ RECORD_STREAMS = {
     "monthly_hit_rates": streams.follow_monthly_hit_rates,
     "weekly_borough_counts": streams.follow_weekly_borough_counts,
 }
-JOB_OPTIONS = ("output", "regions", "strict", "force")
+JOB_OPTIONS = ("output", "regions", "editions", "strict", "force")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,6 +44,11 @@ def run_jobs(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=40)
 
 
+def run_reports(options: argparse.Namespace) -> None:
+    spark = get_session(options.master)
+    report_from_tables(spark, options.input, options.output, options.regions).show(truncate=40)
+
+
 def run_stream(options: argparse.Namespace) -> None:
     spark = get_session(options.master)
     if options.stream == "releases":
@@ -79,11 +85,17 @@ def _parser() -> argparse.ArgumentParser:
     prepared.add_argument("--stored", help="use the searches that a job stored in this folder")
     prepared.add_argument("--streamed", help="use the searches that a stream keeps in this folder")
     run.add_argument("--region", dest="regions", action="append", help="report on this region only")
+    run.add_argument("--edition", dest="editions", action="append", help="like 2022_q1 or 2022_03")
     run.add_argument("--strict", action="store_true", help="let validation fail on any violation")
     run.add_argument("--force", action="store_true", help="refresh tables that are up to date too")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     run.set_defaults(command=run_jobs)
 
+    purpose = "write the annual reports from the output of build_report_tables"
+    report = commands.add_parser("report", parents=[shared], help=purpose)
+    report.add_argument("--region", dest="regions", action="append", help="this region only")
+    report.set_defaults(command=run_reports)
+
     stream = commands.add_parser("stream", parents=[shared], help="follow a landing folder")
     stream.add_argument("stream", choices=[*RECORD_STREAMS, "releases"])
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")

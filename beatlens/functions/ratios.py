@@ -36,7 +36,7 @@ class Ratio(NamedTuple):
     @property
     def value(self) -> Column:
         """The quotient; null if ``whole`` is 0."""
-        return F.try_divide(self.part, self.whole)
+        return F.try_divide(as_column(self.part).cast("double"), self.whole)
 
     def exceeds(self, margin: float, over: "Ratio | None" = None) -> Column:
         """Whether this ratio, less ``over`` if given, is strictly above ``margin``.

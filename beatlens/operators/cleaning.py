@@ -20,7 +20,7 @@ from beatlens.functions.columns import (
 from beatlens.functions.text import leading_letters, remove_first, snake_case, squish
 from beatlens.operators.joins import enrich
 
-# Old label to new label: a dictionary, or a table of those two columns with distinct old labels.
+# Old label to new label: a dictionary, or a table of those two columns.
 Labels = Mapping[str, str] | DataFrame
 
 
@@ -58,9 +58,15 @@ def classify_by_pattern(
 
 
 def look_up(df: DataFrame, column: str, labels: Labels, into: str) -> DataFrame:
-    """Add the new label of each value as the column ``into``; null where there is none."""
+    """Add the new label of each value as the column ``into``; null where there is none.
+
+    Rows are never multiplied: a table that gives a value two different labels fails the job.
+    """
     if isinstance(labels, DataFrame):
-        return enrich(df, labels.toDF(column, into), [column]).select(*df.columns, into)
+        refusal = F.raise_error(F.format_string("several labels are given for %s", column))
+        only = F.when(F.min(into).eqNullSafe(F.max(into)), F.min(into)).otherwise(refusal)
+        unique = labels.toDF(column, into).groupBy(column).agg(only.alias(into))
+        return enrich(df, unique, [column]).select(*df.columns, into)
     return df.withColumn(into, relabelled(column, labels))
 
 

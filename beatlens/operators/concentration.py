@@ -82,7 +82,12 @@ def deprivation_share(
 
 
 def peak_area_equivalence(
-    peaks: DataFrame, fine: DataFrame, coarse: DataFrame, coarse_area: str, value: str
+    peaks: DataFrame,
+    fine: DataFrame,
+    coarse: DataFrame,
+    coarse_area: str,
+    value: str,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Put each row of ``peaks`` in perspective against two tables of counts per area.
 
@@ -90,14 +95,14 @@ def peak_area_equivalence(
     many fine areas, from the quietest up, stay below it together. Areas without events are ignored.
     The three tables are merged into one sequence by size, so that no pairs are formed.
     """
-    steps = _histogram(fine.select(F.col(value).alias("each")), F.asc("each"), ())
+    steps = _histogram(fine.select(*by, F.col(value).alias("each")), F.asc("each"), by)
     step = F.struct("before", "areas_before", "each", "areas")
     sequence = stack(
         peaks.withColumn("is_peak", F.lit(True)),
-        coarse.where(F.col(value) > 0).select(value, F.col(coarse_area).alias("rival")),
-        steps.select(F.col("before").alias(value), step.alias("step")),
+        coarse.where(F.col(value) > 0).select(*by, value, F.col(coarse_area).alias("rival")),
+        steps.select(*by, F.col("before").alias(value), step.alias("step")),
     )
-    smaller = Window.orderBy(value).rangeBetween(Window.unboundedPreceding, -1)
+    smaller = Window.partitionBy(*by).orderBy(value).rangeBetween(Window.unboundedPreceding, -1)
     compared = sequence.withColumns(
         {"rivals": F.collect_list("rival").over(smaller), "step": F.max("step").over(smaller)}
     )

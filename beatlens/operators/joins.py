@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlens.functions.columns import first_match
+
 BROADCAST_LIMIT_SETTING = "spark.beatlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 HOT_KEY_SETTING = "spark.beatlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
+STREAM_SALTS = 16
 
 
 def enrich(
@@ -24,13 +27,16 @@ def enrich(
     """Add a dimension's columns to the events; ``matched_only`` drops events without a match.
 
     A dimension is broadcast if it was measured and fits ``spark.beatlens.broadcastLimitBytes``.
-    A larger one is joined by shuffle, where adaptive execution splits hot keys. Without a
-    measurement, Spark decides from its own statistics.
+    A larger one is joined by ``salted_join``. Without a measurement, Spark decides from its own
+    statistics.
     """
-    if measured_bytes is not None:
-        limit = events.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        dimension = dimension.hint("broadcast" if measured_bytes <= int(limit) else "merge")
-    return events.join(dimension, list(on), "inner" if matched_only else "left")
+    how = "inner" if matched_only else "left"
+    if measured_bytes is None:
+        return events.join(dimension, list(on), how)
+    limit = events.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    if measured_bytes <= int(limit):
+        return events.join(F.broadcast(dimension), list(on), how)
+    return salted_join(events, dimension, on, how, hint="merge")
 
 
 def salted_join(
@@ -41,23 +47,20 @@ def salted_join(
     Keys are counted first, so ``rows`` is read twice. A key gets one salt for every
     ``spark.beatlens.hotKeyRows`` rows, and its dimension rows are repeated once per salt. Only the
     ``MAX_HOT_KEYS`` busiest keys are broadcast; any other holds a negligible share of the rows.
+    A stream cannot be counted ahead, so there every key gets ``STREAM_SALTS``.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot = (
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), list(on), "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
 
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    def with_salts(side: DataFrame) -> DataFrame:
+        if rows.isStreaming:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS))
+        return side.join(F.broadcast(_hot_keys(rows, on)), list(on), "left")
+
+    salts, task = F.coalesce("_salts", F.lit(1)), F.spark_partition_id()
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = first_match([(F.col(key).isNull(), task) for key in on], task % salts)
+    left = with_salts(rows).withColumn("_salt", salt).drop("_salts")
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    right = with_salts(dimension).withColumn("_salt", copies).drop("_salts")
     return left.join(right.hint(hint) if hint else right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -106,3 +109,14 @@ def stack(*tables: DataFrame) -> DataFrame:
 def absent_members(universe: DataFrame, observed: DataFrame, on: Sequence[str]) -> DataFrame:
     """The members of ``universe`` that never occur in ``observed``."""
     return universe.join(observed.select(*on).distinct(), list(on), "left_anti")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return (
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *on)
+        .limit(MAX_HOT_KEYS)
+    )

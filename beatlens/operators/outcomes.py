@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import ColumnLike, is_true
+from beatlens.functions.ratios import WIDE_INTEGER
 from beatlens.operators.aggregation import count_by, suppress_small, trim_by_quantile
 from beatlens.operators.joins import attach, fill_universe
 from beatlens.operators.periods import add_periods
@@ -45,6 +46,23 @@ def hit_rate(
     return with_hit_rate(hit_counts(events, hit, by), unknown)
 
 
+def median_hit_rate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's number of ``rates``, and their median as the exact fraction ``part / whole``.
+
+    ``counts`` has the ``hit_counts`` of each period. Periods without a known outcome are skipped.
+    """
+    rate = F.expr(f"struct(hits / known, cast(hits AS {WIDE_INTEGER}) AS hits, known)")
+    in_order = F.sort_array(F.collect_list(rate)).alias("sorted")
+    listed = counts.where("known > 0").groupBy(*by).agg(in_order)
+    lower, upper = (F.expr(f"get(sorted, int((size(sorted) - {step}) div 2))") for step in (1, 0))
+    return listed.select(
+        *by,
+        F.size("sorted").alias("rates"),
+        (lower.hits * upper.known + upper.hits * lower.known).alias("part"),
+        (2 * lower.known.cast(WIDE_INTEGER) * upper.known).alias("whole"),
+    )
+
+
 def outcome_mix(events: DataFrame, category: str, outcome: str, cells: DataFrame) -> DataFrame:
     """The count ``n`` and ``share`` of each outcome within each category.
 

@@ -1,15 +1,12 @@
 """Point-in-polygon joins that neither shuffle nor regroup the points.
 
-A polygon layer is first turned into one of two lookups, which give the same answers:
+A polygon layer is first turned into an ``AreaIndex``, whose size follows the map, not the events.
+For most points one hash lookup and a bit test settle the area; only those in a cell that a border
+crosses are tested against edges. The index is measured when it is built, and broadcast if it is
+small enough, so a location that holds a third of all rows is no hotter than any other.
 
-* A ``Gazetteer`` lists the area of each known location. Where events are snapped to map points, the
-  geometry is done once per point and an event costs one hash lookup.
-* An ``AreaIndex`` lists the edges near each tile of the plane, and tests every event on the spot.
-  It serves streams, and events with too many distinct locations to list.
-
-Each is measured when it is built, and broadcast if it is small enough, so a location that holds a
-third of all rows is no hotter than any other. Both use the even-odd rule on a ray cast eastwards:
-borders belong to an area, holes do not, and where several areas qualify the lowest key wins.
+The test is the even-odd rule on a ray cast eastwards: borders belong to an area, holes do not, and
+where several areas qualify the lowest key wins.
 """
 
 from collections.abc import Sequence
@@ -21,13 +18,16 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.columns import is_true, quoted
 from beatlens.operators.aggregation import total
-from beatlens.operators.cleaning import pinned
 from beatlens.operators.joins import enrich
 from beatlens.operators.spatial.shapes import ENDS, RING_WEST, pointing_up
-from beatlens.runtime import materialize_measured
+from beatlens.runtime import materialize
 
 TILE = ("tile_x", "tile_y")
-# Upper bounds on what Spark's hash tables spend on each part of a lookup, text aside.
+# A strip of the index is a run of 64 tiles from west to east, so that each has a bit in a bigint.
+STRIP = ("strip_x", "tile_y")
+STRIP_BITS = 6
+MASKS = ("border", "inside")
+# Upper bounds on what Spark's hash tables spend on each part of an index, text aside.
 BYTES_PER_ROW, BYTES_PER_KEY, BYTES_PER_EDGE = 128, 16, 56
 
 
@@ -39,9 +39,9 @@ class Tiling(NamedTuple):
 
     @classmethod
     def suited_to(cls, edges: DataFrame) -> Self:
-        """Flat tiles about as high as a typical edge is long, so that a ray meets few edges."""
+        """Tiles about as large as a typical edge is long, so that a ray meets few edges."""
         length = edges.agg(F.expr("avg(hypot(x2 - x1, y2 - y1))")).first()[0] or 1.0
-        return cls(4 * length, length)
+        return cls(length, length)
 
     def column(self, x: str) -> str:
         """SQL for the column of tiles holding ``x``."""
@@ -78,11 +78,11 @@ class Layer:
         return cls(edges, keys, Tiling.suited_to(edges))
 
 
-def containing_areas(locations: DataFrame, layer: Layer, count: int | None = None) -> DataFrame:
+def containing_areas(locations: DataFrame, layer: Layer) -> DataFrame:
     """Pair distinct rows that have an ``x`` and ``y`` with the keys of every area holding them.
 
-    Each edge goes to the tiles from which a ray could reach it. If the ``count`` of locations is
-    known and small they are broadcast; otherwise both sides are shuffled by tile.
+    This serves overlays, which need all the areas at a point. Each edge goes to the tiles from
+    which a ray could reach it, and both sides are shuffled by tile.
     """
     edges = layer.edges
     if RING_WEST not in edges.columns:
@@ -90,10 +90,7 @@ def containing_areas(locations: DataFrame, layer: Layer, count: int | None = Non
         edges = edges.withColumn(RING_WEST, area_west)
     shadows = layer.tiling.cover(pointing_up(edges), west=RING_WEST)
     tiled = layer.tiling.place(locations, "x", "y")
-    if count is None:
-        pairs = shadows.join(tiled.hint("merge"), list(TILE))
-    else:
-        pairs = enrich(shadows, tiled, TILE, True, measured_bytes=count * BYTES_PER_ROW)
+    pairs = shadows.join(tiled.hint("merge"), list(TILE))
     rays = pairs.selectExpr("*", f"{_crosses('', 'x', 'y')} AS crosses")
     return (
         rays.where("crosses IS NOT FALSE")
@@ -105,86 +102,46 @@ def containing_areas(locations: DataFrame, layer: Layer, count: int | None = Non
     )
 
 
-@dataclass(frozen=True)
-class Gazetteer:
-    """The area of every listed location. A location that was not listed lies in none."""
-
-    places: DataFrame
-    keys: Sequence[str]
-    size_bytes: int
-
-    @classmethod
-    def build(cls, layer: Layer, locations: DataFrame, count: int | None = None) -> Self:
-        """Look up the distinct ``x``, ``y`` locations, of which there are ``count`` if known."""
-        held = containing_areas(locations, layer, count).groupBy("x", "y")
-        lowest = held.agg(F.min(F.struct(*layer.keys)).alias("area"))
-        places, measured = materialize_measured(
-            lowest.select("x", "y", "area.*"), size=total(_row_bytes(layer.keys))
-        )
-        return cls(places, layer.keys, measured["size"])
-
-    def look_up(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        places = self.places.toDF(x, y, *self.keys)
-        return enrich(points, places, [x, y], measured_bytes=self.size_bytes)
-
-
 @dataclass(frozen=True)
 class AreaIndex:
-    """The areas that reach into each tile, with the edges that a ray from the tile could meet.
-
-    Where no edge comes near a tile, the answer is settled beforehand and no edges are kept.
-    """
+    """The rows of ``index_strips``, with what a join needs to know about them."""
 
-    tiles: DataFrame
+    strips: DataFrame
     tiling: Tiling
-    keys: Sequence[str]
     size_bytes: int
 
     @classmethod
     def build(cls, layer: Layer) -> Self:
-        edge_bytes = BYTES_PER_EDGE * F.zeroifnull(F.array_size("edges"))
-        candidates = F.sort_array(F.collect_list(F.struct(*layer.keys, "edges")))
-        tiles = (
-            _tile_entries(layer)
-            .groupBy(*TILE)
-            .agg(
-                candidates.alias("_candidates"),
-                F.sum(_row_bytes(layer.keys) + edge_bytes).alias("size"),
-            )
-        )
-        tiles = tiles.withColumn("_is_settled", F.expr("_candidates[0].edges IS NULL"))
-        tiles, measured = materialize_measured(tiles, size=total("size"))
-        return cls(tiles.drop("size"), layer.tiling, layer.keys, measured["size"])
-
-    def look_up(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        tiled = self.tiling.place(points, x, y)
-        nearby = enrich(tiled, self.tiles, TILE, measured_bytes=self.size_bytes)
-        verdicts = f"transform(_candidates, _area -> {_holds('_area.edges', *quoted([x, y]))})"
-        first_holder = f"if(_is_settled, 0, int(array_position({verdicts}, true)) - 1)"
-        found = pinned(nearby.selectExpr("*", f"{first_holder} AS _match"), ["_match"])
-        return found.withColumns({key: F.get("_candidates", "_match")[key] for key in self.keys})
-
-
-Lookup = Gazetteer | AreaIndex
+        return cls.of(materialize(index_strips(layer)), layer.tiling)
 
+    @classmethod
+    def of(cls, strips: DataFrame, tiling: Tiling) -> Self:
+        """The index of strips that are already stored."""
+        return cls(strips, tiling, strips.agg(total("size")).first()[0])
 
-def assign_area(points: DataFrame, lookup: Lookup, x: str, y: str) -> DataFrame:
-    """Add the keys of the area that each point lies in, or nulls. Each point stays one row."""
-    return lookup.look_up(points, x, y).selectExpr(*quoted([*points.columns, *lookup.keys]))
+    @property
+    def keys(self) -> list[str]:
+        return self.strips.schema["_candidates"].dataType.elementType["area"].dataType.names
 
+    def look_up(self, points: DataFrame, x: str, y: str, into: Sequence[str]) -> DataFrame:
+        """Add the keys of each point's area under the names ``into``."""
+        tiled = self.tiling.place(points, x, y)
+        tiled = tiled.selectExpr("*", f"shiftright(tile_x, {STRIP_BITS}) AS strip_x")
+        nearby = enrich(tiled, self.strips.drop("size"), STRIP, measured_bytes=self.size_bytes)
+        on_border, inside = (f"(shiftright(_one.{mask}, tile_x) & 1) = 1" for mask in MASKS)
+        holds = f"if({on_border}, {_holds('_one.edges', *quoted([x, y]))}, {inside})"
+        area = f"get(filter(_candidates, _one -> {holds}), 0).area"
+        # A generator, so that later filters read the result instead of computing it again.
+        found = f"inline(array({area})) AS ({', '.join(quoted(into))})"
+        return nearby.selectExpr(*quoted(points.columns), found)
 
-def geofence(
-    points: DataFrame, lookup: Lookup, x: str, y: str, applies_to: Column | None = None
-) -> DataFrame:
-    """Keep the points that lie in some area. Rows outside ``applies_to`` pass untested."""
-    tested = F.lit(True) if applies_to is None else is_true(applies_to)
-    placed = lookup.look_up(points.withColumn("_x", F.when(tested, F.col(x))), "_x", y)
-    kept = placed.where(~tested | F.col(lookup.keys[0]).isNotNull())
-    return kept.selectExpr(*quoted(points.columns))
 
+def index_strips(layer: Layer) -> DataFrame:
+    """Per strip, the areas that reach into it, in key order, and an upper bound on its ``size``.
 
-def _tile_entries(layer: Layer) -> DataFrame:
-    """One row per tile and area that reaches into it; ``edges`` is null if it covers the tile."""
+    An area has a bit in ``border`` for each tile that an edge may touch, and one in ``inside`` for
+    each other tile that it covers. ``edges`` are those that a ray from a border tile could meet.
+    """
     tiling, keys = layer.tiling, layer.keys
     banded = pointing_up(layer.edges).selectExpr(
         "*",
@@ -192,26 +149,54 @@ def _tile_entries(layer: Layer) -> DataFrame:
         f"{tiling.column('least(x1, x2)')} AS west",
         f"{tiling.column('greatest(x1, x2)')} AS east",
     )
-    # One shuffle by row of tiles serves both this grouping and the later one by tile.
+    # One shuffle by row of tiles serves the window and both groupings.
     cores = banded.sparkSession.sparkContext.defaultParallelism
-    bands = (
+    band_west = F.min("west").over(Window.partitionBy("tile_y", *keys))
+    reached = F.sequence(F.shiftright("band_west", STRIP_BITS), F.shiftright("east", STRIP_BITS))
+    middle = f"(tile_y + 0.5D) * {tiling.height}D"
+    west_of, up_to = _tiles_before("west"), _tiles_before("east + 1L")
+    entries = (
         banded.repartition(cores, "tile_y")
-        .groupBy("tile_y", *keys)
+        .withColumn("band_west", band_west)
+        .withColumn("strip_x", F.explode(reached))
+        .groupBy(*STRIP, *keys)
         .agg(
-            F.collect_list(F.struct(*ENDS, "west", "east")).alias("band"),
-            F.sequence(F.min("west"), F.max("east")).alias("columns"),
+            F.expr(f"bit_or({west_of} ^ {up_to}) AS border"),
+            F.expr(f"bit_xor(if(y1 <= {middle} AND {middle} < y2, {west_of}, 0)) AS inside"),
+            F.collect_list(F.struct(*ENDS)).alias("edges"),
         )
+        .where("(border | inside) != 0")
+        .withColumn("edges", F.expr("if(border != 0, edges, array())"))
     )
-    tiles = bands.select("tile_y", *keys, "band", F.explode("columns").alias("tile_x"))
-    on_border = "exists(band, _edge -> _edge.west <= tile_x AND tile_x <= _edge.east)"
-    centre = f"((tile_x + 0.5D) * {tiling.width}D)", f"((tile_y + 0.5D) * {tiling.height}D)"
-    eastwards = """transform(filter(band, _edge -> _edge.east >= tile_x),
-                             _edge -> struct(_edge.x1, _edge.y1, _edge.x2, _edge.y2))"""
-    return tiles.where(f"{on_border} OR {_holds('band', *centre)}").select(
-        *TILE, *keys, F.expr(f"if({on_border}, {eastwards}, NULL)").alias("edges")
+    area = F.struct(*keys).alias("area")
+    return entries.groupBy(*STRIP).agg(
+        F.sort_array(F.collect_list(F.struct(area, *MASKS, "edges"))).alias("_candidates"),
+        F.sum(_row_bytes(keys) + BYTES_PER_EDGE * F.size("edges")).alias("size"),
     )
 
 
+def assign_area(points: DataFrame, index: AreaIndex, x: str, y: str) -> DataFrame:
+    """Add the keys of the area that each point lies in, or nulls. Each point stays one row."""
+    return index.look_up(points, x, y, index.keys)
+
+
+def geofence(
+    points: DataFrame, index: AreaIndex, x: str, y: str, applies_to: Column | None = None
+) -> DataFrame:
+    """Keep the points that lie in some area. Rows outside ``applies_to`` pass untested."""
+    tested = F.lit(True) if applies_to is None else is_true(applies_to)
+    found = [f"_{key}" for key in index.keys]
+    placed = index.look_up(points.withColumn("_x", F.when(tested, F.col(x))), "_x", y, found)
+    kept = placed.where(~tested | F.col(found[0]).isNotNull())
+    return kept.selectExpr(*quoted(points.columns))
+
+
+def _tiles_before(column: str) -> str:
+    """SQL for the bits of a strip's tiles that lie west of a column of tiles."""
+    count = f"({column} - shiftleft(bigint(strip_x), {STRIP_BITS}))"
+    return f"if({count} >= {2**STRIP_BITS}, -1L, ~shiftleft(-1L, int(greatest({count}, 0))))"
+
+
 def _crosses(edge: str, x: str, y: str) -> str:
     """SQL for whether a point's eastward ray crosses an upward edge; null if it starts on it."""
     x1, y1, x2, y2 = (f"{edge}{end}" for end in ENDS)
@@ -224,7 +209,7 @@ def _crosses(edge: str, x: str, y: str) -> str:
 
 
 def _holds(edges: str, x: str, y: str) -> str:
-    """SQL for the even-odd rule over an array of edges. A null array holds every point."""
+    """SQL for the even-odd rule over an array of edges. A point on one of them is held."""
     flip = f"(_inside, _edge) -> _inside != {_crosses('_edge.', x, y)}"
     return f"coalesce(aggregate({edges}, false, {flip}), true)"
 

@@ -112,15 +112,29 @@ def label_hotspots(
     The ``pool`` densest significant cells are named after their nearest place, and each name keeps
     its densest cell. ``min_percentile`` also drops cells low among the group's significant ones.
     """
-    densest_first = [F.desc("density"), *CELL]
     hot = cells.where("significant")
     if min_percentile is not None:
         percentile = F.percent_rank().over(Window.partitionBy(*by).orderBy("density"))
         hot = hot.withColumn("_percentile", percentile)
         hot = hot.where(F.col("_percentile") >= min_percentile).drop("_percentile")
-    shortlist = materialize(top_per_group(hot, by, densest_first, pool))
-    named = distinct_first(nearest_feature(shortlist, places, key), [*by, name], densest_first)
-    leading = top_per_group(named, by, densest_first, k, into="hotspot_number")
+    return name_leading_cells(hot, "density", places, key, name, by, pool, k)
+
+
+def name_leading_cells(
+    cells: DataFrame,
+    value: str,
+    places: DataFrame,
+    key: str,
+    name: str,
+    by: Sequence[str],
+    pool: int,
+    k: int,
+) -> DataFrame:
+    """Name each group's ``pool`` highest cells, and number the first ``k`` with a new name."""
+    highest_first = [F.desc(value), *CELL]
+    shortlist = materialize(top_per_group(cells, by, highest_first, pool))
+    named = distinct_first(nearest_feature(shortlist, places, key), [*by, name], highest_first)
+    leading = top_per_group(named, by, highest_first, k, into="hotspot_number")
     return leading.withColumn("label", F.concat(ordinal("hotspot_number"), F.lit(". "), name))
 
 

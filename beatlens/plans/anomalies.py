@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlens.functions.columns import first_match
+from beatlens.functions.columns import first_match, is_true
 from beatlens.functions.dates import Period
 from beatlens.operators import smoothing
-from beatlens.operators.joins import enrich
+from beatlens.operators.aggregation import sum_by
+from beatlens.operators.joins import enrich, stack, with_levels
+from beatlens.operators.periods import fill_calendar
 from beatlens.operators.series import typical_growth
 from beatlens.plans.geography import REGION
-from beatlens.plans.objects import weapons_months
-from beatlens.plans.study import Data, Study
+from beatlens.plans.objects import FIRST_REGIONAL_MONTH, weapons_months, weapons_searches
+from beatlens.plans.study import Data, Study, count_searches
+from beatlens.plans.terms import MAIN_OBJECTS, WEAPONS_POWERS
 from beatlens.plans.volumes import monthly_search_series, region_months, region_weeks
+from beatlens.runtime import materialize
 
 MONTHS_PER_CYCLE = 12
 WEEKS_PER_CYCLE = 13
@@ -75,6 +79,35 @@ def weapons_curves_without_anomalies(spark: SparkSession, data: Data) -> DataFra
     return curves.drop("band_low", "band_high")
 
 
+def regional_smooth_curves(spark: SparkSession, data: Data) -> DataFrame:
+    """Each region's smooth curves for the main objects, and for weapons without unusual months."""
+    study = Study.open(spark, data)
+    period, keys = Period(FIRST_REGIONAL_MONTH, study.last_month), [REGION, "series_name"]
+    kinds = "object_group", "category", "object_of_search"
+    searches = study.searches(REGION, period=period)
+    counts = materialize(count_searches(searches, REGION, *kinds, "month_start"))
+
+    def monthly(counts: DataFrame, kind: str, names: tuple[str, ...]) -> DataFrame:
+        named = counts.withColumnRenamed(kind, "series_name")
+        return fill_calendar(
+            sum_by(named, [*keys, "month_start"], ["searches"]),
+            with_levels(study.geography.regions, series_name=names),
+            "month_start",
+            "month",
+            period.first_month,
+            period.last_month,
+        )
+
+    weapons = monthly(weapons_searches(counts), "category", WEAPONS_POWERS)
+    weapons = smoothing.detect_anomalies(weapons, "month_start", "searches", MONTHS_PER_CYCLE, keys)
+    series = stack(monthly(counts, "object_group", MAIN_OBJECTS), weapons).select(
+        *keys, "month_start", "searches", "remainder", is_true("anomaly").alias("left_out")
+    )
+    ordinary = F.when(~F.col("left_out"), F.col("searches"))
+    curves = smoothing.loess_smooth(series, F.unix_date("month_start"), ordinary, keys)
+    return curves.drop("band_low", "band_high")
+
+
 def _weapons_anomalies(study: Study, *by: str) -> DataFrame:
     months = weapons_months(study, *by).withColumnRenamed("searches", "observed")
     series, keys = ("month_start", "observed"), [*by, "category"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from beatlens.plans import (
     anomalies,
     disparity,
+    editions,
     hotspots,
     lookups,
     maps,
@@ -28,6 +29,7 @@ MODULES = (
     lookups,
     refresh,
     reports,
+    editions,
     volumes,
     objects,
     anomalies,

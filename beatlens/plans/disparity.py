@@ -14,7 +14,7 @@ from beatlens.operators.aggregation import (
     with_total,
 )
 from beatlens.operators.cleaning import recode, refine_category, select_cohort, split_hierarchy
-from beatlens.operators.joins import fill_universe, stack, with_levels
+from beatlens.operators.joins import enrich, fill_universe, level_table, stack, with_levels
 from beatlens.operators.peers import compare_to_benchmark
 from beatlens.operators.ranking import is_highest, rank_of
 from beatlens.plans.geography import REGION
@@ -54,18 +54,18 @@ def cohort(searches: DataFrame) -> DataFrame:
 
 def region_population(study: Study) -> DataFrame:
     """Residents per region. The lookup's own citywide row carries the published total through."""
-    regions = study.inputs.read("borough_regions")
+    regions = study.geography.borough_regions
     return rollup_areas(borough_population(study), regions, "borough_name", REGION, ["people"])
 
 
 def demographic_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The people searched in the year by gender, by age and by self-defined ethnicity."""
-    return _profile(Study.open(spark, data))
+    return profile_of(Study.open(spark, data).year_searches())
 
 
 def regional_demographic_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The people searched in each region by gender, by age and by self-defined ethnicity."""
-    return _profile(Study.open(spark, data), REGION)
+    return profile_of(Study.open(spark, data).year_searches(REGION), REGION)
 
 
 def region_age_crosstab(spark: SparkSession, data: Data) -> DataFrame:
@@ -92,14 +92,22 @@ def region_age_crosstab(spark: SparkSession, data: Data) -> DataFrame:
 
 def disparity_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Searches per 1,000 residents by sex, age and ethnic group, against the overall rate."""
-    overall = rates.relative_to_overall(_city_rates(Study.open(spark, data)))
-    return overall.withColumnsRenamed(RATE_NAMES)
+    return against_overall(_city_rates(Study.open(spark, data)))
+
+
+def against_overall(table: DataFrame, *by: str) -> DataFrame:
+    """Each stratum's rate beside the pooled rate of its group."""
+    return rates.relative_to_overall(table, by).withColumnsRenamed(RATE_NAMES)
 
 
 def disparity_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """How unequal search rates are within each of the five main kinds of search."""
-    by_category = _city_rates(Study.open(spark, data), category=CATEGORIES)
-    compared = rates.relative_to_overall(by_category, ["category"]).drop("above_overall")
+    return against_category(_city_rates(Study.open(spark, data), category=CATEGORIES))
+
+
+def against_category(table: DataFrame, *by: str) -> DataFrame:
+    """Each stratum's rate beside the pooled rate of its kind of search in its group."""
+    compared = rates.relative_to_overall(table, [*by, "category"]).drop("above_overall")
     return compared.withColumnsRenamed({**RATE_NAMES, "overall_rate": "category_rate"})
 
 
@@ -158,8 +166,12 @@ def regional_disparity_by_category(spark: SparkSession, data: Data) -> DataFrame
 
 def log_rate_model(spark: SparkSession, data: Data) -> DataFrame:
     """How strongly sex, age and ethnicity each predict the search rate, by region and citywide."""
-    table = _region_and_city_rates(Study.open(spark, data))
-    fit = models.log_rate_model(table, "rate", STRATA, [REGION])
+    return fit_strata(_region_and_city_rates(Study.open(spark, data)), REGION)
+
+
+def fit_strata(table: DataFrame, *by: str) -> DataFrame:
+    """Each group's regression of the strata's log rates on sex, age and ethnic group."""
+    fit = models.log_rate_model(table, "rate", STRATA, by)
     counted = fit.withColumn("observations", F.col("observations").cast("int"))
     return counted.withColumnRenamed("observations", "strata")
 
@@ -190,8 +202,16 @@ def top_group_consensus(spark: SparkSession, data: Data) -> DataFrame:
     return rates.top_group_consensus(table, "category", attribute_sets, [REGION])
 
 
-def _profile(study: Study, *by: str) -> DataFrame:
-    people = select_cohort(person_searches(study.year_searches(*by)), not_null=by)
+def city_rates_of(study: Study, searches: DataFrame, groups: DataFrame) -> DataFrame:
+    """The searches of each row of ``groups`` per 1,000 of the city's residents in each stratum."""
+    people = _residents(city_population(study), study.geography.scope())
+    strata = enrich(with_levels(groups, **STRATA), people, list(STRATA))
+    return rates.population_rates(cohort(searches), strata, [*groups.columns, *STRATA])
+
+
+def profile_of(searches: DataFrame, *by: str) -> DataFrame:
+    """Each group's people by gender, by age and by self-defined ethnicity."""
+    people = select_cohort(person_searches(searches), not_null=by)
     not_stated = F.col("self_defined_ethnicity") == ETHNICITY_NOT_STATED
     people = refine_category(people, "ethnic_group", [(not_stated, "not stated")], "ethnicity")
     gender = F.when(F.col("sex").isin(*STRATA["sex"]), F.col("sex")).alias("gender")
@@ -212,12 +232,8 @@ def _residents(population: DataFrame, areas: DataFrame) -> DataFrame:
 
 def _city_rates(study: Study, **levels: tuple[str, ...]) -> DataFrame:
     """The city's rates per stratum, and per level of any further column."""
-    searches, people = concurrently(
-        study.spark,
-        lambda: cohort(study.year_searches()),
-        lambda: _residents(city_population(study), study.geography.scope()),
-    )
-    return rates.population_rates(searches, with_levels(people, **levels), [*levels, *STRATA])
+    searches, _ = concurrently(study.spark, study.year_searches, lambda: city_population(study))
+    return city_rates_of(study, searches, level_table(study.spark, **levels))
 
 
 def _region_and_city_rates(study: Study, **levels: tuple[str, ...]) -> DataFrame:

@@ -2,40 +2,54 @@
 
 from collections.abc import Collection
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.operators.joins import enrich, level_table
-from beatlens.operators.spatial.containment import AreaIndex, Layer, Tiling
+from beatlens.operators.spatial.containment import AreaIndex, Layer, Tiling, index_strips
 from beatlens.operators.spatial.hexgrid import hex_grid
 from beatlens.operators.spatial.overlay import polygons_intersecting
 from beatlens.operators.spatial.projection import project_edges
 from beatlens.operators.spatial.shapes import shape_edges
 from beatlens.plans.terms import CITYWIDE
-from beatlens.runtime import materialize, once
+from beatlens.runtime import concurrently, once
 from beatlens.sources.geojson import parse_shape
 from beatlens.sources.inputs import Inputs
+from beatlens.sources.shelf import Build, Shelf
 
 CITY_CODE_PREFIX = "E09"
 
 # The columns that place a search. Asking for its region also gives its borough.
 BOROUGH, REGION = "borough_code", "region_name"
 WARD, NEIGHBOURHOOD = "ward_code", "neighbourhood_code"
+EVERY_PLACE = (REGION, WARD, NEIGHBOURHOOD)
 
-# In degrees: about 500 by 200 metres for joins, and flatter where every search pays for each edge.
-JOIN_TILES, INDEX_TILES = Tiling(1 / 128, 1 / 512), Tiling(1 / 128, 1 / 2048)
+# In degrees: about 500 by 200 metres for overlays, and 35 by 55 in the indexes.
+JOIN_TILES, INDEX_TILES = Tiling(1 / 128, 1 / 512), Tiling(1 / 2048, 1 / 2048)
+PLACE_SOURCES = {
+    BOROUGH: ("area_boundaries",),
+    REGION: ("area_boundaries", "borough_regions"),
+    WARD: ("area_boundaries", "ward_lookup"),
+    NEIGHBOURHOOD: ("area_boundaries",),
+}
 
 
 class Geography:
-    """The area layers and what is derived from them. Anything costly is built once, on first use.
+    """The area layers and what is derived from them, built on first use and kept on a ``shelf``.
 
     ``shapes`` can replace the ``area_boundaries`` input with layers that are already parsed.
     """
 
-    def __init__(self, inputs: Inputs, shapes: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, shapes: DataFrame | None = None, shelf: Shelf | None = None):
         self._inputs = inputs
         self._shapes = shapes
+        self._shelf = shelf or Shelf()
+
+    @property
+    def borough_regions(self) -> DataFrame:
+        return self._copy("borough_regions")
 
     @property
     def boroughs(self) -> DataFrame:
@@ -45,7 +59,7 @@ class Geography:
     @property
     def wards(self) -> DataFrame:
         """The wards that the lookup assigns to a borough of the city, with that borough."""
-        parents = self._inputs.read("ward_lookup").where(_is_in_city()).drop("ward_name")
+        parents = self._copy("ward_lookup").where(_is_in_city()).drop("ward_name")
         return enrich(self._areas("ward"), parents, [WARD], matched_only=True)
 
     @property
@@ -68,7 +82,7 @@ class Geography:
 
     def with_region(self, areas: DataFrame) -> DataFrame:
         """Add the region of each row's ``borough_name``; null for a borough without one."""
-        return enrich(areas, self._inputs.read("borough_regions"), ["borough_name"])
+        return enrich(areas, self.borough_regions, ["borough_name"])
 
     @once
     def layer(self, place: str) -> Layer:
@@ -87,44 +101,66 @@ class Geography:
 
     @once
     def index(self, place: str) -> AreaIndex:
-        """The lookup that can place any point at all by ``place``."""
-        return AreaIndex.build(replace(self.layer(place), tiling=INDEX_TILES))
+        """The index that places any point by ``place``."""
+        strips = self._derived(
+            "index", place, lambda: index_strips(replace(self.layer(place), tiling=INDEX_TILES))
+        )
+        return AreaIndex.of(strips, INDEX_TILES)
 
-    @once
     def edges_in_metres(self, place: str) -> DataFrame:
-        return materialize(project_edges(self.layer(place).edges))
+        return self._derived("metre_edges", place, lambda: project_edges(self.layer(place).edges))
 
-    @once
     def neighbourhoods_meeting(self, place: str) -> DataFrame:
         """Each neighbourhood with every borough that it meets, under the columns of ``place``."""
-        return materialize(polygons_intersecting(self.layer(NEIGHBOURHOOD), self.layer(place)))
+
+        def overlay() -> DataFrame:
+            layers = (partial(self._stored_layer, name) for name in (NEIGHBOURHOOD, place))
+            return polygons_intersecting(*concurrently(self._inputs.spark, *layers))
+
+        return self._derived("neighbourhoods", place, overlay)
 
     @property
     def city_neighbourhoods(self) -> DataFrame:
         """The codes of the neighbourhoods that share any point with the city."""
         return self.neighbourhoods_meeting(BOROUGH).select(NEIGHBOURHOOD).distinct()
 
-    @once
     def city_grid(self, cell_size: int) -> DataFrame:
         """The hexagons that share any point with the city."""
-        return materialize(hex_grid(self.edges_in_metres(BOROUGH), cell_size))
+        return self._derived(
+            f"grid_{cell_size}", BOROUGH, lambda: hex_grid(self.edges_in_metres(BOROUGH), cell_size)
+        )
 
-    @once
     def region_grids(self, cell_size: int) -> DataFrame:
         """Each region's hexagons. A cell on a border belongs to the regions on both sides."""
-        edges = self.edges_in_metres(REGION).where(F.col(REGION).isNotNull())
-        return materialize(hex_grid(edges, cell_size, [REGION]))
+
+        def grids() -> DataFrame:
+            edges = self.edges_in_metres(REGION).where(F.col(REGION).isNotNull())
+            return hex_grid(edges, cell_size, [REGION])
+
+        return self._derived(f"grid_{cell_size}", REGION, grids)
+
+    def _stored_layer(self, place: str) -> Layer:
+        layer = self.layer(place)
+        return replace(layer, edges=self._derived("edges", place, lambda: layer.edges))
+
+    def _derived(self, kind: str, place: str, build: Build) -> DataFrame:
+        return self._shelf.get(f"maps/{kind}_by_{place}", PLACE_SOURCES[place], build, costly=True)
+
+    def _copy(self, table: str) -> DataFrame:
+        return self._shelf.get(table, [table], lambda: self._inputs.read(table))
 
     def _areas(self, layer: str) -> DataFrame:
         """The code, name and ``shape`` of a layer's areas, whether inside the city or not."""
-        areas = self._all_shapes().where(F.col("layer_name") == layer)
-        return areas.selectExpr(f"area_code AS {layer}_code", f"area_name AS {layer}_name", "shape")
 
-    @once
-    def _all_shapes(self) -> DataFrame:
-        if self._shapes is not None:
-            return self._shapes
-        return self._inputs.read("area_boundaries").withColumn("shape", parse_shape("geojson"))
+        def parse() -> DataFrame:
+            areas = self._shapes
+            if areas is None:
+                boundaries = self._inputs.read("area_boundaries")
+                areas = boundaries.withColumn("shape", parse_shape("geojson"))
+            names = f"area_code AS {layer}_code", f"area_name AS {layer}_name"
+            return areas.where(F.col("layer_name") == layer).selectExpr(*names, "shape")
+
+        return self._shelf.get(f"maps/{layer}s", ["area_boundaries"], parse)
 
 
 def city_place(places: Collection[str]) -> str:

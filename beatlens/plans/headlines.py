@@ -1,6 +1,7 @@
 """The headline figures of each kind of edition: annual, regional, quarterly and monthly."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +97,8 @@ def region_headlines(study: Study, report_names: Mapping[str, str]) -> DataFrame
 def quarter_headlines(study: Study) -> DataFrame:
     """One row for each calendar quarter of the history, empty ones included."""
     counts, history, neighbourhoods = _quarterly_counts(study)
-    quarters = sorted({Period.quarter_of(month).first_month for month in history.month_starts()})
-    figures = _figures(counts, level_table(study.spark, quarter_start=quarters), neighbourhoods)
+    quarters = level_table(study.spark, quarter_start=quarter_starts(history))
+    figures = _figures(counts, quarters, neighbourhoods)
     days = F.date_diff(F.add_months("quarter_start", 3), "quarter_start")
     figures = average_per_unit(figures, "searches", day=days, week=WEEKS_PER_QUARTER)
     return period_change(figures, "quarter_start", "searches").select(
@@ -162,6 +163,11 @@ def month_headlines(study: Study) -> DataFrame:
     )
 
 
+def quarter_starts(period: Period) -> list[date]:
+    """The first days of the calendar quarters that touch a period."""
+    return sorted({Period.quarter_of(month).first_month for month in period.month_starts()})
+
+
 def edition_of(day: Column) -> Column:
     """The name of the edition that closes with a day's quarter, like ``2022_q1``."""
     return F.concat(F.year(day), F.lit("_q"), F.quarter(day))

@@ -29,7 +29,9 @@ def nearest_station(spark: SparkSession, data: Data) -> DataFrame:
     """Every search location in the city, named after its nearest station."""
     study = Study.open(spark, data)
     locations, stations = concurrently(
-        spark, lambda: materialize(_locations(study.searches(BOROUGH))), lambda: _stations(study)
+        spark,
+        lambda: materialize(city_locations(study.searches(BOROUGH))),
+        lambda: station_points(study),
     )
     named = nearest_feature(locations, stations, "station_id")
     return named.drop("x", "y").withColumnRenamed("distance", "distance_m")
@@ -43,7 +45,8 @@ def hex_counts_latest_month(spark: SparkSession, data: Data) -> DataFrame:
         lambda: study.last_month_searches(BOROUGH),
         lambda: study.geography.city_grid(OVERVIEW_CELLS),
     )
-    cells = hex_counts(_locations(latest), grid, OVERVIEW_CELLS, weight="searches", into="searches")
+    locations = city_locations(latest)
+    cells = hex_counts(locations, grid, OVERVIEW_CELLS, weight="searches", into="searches")
     return cells.drop("x", "y")
 
 
@@ -51,7 +54,7 @@ def kernel_density_surface(spark: SparkSession, data: Data) -> DataFrame:
     """A fine, smooth surface of the year's search density over the whole city."""
     study = Study.open(spark, data)
     searches, grid = _year_and_grid(study, study.geography.city_grid, STREET_CELLS)
-    surface = kernel_density(_locations(searches), grid, STREET_CELLS, weight="searches")
+    surface = kernel_density(city_locations(searches), grid, STREET_CELLS, weight="searches")
     return surface.select(*CELL, "density")
 
 
@@ -64,7 +67,7 @@ def hotspots_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """A separate hotspot map for each of the five main kinds of search."""
     study = Study.open(spark, data)
     searches, grid = _year_and_grid(study, study.geography.city_grid, HOTSPOT_CELLS)
-    locations = _locations(searches.dropna(subset=["category"]), "category")
+    locations = city_locations(searches.dropna(subset=["category"]), "category")
     grids = with_levels(grid, category=CATEGORIES)
     cells = hotspots(locations, grids, HOTSPOT_CELLS, ["category"], weight="searches")
     return _as_report(cells, "category")
@@ -79,7 +82,7 @@ def label_city_hotspots(spark: SparkSession, data: Data) -> DataFrame:
     """The city's twelve leading hotspots, named after their nearest stations."""
     study = Study.open(spark, data)
     labelled = label_hotspots(
-        _city_cells(study), _stations(study), "station_id", "place_name", k=CITY_HOTSPOTS_NAMED
+        _city_cells(study), station_points(study), "station_id", "place_name", k=CITY_HOTSPOTS_NAMED
     )
     return labelled.select(*LABEL_COLUMNS)
 
@@ -89,7 +92,7 @@ def label_regional_hotspots(spark: SparkSession, data: Data) -> DataFrame:
     study = Study.open(spark, data)
     labelled = label_hotspots(
         _region_cells(study),
-        _stations(study),
+        station_points(study),
         "station_id",
         "place_name",
         by=[REGION],
@@ -120,26 +123,27 @@ def _year_and_grid(study: Study, grid: Callable[[int], DataFrame], size: int) ->
     return concurrently(study.spark, lambda: study.year_searches(BOROUGH), lambda: grid(size))
 
 
-def _locations(searches: DataFrame, *keys: str) -> DataFrame:
+def city_locations(searches: DataFrame, *keys: str) -> DataFrame:
     """The ``searches`` at each distinct place in the city, so that each is projected only once."""
     in_city = searches.where(F.col(BOROUGH).isNotNull())
     return project(count_searches(in_city, *POSITION, *keys))
 
 
-def _stations(study: Study) -> DataFrame:
+def station_points(study: Study) -> DataFrame:
+    """The named stations in grid metres."""
     return project(station_places(study)).drop(*POSITION)
 
 
 @once
 def _city_cells(study: Study) -> DataFrame:
     searches, grid = _year_and_grid(study, study.geography.city_grid, HOTSPOT_CELLS)
-    return hotspots(_locations(searches), grid, HOTSPOT_CELLS, weight="searches")
+    return hotspots(city_locations(searches), grid, HOTSPOT_CELLS, weight="searches")
 
 
 @once
 def _region_cells(study: Study) -> DataFrame:
     searches, grids = _year_and_grid(study, study.geography.region_grids, STREET_CELLS)
-    return hotspots(_locations(searches), grids, STREET_CELLS, [REGION], weight="searches")
+    return hotspots(city_locations(searches), grids, STREET_CELLS, [REGION], weight="searches")
 
 
 def _as_report(cells: DataFrame, *keys: str) -> DataFrame:

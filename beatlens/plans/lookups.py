@@ -1,6 +1,8 @@
 """Jobs that build the supporting tables: residents, past totals, deprivation, places and crime."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from beatlens.plans.terms import CITYWIDE
 from beatlens.runtime import output_folder
 from beatlens.sources.tables import write_table
 
-POPULATION_YEAR = 2022
+POPULATION_COLUMN = "y2022"
 POPULATION_KEYS = ("borough_name", "sex", "age_range", "self_defined_ethnicity")
 WHOLE_CITY_LABEL = "Greater City"
 # Rows of the population projections that only repeat other rows' figures.
@@ -58,24 +60,42 @@ VIOLENT_OFFENCE = "Violence with Injury"
 CRIME_MONTH_COLUMN = "x%Y%m"
 RECENT_CRIME_MONTHS = 3
 
+LookupTable = Callable[[Study], DataFrame]
 
-def borough_population(study: Study, year: int = POPULATION_YEAR) -> DataFrame:
+
+def shelved(*sources: str) -> Callable[[LookupTable], LookupTable]:
+    """Keep what a function derives from these inputs on the study's shelf, under its name."""
+
+    def keep(build: LookupTable) -> LookupTable:
+        @wraps(build)
+        def fetch(study: Study) -> DataFrame:
+            return study.shelf.get(build.__name__, sources, partial(build, study))
+
+        return fetch
+
+    return keep
+
+
+@shelved("population_projections", "label_map")
+def borough_population(study: Study) -> DataFrame:
     """Residents per borough in the searches' vocabulary; the city's total is as published."""
-    rows = study.inputs.read("population_projections", f"y{year} double")
+    rows = study.inputs.read("population_projections", f"{POPULATION_COLUMN} double")
     age = F.when(F.col("age").rlike(r"\A\d+\z"), F.col("age").cast("double"))
     rows = band(normalize_columns(rows, lower=["sex"]), age, AGE_BREAKS, AGE_RANGES, "age_range")
     rows = recode(rows, "borough_name", {WHOLE_CITY_LABEL: CITYWIDE})
     ethnicities = study.vocabulary["ethnic_group"]
     rows = recode(rows, "ethnic_group", ethnicities, into="self_defined_ethnicity")
-    return build_denominators([rows], f"y{year}", POPULATION_KEYS, POPULATION_SUBTOTALS)
+    return build_denominators([rows], POPULATION_COLUMN, POPULATION_KEYS, POPULATION_SUBTOTALS)
 
 
-def city_population(study: Study, year: int = POPULATION_YEAR) -> DataFrame:
+@shelved("population_projections", "label_map")
+def city_population(study: Study) -> DataFrame:
     """The whole city's rows of ``borough_population``."""
-    residents = borough_population(study, year)
+    residents = borough_population(study)
     return residents.where(F.col("borough_name") == CITYWIDE).drop("borough_name")
 
 
+@shelved("historical_searches")
 def historical_totals(study: Study) -> DataFrame:
     """The city forces' published searches per financial year, force and reason."""
     published = study.inputs.read("historical_searches")
@@ -85,12 +105,14 @@ def historical_totals(study: Study) -> DataFrame:
     return totals.where(F.col("year_start") >= FIRST_HISTORICAL_YEAR)
 
 
+@shelved("deprivation_scores")
 def deprivation_ranks(study: Study) -> DataFrame:
     """Each neighbourhood's place from 0, the most deprived, to 1, and that as a whole percent."""
     scores = study.inputs.read("deprivation_scores").select(NEIGHBOURHOOD, "imd_score")
     return percentile_rank(scores, "imd_score").withColumnRenamed("percentile", "imd_perc")
 
 
+@shelved("stations", "label_map")
 def station_places(study: Study) -> DataFrame:
     """Each station with the short name of the place that it serves."""
     named = canonicalize_names(
@@ -105,6 +127,12 @@ def station_places(study: Study) -> DataFrame:
     return named.select("station_id", "place_name", *POSITION)
 
 
+@shelved("event_calendar")
+def event_calendar(study: Study) -> DataFrame:
+    """The days of large public events in each region."""
+    return study.inputs.read("event_calendar")
+
+
 def recent_violence(study: Study) -> tuple[DataFrame, Period]:
     """Violent ``crimes`` per ward over the last months of the crime table, and those months."""
     returns = study.inputs.read_as_stored("ward_crime")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import first_match
+from beatlens.functions.dates import Period
 from beatlens.operators.aggregation import complete_counts, frequency_table, with_total
 from beatlens.operators.cleaning import select_cohort
 from beatlens.operators.joins import enrich, with_levels
@@ -29,7 +30,8 @@ from beatlens.plans.terms import (
 from beatlens.plans.volumes import FIRST_COMPLETE_MONTH
 from beatlens.runtime import materialize, once
 
-FIRST_WEAPONS_MONTH = date(2018, 6, 1)
+# Where the weapons series start, and the regional charts of all objects.
+FIRST_WEAPONS_MONTH = FIRST_REGIONAL_MONTH = date(2018, 6, 1)
 NOTABLE_RANK = 2
 NOTABLE_SHARE_GAP = 0.05
 
@@ -44,11 +46,7 @@ def weapons_searches(searches: DataFrame) -> DataFrame:
 @once
 def weapons_months(study: Study, *by: str) -> DataFrame:
     """The monthly ``searches`` for weapons under each power, citywide or by region."""
-    counts = count_searches(weapons_searches(study.searches(*by)), *by, "category", "month_start")
-    powers = with_levels(study.geography.scope(*by), category=WEAPONS_POWERS)
-    return materialize(
-        fill_calendar(counts, powers, "month_start", "month", FIRST_WEAPONS_MONTH, study.last_month)
-    )
+    return _weapons_months_from(study, FIRST_WEAPONS_MONTH, *by)
 
 
 def force_and_type_shares(spark: SparkSession, data: Data) -> DataFrame:
@@ -72,12 +70,12 @@ def object_shares(spark: SparkSession, data: Data) -> DataFrame:
 
 def object_index_series(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly searches for each main object, indexed to the first month with complete records."""
-    return _object_index(Study.open(spark, data))
+    return _object_index(Study.open(spark, data), FIRST_COMPLETE_MONTH)
 
 
 def regional_object_index_series(spark: SparkSession, data: Data) -> DataFrame:
     """Each region's monthly searches for each main object, indexed to a common starting month."""
-    return _object_index(Study.open(spark, data), REGION)
+    return _object_index(Study.open(spark, data), FIRST_REGIONAL_MONTH, REGION)
 
 
 def object_smooth_curves(spark: SparkSession, data: Data) -> DataFrame:
@@ -91,21 +89,38 @@ def object_smooth_curves(spark: SparkSession, data: Data) -> DataFrame:
 def object_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Whether searches for each main object rose or fell over the year, by region and citywide."""
     study = Study.open(spark, data)
-    keys = [REGION, "object_group"]
-    counts = count_searches(study.year_searches(REGION), *keys, "month_start")
-    year = study.report_year
-    series = fill_calendar(
-        with_total(counts, REGION, CITYWIDE, ["searches"]),
-        with_levels(study.geography.regions_and_city, object_group=MAIN_OBJECTS),
-        "month_start",
-        "month",
-        year.first_month,
-        year.last_month,
-    )
-    trends = linear_trend(series, year.month_number("month_start"), "searches", keys)
+    keys, month_number = [REGION, "object_group"], study.report_year.month_number("month_start")
+    trends = linear_trend(_object_year(study), month_number, "searches", keys)
     return trends.select(*keys, "slope", "intercept", "std_error", "p_value", "direction")
 
 
+def object_index_trends(spark: SparkSession, data: Data) -> DataFrame:
+    """How fast searches for each main object changed against their own start, steepest first."""
+    study = Study.open(spark, data)
+    keys, year = [REGION, "object_group"], study.report_year
+    month_number = year.month_number("month_start")
+    trends = linear_trend(
+        _object_year(study),
+        month_number,
+        "searches",
+        keys,
+        base=F.min(F.when(F.col("searches") > 0, F.struct("month_start", "searches"))),
+        tilt=F.sum((2 * month_number - year.months - 1).cast("bigint") * F.col("searches")),
+    )
+    # One division of integers, so that slopes which are equal as fractions tie.
+    slope = F.col("tilt") / (F.col("base.searches") * (year.months * (year.months**2 - 1) // 6))
+    steepest_first = Window.partitionBy(REGION).orderBy(F.abs(slope).desc(), "object_group")
+    return trends.select(
+        *keys,
+        F.col("base.month_start").alias("base_month"),
+        F.col("base.searches").alias("base_searches"),
+        slope.alias("index_slope"),
+        "p_value",
+        "direction",
+        F.when(slope.isNotNull(), F.row_number().over(steepest_first)).alias("steepness_position"),
+    )
+
+
 def weapons_share_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the share of searches that look for weapons changed materially over the year."""
     study = Study.open(spark, data)
@@ -172,16 +187,40 @@ def _object_months(study: Study, *by: str) -> DataFrame:
     return fill_calendar(counts, objects, "month_start", "month", FIRST_MONTH, study.last_month)
 
 
-def _object_index(study: Study, *by: str) -> DataFrame:
+def _object_index(study: Study, first_month: date, *by: str) -> DataFrame:
     months, keys = materialize(_object_months(study, *by)), [*by, "object_group"]
     order = order_levels(months, "object_group", F.sum("searches").alias("total"), by=by)
-    charted = months.where(F.col("month_start") >= FIRST_COMPLETE_MONTH)
+    charted = months.where(F.col("month_start") >= first_month)
     indexed = index_to_first(charted, "month_start", "searches", keys)
     return enrich(indexed, order, keys).drop("change_from_start", "total")
 
 
+def _object_year(study: Study) -> DataFrame:
+    """The twelve monthly counts of each main object, by region and citywide."""
+    counts = count_searches(study.year_searches(REGION), REGION, "object_group", "month_start")
+    return fill_calendar(
+        with_total(counts, REGION, CITYWIDE, ["searches"]),
+        with_levels(study.geography.regions_and_city, object_group=MAIN_OBJECTS),
+        "month_start",
+        "month",
+        study.report_year.first_month,
+        study.last_month,
+    )
+
+
+def _weapons_months_from(study: Study, first_month: date, *by: str) -> DataFrame:
+    searches = weapons_searches(study.searches(*by, period=Period(first_month, study.last_month)))
+    counts = count_searches(searches, *by, "category", "month_start")
+    powers = with_levels(study.geography.scope(*by), category=WEAPONS_POWERS)
+    return materialize(
+        fill_calendar(counts, powers, "month_start", "month", first_month, study.last_month)
+    )
+
+
 def _power_trends(study: Study, *by: str) -> DataFrame:
-    months, year, keys = weapons_months(study, *by), study.report_year, [*by, "category"]
+    year, keys = study.report_year, [*by, "category"]
+    month_before = year.shifted(-1).first_month
+    months = _weapons_months_from(study, max(month_before, FIRST_WEAPONS_MONTH), *by)
     trends = linear_trend(
         months.where(year.holds_day("month_start")),
         year.month_number("month_start"),

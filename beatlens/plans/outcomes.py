@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from beatlens.functions.dates import Period, utc_midnight
 from beatlens.functions.ratios import Ratio
 from beatlens.operators import models, outcomes
-from beatlens.operators.aggregation import summarize, suppress_small, with_total
+from beatlens.operators.aggregation import sum_by, summarize, suppress_small, with_total
 from beatlens.operators.cleaning import select_cohort
-from beatlens.operators.joins import enrich, fill_universe, level_table, with_levels
+from beatlens.operators.joins import enrich, fill_universe, level_table, stack, with_levels
 from beatlens.operators.outcomes import HIT_COUNTS, hit_counts, hit_rate, with_hit_rate
 from beatlens.operators.peers import compare_to_benchmark
 from beatlens.operators.periods import fill_calendar
@@ -32,6 +32,7 @@ from beatlens.plans.terms import (
     STRATA,
     WEAPONS_POWERS,
 )
+from beatlens.runtime import materialize, materialize_measured
 
 FIRST_HIT_RATE_MONTH = date(2018, 4, 1)
 BASELINE_YEAR = Period(date(2018, 1, 1), date(2018, 12, 1))
@@ -67,6 +68,45 @@ def hit_rates_by_category(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def monthly_hit_rate_series(spark: SparkSession, data: Data) -> DataFrame:
+    """The share of all searches that end in a formal outcome, by month, region and citywide."""
+    study = Study.open(spark, data)
+    counts = hit_counts(study.searches(REGION), "hit", [REGION, "month_start"])
+    counts, seen = materialize_measured(
+        with_total(counts, REGION, CITYWIDE, HIT_COUNTS), first=F.min("month_start")
+    )
+    regions = study.geography.regions_and_city
+    months = fill_calendar(counts, regions, "month_start", "month", seen["first"], study.last_month)
+    return with_hit_rate(months, "negative").drop("known").withColumnRenamed("events", "searches")
+
+
+def regional_hit_rate_ranking(spark: SparkSession, data: Data) -> DataFrame:
+    """Each region's kinds of search ranked by their typical month's hit rate, beside the city's."""
+    study = Study.open(spark, data)
+    keys = [REGION, "category"]
+    monthly = materialize(hit_counts(study.year_searches(REGION), "hit", [*keys, "month_start"]))
+    cells = with_levels(study.geography.regions, category=CATEGORIES)
+    city = sum_by(monthly, ["category"], HIT_COUNTS)
+    city = city.selectExpr("category", "hits AS part", "known AS whole")
+    median, is_city = Ratio("part", "whole"), F.col(REGION).isNull()
+    table = stack(enrich(cells, outcomes.median_hit_rate(monthly, keys), keys), city)
+    rivals = F.collect_list(F.struct(*median)).over(Window.partitionBy(REGION))
+    higher = F.filter("rivals", lambda one: Ratio(one.part, one.whole).exceeds(0, over=median))
+    return (
+        compare_to_benchmark(table, median, is_city, ["category"])
+        .where(~is_city)
+        .withColumn("rivals", rivals)
+        .select(
+            *keys,
+            F.zeroifnull("rates").alias("months_used"),
+            median.value.alias("median_monthly_rate"),
+            F.when(F.col("rates") > 0, F.size(higher) + 1).alias("rate_rank"),
+            F.col("benchmark").alias("city_hit_rate"),
+            "comparison",
+        )
+    )
+
+
 def hit_rate_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the hit rate of each kind of search rose or fell over the year."""
     return _hit_rate_trends(Study.open(spark, data))

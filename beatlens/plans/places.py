@@ -23,6 +23,7 @@ from beatlens.runtime import concurrently, materialize
 MARKED_BOROUGHS = 3
 CITY_WARDS_LISTED, REGION_WARDS_LISTED = 20, 10
 NOTABLE_DEPRIVED_SHARE, NOTABLE_DEPRIVED_GAP = 0.55, 0.03
+DEPRIVED_COUNTS = ("searches", "deprived")
 # Keeping 2 ** 14 hashes gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -96,10 +97,17 @@ def peak_ward_equivalence(spark: SparkSession, data: Data) -> DataFrame:
 def section60_borough_majority(spark: SparkSession, data: Data) -> DataFrame:
     """The few boroughs that hold half of all no-suspicion searches, and those with none."""
     study = Study.open(spark, data)
-    searches = study.year_searches(BOROUGH).where(F.col("category") == SECTION_60)
     boroughs = study.geography.boroughs.select(BOROUGH)
-    counts = fill_universe(count_searches(searches, BOROUGH), boroughs, [BOROUGH])
-    return concentration.majority_set(counts, BOROUGH, "searches").select(
+    return section60_majority(study.year_searches(BOROUGH), boroughs)
+
+
+def section60_majority(searches: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """That table for each group of ``boroughs``, whose other columns are the groups' keys."""
+    keys, by = boroughs.columns, boroughs.drop(BOROUGH).columns
+    counts = count_searches(searches.where(F.col("category") == SECTION_60), *keys)
+    counts = fill_universe(counts, boroughs, keys)
+    return concentration.majority_set(counts, BOROUGH, "searches", by=by).select(
+        *by,
         BOROUGH,
         "searches",
         F.col("position").cast("int").alias("count_position"),
@@ -135,24 +143,32 @@ def deprivation_share(spark: SparkSession, data: Data) -> DataFrame:
     searches, ranks = concurrently(
         spark, lambda: study.year_searches(REGION, NEIGHBOURHOOD), lambda: deprivation_ranks(study)
     )
+    counts = with_total(deprived_counts(searches, ranks, REGION), REGION, CITYWIDE, DEPRIVED_COUNTS)
+    return deprived_shares(counts, study.geography.regions_and_city)
+
+
+def deprived_counts(searches: DataFrame, ranks: DataFrame, *by: str) -> DataFrame:
+    """The located ``searches`` of each kind and of all, and those in ``deprived`` areas."""
     located = searches.dropna(subset=list(POSITION))
     other_weapons = (F.col("object_group") == "weapons") & F.col("category").isNull()
     kinds = refine_category(located, "category", [(other_weapons, SECTION_1)], "search_kind")
-    keys, measures = [REGION, "search_kind"], ["searches", "deprived"]
+    keys = [*by, "search_kind"]
     counts = concentration.deprivation_share(
         count_searches(kinds, *keys, NEIGHBOURHOOD), ranks, NEIGHBOURHOOD, "searches", by=keys
     ).drop("share")
-    counts = with_total(counts, "search_kind", ALL, measures)
-    counts = with_total(counts, REGION, CITYWIDE, measures)
-    cells = with_levels(study.geography.regions_and_city, search_kind=[ALL, *CATEGORIES])
+    return with_total(counts, "search_kind", ALL, DEPRIVED_COUNTS)
+
 
+def deprived_shares(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``share`` of ``deprived_counts`` in every group and kind, and whether it is notable."""
+    cells = with_levels(groups, search_kind=[ALL, *CATEGORIES])
     share, is_all = Ratio("deprived", "searches"), F.col("search_kind") == ALL
-    overall = Ratio(*(F.max(count).over(Window.partitionBy(REGION)) for count in share))
-    leads = is_highest(F.when(~is_all, share.value), ["search_kind"], [REGION])
+    overall = Ratio(*(F.max(count).over(Window.partitionBy(*groups.columns)) for count in share))
+    leads = is_highest(F.when(~is_all, share.value), ["search_kind"], groups.columns)
     notable = F.when(is_all, share.exceeds(NOTABLE_DEPRIVED_SHARE)).otherwise(
         leads & share.exceeds(NOTABLE_DEPRIVED_GAP, over=overall)
     )
-    table = fill_universe(counts, cells, keys)
+    table = fill_universe(counts, cells, cells.columns)
     return table.withColumns({"share": share.value, "notable": is_true(notable)})
 
 
@@ -181,8 +197,10 @@ def approx_distinct_locations(spark: SparkSession, data: Data) -> DataFrame:
     """
     searches = Study.open(spark, data).searches(BOROUGH).dropna(subset=[BOROUGH])
     year = F.year("month_start").cast("string").alias("search_year")
-    sketches = searches.groupBy(BOROUGH, year).agg(
-        F.count("*").alias("searches"),
+    # Spark sorts the input of so many sketches, so it should be the locations and not the events.
+    locations = count_searches(searches, BOROUGH, year, *POSITION)
+    sketches = locations.groupBy(BOROUGH, "search_year").agg(
+        F.sum("searches").alias("searches"),
         F.theta_sketch_agg(F.xxhash64(*POSITION), SKETCH_BITS).alias("places"),
     )
     totals = sketches.cube(BOROUGH, "search_year").agg(

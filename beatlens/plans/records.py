@@ -20,7 +20,7 @@ from beatlens.operators.cleaning import (
     refine_category,
 )
 from beatlens.operators.periods import add_periods
-from beatlens.operators.spatial.containment import Lookup, assign_area, geofence
+from beatlens.operators.spatial.containment import AreaIndex, assign_area, geofence
 from beatlens.operators.validation import (
     Between,
     OneOf,
@@ -120,7 +120,7 @@ def screen_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return harmonised.drop("_raw")
 
 
-def place_in_city(df: DataFrame, city: Lookup, layers: Sequence[Lookup] = ()) -> DataFrame:
+def place_in_city(df: DataFrame, city: AreaIndex, layers: Sequence[AreaIndex] = ()) -> DataFrame:
     """Turn accepted records into searches, tagged with their area in each of ``layers``.
 
     The transport force works nationwide, so its records must lie in the ``city``. The other forces

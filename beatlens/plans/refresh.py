@@ -1,96 +1,92 @@
-"""The job that rebuilds all stored analysis tables."""
+"""Jobs that keep the stored analysis tables up to date.
+
+A table built from the very input files that are there now is kept, unless ``force`` is set. So a
+changed input rebuilds only what depends on it, and a stopped run picks up with what is missing.
+"""
 
-from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.operators.joins import stack
 from beatlens.plans import lookups
+from beatlens.plans.geography import BOROUGH, EVERY_PLACE, REGION
+from beatlens.plans.maps import HOTSPOT_CELLS, STREET_CELLS
 from beatlens.plans.records import clean_records
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Data, Study
 from beatlens.runtime import concurrently, output_folder
-from beatlens.sources.tables import read_table, table_notes, write_table
-
-
-class AnalysisTable(NamedTuple):
-    job_name: str
-    folder_name: str
-    inputs: Sequence[str]
-    build: Callable[[Study], DataFrame]
-    control_column: str | None = None
 
 
 def refresh_analysis_tables(
     spark: SparkSession, data: Data, output: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Bring the seven analysis tables up to date, and report each one's size and control total.
+    """Bring the seven analysis tables up to date, and report each one's size and control total."""
+    folder = output_folder(spark, output)
+    study = Study(Study.open(spark, data).inputs).shelved(folder, force)
 
-    A table built from the very input files that are there now is kept, unless ``force`` is set. So
-    a run that was stopped picks up with the tables that it had not finished.
-    """
-    study, folder = Study.open(spark, data), output_folder(spark, output)
+    @lookups.shelved("release_archives")
+    def current_records(study: Study) -> DataFrame:
+        store = ReleaseStore(spark, f"{folder}/releases")
+        store.apply(study.inputs.read("release_archives"))
+        return store.records()
 
-    def refresh(table: AnalysisTable) -> DataFrame:
-        path = f"{folder}/{table.folder_name}"
-        notes = {"inputs": study.inputs.fingerprint(*table.inputs)}
-        if force or not notes["inputs"] or table_notes(spark, path) != notes:
-            write_table(table.build(study), path, notes=notes)
-        control = F.sum(table.control_column) if table.control_column else F.lit(None)
-        return read_table(spark, path).agg(
-            F.lit(table.job_name).alias("job_name"),
+    def refresh(job_name: str, table: lookups.LookupTable, control: str | None = None) -> DataFrame:
+        return table(study).agg(
+            F.lit(job_name).alias("job_name"),
             F.count("*").alias("row_count"),
-            control.cast("double").alias("control_total"),
+            (F.sum(control) if control else F.lit(None)).cast("double").alias("control_total"),
         )
 
-    return stack(*concurrently(spark, *(partial(refresh, table) for table in _tables(folder))))
-
+    jobs = [
+        ("clean_search_records", records),
+        ("reload_search_releases", current_records),
+        ("build_city_population", lookups.city_population, "people"),
+        ("build_borough_population", lookups.borough_population, "people"),
+        ("build_historical_totals", lookups.historical_totals, "searches"),
+        ("build_deprivation_ranks", lookups.deprivation_ranks),
+        ("build_station_names", lookups.station_places),
+    ]
+    return stack(*concurrently(spark, *(partial(refresh, *job) for job in jobs)))
 
-def _tables(folder: str) -> list[AnalysisTable]:
-    def cleaned_records(study: Study) -> DataFrame:
-        return clean_records(study.inputs.read("search_records"))
 
-    def current_records(study: Study) -> DataFrame:
-        store = ReleaseStore(study.spark, f"{folder}/releases")
-        store.apply(study.inputs.read("release_archives"))
-        return store.records()
+def build_report_tables(
+    spark: SparkSession, data: Data, output: str | None = None, force: bool = False
+) -> DataFrame:
+    """Store all that the annual reports read: records, searches, lookups and maps.
 
-    residents = ["population_projections", "label_map"]
-    return [
-        AnalysisTable("clean_search_records", "records", ["search_records"], cleaned_records),
-        AnalysisTable(
-            "reload_search_releases", "current_records", ["release_archives"], current_records
-        ),
-        AnalysisTable(
-            "build_city_population", "city_population", residents, lookups.city_population, "people"
-        ),
-        AnalysisTable(
-            "build_borough_population",
-            "borough_population",
-            residents,
-            lookups.borough_population,
-            "people",
-        ),
-        AnalysisTable(
-            "build_historical_totals",
-            "historical_totals",
-            ["historical_searches"],
-            lookups.historical_totals,
-            "searches",
-        ),
-        AnalysisTable(
-            "build_deprivation_ranks",
-            "deprivation_ranks",
-            ["deprivation_scores"],
-            lookups.deprivation_ranks,
-        ),
-        AnalysisTable(
-            "build_station_names",
-            "station_places",
-            ["stations", "label_map"],
-            lookups.station_places,
-        ),
+    Returns each ``table_name`` with its ``row_count``.
+    """
+    folder = output_folder(spark, output)
+    study = Study(Study.open(spark, data).inputs).shelved(folder, force)
+    geography = study.geography
+    plain = [
+        records,
+        lookups.borough_population,
+        lookups.city_population,
+        lookups.historical_totals,
+        lookups.deprivation_ranks,
+        lookups.station_places,
+        lookups.event_calendar,
     ]
+    builders = {
+        "searches": lambda: study.stored(folder, *EVERY_PLACE).searches(),
+        "borough_neighbourhoods": lambda: geography.neighbourhoods_meeting(BOROUGH),
+        "region_neighbourhoods": lambda: geography.neighbourhoods_meeting(REGION),
+        "city_grid": lambda: geography.city_grid(HOTSPOT_CELLS),
+        "region_grids": lambda: geography.region_grids(STREET_CELLS),
+        "boroughs": lambda: geography.with_region(geography.boroughs),
+        "wards": lambda: geography.wards,
+        "neighbourhoods": lambda: geography.neighbourhoods,
+        **{table.__name__: partial(table, study) for table in plain},
+    }
+    tables = zip(builders, concurrently(spark, *builders.values()), strict=True)
+    size = F.count("*").alias("row_count")
+    return stack(*(table.agg(F.lit(name).alias("table_name"), size) for name, table in tables))
+
+
+@lookups.shelved("search_records")
+def records(study: Study) -> DataFrame:
+    """The city forces' cleaned records, valid or not."""
+    return clean_records(study.inputs.read("search_records"))

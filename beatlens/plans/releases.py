@@ -4,18 +4,18 @@ import re
 import uuid
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatlens.functions.text import null_if_missing
-from beatlens.operators.aggregation import total
+from beatlens.operators.aggregation import sum_by
 from beatlens.operators.cleaning import normalize_columns
-from beatlens.operators.joins import absent_members, stack
+from beatlens.operators.joins import absent_members, fill_universe, stack
 from beatlens.plans.records import CASELESS_LABELS, RECORD_TYPES, with_force
 from beatlens.plans.study import Data, Study
 from beatlens.plans.terms import FORCES
-from beatlens.runtime import output_folder, spread, task_count
+from beatlens.runtime import materialize, materialize_measured, output_folder, spread, task_count
 from beatlens.sources.csv_files import (
     ARCHIVE,
     FILE,
@@ -26,8 +26,16 @@ from beatlens.sources.csv_files import (
     type_columns,
     typed_value,
 )
+from beatlens.sources.folders import literal_path
 from beatlens.sources.inputs import SCHEMAS
-from beatlens.sources.tables import Target, read_table, table_notes, write_split, write_table
+from beatlens.sources.tables import (
+    Target,
+    read_table,
+    table_notes,
+    table_version,
+    write_split,
+    write_table,
+)
 from beatlens.sources.unpacking import CsvLayout
 
 SEARCH_FILE_SUFFIX = "stop-and-search.csv"
@@ -38,85 +46,116 @@ CSV_TYPES = {name: kind for name, kind in RECORD_TYPES.items() if name != "polic
 ARCHIVE_COLUMNS = ("feed_id", "archive_id", "archive_name", "released_at")
 FILE_KEY = ("feed_id", "member_path")
 VERSION_KEY = ("archive_id", "member_path")
+COPY_KEY = ("load", "copy")
+ENTRY_SCHEMA = f"""
+    feed_id bigint, archive_id bigint, archive_name string, released_at timestamp, copy bigint,
+    member_path string, problem string, {", ".join(map(" ".join, RECORD_TYPES.items()))},
+    load string, entry string"""
+ARCHIVES_PER_LOAD = 1_000_000
 
 
 class ReleaseStore:
     """The current version of every monthly file, kept in ``folder`` as releases arrive.
 
-    A load appends its parsed ``records`` and a ``ledger`` of what it read, then publishes a new
-    ``files`` table that says which version of each file is current. That last write is the commit:
-    until then readers see the previous state, and a stopped load is simply run again. A load never
-    rewrites stored records, so its cost follows the new releases, not the history.
-    A store takes one writer at a time.
+    A load adds a subfolder to ``entries``, and to ``quarantine`` if need be, then publishes a
+    version of the ``ledger``, which has a row per archive and per file. That last write is the
+    commit: until then readers see the previous state, and a stopped load is simply run again.
+
+    Ledger version n covers as many loads as the largest power of two that divides n. So about log n
+    versions make up the ledger, a row is rewritten about log n times in its life, and a load reads
+    little of the history but its archive ids. A store takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._ledger_path = f"{folder}/ledger"
 
-    def apply(self, archives: DataFrame) -> bool:
-        """Load the archives not seen before, and say whether anything was written."""
-        loads = self._committed_loads()
-        if loads:
-            seen = self._read("ledger", loads).where(F.col("entry") == ARCHIVE)
-            archives = absent_members(archives, seen, ["archive_id"])
-        offered, distinct = archives.agg(F.count("*"), F.count_distinct("archive_id")).first()
-        if loads and not offered:
-            return False
-        if offered > distinct:
-            archives = archives.dropDuplicates(["archive_id"])
-
-        targets = {
-            "records": Target(f"{self._folder}/records", ["feed_id", *VERSION_KEY, *RECORD_TYPES]),
-            "ledger": Target(
-                f"{self._folder}/ledger", [*ARCHIVE_COLUMNS, "entry", "member_path", "problem"]
-            ),
-        }
-        route = F.when(F.col("entry") == RECORD, "records").otherwise("ledger")
-        load = write_split(_parse(archives), route, targets)
-
-        unreadable = self._read("ledger", [*loads, load]).where(F.col("problem").isNotNull())
-        write_table(unreadable.select(*ARCHIVE_COLUMNS, "problem"), f"{self._folder}/quarantine")
-        versions = [self._file_versions(load), *([self.files()] if loads else [])]
-        write_table(
-            _newest(stack(*versions)), f"{self._folder}/files", notes={"loads": [*loads, load]}
-        )
-        return True
+    @property
+    def loads(self) -> int:
+        """The number of committed loads."""
+        return table_version(self._spark, self._ledger_path)
+
+    def apply(self, archives: DataFrame, archives_per_load: int = ARCHIVES_PER_LOAD) -> bool:
+        """Load the archives not seen before, and say whether anything was written.
+
+        They are picked by a broadcast list of at most ``archives_per_load`` ids, so that their
+        bytes are never shuffled. A longer backlog takes several loads.
+        """
+        before, waiting = self.loads, archives_per_load
+        while waiting == archives_per_load:
+            ids = archives.select("archive_id").dropna().distinct()
+            if loads := self.loads:
+                ids = absent_members(ids, self._ledger(loads), ["archive_id"])
+            ids, measured = materialize_measured(ids.limit(archives_per_load), count=F.count("*"))
+            waiting = measured["count"]
+            if waiting or not loads:
+                self._load(archives.join(F.broadcast(ids), "archive_id", "left_semi"), loads + 1)
+        return self.loads > before
 
     def files(self) -> DataFrame:
         """One row per file: its current version, that version's size, and how many it has had."""
-        return read_table(self._spark, f"{self._folder}/files")
+        return self._current().drop(*COPY_KEY)
 
     def records(self) -> DataFrame:
         """The records of every file's current version."""
-        current = self.files().select(*VERSION_KEY)
-        stored = self._read("records", self._committed_loads())
-        return stored.join(current, list(VERSION_KEY), "left_semi").select(*stored.columns)
+        keys = [*COPY_KEY, *VERSION_KEY]
+        stored = self._entries().where(F.col("entry") == RECORD)
+        current = stored.join(self._current().select(*keys), keys, "left_semi")
+        return current.select("feed_id", *VERSION_KEY, *RECORD_TYPES)
+
+    def quarantine(self) -> DataFrame:
+        """The archives of the committed loads that could not be read, each with its ``problem``."""
+        return _unreadable(self._ledger(self.loads))
 
     def snapshot(self) -> DataFrame:
         """The current records as the plain table ``current``, rewritten only after a new load."""
-        path, notes = f"{self._folder}/current", {"load": self._committed_loads()[-1]}
+        path, notes = f"{self._folder}/current", {"loads": self.loads}
         if table_notes(self._spark, path) == notes:
             return read_table(self._spark, path)
         return write_table(self.records(), path, notes=notes)
 
-    def _committed_loads(self) -> list[dict[str, str]]:
-        return table_notes(self._spark, f"{self._folder}/files").get("loads", [])
-
-    def _read(self, table: str, loads: list[dict[str, str]]) -> DataFrame:
-        return read_table(self._spark, f"{self._folder}/{table}", [load[table] for load in loads])
-
-    def _file_versions(self, load: dict[str, str]) -> DataFrame:
-        listed = self._read("ledger", [load]).where(F.col("entry") == FILE)
-        return (
-            stack(listed, self._read("records", [load]))
-            .groupBy(*FILE_KEY, "archive_id")
-            .agg(
-                F.max("released_at").alias("released_at"),
-                F.count("police_force").alias("records"),
+    def _load(self, archives: DataFrame, number: int) -> None:
+        # An archive offered twice is parsed twice; the ledger keeps only its first copy.
+        load = f"load={number}-{uuid.uuid4().hex[:8]}"
+        entries = _parse(archives.withColumn("copy", F.monotonically_increasing_id()), "copy")
+        entries.write.partitionBy("entry").parquet(f"{self._folder}/entries/{load}")
+        listed = self._entries(load).groupBy(*ARCHIVE_COLUMNS, *COPY_KEY, "member_path", "problem")
+        added = (
+            listed.agg(
+                F.count_if(F.col("entry") == RECORD).alias("records"),
                 F.count("outcome").alias("with_outcome"),
-                F.count("entry").alias("versions"),
             )
+            .withColumn("first_copy", F.min("copy").over(Window.partitionBy("archive_id")))
+            .where("copy = first_copy")
+            .drop("first_copy")
+        )
+        added, measured = materialize_measured(added, problems=F.count("problem"))
+        if measured["problems"]:
+            _unreadable(added).write.parquet(f"{self._folder}/quarantine/{load}")
+        if number % 2 == 0:
+            added = stack(added, self._ledger(number - 1, after=number & (number - 1)))
+        write_table(added.hint("rebalance"), self._ledger_path)
+
+    def _ledger(self, through: int, after: int = 0) -> DataFrame:
+        versions = [through]
+        while (earlier := versions[-1] & (versions[-1] - 1)) > after:
+            versions.append(earlier)
+        return read_table(self._spark, self._ledger_path, versions)
+
+    def _entries(self, load: str = "") -> DataFrame:
+        root = f"{self._folder}/entries"
+        reader = self._spark.read.schema(ENTRY_SCHEMA).option("basePath", root)
+        return reader.parquet(literal_path(f"{root}/{load}"))
+
+    def _current(self) -> DataFrame:
+        """Each file's latest version; of releases made at the same moment, the higher id wins."""
+        figures = ["records", "with_outcome", *COPY_KEY]
+        newest = F.max(F.struct("released_at", "archive_id", *figures))
+        versions = self._ledger(self.loads).dropna(subset=["member_path"])
+        return versions.groupBy(*FILE_KEY).agg(
+            *(newest[name].alias(name) for name in ("archive_id", "released_at", *figures)),
+            F.count("*").alias("versions"),
         )
 
 
@@ -150,13 +189,60 @@ def reload_search_releases(
     return store.snapshot()
 
 
+def release_revisions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """What each release changed: every version of a monthly file against the one before.
+
+    Records are compared as bags, so an edit is one withdrawn and one added. ``record_changes``
+    stores each changed record with the number of copies that the version ``added`` or had
+    ``withdrawn``.
+    """
+    folder = output_folder(spark, output)
+    entries = _parse(Study.open(spark, data).inputs.read("release_archives"))
+    targets = {
+        RECORD: Target(f"{folder}/archive_records", [*VERSION_KEY, *RECORD_TYPES]),
+        FILE: Target(f"{folder}/archive_files", [*FILE_KEY, "archive_id", "released_at"]),
+        ARCHIVE: Target(f"{folder}/archive_quarantine", [*ARCHIVE_COLUMNS, "problem"]),
+    }
+    worth_keeping = (F.col("entry") != ARCHIVE) | F.col("problem").isNotNull()
+    write_split(entries.where(worth_keeping), F.col("entry"), targets)
+    records, files = (read_table(spark, targets[kind].path) for kind in (RECORD, FILE))
+
+    history = Window.partitionBy(*FILE_KEY).orderBy("released_at", "archive_id")
+    versions = materialize(
+        files.select(
+            "*",
+            F.row_number().over(history).alias("version_number"),
+            F.lag("archive_id").over(history).alias("previous_archive_id"),
+            F.lead("archive_id").over(history).alias("next_archive_id"),
+        )
+    )
+    # A record counts for its own version and against the next one, so what stays cancels out.
+    votes = "stack(2, archive_id, 1, next_archive_id, -1) AS (archive_id, balance)"
+    balances = (
+        records.join(versions.select(*VERSION_KEY, "next_archive_id"), list(VERSION_KEY))
+        .selectExpr(votes, "member_path", *RECORD_TYPES)
+        .dropna(subset=["archive_id"])
+    )
+    changes = sum_by(balances, records.columns, ["balance"]).where("balance != 0")
+    sides = "greatest(balance, 0) AS added", "greatest(-balance, 0) AS withdrawn"
+    changes = write_table(changes.selectExpr(*records.columns, *sides), f"{folder}/record_changes")
+
+    totals = sum_by(changes, VERSION_KEY, ["added", "withdrawn"])
+    size = F.sum(F.col("added") - F.col("withdrawn")).over(history)
+    return fill_universe(totals, versions, VERSION_KEY).select(
+        *versions.drop("next_archive_id").columns,
+        size.alias("records"),
+        (size - F.col("added")).alias("kept"),
+        "added",
+        "withdrawn",
+    )
+
+
 def audit_search_csv_tree(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Unpack the releases, and report each search file's size, bad values and header drift."""
     archives = Study.open(spark, data).inputs.read("release_archives")
     tree = f"{output_folder(spark, output)}/csv_trees/{uuid.uuid4().hex}"
-    members = extract_archives(
-        spread(archives), tree, "archive_id", SEARCH_FILE_PATTERN, content="zip_bytes"
-    )
+    extract_archives(spread(archives), tree, "archive_id", SEARCH_FILE_PATTERN, content="zip_bytes")
 
     expected = StructType.fromDDL(SCHEMAS["search_records"]).names[1:]
     layout = CsvLayout(expected, HEADING_ALIASES)
@@ -178,19 +264,17 @@ def audit_search_csv_tree(spark: SparkSession, data: Data, output: str | None =
         F.max(is_reordered).alias("reordered"),
     )
     path = F.split("source_path", "/", 2)
+    figures = files.drop("source_path").columns
     files = files.withColumns(
         {"archive_id": path[0].try_cast("bigint"), "member_path": F.url_decode(path[1])}
     )
-    # Spark's scan skips files of no bytes at all, so the list of members has the last word.
-    audit = with_force(members, "member_path").join(files, list(VERSION_KEY), "left")
-    blank = {"missing_columns": len(expected), "reordered": False}
-    return audit.drop("source_path").fillna(blank).fillna(0)
+    return with_force(files, "member_path").select(*VERSION_KEY, "police_force", *figures)
 
 
-def _parse(archives: DataFrame) -> DataFrame:
+def _parse(archives: DataFrame, *copied: str) -> DataFrame:
     """The entries of the city forces' search files, with the records typed and cleaned."""
     entries = read_zipped_csvs(
-        archives.select(*ARCHIVE_COLUMNS, "zip_bytes"),
+        archives.select(*ARCHIVE_COLUMNS, *copied, "zip_bytes"),
         SEARCH_FILE_PATTERN,
         CsvLayout(list(CSV_TYPES), HEADING_ALIASES),
         content="zip_bytes",
@@ -200,13 +284,5 @@ def _parse(archives: DataFrame) -> DataFrame:
     return normalize_columns(typed, lower=CASELESS_LABELS, drop=["header"])
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    """Each file's latest version; of releases made at the same moment, the higher id wins."""
-    newest = F.max(F.struct("released_at", "archive_id", "records", "with_outcome"))
-    return versions.groupBy(*FILE_KEY).agg(
-        *(
-            newest[name].alias(name)
-            for name in ("archive_id", "released_at", "records", "with_outcome")
-        ),
-        total("versions").alias("versions"),
-    )
+def _unreadable(ledger: DataFrame) -> DataFrame:
+    return ledger.dropna(subset=["problem"]).select(*ARCHIVE_COLUMNS, "problem")

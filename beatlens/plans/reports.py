@@ -1,15 +1,17 @@
 """The published editions: which tables each has, and where they are stored."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.dates import quarter_name
+from beatlens.operators.joins import enrich, stack
 from beatlens.plans import anomalies, disparity, hotspots, objects, outcomes, places, volumes
-from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, REGION, WARD
+from beatlens.plans.geography import BOROUGH, EVERY_PLACE, NEIGHBOURHOOD, REGION
 from beatlens.plans.headlines import (
     city_headlines,
     edition_of,
@@ -19,10 +21,12 @@ from beatlens.plans.headlines import (
     rolling_year_headlines,
 )
 from beatlens.plans.records import RECORD_TYPES
+from beatlens.plans.refresh import build_report_tables
 from beatlens.plans.releases import ReleaseStore
-from beatlens.plans.study import Data, Study
+from beatlens.plans.study import Data, StoredStudy, Study
+from beatlens.plans.terms import ALL, CITYWIDE
 from beatlens.runtime import concurrently, materialize, output_folder
-from beatlens.sources.tables import Target, write_split, write_table
+from beatlens.sources.tables import Target, read_table, read_tables, write_split, write_table
 
 Section = Callable[[SparkSession, Study], DataFrame]
 
@@ -49,7 +53,36 @@ REGION_SECTIONS: Sequence[Section] = (
     disparity.regional_disparity_rates,
     outcomes.region_benchmarks,
 )
-EVERY_PLACE = (REGION, WARD, NEIGHBOURHOOD)
+
+
+class Figures(NamedTuple):
+    """Some ``columns`` of one ``row`` of a written report, and the table that has it."""
+
+    columns: Sequence[str]
+    city_table: str
+    region_table: str | None
+    row: str = "true"
+
+
+LEADING_FIGURES = (
+    Figures(
+        ["searches", "annual_change", "no_action_share", "concentration"], "headlines", "headlines"
+    ),
+    Figures(["overall_rate"], "disparity_rates", "regional_disparity_rates"),
+    Figures(
+        ["share AS deprived_share"],
+        "deprivation_share",
+        "deprivation_share",
+        row=f"search_kind = '{ALL}'",
+    ),
+    Figures(["ward_code AS top_ward_code"], "top_wards", "top_wards", row="count_position = 1"),
+    Figures(
+        ["place_name AS top_place"],
+        "label_city_hotspots",
+        "label_regional_hotspots",
+        row="hotspot_number = 1",
+    ),
+)
 
 
 def city_annual_report(
@@ -60,12 +93,13 @@ def city_annual_report(
 ) -> DataFrame:
     """The main report: the latest twelve months' headlines, stored with all its sections.
 
-    The raw records are validated, placed and stored once, and the sections then run side by side
-    on that table. Everything goes to the edition's own folder, the headlines last.
+    The searches, lookups and maps are stored in ``output`` for all reports to share, and are built
+    only if missing or out of date. The sections run side by side on those tables and go to the
+    edition's own folder, the headlines last.
     """
-    study = Study.open(spark, data)
-    folder = _edition_folder(study, output)
-    study = _store_searches(study, folder, EVERY_PLACE, overlay=BOROUGH)
+    root = output_folder(spark, output)
+    study = stored_study(Study.open(spark, data), root, EVERY_PLACE, overlay=BOROUGH)
+    folder = _edition_folder(study, root)
 
     def store(section: Section) -> None:
         write_table(section(spark, study), f"{folder}/{section.__name__}")
@@ -83,9 +117,8 @@ def releases_to_annual_report(
     store = ReleaseStore(spark, f"{root}/releases")
     store.apply(inputs.read("release_archives"))
     study = Study(inputs, store.snapshot().select(*RECORD_TYPES))
-    folder = _edition_folder(study, root)
-    study = _store_searches(study, folder, [NEIGHBOURHOOD], overlay=BOROUGH)
-    return write_table(city_headlines(study), f"{folder}/headlines")
+    study = stored_study(study, f"{root}/release_tables", [NEIGHBOURHOOD], overlay=BOROUGH)
+    return write_table(city_headlines(study), f"{_edition_folder(study, root)}/headlines")
 
 
 def regional_reports(
@@ -101,9 +134,9 @@ def regional_reports(
     number of passes over the searches does not depend on the number of regions. Any job whose
     result has a ``region_name`` can be a section.
     """
-    study = Study.open(spark, data)
-    folder, names = _edition_folder(study, output), _report_names(study, regions)
-    study = _store_searches(study, folder, EVERY_PLACE, overlay=REGION)
+    root = output_folder(spark, output)
+    study = stored_study(Study.open(spark, data), root, EVERY_PLACE, overlay=REGION)
+    folder, names = _edition_folder(study, root), _report_names(study, regions)
 
     def deal_out(table: DataFrame, name: str) -> None:
         targets = {
@@ -123,6 +156,49 @@ def regional_reports(
     return headlines
 
 
+def stored_tables_to_reports(
+    spark: SparkSession, data: Data, output: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
+    """Bring the report tables up to date, then write all annual reports from those alone."""
+    root = output_folder(spark, output)
+    build_report_tables(spark, data, root)
+    return report_from_tables(spark, root, root, regions)
+
+
+def report_from_tables(
+    spark: SparkSession, tables: str, output: str, regions: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the city's and the regions' reports from what ``build_report_tables`` stored.
+
+    Returns the leading figures of each report, read back from what was written.
+    """
+    study = StoredStudy.sealed(spark, tables)
+    concurrently(
+        spark,
+        lambda: regional_reports(spark, study, output, regions),
+        lambda: city_annual_report(spark, study, output),
+    )
+    city = _edition_folder(study, output)
+    reports = [f"{city}/{quote(name, safe='')}" for name in _report_names(study, regions).values()]
+
+    def written(source: Figures) -> DataFrame:
+        table = read_table(spark, f"{city}/{source.city_table}")
+        if REGION not in table.columns:
+            table = table.withColumn(REGION, F.lit(CITYWIDE))
+        table = table.where(F.col(REGION) == CITYWIDE)
+        if source.region_table and reports:
+            paths = [f"{report}/{source.region_table}" for report in reports]
+            table = stack(table, read_tables(spark, paths))
+        return table.where(source.row).selectExpr(REGION, *source.columns).distinct()
+
+    latest = f"month_start = '{study.last_month}'"
+    long_run = Figures(["change_from_start AS long_run_change"], "long_run_series", None, latest)
+    figures = map(written, (*LEADING_FIGURES, long_run))
+    summary = reduce(lambda table, more: enrich(table, more, [REGION]), figures)
+    edition = F.lit(quarter_name(study.last_month)).alias("edition")
+    return summary.select(REGION, edition, *summary.columns[1:])
+
+
 def quarterly_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The headlines of the latest quarter and of every earlier one, each in its own folder."""
     study, root = Study.open(spark, data), output_folder(spark, output)
@@ -151,8 +227,9 @@ def monthly_report(spark: SparkSession, data: Data, output: str | None = None) -
     return write_table(month_headlines(study), f"{root}/{study.last_month:%Y_%m}/headlines")
 
 
-def _store_searches(study: Study, folder: str, placed_by: Sequence[str], overlay: str) -> Study:
-    """Store the searches, and meanwhile find the neighbourhoods that the headlines will need."""
+def stored_study(study: Study, folder: str, placed_by: Sequence[str], overlay: str) -> Study:
+    """The study with its tables kept in ``folder``, and the overlay that headlines will need."""
+    study = study.shelved(folder)
     stored, _ = concurrently(
         study.spark,
         lambda: study.stored(folder, *placed_by),

@@ -10,5 +10,5 @@ SELECT * EXCLUDE (overall), searches / nullif(first(searches) OVER w, 0) AS inde
     dense_rank() OVER (PARTITION BY region_name ORDER BY overall DESC, object_group)::INT
         AS display_order
 FROM counts
-WHERE month_start >= DATE '2018-08-01'
+WHERE month_start >= DATE '2018-06-01'
 WINDOW w AS (PARTITION BY region_name, object_group ORDER BY month_start)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from os import PathLike
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from beatlens.functions.columns import ColumnLike
 from beatlens.functions.dates import Period
 from beatlens.operators.aggregation import count_by
 from beatlens.operators.periods import latest_month
-from beatlens.operators.spatial.containment import Gazetteer, Lookup, assign_area
+from beatlens.operators.spatial.containment import assign_area
 from beatlens.operators.validation import check_schema
-from beatlens.plans.geography import Geography, city_place
+from beatlens.plans.geography import PLACE_SOURCES, Geography, city_place
 from beatlens.plans.records import (
     POSITION,
     QUARANTINE_TYPES,
@@ -27,21 +27,13 @@ from beatlens.plans.records import (
     screen_records,
 )
 from beatlens.plans.terms import Vocabulary
-from beatlens.runtime import concurrently, materialize_measured, once, split_count, spread
+from beatlens.runtime import concurrently, once, spread
 from beatlens.sources.inputs import Inputs
+from beatlens.sources.shelf import FolderShelf, SealedShelf, Shelf
 from beatlens.sources.tables import Target, read_table, table_notes, write_split, write_table
 
 YEAR = "search_year"
-MAX_LISTED_LOCATIONS = 500_000
-FEW_SPLITS = 16
-
-
-class Census(NamedTuple):
-    """The records' last month and their distinct locations, unless those are too many to list."""
-
-    last_month: date | None
-    count: int
-    locations: DataFrame | None = None
+SEARCH_SOURCES = ("search_records", "label_map", "area_boundaries")
 
 
 class Study:
@@ -49,24 +41,18 @@ class Study:
 
     Every job takes either an input folder or a study. Give several jobs the same study and they
     share its groundwork; give them a ``stored`` one and they also stop re-reading the raw records.
-    ``records`` and ``geography`` can replace what would be derived from the inputs.
-
-    Records are snapped to map points, so each distinct location is placed just once. Beyond
-    ``max_listed_locations`` of them, every record is tested against the boundaries instead.
+    With a ``FolderShelf`` the lookups and maps outlast the run too. ``records`` can replace the
+    cleaned ``search_records``.
     """
 
     def __init__(
-        self,
-        inputs: Inputs,
-        records: DataFrame | None = None,
-        geography: Geography | None = None,
-        max_listed_locations: int = MAX_LISTED_LOCATIONS,
+        self, inputs: Inputs, records: DataFrame | None = None, shelf: Shelf | None = None
     ):
         self.spark = inputs.spark
         self.inputs = inputs
-        self.geography = geography or Geography(inputs)
+        self.shelf = shelf or Shelf()
+        self.geography = Geography(inputs, shelf=self.shelf)
         self._records = records
-        self._max_listed_locations = max_listed_locations
 
     @staticmethod
     def open(spark: SparkSession, data: "Data") -> "Study":
@@ -90,9 +76,9 @@ class Study:
     @property
     def report_year(self) -> Period:
         """The twelve months that end with the latest record's, never with today's."""
-        if self._census.last_month is None:
+        if self._latest_month is None:
             raise ValueError("no record has a date, so there is no period to report on")
-        return Period.ending(self._census.last_month, 12)
+        return Period.ending(self._latest_month, 12)
 
     @property
     def last_month(self) -> date:
@@ -108,42 +94,57 @@ class Study:
 
     def year_searches(self, *places: str) -> DataFrame:
         """The searches of the report year, with the named place columns."""
-        return self._within(self._searches(*places), self.report_year)
+        searches = partial(self._searches, *places)
+        return self._within(*concurrently(self.spark, searches, lambda: self.report_year))
 
     def last_month_searches(self, *places: str) -> DataFrame:
         """The searches of the last month, with the named place columns."""
         return self._within(self._searches(*places), Period.ending(self.last_month, 1))
 
+    def shelved(self, folder: str, force: bool = False) -> "Study":
+        """A study of the same inputs that keeps its lookups and maps in ``folder``."""
+        return Study(self.inputs, self._records, FolderShelf(self.inputs, folder, force))
+
     def stored(self, folder: str, *places: str) -> "StoredStudy":
-        """Write the ``searches`` and ``quarantine`` tables in one pass, and read from there on."""
-        screened = self._placed(
-            lambda: screen_records(spread(self.records, "searched_at"), self.vocabulary), places
+        """Keep the ``searches`` and ``quarantine`` tables in ``folder``, and read from there on.
+
+        They are written, in one pass, unless those there have these places and the same inputs.
+        """
+        shelf = self.shelf
+        if not isinstance(shelf, FolderShelf):
+            shelf = FolderShelf(self.inputs, folder)
+        notes = table_notes(self.spark, f"{folder}/searches")
+        from_files = self._records is None
+        if not (from_files and shelf.is_current(notes) and set(places) <= set(notes["columns"])):
+            sources = set(SEARCH_SOURCES).union(*(PLACE_SOURCES[place] for place in places))
+            self._write_searches(folder, places, lambda: shelf.stamp(sources if from_files else ()))
+        return StoredStudy.read(self.inputs, folder, self.shelf)
+
+    def store_quarantine(self, folder: str) -> None:
+        """Write only the ``quarantine`` table, for jobs that read the searches just once."""
+        invalid = screen_records(self.records, self.vocabulary).where(is_quarantined())
+        write_table(invalid.select(*QUARANTINE_TYPES), f"{folder}/quarantine")
+
+    def _write_searches(self, folder: str, places: Sequence[str], stamp: Callable) -> None:
+        def screen() -> DataFrame:
+            return screen_records(spread(self.records, "searched_at"), self.vocabulary)
+
+        screened, month, inputs = concurrently(
+            self.spark, lambda: self._placed(screen, places), lambda: self._latest_month, stamp
         )
         screened = screened.withColumn(YEAR, F.when(~is_quarantined(), F.year("month_start")))
-        notes = {"last_month": self.last_month.isoformat()}
+        columns = screened.drop("failed_rules").columns
+        notes = {"last_month": month and month.isoformat(), "inputs": inputs, "columns": columns}
         targets = {
-            False: Target(f"{folder}/searches", screened.drop("failed_rules").columns, notes),
+            False: Target(f"{folder}/searches", columns, notes),
             True: Target(f"{folder}/quarantine", list(QUARANTINE_TYPES)),
         }
         write_split(screened, is_quarantined(), targets, partition_by=[YEAR])
-        return StoredStudy.read(self.inputs, folder, self.geography)
-
-    def store_quarantine(self, folder: str) -> None:
-        """Write only the ``quarantine`` table, for jobs that read the searches just once."""
-        invalid = screen_records(self.records, self.vocabulary).where(is_quarantined())
-        write_table(invalid.select(*QUARANTINE_TYPES), f"{folder}/quarantine")
 
     @property
     @once
-    def _census(self) -> Census:
-        return _take_census(self.records, self._max_listed_locations)
-
-    @once
-    def _lookup(self, place: str) -> Lookup:
-        layer, census = self.geography.layer(place), self._census
-        if census.locations is None:
-            return self.geography.index(place)
-        return Gazetteer.build(layer, census.locations, census.count)
+    def _latest_month(self) -> date | None:
+        return self.records.agg(latest_month("searched_at")).first()[0]
 
     @once
     def _searches(self, *places: str) -> DataFrame:
@@ -154,13 +155,9 @@ class Study:
 
     def _placed(self, check: Callable[[], DataFrame], places: Sequence[str]) -> DataFrame:
         """Place the checked records, preparing everything that this needs side by side."""
-        _, checked, city_lookup, *layers = concurrently(
-            self.spark,
-            lambda: self._census,
-            check,
-            *(partial(self._lookup, place) for place in (city_place(places), *places)),
-        )
-        return place_in_city(checked, city_lookup, layers)
+        indexes = (partial(self.geography.index, place) for place in (city_place(places), *places))
+        checked, city, *layers = concurrently(self.spark, check, *indexes)
+        return place_in_city(checked, city, layers)
 
 
 class StoredStudy(Study):
@@ -170,24 +167,32 @@ class StoredStudy(Study):
         self,
         inputs: Inputs,
         searches: DataFrame,
-        report_year: Period,
-        geography: Geography | None = None,
+        last_month: date | None,
+        shelf: Shelf | None = None,
     ):
-        super().__init__(inputs, geography=geography)
+        super().__init__(inputs, shelf=shelf)
         self._table = searches
-        self._report_year = report_year
+        self._last_month = last_month
 
     @classmethod
-    def read(cls, inputs: Inputs, folder: str, geography: Geography | None = None) -> Self:
+    def read(cls, inputs: Inputs, folder: str, shelf: Shelf | None = None) -> Self:
         """The study that ``Study.stored`` wrote to ``folder``."""
         path = f"{folder}/searches"
         searches = read_table(inputs.spark, path)
-        last_month = date.fromisoformat(table_notes(inputs.spark, path)["last_month"])
-        return cls(inputs, searches, Period.ending(last_month, 12), geography)
+        month = table_notes(inputs.spark, path)["last_month"]
+        return cls(inputs, searches, month and date.fromisoformat(month), shelf)
+
+    @classmethod
+    def sealed(cls, spark: SparkSession, folder: str) -> Self:
+        """A study of the searches, lookups and maps stored in ``folder``, with no raw inputs."""
+        return cls.read(Inputs(spark, folder), folder, SealedShelf(spark, folder))
 
     @property
-    def report_year(self) -> Period:
-        return self._report_year
+    def _latest_month(self) -> date | None:
+        return self._last_month
+
+    def shelved(self, folder: str, force: bool = False) -> "StoredStudy":
+        return self
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         return self
@@ -216,18 +221,3 @@ Data = str | PathLike | Study
 def count_searches(searches: DataFrame, *keys: ColumnLike) -> DataFrame:
     """The number of ``searches`` per key."""
     return count_by(searches, keys, "searches")
-
-
-def _take_census(records: DataFrame, max_locations: int) -> Census:
-    """One narrow pass over the records, or two if they are so many that listing could be costly."""
-    last_month = latest_month("searched_at")
-    if split_count(records) > FEW_SPLITS:
-        estimate = F.approx_count_distinct(F.xxhash64(*POSITION))
-        sketched = Census(*records.agg(last_month, estimate).first())
-        if sketched.count > max_locations:
-            return sketched
-    latest = records.groupBy(*POSITION).agg(F.max("searched_at").alias("searched_at"))
-    locations, seen = materialize_measured(latest, last_month=last_month, count=F.count("*"))
-    if seen["count"] > max_locations:
-        return Census(**seen)
-    return Census(**seen, locations=locations.drop("searched_at").toDF("x", "y"))

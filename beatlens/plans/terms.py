@@ -1,12 +1,12 @@
 """The words in which the reports describe searches."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatlens.functions.text import leading_letters
-from beatlens.operators.cleaning import Labels
+from beatlens.operators.validation import ValidationError
 
 CITYWIDE = "Citywide"
 ALL = "all"
@@ -33,30 +33,28 @@ STRATA = {
 }
 BASELINE_ETHNIC_GROUP, *MINORITY_GROUPS = STRATA["ethnic_group"]
 
-MAX_INLINED_LABELS = 500
-
 
 class Vocabulary:
     """The ``label_map`` table: each field's valid raw labels and their clean forms.
 
-    A vocabulary of the usual size is compiled into the plans as literals, which spares every job
-    a join per field. A larger one is joined instead.
+    It is the jobs' configuration and does not grow with the records, so it is compiled into the
+    plans as literals. A repeated row counts once; a raw label with two clean forms is refused.
     """
 
-    def __init__(self, label_map: DataFrame, max_inlined: int = MAX_INLINED_LABELS):
-        self._table = label_map.withColumn("first_word", leading_letters("raw_label"))
-        rows = self._table.take(max_inlined + 1)
-        self._rows = rows if len(rows) <= max_inlined else None
+    def __init__(self, label_map: DataFrame):
+        self._rows = set(label_map.withColumn("first_word", leading_letters("raw_label")).collect())
+        forms = Counter((row.field_name, row.raw_label) for row in self._rows)
+        if ambiguous := [label for label, count in forms.items() if count > 1]:
+            raise ValidationError(f"label_map gives several clean labels for {ambiguous}")
 
-    def __getitem__(self, field: str) -> Labels:
+    def __getitem__(self, field: str) -> dict[str, str]:
         """The field's raw labels with their clean forms."""
         return self._labels(field, "clean_label")
 
-    def first_words(self, field: str) -> Labels:
+    def first_words(self, field: str) -> dict[str, str]:
         """The field's raw labels with their first words, which spares a regex on every event."""
         return self._labels(field, "first_word")
 
-    def _labels(self, field: str, form: str) -> Labels:
-        if self._rows is None:
-            return self._table.where(F.col("field_name") == field).select("raw_label", form)
-        return {row.raw_label: row[form] for row in self._rows if row.field_name == field}
+    def _labels(self, field: str, form: str) -> dict[str, str]:
+        pairs = ((row.raw_label, row[form]) for row in self._rows if row.field_name == field)
+        return dict(sorted(pairs))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatlens.functions.dates import Period, period_start, utc_midnight
 from beatlens.operators import series
 from beatlens.operators.aggregation import sum_by, total, with_total
-from beatlens.operators.joins import with_levels
+from beatlens.operators.joins import fill_universe, with_levels
 from beatlens.operators.peers import peer_median
 from beatlens.operators.periods import (
     add_periods,
@@ -20,7 +20,7 @@ from beatlens.operators.periods import (
     splice_series,
 )
 from beatlens.plans.geography import REGION
-from beatlens.plans.lookups import historical_totals
+from beatlens.plans.lookups import event_calendar, historical_totals
 from beatlens.plans.study import Data, Study, count_searches
 from beatlens.plans.terms import CITYWIDE
 from beatlens.runtime import materialize, materialize_measured, once
@@ -29,6 +29,7 @@ from beatlens.runtime import materialize, materialize_measured, once
 FIRST_WEEK = date(2018, 4, 1)
 FIRST_COMPLETE_MONTH = date(2018, 8, 1)
 DAYS_PER_YEAR, WEEKS_PER_YEAR, WEEKS_PER_QUARTER = 365, 52, 13
+COMPARED_MONTHS = 36
 
 
 @once
@@ -112,7 +113,10 @@ def monthly_search_series(spark: SparkSession, data: Data) -> DataFrame:
 def annual_change_by_region(spark: SparkSession, data: Data) -> DataFrame:
     """The report year against the two years before it, for each region and the city."""
     study = Study.open(spark, data)
-    months = region_months(study)
+    compared = study.searches(REGION, period=Period.ending(study.last_month, COMPARED_MONTHS))
+    counts = count_searches(compared, REGION, "month_start")
+    counts = with_total(counts, REGION, CITYWIDE, ["searches"])
+    months = fill_universe(counts, study.geography.regions_and_city, [REGION])
     years = compare_periods(months, "month_start", "searches", study.report_year, [REGION])
     return years.withColumnsRenamed(
         {
@@ -147,7 +151,7 @@ def weekly_region_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Each region's weekly searches against the median region, with public events marked."""
     study = Study.open(spark, data)
     weeks = peer_median(region_weeks(study), "searches", "median_searches", ["week_start"])
-    events = study.inputs.read("event_calendar")
+    events = event_calendar(study)
     return flag_calendar_periods(
         weeks, "week_start", "sunday_week", events, "event_date", [REGION], "event_week"
     )

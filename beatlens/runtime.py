@@ -6,9 +6,8 @@ import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "BEATLENS_LOCAL_FOLDER"
 MAX_CONCURRENT_ACTIONS = 8
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 # No result depends on any of these settings; they only make the jobs faster or tidier.
 STARTUP_SETTINGS = {
@@ -48,18 +48,18 @@ def get_session(
     return spark
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting that Spark offers only per session, for the length of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``df`` in a session of its own with some settings changed, so that no other job sees them."""
+    spark, view = df.sparkSession, f"beatlens_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    df.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -122,23 +122,21 @@ class Checkpoint:
         own_files.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_files, True)
 
 
-def split_count(scan: DataFrame) -> int:
-    """The number of tasks into which Spark divides a scan."""
-    return scan.rdd.getNumPartitions()
-
-
 def task_count(scan: DataFrame) -> int:
     """A scan's splits, or the cores if there are more of those."""
-    return max(split_count(scan), scan.sparkSession.sparkContext.defaultParallelism)
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits and costly work ahead of it.
+    """Give every core a share of a small scan that has costly work ahead of it.
 
-    A large scan already has enough tasks, and is not shuffled.
+    A large scan already has enough tasks, and is not shuffled. The size is that of the sources in
+    the plan, so deciding runs nothing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if split_count(scan) < cores else scan
+    sources = scan._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    return scan.repartition(cores, *keys) if size < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -148,16 +146,27 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+class Slot:
+    """Holds a value that is computed on first use, once, however many threads ask for it."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._held: list[Any] = []
+
+    def fill(self, compute: Callable[[], Any]) -> Any:
+        with self._lock:
+            if not self._held:
+                self._held.append(compute())
+        return self._held[0]
+
+
 def once(compute: Callable) -> Callable:
     """Keep a function's result on its first argument, so that concurrent jobs compute it once."""
 
     @functools.wraps(compute)
     def remembered(owner, *arguments):
         slots = vars(owner).setdefault("_remembered", {})
-        lock, result = slots.setdefault((compute, arguments), (threading.Lock(), []))
-        with lock:
-            if not result:
-                result.append(compute(owner, *arguments))
-        return result[0]
+        slot = slots.setdefault((compute, arguments), Slot())
+        return slot.fill(lambda: compute(owner, *arguments))
 
     return remembered

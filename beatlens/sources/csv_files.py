@@ -1,7 +1,7 @@
 """CSV sources: files inside ZIP archives, trees of loose files, and lookup tables.
 
 Monthly files gain, lose and reorder columns. Spark's CSV reader binds columns by position, so the
-first two readers split the records in Python tasks and bind them by heading. They return text;
+first two readers parse with Arrow inside tasks and bind columns by heading. They return text;
 trimming and typing are left to ``type_columns``, in the JVM.
 
 Both yield more than records, told apart by the ``entry`` column, so that one pass also accounts
@@ -13,31 +13,38 @@ for empty files and damaged archives:
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatlens.functions.columns import quoted
 from beatlens.functions.text import null_if_missing, parse_decimal, parse_timestamp
-from beatlens.runtime import materialize, setting
-from beatlens.sources.folders import Folder, literal_path
+from beatlens.runtime import materialize
+from beatlens.sources.folders import Folder
 from beatlens.sources.unpacking import (
     ARCHIVE_ERRORS,
     CsvLayout,
     batches_of,
     csv_pieces,
     extract_member,
+    gathered,
     open_archive,
+    record_batch,
     rows_of,
     safe_relative_path,
+    verify_members,
 )
 
 RECORD, FILE, ARCHIVE = "record", "file", "archive"
-RECORDS_PER_BATCH, PIECES_PER_BATCH = 10_000, 16
+PIECE_CODEC = "zstd"
+HIDDEN_PATH = re.compile(r"(^|/)[._]")
 PARSERS = {"timestamp": parse_timestamp, "double": parse_decimal}
 
 
@@ -54,31 +61,37 @@ def read_zipped_csvs(
     columns are copied to every entry. A damaged archive yields only its ``archive`` entry.
     Members that do not also match ``parse_only`` are checked for damage but not parsed.
 
-    Unzipping is cheap beside parsing, so the members are cut into pieces and dealt out evenly in
-    between. One huge archive or member therefore does not hold up the job.
+    Members are inflated once and cut into pieces, which are dealt out evenly for parsing, so one
+    huge archive does not hold up the job. Pieces are compressed again while they wait for the rest
+    of their archive to pass its checksums, and travel that way.
     """
 
+    def pieces_of(data: bytes) -> Iterator[tuple]:
+        archive, members = open_archive(data, member_pattern)
+        verify_members(archive, (name for name in members if not re.search(parse_only, name)))
+        for member in filter(re.compile(parse_only).search, members):
+            with archive.open(member) as stream:
+                for number, piece in enumerate(csv_pieces(stream)):
+                    yield member, None, number, pa.compress(piece, PIECE_CODEC, True), len(piece)
+
     def unzip(rows):
         for *keys, data in rows:
             try:
-                archive, members = open_archive(data, member_pattern)
+                pieces, problem = list(pieces_of(data)), None
             except ARCHIVE_ERRORS as error:
-                yield *keys, None, repr(error), None, None
-                continue
-            yield *keys, None, None, None, None
-            for member in filter(re.compile(parse_only).search, members):
-                for number, piece in enumerate(csv_pieces(archive, member)):
-                    yield *keys, member, None, number, piece
+                pieces, problem = [], repr(error)
+            yield *keys, None, problem, None, None, None
+            yield from ((*keys, *piece) for piece in pieces)
+
+    def restore(rows):
+        for *keys, packed, size in rows:
+            yield *keys, packed and pa.decompress(packed, size, PIECE_CODEC, asbytes=True)
 
     copied = archives.drop(content).schema
-    added = StructType.fromDDL("member_path string, problem string, piece int, content binary")
-    pieces = _flat_map(
-        archives.select(*copied.names, content),
-        unzip,
-        StructType([*copied, *added]),
-        PIECES_PER_BATCH,
-    )
-    return _parse_pieces(pieces.hint("rebalance"), layout)
+    origin = StructType([*copied, *StructType.fromDDL("member_path string, problem string")])
+    packed = StructType([*origin, *StructType.fromDDL("piece int, packed binary, size long")])
+    pieces = _flat_map(archives.select(*copied.names, content), unzip, packed)
+    return _parse_pieces(pieces.hint("rebalance"), restore, origin, layout)
 
 
 def extract_archives(
@@ -89,15 +102,15 @@ def extract_archives(
     Executors write the files through Arrow's file systems, so on HDFS they need ``libhdfs``.
     Returns the ``folder`` and ``member_path`` of everything extracted.
     """
-    tree = Folder(archives.sparkSession, root)
-    tree.create()
-    root_uri = quote(tree.qualified_path, safe="/:@").replace("s3a://", "s3://", 1)
+    Folder(archives.sparkSession, root).create()
+    root_uri = _arrow_uri(archives.sparkSession, root)
 
     def extract(rows):
         files, base = FileSystem.from_uri(root_uri)
         for name, data in rows:
             try:
                 archive, members = open_archive(data, member_pattern)
+                verify_members(archive, members)
             except ARCHIVE_ERRORS:
                 continue
             for member in members:
@@ -109,20 +122,39 @@ def extract_archives(
 
 
 def read_event_csvs(
-    spark: SparkSession, root: str, glob: str, layout: CsvLayout, max_tasks: int = 10_000
+    spark: SparkSession, root: str, glob: str, layout: CsvLayout, tasks: int | None = None
 ) -> DataFrame:
-    """The entries of every file under ``root`` whose name matches ``glob``.
+    """The entries of every visible file under ``root`` whose name matches ``glob``.
 
-    ``source_path`` is the file's path below ``root``. However small the files are, Spark would list
-    each folder in a task of its own and read a few dozen files per task; ``max_tasks`` curbs both.
+    ``source_path`` is the file's path below ``root``. The subfolders are listed, and the files
+    streamed in pieces, by ``tasks`` tasks (one per core by default), so neither the number nor the
+    size of the files is limited. They use Arrow's file systems, as ``extract_archives`` does.
     """
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", max_tasks):
-        files = spark.read.load(
-            literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-        ).coalesce(max_tasks)
-    prefix = len(Folder(spark, root).qualified_path) + 1
-    pieces = files.selectExpr(f"substr(path, {prefix + 1}) AS source_path", "0 AS piece", "content")
-    return _parse_pieces(pieces, layout)
+    root_uri, tasks = _arrow_uri(spark, root), tasks or spark.sparkContext.defaultParallelism
+
+    def listed(parents: DataFrame, recursive: bool) -> DataFrame:
+        def contents(rows):
+            files, base = FileSystem.from_uri(root_uri)
+            for path, is_file in rows:
+                if is_file:
+                    yield path, is_file
+                    continue
+                for entry in files.get_file_info(FileSelector(f"{base}/{path}", False, recursive)):
+                    yield entry.path[len(base) :].lstrip("/"), entry.is_file
+
+        return _flat_map(parents, contents, parents.schema).repartition(tasks, "source_path")
+
+    def stream(rows):
+        files, base = FileSystem.from_uri(root_uri)
+        for path, is_file in rows:
+            is_wanted = fnmatchcase(path.rpartition("/")[2], glob) and not HIDDEN_PATH.search(path)
+            if is_file and is_wanted:
+                with files.open_input_stream(f"{base}/{path}", None) as content:
+                    yield from ((path, *numbered) for numbered in enumerate(csv_pieces(content)))
+
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS source_path", "false AS is_file")
+    paths = listed(listed(top, recursive=False), recursive=True)
+    return _parse_pieces(paths, stream, top.select("source_path").schema, layout)
 
 
 def typed_value(column: str, kind: str) -> Column:
@@ -151,31 +183,45 @@ def read_lookup(spark: SparkSession, source: str | Sequence[tuple], schema: str)
     )
 
 
-def _parse_pieces(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Replace the last columns, ``piece`` and ``content``, by entries. Archives have no content."""
-    no_values = [None] * len(layout.columns)
+def _parse_pieces(
+    rows: DataFrame, load: Callable, origin: StructType, layout: CsvLayout
+) -> DataFrame:
+    """The entries of the pieces that ``load`` makes of the rows.
 
-    def parse(rows):
-        for *keys, piece, data in rows:
-            if data is None:
-                yield *keys, ARCHIVE, None, *no_values
+    Each is the ``origin`` columns, its number in its file, and its content; None for an archive.
+    """
+    labels = StructType([*origin, *StructType.fromDDL("entry string, header array<string>")])
+    values = StructType.fromDDL(", ".join(f"{name} string" for name in quoted(layout.columns)))
+    label_schema = to_arrow_schema(labels)
+    no_values = pa.Table.from_pylist([{}], to_arrow_schema(values))
+
+    def entries(pieces: Iterable[tuple]) -> Iterator[tuple[tuple, pa.Table]]:
+        for *keys, number, content in pieces:
+            if content is None:
+                yield (*keys, ARCHIVE, None), no_values
                 continue
-            header, records = layout.read(data)
-            if piece == 0:
-                yield *keys, FILE, header, *no_values
-            origin = [*keys, RECORD, None]
-            yield from (origin + record for record in records)
+            header, records = layout.read(content)
+            if number == 0:
+                yield (*keys, FILE, header), no_values
+            yield (*keys, RECORD, None), records
 
-    values = ", ".join(f"{name} string" for name in quoted(layout.columns))
-    added = StructType.fromDDL(f"entry string, header array<string>, {values}")
-    return _flat_map(pieces, parse, StructType([*pieces.drop("piece", "content").schema, *added]))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = entries(load(rows_of(batches)))
+        for run in gathered(parts, lambda part: part[1].get_total_buffer_size()):
+            shared, tables = zip(*run)
+            owners = np.repeat(np.arange(len(run)), list(map(len, tables)))
+            columns = record_batch(shared, label_schema).take(owners).columns
+            columns += [column.combine_chunks() for column in pa.concat_tables(tables).columns]
+            yield pa.record_batch(columns, [*labels.names, *values.names])
 
+    return rows.mapInArrow(parse, StructType([*labels, *values]))
 
-def _flat_map(
-    files: DataFrame, expand: Callable, schema: StructType, batch_size: int = RECORDS_PER_BATCH
-) -> DataFrame:
-    """Turn rows that hold whole files into other rows, moving both in Arrow batches."""
+
+def _flat_map(files: DataFrame, expand: Callable, schema: StructType) -> DataFrame:
+    """Turn rows that stand for whole files into other such rows."""
     arrow_schema = to_arrow_schema(schema)
-    return files.mapInArrow(
-        lambda batches: batches_of(expand(rows_of(batches)), arrow_schema, batch_size), schema
-    )
+    return files.mapInArrow(lambda rows: batches_of(expand(rows_of(rows)), arrow_schema), schema)
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return quote(Folder(spark, path).qualified_path, safe="/:@").replace("s3a://", "s3://", 1)

@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -31,19 +32,13 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def subfolders_holding(self, file_name: str) -> list[str]:
-        """The names of the direct subfolders that contain a file of this name."""
-        pattern = self._hadoop_path(f"{literal_path(self.path)}/*/{file_name}")
-        matches = self._files.globStatus(pattern) or []
-        return [match.getPath().getParent().getName() for match in matches]
-
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
         self._rename(draft, self._child(name))

@@ -1,14 +1,18 @@
 """Stored results: Parquet folders that readers see either whole or not at all.
 
-Each write goes to a new version folder inside the table's folder, and a marker file publishes it
-when Spark has finished. Readers take the newest published version. A rerun therefore replaces the
-table, a stopped run leaves the previous version in place, and nothing is ever deleted.
+Each write goes to a new version folder inside the table's folder, and a numbered marker file
+publishes it when Spark has finished. Readers take the newest published version, which they find by
+probing a few marker numbers, without listing anything. A rerun therefore replaces the table, a
+stopped run leaves the previous version in place, and nothing is ever deleted. A table takes one
+writer at a time. Other tools should read the plain Parquet folder that ``table_location`` names.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from pyspark.sql.types import StructType
 from beatlens.functions.columns import quoted
 from beatlens.sources.folders import Folder, literal_path
 
-MARKER = "_published.json"
+MARKERS = "_published"
 ROUTE = "route"
 
 Notes = Mapping[str, object]
@@ -37,7 +41,7 @@ def write_table(
 ) -> DataFrame:
     """Replace the table at ``path`` and return what was written. ``notes`` are kept with it."""
     table = Folder(df.sparkSession, path)
-    version = _next_version(table)
+    version = _version_name()
     df.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
     _publish(table, version, df.schema, notes or {})
     return _scan(df.sparkSession, [f"{path}/{version}"], df.schema)
@@ -45,62 +49,88 @@ def write_table(
 
 def write_split(
     df: DataFrame, route: Column, targets: Mapping[object, Target], partition_by: Sequence[str] = ()
-) -> dict[object, str]:
+) -> None:
     """Replace several tables in one pass: each row goes to the target that ``route`` names.
 
     List the largest target first. It is written in place while the others are moved, and it is
     published last, so that its presence proves the whole write. A target without rows is emptied.
-    Returns the name of each target's new version.
     """
     if not targets:
-        return {}
+        return
     keys = list(targets)
     tables = {key: Folder(df.sparkSession, targets[key].path) for key in keys}
-    versions = {key: _next_version(tables[key]) for key in keys}
-    home = Folder(df.sparkSession, f"{tables[keys[0]].path}/{versions[keys[0]]}")
+    version = _version_name()
+    home = Folder(df.sparkSession, f"{tables[keys[0]].path}/{version}")
     routed = df.withColumn(ROUTE, F.array_position(F.lit(keys), route)).where(F.col(ROUTE) > 0)
     routed.write.partitionBy(ROUTE, *partition_by).parquet(home.path)
 
     for number, key in reversed(list(enumerate(keys, 1))):
         if number > 1 and home.holds(f"{ROUTE}={number}"):
-            home.move(f"{ROUTE}={number}", tables[key], versions[key])
+            home.move(f"{ROUTE}={number}", tables[key], version)
+        else:
+            Folder(df.sparkSession, f"{tables[key].path}/{version}").create()
         schema = StructType([df.schema[name] for name in targets[key].columns or df.columns])
-        _publish(tables[key], versions[key], schema, targets[key].notes)
-    return versions
+        _publish(tables[key], version, schema, targets[key].notes)
 
 
-def read_table(spark: SparkSession, path: str, versions: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, path: str, versions: Sequence[int] = ()) -> DataFrame:
     """The newest published version of a table, or the given versions stacked."""
-    versions = versions or table_versions(spark, path)[-1:]
-    if not versions:
-        raise FileNotFoundError(f"no table has been published at {path}")
-    schema = StructType.fromJson(_read_marker(spark, path, versions[-1])["schema"])
-    return _scan(spark, [f"{path}/{version}" for version in versions], schema)
+    table = Folder(spark, path)
+    markers = [_read_marker(table, number) for number in versions or [_latest(table)]]
+    schema = StructType.fromJson(markers[-1]["schema"])
+    return _scan(spark, [f"{path}/{marker['folder']}" for marker in markers], schema)
 
 
-def table_versions(spark: SparkSession, path: str) -> list[str]:
-    """The names of a table's published versions, oldest first."""
-    return sorted(Folder(spark, path).subfolders_holding(MARKER))
+def read_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Several tables with the same columns, as one scan."""
+    schema = read_table(spark, paths[0]).schema
+    return _scan(spark, [table_location(spark, path) for path in paths], schema)
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """The number of a table's newest published version, counted from 1; 0 if there is none."""
+    return _latest(Folder(spark, path))
+
+
+def table_location(spark: SparkSession, path: str) -> str:
+    """The Parquet folder of the newest published version."""
+    table = Folder(spark, path)
+    return f"{path}/{_read_marker(table, _latest(table))['folder']}"
 
 
 def table_notes(spark: SparkSession, path: str) -> Notes:
     """The notes of the newest published version; empty if there is none."""
-    versions = table_versions(spark, path)
-    return _read_marker(spark, path, versions[-1])["notes"] if versions else {}
+    table = Folder(spark, path)
+    return _read_marker(table, number)["notes"] if (number := _latest(table)) else {}
+
+
+def _version_name() -> str:
+    return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _marker_name(number: int) -> str:
+    return f"{MARKERS}/{number:08d}.json"
+
 
+def _latest(table: Folder) -> int:
+    def is_free(number: int) -> bool:
+        return not table.holds(_marker_name(number))
 
-def _next_version(table: Folder) -> str:
-    numbers = [int(name[1:].partition("-")[0]) for name in table.subfolders_holding(MARKER)]
-    return f"v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
 
 def _publish(table: Folder, version: str, schema: StructType, notes: Notes) -> None:
-    marker = {"schema": schema.jsonValue(), "notes": dict(notes)}
-    table.write_text(f"{version}/{MARKER}", json.dumps(marker))
+    marker = {"folder": version, "schema": schema.jsonValue(), "notes": dict(notes)}
+    table.write_text(_marker_name(_latest(table) + 1), json.dumps(marker))
 
 
-def _read_marker(spark: SparkSession, path: str, version: str) -> dict:
-    return json.loads(Folder(spark, path).read_text(f"{version}/{MARKER}"))
+def _read_marker(table: Folder, number: int) -> dict:
+    if not number:
+        raise FileNotFoundError(f"no table has been published at {table.path}")
+    return json.loads(table.read_text(_marker_name(number)))
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -1,28 +1,33 @@
-"""What tasks do with ZIP and CSV bytes. Members are streamed, so none need fit in memory."""
+"""What tasks do with ZIP and CSV bytes. Files are streamed in pieces, which Arrow parses whole."""
 
+import codecs
 import csv
 import io
-import itertools
 import lzma
 import re
 import shutil
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyarrow.fs import FileSystem
 
 from beatlens.functions.text import snake_case
 
-WHOLE_MEMBER_BYTES = 4 << 20
-RECORDS_PER_PIECE = 10_000
-BYTES_PER_READ = 1 << 20
+PIECE_BYTES = 1 << 20
+BATCH_BYTES, BATCH_ITEMS = 4 << 20, 10_000
 MAX_FIELD_CHARACTERS = 2**31 - 1
+# A CSV record with its line break. Only a quote at the start of a value opens a quoted stretch.
+RECORD = rb"""(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]"""
+FIRST_RECORD = re.compile(rb"[\r\n]*+" + RECORD)
+WHOLE_RECORDS = re.compile(rb"(?:" + RECORD + rb")*+")
 # Everything that zipfile raises for damaged, encrypted or unsupported archives.
 ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -47,52 +52,68 @@ class CsvLayout:
         name = snake_case(heading)
         return self.aliases.get(name, name)
 
-    def read(self, content: bytes) -> tuple[list[str], Iterator[list[str | None]]]:
-        """A file's column names, and its records cut or padded to the wanted columns."""
-        lines = _records(_text_lines(io.BytesIO(content)))
-        header = [self.column_name(heading) for heading in next(lines, [])]
-        positions = [header.index(name) if name in header else -1 for name in self.columns]
-        padding = [None] * len(header)
-        padded = (line + padding for line in lines)
-        return header, ([line[position] for position in positions] for line in padded)
+    def read(self, piece: bytes) -> tuple[list[str], pa.Table]:
+        """A piece's column names, and its records cut or padded to the wanted columns."""
+        text = piece.decode(errors="replace")
+        csv.field_size_limit(MAX_FIELD_CHARACTERS)
+        lines = io.StringIO(text, newline="")
+        header = [self.column_name(name) for name in next(filter(None, csv.reader(lines)), [])]
+        return header, self._parse(lines.read(), header, len(header))
+
+    def _parse(self, body: str, header: list[str], width: int) -> pa.Table:
+        """Arrow takes records of one width at a time, so each other width is parsed on its own."""
+        misfits = defaultdict(list)
+
+        def set_aside(record: arrow_csv.InvalidRow) -> str:
+            misfits[record.actual_columns].append(record.text)
+            return "skip"
+
+        # The line break keeps Arrow from refusing an empty body or dropping a leading U+FEFF.
+        content = f"\n{body}".encode()
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(
+                use_threads=False,
+                block_size=len(content) + 1,
+                column_names=[*header, *[""] * width][:width] or [""],
+            ),
+            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(self.columns, pa.string()),
+                include_columns=self.columns,
+                include_missing_columns=True,
+            ),
+        )
+        others = (self._parse("\n".join(texts), header, n) for n, texts in misfits.items())
+        return pa.concat_tables([table, *others])
 
 
 def open_archive(content: bytes, member_pattern: str) -> tuple[zipfile.ZipFile, list[str]]:
-    """An archive and its matching members, once all of them have passed their checksums.
-
-    Checking first means that a damaged archive raises before any of its rows are used.
-    """
+    """An archive and its matching members."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     files = dict.fromkeys(name for name in archive.namelist() if name and name[-1] != "/")
-    members = [name for name in files if re.search(member_pattern, name)]
+    return archive, [name for name in files if re.search(member_pattern, name)]
+
+
+def verify_members(archive: zipfile.ZipFile, members: Iterable[str]) -> None:
+    """Raise one of ``ARCHIVE_ERRORS`` unless the members pass their checksums."""
     for member in members:
         with archive.open(member) as stream:
-            while stream.read(BYTES_PER_READ):
+            while stream.read(PIECE_BYTES):
                 pass
-    return archive, members
 
 
-def csv_pieces(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
-    """A small member whole; a large one cut between records, with its header on every piece."""
-    if archive.getinfo(member).file_size <= WHOLE_MEMBER_BYTES:
-        yield archive.read(member)
-        return
-    taken: list[str] = []
-
-    def noting(lines: Iterable[str]) -> Iterator[str]:
-        for line in lines:
-            taken.append(line)
-            yield line
-
-    with archive.open(member) as stream:
-        records = _records(noting(_text_lines(stream)))
-        next(records, None)
-        header_lines = len(taken)
-        for number, _ in enumerate(records, 1):
-            if number % RECORDS_PER_PIECE == 0:
-                yield "".join(taken).encode()
-                del taken[header_lines:]
-    yield "".join(taken).encode()
+def csv_pieces(stream: IO[bytes], size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A CSV file cut between records into one piece or more, each with the file's header."""
+    header, pending = b"", stream.read(len(codecs.BOM_UTF8) + size).removeprefix(codecs.BOM_UTF8)
+    while block := stream.read(max(size, len(pending) // 2)):
+        if not header and (first := FIRST_RECORD.match(pending)):
+            header, pending = first[0], pending[first.end() :]
+        if header and (end := WHOLE_RECORDS.match(pending).end()):
+            yield header + pending[:end]
+            pending = pending[end:]
+        pending += block
+    yield header + pending
 
 
 def safe_relative_path(member: str) -> str:
@@ -112,7 +133,7 @@ def extract_member(archive: zipfile.ZipFile, member: str, files: FileSystem, fol
     draft = f"{parent}/.{uuid.uuid4().hex}"
     files.create_dir(parent)
     with archive.open(member) as source, files.open_output_stream(draft, None) as sink:
-        shutil.copyfileobj(source, sink, BYTES_PER_READ)
+        shutil.copyfileobj(source, sink, PIECE_BYTES)
     files.move(draft, target)
 
 
@@ -123,19 +144,29 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield [cell.as_py() for cell in cells]
 
 
-def batches_of(rows: Iterable[Sequence], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
-    """Rows packed into Arrow batches of at most ``size``."""
-    rows = iter(rows)
-    while chunk := list(itertools.islice(rows, size)):
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), schema.types)]
-        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows packed into Arrow batches of a few megabytes."""
+
+    def size(row: Sequence) -> int:
+        return sum(len(value) for value in row if isinstance(value, bytes | str))
+
+    for chunk in gathered(rows, size):
+        yield record_batch(chunk, schema)
 
 
-def _text_lines(stream: IO[bytes]) -> IO[str]:
-    return io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+def record_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The CSV records of a text, without blank lines."""
-    csv.field_size_limit(MAX_FIELD_CHARACTERS)
-    return filter(None, csv.reader(lines))
+def gathered(items: Iterable, size: Callable[..., int]) -> Iterator[list]:
+    """Runs of consecutive items whose sizes add up to about ``BATCH_BYTES``."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += size(item)
+        if total >= BATCH_BYTES or len(run) == BATCH_ITEMS:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run

@@ -30,7 +30,7 @@ from beatlens.plans.records import (
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import StoredStudy, Study
 from beatlens.plans.terms import SECTION_60
-from beatlens.runtime import setting
+from beatlens.runtime import with_settings
 from beatlens.sources.inputs import SCHEMAS, Inputs
 from beatlens.sources.tables import write_table
 
@@ -83,7 +83,7 @@ def streamed_study(inputs: Inputs, output: str) -> StoredStudy:
     """
     screened = inputs.spark.read.parquet(f"{output}/screened")
     searches = screened.where("NOT boolean(quarantined)").drop("quarantined", "failed_rules")
-    return StoredStudy(inputs, searches, reporting_window(screened, "searched_at"))
+    return StoredStudy(inputs, searches, reporting_window(screened, "searched_at").last_month)
 
 
 def follow_releases(
@@ -144,9 +144,8 @@ def _publish_totals(totals: DataFrame, path: str, interval: str | None) -> Strea
         write_table(batch, path)
 
     # A query keeps the number of partitions that it starts with, and each is a state store.
-    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-        return _start(writer, path, interval)
+    totals = with_settings(totals, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), path, interval)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

@@ -1,10 +1,11 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from beatlens.runtime import get_session, setting
+from beatlens.runtime import get_session
+
+RECENT_QUERIES = 300
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -33,10 +34,36 @@ def data_root() -> Path:
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    with ExitStack() as changes:
+    originals = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            originals.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark, settings):
+    """The physical plans of all queries that an action runs, those behind checkpoints included."""
+    settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.ui.explainMode": "simple"})
+
+    def history() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        first = max(store.executionsCount() - RECENT_QUERIES, 0)
+        queries = store.executionsList(first, RECENT_QUERIES)
+        return {query.executionId(): query for query in map(queries.apply, range(queries.size()))}
 
-        def change(values: dict[str, str]) -> None:
-            for name, value in values.items():
-                changes.enter_context(setting(spark, name, value))
+    def plans_of(action) -> list[str]:
+        last = max(history(), default=-1)
+        action()
+        return [query.physicalPlanDescription() for at, query in history().items() if at > last]
 
-        yield change
+    return plans_of

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from beatlens.operators import cleaning, validation
@@ -135,3 +136,13 @@ def test_rows_know_the_rules_they_fail(records, rules):
 def test_wrong_schemas_are_refused(schema):
     with pytest.raises(ValidationError):
         validation.check_schema(frame(schema, []), TYPES)
+
+
+def test_a_table_of_labels_never_multiplies_rows():
+    events = frame("kind string", ["a", "b"])
+    repeated = [("a", "x"), ("a", "x")]
+    found = cleaning.look_up(events, "kind", frame("old string, new string", repeated), "label")
+    assert rows(found) == [("a", "x"), ("b", None)]
+    conflicting = frame("old string, new string", [*repeated, ("a", "y")])
+    with pytest.raises(PySparkException, match="several labels are given for a"):
+        cleaning.look_up(events, "kind", conflicting, "label").collect()

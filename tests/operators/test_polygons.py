@@ -9,10 +9,10 @@ from beatlens.operators.joins import BROADCAST_LIMIT_SETTING
 from beatlens.operators.spatial import shapes
 from beatlens.operators.spatial.containment import (
     AreaIndex,
-    Gazetteer,
     Layer,
     Tiling,
     assign_area,
+    containing_areas,
     geofence,
 )
 from beatlens.operators.spatial.overlay import polygons_intersecting
@@ -23,18 +23,7 @@ from tests.support import final_plan, frame, rows, values
 # Every half unit, so that many points fall on corners, on edges, and level with corners.
 LATTICE = [(x / 2, y / 2) for x, y in product(range(-14, 31), range(-12, 19))]
 UNPLACEABLE = [(None, 4.0), (4.0, None), (math.nan, 4.0), (4.0, math.inf), (-1e300, 4.0)]
-
-
-@pytest.fixture(params=["index", "gazetteer", "counted gazetteer"])
-def build_lookup(request):
-    def build(layer, points):
-        if request.param == "index":
-            return AreaIndex.build(layer)
-        locations = points.select("x", "y").distinct()
-        count = locations.count() if request.param == "counted gazetteer" else None
-        return Gazetteer.build(layer, locations, count)
-
-    return build
+TILINGS = [Tiling(*size) for size in [(1 / 64, 0.5), (0.07, 0.3), (0.5, 0.5), (1.7, 0.3), (99, 99)]]
 
 
 def numbered(points):
@@ -45,39 +34,50 @@ def lowest_area(areas, point):
     return min((name for name, shape in areas.items() if holds(shape, point)), default=None)
 
 
-@pytest.mark.parametrize("tiling", [Tiling(0.5, 0.5), Tiling(1.7, 0.3), Tiling(100, 100)])
-def test_points_on_borders_in_holes_and_nowhere(build_lookup, tiling):
+@pytest.mark.parametrize("tiling", TILINGS)
+def test_points_on_borders_in_holes_and_nowhere(tiling):
     points = numbered(LATTICE + LATTICE[:50] + UNPLACEABLE)
-    lookup = build_lookup(Layer(edges_of(AWKWARD_AREAS), ["area"], tiling), points)
+    lookup = AreaIndex.build(Layer(edges_of(AWKWARD_AREAS), ["area"], tiling))
     expected = [lowest_area(AWKWARD_AREAS, point) for point in LATTICE + LATTICE[:50]]
     assert values(assign_area(points, lookup, "x", "y"), "area", "id") == expected + [None] * 5
 
 
-def test_overlapping_jagged_areas_without_a_broadcast(build_lookup, settings):
+def test_overlapping_jagged_areas_without_a_broadcast(settings):
     settings({BROADCAST_LIMIT_SETTING: "0"})
     chance = random.Random(7)
     areas = {f"area {i}": [[star(chance, 3.0 * i, chance.uniform(-2, 2), 4)]] for i in range(5)}
     scattered = [(chance.uniform(-4, 16), chance.uniform(-6, 6)) for _ in range(800)]
     points = numbered(scattered)
-    lookup = build_lookup(Layer.of(edges_of(areas), ["area"]), points)
+    lookup = AreaIndex.build(Layer.of(edges_of(areas), ["area"]))
     placed = assign_area(points, lookup, "x", "y")
     assert values(placed, "area", "id") == [lowest_area(areas, point) for point in scattered]
-    assert "Broadcast" not in final_plan(placed)
+    assert "SortMergeJoin [strip_x" in final_plan(placed)
+
+
+def test_all_the_areas_at_each_location():
+    layer = Layer(edges_of(AWKWARD_AREAS), ["area"], Tiling(1.7, 0.3))
+    found = containing_areas(frame("x double, y double", LATTICE + UNPLACEABLE), layer)
+    assert rows(found) == sorted(
+        (*point, name)
+        for point in LATTICE
+        for name, shape in AWKWARD_AREAS.items()
+        if holds(shape, point)
+    )
 
 
-def test_geofence_tests_only_the_rows_it_applies_to(build_lookup):
+def test_geofence_tests_only_the_rows_it_applies_to():
     cases = [(True, 4.0, 4.0), (True, 6.0, 6.0), (True, None, None), (False, None, None), (None,)]
     points = frame("roaming boolean, x double, y double", cases)
-    lookup = build_lookup(Layer.of(edges_of(AWKWARD_AREAS), ["area"]), points)
+    lookup = AreaIndex.build(Layer.of(edges_of(AWKWARD_AREAS), ["area"]))
     kept = geofence(points, lookup, "x", "y", applies_to=F.col("roaming"))
     assert rows(kept) == [(False, None, None), (True, 4.0, 4.0), (None, None, None)]
     assert "hashpartitioning" not in final_plan(kept)
     assert geofence(points, lookup, "x", "y").count() == 1
 
 
-def test_an_empty_layer_holds_nothing(build_lookup):
+def test_an_empty_layer_holds_nothing():
     points = numbered([(1.0, 1.0)])
-    lookup = build_lookup(Layer.of(edges_of({}), ["area"]), points)
+    lookup = AreaIndex.build(Layer.of(edges_of({}), ["area"]))
     assert values(assign_area(points, lookup, "x", "y"), "area") == [None]
 
 
@@ -115,7 +115,7 @@ def test_polygon_metrics():
     ]
 
 
-def test_dissolving_removes_inner_borders_and_filled_holes(build_lookup):
+def test_dissolving_removes_inner_borders_and_filled_holes():
     edges = edges_of(AWKWARD_AREAS, "name").withColumn("region", F.lit("all"))
     outline = shapes.dissolve(edges, ["region"])
     island = math.hypot(3, 3) + math.hypot(2, 4) + math.hypot(5, 1)
@@ -123,7 +123,7 @@ def test_dissolving_removes_inner_borders_and_filled_holes(build_lookup):
         pytest.approx(("all", 4, 117, -6, -5, 14, 8, 44 + 8 + island))
     ]
     points = numbered(LATTICE)
-    inside = geofence(points, build_lookup(Layer.of(outline, ["region"]), points), "x", "y")
+    inside = geofence(points, AreaIndex.build(Layer.of(outline, ["region"])), "x", "y")
     assert rows(inside, "x", "y") == [p for p in LATTICE if lowest_area(AWKWARD_AREAS, p)]
 
 

@@ -16,24 +16,25 @@ def test_only_a_dimension_measured_as_small_is_broadcast(spark, settings):
     events, dimension = spark.range(100), spark.range(50).withColumn("name", F.lit("x"))
     small, large = (joins.enrich(events, dimension, ["id"], measured_bytes=n) for n in (1000, 1001))
     assert "BroadcastHashJoin" in final_plan(small)
-    assert "Broadcast" not in final_plan(large)
+    assert "SortMergeJoin" in final_plan(large)
     assert rows(small) == rows(large)
     assert joins.enrich(events, dimension, ["id"], matched_only=True).count() == 50
 
 
-def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, settings):
+def test_hot_and_null_keys_are_spread_without_adaptive_execution(spark, settings):
     settings(
         {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": "32",
+            joins.HOT_KEY_SETTING: "1000",
         }
     )
-    events = spark.range(90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
-    )
+    events = spark.range(90_000, numPartitions=40).selectExpr("array(0, NULL, id)[id % 3] AS key")
     dimension = spark.range(90_000).selectExpr("id AS key", "id AS value")
-    assert "skew=true" in final_plan(joins.enrich(events, dimension, ["key"], measured_bytes=2**40))
+    joined = joins.enrich(events, dimension, ["key"], measured_bytes=2**40)
+    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == joined.where("key <=> value").count() == 90_000
+    assert max(loads) < 9000
 
 
 def test_attach_matches_null_keys_and_needs_no_join_without_keys():

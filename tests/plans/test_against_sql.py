@@ -2,12 +2,10 @@
 
 import pytest
 
-from beatlens.operators.joins import BROADCAST_LIMIT_SETTING
+from beatlens.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
+from beatlens.operators.validation import ValidationError
 from beatlens.plans import searches, sql
-from beatlens.plans.catalogue import JOBS
-from beatlens.plans.study import FEW_SPLITS, Study
-from beatlens.plans.terms import MAX_INLINED_LABELS
-from beatlens.runtime import split_count
+from beatlens.plans.study import Study
 from beatlens.sources.inputs import Inputs
 from tests.support import assert_same_table, duckdb_over
 
@@ -22,25 +20,22 @@ def test_a_statement_runs_on_its_own(result, input_folder):
     assert_same_table(result("object_trends"), alone.to_arrow_table())
 
 
-@pytest.mark.parametrize("name", ["prepare_searches", "build_station_names", "disparity_rates"])
-def test_a_vocabulary_too_large_to_inline(spark, input_folder, study, expected, name):
-    padding = spark.range(MAX_INLINED_LABELS).selectExpr("'unused'", "string(id)", "'x'")
-    inputs = Inputs(spark, input_folder, label_map=study.inputs.read("label_map").union(padding))
-    assert_same_table(JOBS[name](spark, Study(inputs)), expected[name])
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_a_repeated_label_has_one_outcome_at_any_size(spark, input_folder, expected, unrelated):
+    def study_with(more_labels):
+        padding = spark.range(unrelated).selectExpr("'outcome'", "string(id)", "'x'")
+        label_map = labels.union(more_labels).union(padding)
+        return Study(Inputs(spark, input_folder, label_map=label_map))
 
-
-@pytest.mark.parametrize(("max_listed", "broadcast_limit"), [(10, 1 << 27), (10**6, 0)])
-def test_too_many_locations_to_list_or_to_broadcast(
-    spark, study, expected, settings, max_listed, broadcast_limit
-):
-    settings({BROADCAST_LIMIT_SETTING: str(broadcast_limit)})
-    located = searches.locate_searches(spark, Study(study.inputs, max_listed_locations=max_listed))
-    assert_same_table(located, expected["locate_searches"])
+    labels = Inputs(spark, input_folder).read("label_map")
+    prepared = searches.prepare_searches(spark, study_with(labels))
+    assert_same_table(prepared, expected["prepare_searches"])
+    conflicting = labels.limit(1).selectExpr("field_name", "raw_label", "'something else'")
+    with pytest.raises(ValidationError, match="several clean labels"):
+        searches.prepare_searches(spark, study_with(conflicting))
 
 
-@pytest.mark.parametrize("max_listed", [10, 10**6])
-def test_records_in_many_splits(spark, study, expected, settings, max_listed):
-    settings({"spark.sql.files.maxPartitionBytes": "20k"})
-    sketched = Study(study.inputs, max_listed_locations=max_listed)
-    assert split_count(sketched.records) > FEW_SPLITS
-    assert_same_table(JOBS["object_shares"](spark, sketched), expected["object_shares"])
+def test_a_map_too_large_to_broadcast(spark, study, expected, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0", HOT_KEY_SETTING: "500"})
+    located = searches.locate_searches(spark, Study(study.inputs))
+    assert_same_table(located, expected["locate_searches"])

@@ -7,6 +7,7 @@ import pytest
 from beatlens.plans import searches
 from beatlens.plans.catalogue import JOBS
 from beatlens.plans.geography import REGION
+from beatlens.plans.study import Study
 from tests.support import final_plan
 
 ANALYSES = [name for name, job in JOBS.items() if "output" not in job.__annotations__]
@@ -28,9 +29,32 @@ def test_no_analysis_pairs_rows_blindly_or_rereads_the_records(result, name):
     assert plan.count("search_records.parquet") <= 1
 
 
-def test_searches_are_placed_in_one_generated_stage(spark, study):
+@pytest.mark.parametrize(
+    ("name", "first_day"),
+    [
+        ("annual_change_by_region", "2019-04-01"),
+        ("weapons_power_trends", "2021-03-01"),
+        ("neighbourhood_concentration", "2021-04-01"),
+        ("nearest_station", "2018-01-01"),
+        ("city_annual_report", None),
+    ],
+)
+def test_a_whole_job_scans_the_records_once_and_only_its_period(
+    spark, study, executed_plans, name, first_day
+):
+    plans = executed_plans(lambda: JOBS[name](spark, Study(study.inputs)).collect())
+    plans = "".join(re.sub(r"(?s)== Initial Plan ==.*", "", plan) for plan in plans)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plans)
+    scans = re.findall(r"FileScan parquet .*search_records.parquet.*", plans)
+    for_last_month = [s for s in scans if "<source_path:string,searched_at:timestamp>" in s]
+    assert len(for_last_month) <= 1
+    (scan,) = (scan for scan in scans if scan not in for_last_month)
+    assert not first_day or f"GreaterThanOrEqual(searched_at,{first_day}" in scan
+
+
+def test_searches_are_placed_without_a_shuffle(spark, study):
     plan = final_plan(searches.locate_searches(spark, study))
-    assert "hashpartitioning" not in plan and "lambdafunction" not in plan
+    assert "hashpartitioning" not in plan
     assert "policing_operation" not in plan
 
 

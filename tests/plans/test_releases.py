@@ -1,5 +1,6 @@
 import csv
 import io
+import re
 import zipfile
 from collections import Counter
 
@@ -60,7 +61,8 @@ def test_the_store_ignores_the_order_and_grouping_of_loads(spark, tmp_path, load
     for load in loads:
         store.apply(archives([HISTORY[position] for position in load]))
     assert_up_to_date(store)
-    assert rows(read_table(spark, f"{tmp_path}/quarantine"), "archive_id") == [(6,)]
+    assert rows(store.quarantine(), "archive_id") == [(6,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine"), "archive_id") == [(6,)]
     assert not store.apply(archives(HISTORY))
 
 
@@ -80,6 +82,51 @@ def test_a_load_stopped_before_its_commit_is_invisible_and_repeatable(spark, tmp
     assert_up_to_date(store)
 
 
+def test_a_backlog_is_loaded_in_parts_without_shuffling_archives(spark, tmp_path, executed_plans):
+    store = ReleaseStore(spark, f"{tmp_path}/odd [name]")
+    plans = "".join(executed_plans(lambda: store.apply(archives(HISTORY * 2), archives_per_load=3)))
+    assert store.loads == 2
+    assert_up_to_date(store)
+    assert not re.search(r"Exchange.*\n.*(Project|Scan) .*zip_bytes|first\(zip_bytes", plans)
+
+
+def test_the_twentieth_load_reads_about_as_many_files_as_the_second(spark, tmp_path, monkeypatch):
+    store, opened = ReleaseStore(spark, str(tmp_path)), []
+
+    def noting(*arguments):
+        table = read_table(*arguments)
+        opened[-1].update(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(releases, "read_table", noting)
+    for number in range(1, 21):
+        opened.append(set())
+        store.apply(archives([release(number, 1, number, {JUNE: outcomes(f"No {number}")})]))
+    assert (len(opened[1]), len(opened[19])) == (1, 3)
+    assert rows(store.records(), "outcome") == [("no 20",)]
+    assert rows(store.files(), "versions") == [(20,)]
+
+
+def test_revisions_compare_versions_as_bags(spark, tmp_path):
+    history = [
+        release(7, 1, 1, {JUNE: outcomes("A", "A", "A", "NA"), ELSEWHERE: outcomes("Far")}),
+        release(2, 1, 2, {JUNE: "Outcome,Type\n" + ",Person search\n".join(["", '"A"', "B", ""])}),
+        release(3, 1, 2, {JUNE: outcomes()}),
+        release(4, 2, 1, {JUNE: outcomes("A")}),
+        HISTORY[-1],
+    ]
+    versions = releases.release_revisions(spark, study_of(spark, history), str(tmp_path))
+    assert rows(versions.drop("member_path", "released_at")) == [
+        (1, 2, 2, 7, 3, 2, 1, 2),
+        (1, 3, 3, 2, 0, 0, 0, 3),
+        (1, 7, 1, None, 4, 0, 4, 0),
+        (2, 4, 1, None, 1, 0, 1, 0),
+    ]
+    changes = read_table(spark, f"{tmp_path}/record_changes").where("archive_id = 2")
+    assert rows(changes, "outcome", "added", "withdrawn") == [("a", 0, 2), ("b", 1, 0)]
+    assert rows(read_table(spark, f"{tmp_path}/archive_quarantine"), "archive_id") == [(6,)]
+
+
 def test_reloading_applies_the_whole_backlog(spark):
     reloaded = releases.reload_search_releases(spark, study_of(spark, HISTORY))
     assert rows(reloaded, "archive_id", "member_path", "outcome") == CURRENT
@@ -149,3 +196,5 @@ def test_real_releases_against_reading_them_one_by_one(spark, study):
     assert counted(releases.ingest_search_archives) == ours
     expected = {key: size for key, size in ours.items() if key in current}
     assert counted(releases.reload_search_releases) == expected
+    revisions = rows(releases.release_revisions(spark, study), *releases.VERSION_KEY, "records")
+    assert {row[:2]: row[2] for row in revisions if row[2]} == ours

@@ -1,23 +1,26 @@
 """What the jobs leave in their output folders, and how they behave when run again."""
 
 import shutil
+from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from beatlens.functions.dates import Period
 from beatlens.operators.validation import ValidationError
-from beatlens.plans import lookups, refresh, releases, reports, searches, sql
+from beatlens.plans import editions, lookups, refresh, releases, reports, searches, sql
 from beatlens.plans.catalogue import JOBS
 from beatlens.plans.records import RECORD_TYPES
-from beatlens.plans.study import Study
+from beatlens.plans.study import StoredStudy, Study
 from beatlens.sources.inputs import Inputs
-from beatlens.sources.tables import read_table, table_versions
+from beatlens.sources.tables import read_table, table_version
 from tests.support import assert_same_table, duckdb_over, rows
 
 
 def published(folder) -> set:
-    return {path.relative_to(folder) for path in folder.rglob("_published.json")}
+    return {path.relative_to(folder) for path in folder.rglob("_published/*.json")}
 
 
 def test_invalid_records_are_quarantined_unchanged(spark, study, tmp_path):
@@ -30,6 +33,16 @@ def test_invalid_records_are_quarantined_unchanged(spark, study, tmp_path):
     assert rows(failures) == rows(report, "rule_name", "violations")
 
 
+@pytest.mark.parametrize("kept", ["true", "false"], ids=["undated", "empty"])
+def test_records_without_any_date_give_an_empty_search_table(spark, study, tmp_path, kept):
+    undated = study.records.where(kept).withColumn("searched_at", F.expr("timestamp(NULL)"))
+    undated = Study(study.inputs, undated)
+    assert searches.prepare_searches(spark, undated, str(tmp_path)).isEmpty()
+    assert read_table(spark, f"{tmp_path}/quarantine").isEmpty() == (kept == "false")
+    with pytest.raises(ValueError, match="no period"):
+        reports.monthly_report(spark, StoredStudy.read(study.inputs, str(tmp_path)))
+
+
 @pytest.mark.parametrize("job", [searches.validate_search_records, searches.prepare_searches])
 def test_records_of_the_wrong_type_are_refused(spark, input_folder, study, job):
     raw = study.inputs.read("search_records").withColumn("latitude", F.expr("string(latitude)"))
@@ -60,8 +73,9 @@ def test_rerunning_one_region_spares_the_others(spark, study, tmp_path):
     before = [published(folder / name) for _, name in others]
     one = reports.regional_reports(spark, study, str(tmp_path), [region], sections=())
     assert rows(one) == rows(every.where(is_own))
-    assert len(table_versions(spark, f"{folder}/{report}/headlines")) == 2
+    assert table_version(spark, f"{folder}/{report}/headlines") == 2
     assert [published(folder / name) for _, name in others] == before
+    assert table_version(spark, f"{tmp_path}/searches") == 1
     with pytest.raises(ValueError, match="Atlantis"):
         reports.regional_reports(spark, study, str(tmp_path), ["Atlantis"])
 
@@ -104,7 +118,7 @@ def test_the_report_from_releases_equals_one_from_their_current_records(
     pq.write_table(raw.toArrow(), stacked / "search_records.parquet")
     expected = duckdb_over(stacked).sql(sql.statement("city_annual_report")).to_arrow_table()
     assert_same_table(report, expected)
-    assert len(table_versions(spark, f"{output}/releases/files")) == 1
+    assert table_version(spark, f"{output}/releases/ledger") == 1
 
 
 def test_a_stopped_refresh_finishes_only_what_is_missing(spark, study, tmp_path, monkeypatch):
@@ -124,3 +138,48 @@ def test_a_stopped_refresh_finishes_only_what_is_missing(spark, study, tmp_path,
         control = table.filter(["people", "searches"])
         assert row_count == len(table)
         assert control_total == (None if control.empty else pytest.approx(control.to_numpy().sum()))
+
+
+def test_only_a_changed_input_rebuilds_and_reports_need_no_raw_inputs(spark, data_root, tmp_path):
+    inputs, tables = tmp_path / "inputs", tmp_path / "tables"
+    shutil.copytree(data_root / "sf0.001", inputs, copy_function=shutil.copyfile)
+
+    def rebuilt() -> set[str]:
+        before = published(tables)
+        refresh.build_report_tables(spark, inputs, str(tables))
+        return {str(path.parents[1]) for path in published(tables) - before}
+
+    def rewrite(table: str, change) -> None:
+        pq.write_table(change(pq.read_table(inputs / table)), inputs / table)
+
+    assert {"records", "searches", "quarantine", "maps/wards"} < rebuilt()
+    assert rebuilt() == set()
+    rewrite("stations.parquet", lambda old: old.set_column(1, "station_name", [["New"] * len(old)]))
+    assert rebuilt() == {"station_places"}
+    rewrite("search_records.parquet", lambda old: pa.concat_tables([old, old]))
+    assert rebuilt() == {"records", "searches", "quarantine"}
+
+    figures = reports.report_from_tables(spark, str(tables), f"{tmp_path}/out")
+    year = Study.open(spark, data_root / "sf0.001").year_searches().count()
+    city = figures.where("region_name = 'Citywide'")
+    assert rows(city, "searches", "top_place") == [(2 * year, "New")]
+
+
+def test_one_edition_is_written_alone_and_follows_the_annual_rules(spark, study, tmp_path):
+    findings = editions.quarterly_and_monthly_editions(spark, study, str(tmp_path), ["2020_q3"])
+    assert rows(findings, "grain", "period_start") == [("quarter", date(2020, 7, 1))]
+    assert [folder.name for folder in tmp_path.glob("20*")] == ["2020_q3"]
+
+    in_quarter = Period.quarter_of(date(2020, 7, 1)).holds_time("searched_at")
+    quarter = Study(study.inputs, study.records.where(in_quarter), study.shelf)
+    for name in ("demographic_profile", "log_rate_model", "deprivation_share", "top_wards"):
+        annual = JOBS[name](spark, quarter)
+        if "region_name" in annual.columns:
+            annual = annual.where("region_name = 'Citywide'").drop("region_name")
+        annual = annual.where("count_position <= 12") if name == "top_wards" else annual
+        stored = read_table(spark, f"{tmp_path}/2020_q3/quarter_{name}")
+        assert_same_table(stored.drop(*editions.EDITION), annual)
+    grid = study.geography.city_grid(1000)
+    assert read_table(spark, f"{tmp_path}/2020_q3/quarter_hex_counts").count() == grid.count()
+    with pytest.raises(ValueError, match="1999_q1"):
+        editions.edition_hotspots(spark, study, editions=["1999_q1"])

@@ -1,12 +1,17 @@
+import csv
+import io
 import json
 import zipfile
+from collections import Counter
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from beatlens.operators.spatial.shapes import describe_shapes
 from beatlens.sources import csv_files, geojson
-from beatlens.sources.unpacking import RECORDS_PER_PIECE, CsvLayout
+from beatlens.sources.unpacking import CsvLayout, csv_pieces
 from tests.operators.geometry import box
 from tests.support import frame, rows, zipped
 
@@ -30,6 +35,7 @@ RECORDS = [
     ("b/ragged.csv", "long", "1"),
     ("b/ragged.csv", "short", None),
 ]
+FRAGMENTS = [b"a", b" ", b",", b",", b'"', b"\n", b"\r\n", b"\r", b"\xff", "﻿é".encode()]
 
 
 def archives(*contents: bytes):
@@ -44,6 +50,19 @@ def test_members_are_bound_by_heading():
     assert "b/empty.csv" in headers
 
 
+@hypothesis.settings(deadline=None, max_examples=500)
+@hypothesis.given(
+    st.lists(st.sampled_from(FRAGMENTS)), st.sampled_from([b"z", b'z"\n']), st.integers(1, 40)
+)
+def test_any_text_in_any_pieces_parses_as_the_standard_reader_does(fragments, ending, size):
+    content = b"\nAge range,Other,Type\r\n" + b"".join(fragments) + ending
+    lines = csv.reader(io.StringIO(content.decode(errors="replace"), newline=""))
+    padded = [[*record, None, None] for record in lines if record][1:]
+    tables = [LAYOUT.read(piece)[1] for piece in csv_pieces(io.BytesIO(content), size)]
+    found = [tuple(record.values()) for table in tables for record in table.to_pylist()]
+    assert Counter(found) == Counter((record[2], record[0]) for record in padded)
+
+
 def test_a_damaged_archive_gives_no_records_at_all():
     # Deliberately corrupted archives: cut off, not a ZIP, and with a bad second member.
     intact = zipped({"1.csv": "Type\nfirst\n", "2.csv": "Type\nsecond\n"}, zipfile.ZIP_STORED)
@@ -54,7 +73,7 @@ def test_a_damaged_archive_gives_no_records_at_all():
 
 def test_a_large_member_is_read_whole_by_several_tasks(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    kinds = [f'{number}\n"{"x" * 120}"\n' for number in range(4 * RECORDS_PER_PIECE)]
+    kinds = [f'{number}\n"{"x" * 120}"\n' for number in range(40_000)]
     kinds += ["y" * 300_000]
     lines = [f'"{kind.replace(QUOTE, 2 * QUOTE)}",5" blade\n' for kind in kinds]
     content = zipped({"big.csv": "\nType,Age range\n" + "".join(lines)})

@@ -1,9 +1,20 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from beatlens.sources.folders import Folder
 from beatlens.sources.inputs import Inputs
-from beatlens.sources.tables import Target, read_table, table_notes, write_split, write_table
+from beatlens.sources.tables import (
+    Target,
+    read_table,
+    table_location,
+    table_notes,
+    table_version,
+    write_split,
+    write_table,
+)
 from tests.support import frame, rows
 
 
@@ -64,3 +75,17 @@ def test_a_fingerprint_follows_the_files(spark, tmp_path):
     spark.range(1).write.parquet(path, mode="append")
     assert inputs.fingerprint("stations") != before
     assert Inputs(spark, tmp_path, stations=spark.range(1)).fingerprint("stations") is None
+
+
+def test_the_newest_of_many_versions_is_found_by_a_few_probes(spark, tmp_path, monkeypatch):
+    write_table(spark.range(3), str(tmp_path))
+    for number in range(2, 1001):
+        markers = tmp_path / "_published"
+        shutil.copy(markers / "00000001.json", markers / f"{number:08d}.json")
+    write_table(spark.range(1), str(tmp_path))
+    assert rows(spark.read.parquet(table_location(spark, str(tmp_path)))) == [(0,)]
+
+    probes, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda *place: probes.append(place) or holds(*place))
+    assert table_version(spark, str(tmp_path)) == 1001
+    assert len(probes) <= 21

@@ -5,6 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from beatlens.operators.joins import BROADCAST_LIMIT_SETTING
 from beatlens.plans.catalogue import JOBS
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import Study
@@ -79,7 +80,8 @@ def test_monthly_hit_rates(spark, expected, follow):
     assert_same_table(stored, expected.query(statement, uses="placed_searches"))
 
 
-def test_weekly_borough_counts(spark, expected, follow):
+def test_weekly_borough_counts_with_a_map_too_large_to_broadcast(spark, expected, follow, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
     output = follow(jobs.follow_weekly_borough_counts)
     statement = """
         SELECT borough_code, utc_day - dayofweek(utc_day)::INT AS week_start, count(*) AS searches,
@@ -95,4 +97,4 @@ def test_releases(spark, replay):
     files = [archives(delivery).toArrow() for delivery in deliveries]
     output = replay("release_archives", files, jobs.follow_releases)
     assert_up_to_date(ReleaseStore(spark, f"{output}/releases"))
-    assert rows(read_table(spark, f"{output}/releases/quarantine"), "archive_id") == [(6,)]
+    assert rows(spark.read.parquet(f"{output}/releases/quarantine"), "archive_id") == [(6,)]

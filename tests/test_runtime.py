@@ -1,6 +1,7 @@
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,11 +24,35 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(session_like("yarn", {}))
 
 
-def test_a_local_session_keeps_one_temporary_folder():
-    local = session_like("local[2]", {})
-    assert Path(runtime.shared_folder(local)).is_dir()
-    assert runtime.shared_folder(local) == runtime.shared_folder(local)
+def test_only_a_single_process_may_use_a_local_folder(monkeypatch):
+    monkeypatch.delenv(runtime.LOCAL_FOLDER_VARIABLE, raising=False)
+    local = session_like("local[2]", {"spark.sql.warehouse.dir": "/warehouse"})
+    assert runtime.shared_folder(local) == "/warehouse"
     assert runtime.output_folder(local) != runtime.output_folder(local)
+    monkeypatch.setenv(runtime.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert runtime.shared_folder(session_like("local", {})) == "/scratch"
+    with pytest.raises(ValueError, match=runtime.CHECKPOINT_SETTING):
+        runtime.shared_folder(session_like("local-cluster[2,1,1024]", {}))
+
+
+def test_a_checkpoint_removes_its_own_files_and_no_others(spark):
+    def files() -> set[Path]:
+        return set(Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+    kept = runtime.Checkpoint(spark.range(100).repartition(3), total=F.sum("id"))
+    before = files()
+    spent = runtime.Checkpoint(kept.rows.distinct())
+    assert spent.rows.count() == 100 and files() - before
+    spent.discard()
+    assert not files() - before
+    assert (kept.rows.count(), kept.measured) == (100, {"total": 4950})
+
+
+def test_settings_for_one_query_leave_the_session_alone(spark):
+    own = runtime.with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "2"})
+    assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert own.sparkSession.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert (own.count(), spark.conf.get("spark.sql.shuffle.partitions")) == (3, "8")
 
 
 @pytest.mark.parametrize(("count", "highest"), [(10, 9), (0, None)])
