@@ -17,6 +17,9 @@ from beatlens.runtime import materialize
 
 WORDS = tuple(f"bloom_word_{number}" for number in range(8))
 BLOCK_BYTES = 8 * len(WORDS)
+# About one false positive in a thousand, for up to 33 million keys.
+BITS_PER_KEY = 16
+MAX_FILTER_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,13 @@ class BlockedBloomFilter:
     block_count: int
 
     @classmethod
-    def build(cls, keys: DataFrame, key_count: int, bits_per_key: int, max_bytes: int) -> Self:
+    def build(
+        cls,
+        keys: DataFrame,
+        key_count: int,
+        bits_per_key: int = BITS_PER_KEY,
+        max_bytes: int = MAX_FILTER_BYTES,
+    ) -> Self:
         """A filter of a one-column table. At ``max_bytes`` it stops growing and gets less sharp."""
         size = min(key_count * bits_per_key / 8, max_bytes)
         block_count = max(1, math.ceil(size / BLOCK_BYTES))

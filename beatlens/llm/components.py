@@ -27,8 +27,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     forest = stored.rows
     while stored.measured["edges"]:
         tasks = math.ceil(stored.measured["edges"] / edges_per_task)
-        # Contracting before the shuffle leaves a hub at most one edge per batch.
-        merged = forest.mapInArrow(_contract, EDGE_SCHEMA)
+        # Contracting before the shuffle leaves a hub at most one edge per batch. Sorting first
+        # gives a retried task the same batches, so its output fits that of the lost attempt.
+        merged = forest.sortWithinPartitions("label", "node").mapInArrow(_contract, EDGE_SCHEMA)
         by_node = merged.groupBy(F.pmod(F.xxhash64("node"), tasks))
         stars = by_node.applyInArrow(spanning_stars, EDGE_SCHEMA)
         previous, stored = stored, Checkpoint(stars, edges=F.count("*"))

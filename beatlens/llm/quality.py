@@ -1,12 +1,13 @@
 """Quality rules for documents, with cutoffs calibrated on labels. Everything runs in Spark SQL."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import computed_once
+from beatlens.llm.bloom import BlockedBloomFilter
 from beatlens.llm.frames import unwrap, wrap, wrapped
 from beatlens.llm.thresholds import Guarantee, Rule, apply_cutoffs, calibrate
 from beatlens.llm.words import WORD_PATTERN
@@ -63,8 +64,16 @@ def judge_quality(
 def fit_quality_cutoffs(
     docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()
 ) -> DataFrame:
-    """The cutoffs and bounds per stratum that ``judge_quality`` uses, to store or to review."""
-    return _calibration(_signals_only(docs, policy), labels, policy)
+    """The cutoffs and bounds per stratum that ``judge_quality`` uses, to store or to review.
+
+    A Bloom filter of the labelled ids spares nearly all other texts from being measured.
+    """
+    key = F.col("doc_id").cast("string")
+    labelled = BlockedBloomFilter.build(labels.select(key), labels.count())
+    narrow = docs.select("doc_id", "text", F.col(policy.stratum).alias("stratum"), key.alias("key"))
+    candidates = labelled.probe(narrow, "key", "possible").where("possible")
+    signals = _signals_only(candidates, replace(policy, stratum="stratum"))
+    return _calibration(signals, labels, policy)
 
 
 def filter_quality(

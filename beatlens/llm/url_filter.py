@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.functions.columns import computed_once, first_match
-from beatlens.llm.bloom import BlockedBloomFilter
+from beatlens.llm.bloom import BITS_PER_KEY, MAX_FILTER_BYTES, BlockedBloomFilter
 from beatlens.llm.frames import unwrap, wrap
 from beatlens.operators.joins import salted_join, stack
 from beatlens.runtime import materialize_measured
@@ -65,8 +65,8 @@ def judge_urls(
     pages: DataFrame,
     block_list: DataFrame,
     rules: Sequence[UrlRule] = (),
-    bits_per_key: int = 16,
-    max_filter_bytes: int = 64 << 20,
+    bits_per_key: int = BITS_PER_KEY,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed`` to pages.
 

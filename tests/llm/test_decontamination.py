@@ -1,10 +1,12 @@
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beatlens.llm import queries
 from beatlens.llm.automaton import SuffixAutomaton
 from beatlens.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, lower, prose
@@ -17,18 +19,22 @@ def tokens(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
 
-def expected_hits(text, items, window):
-    parts, hit, matched = tokens(text), set(), set()
+def expected_hits(texts, items, window):
+    owners = defaultdict(set)
     for item_id, item in items:
         item = tokens(item)
-        size = min(window, len(item))
-        windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1)} - {()}
-        for at in range(len(parts)):
-            if tuple(parts[at : at + size]) in windows:
-                hit.update(range(at, at + size))
-                matched.add(str(item_id))
-    rest = [word for at, word in enumerate(parts) if at not in hit]
-    return len(parts), len(hit), sorted(matched), rest
+        for at in range(max(len(item) - window, 0) + bool(item)):
+            owners[tuple(item[at : at + window])].add(str(item_id))
+    sizes = set(map(len, owners))
+    for parts in map(tokens, texts):
+        hit, matched = set(), set()
+        for size in sizes:
+            for at in range(len(parts) - size + 1):
+                if (run := tuple(parts[at : at + size])) in owners:
+                    hit.update(range(at, at + size))
+                    matched |= owners[run]
+        rest = [word for at, word in enumerate(parts) if at not in hit]
+        yield len(parts), len(hit), sorted(matched), rest
 
 
 @settings(deadline=None, max_examples=300)
@@ -52,7 +58,7 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, rng, automa
     benchmark = spark.createDataFrame(items, ITEM_SCHEMA)
     marked = find_contamination(documents(spark, texts), benchmark, 5, 5, automaton_bytes)
     found = [(r.n_words, r.n_hit, r["items"], tokens(r.clean_text)) for r in in_id_order(marked)]
-    assert found == [expected_hits(text, items, 5) for text in texts]
+    assert found == list(expected_hits(texts, items, 5))
 
 
 def test_coverage_limit_is_inclusive_and_long_texts_are_read_to_the_end(spark, rng):
@@ -80,3 +86,14 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), one).collect() == []
     row = find_contamination(documents(spark, ["a b"]), none).first()
     assert (row.n_words, row.n_hit, row.contaminated, row.clean_text) == (2, 0, False, "a b")
+
+
+def test_query_matches_brute_force(spark, folder):
+    docs, items = (queries.read_corpus_table(spark, folder, t) for t in ("documents", "benchmark"))
+    rows, items = in_id_order(queries.benchmark_overlap(spark, folder)), items.collect()
+    assert any(row.contaminated for row in rows)
+    found = expected_hits([doc.text for doc in in_id_order(docs)], items, 13)
+    for row, (n_words, n_hit, matched, _) in zip(rows, found, strict=True):
+        digest = hashlib.sha256(",".join(matched).encode()).hexdigest()
+        contaminated = n_hit > 0 and 20 * n_hit >= n_words
+        assert tuple(row[1:6]) == (n_words, n_hit, len(matched), digest, contaminated)
