@@ -15,7 +15,7 @@ from beatlens.runtime import spread
 
 # A stretch counts this many times more if it has a headline, and again if it is in an article.
 MARKUP_BONUS = 8
-LINE_FIELDS = (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.bool_())
+LINE_FIELDS = (pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_())
 
 
 def extract_main_text(pages: DataFrame, block_lines: int = 3, surge: int = 80) -> DataFrame:

@@ -1,12 +1,13 @@
 """Stripping the markup from a page, which leaves its lines of text and the gaps between them."""
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-LINE_TYPE = "struct<text:string,weight:int,gap:int,kin:string,headline:boolean,article:boolean>"
+LINE_TYPE = "struct<text:string,weight:int,gap:int,kin:bigint,headline:boolean,article:boolean>"
 WIDE_GAP = 1000
 
 # HTML elements by the part they play.
@@ -37,13 +38,13 @@ MENU_LINK_SHARE = 0.7
 class Line(NamedTuple):
     """``weight`` counts characters outside links, and ``gap`` the blank lines before the line.
 
-    Lines of containers that look alike, such as an article's sections, share a non-null ``kin``.
+    Sections or single paragraphs at the same path of tags and classes share a non-null ``kin``.
     """
 
     text: str
     weight: int
     gap: int
-    kin: str | None
+    kin: int | None
     headline: bool
     article: bool
 
@@ -63,7 +64,8 @@ def strip_markup(html: str) -> list[Line]:
         if element.dropped:
             continue
         if text:
-            kin = element.body.kin if element.body else None
+            home = element.body or element.container
+            kin = home.path if home.is_section or element.body is None else None
             lines.append(Line(text, weight, gap, kin, element.tag == "h1", element.article))
             gap = 0
         elif element.body is element:
@@ -80,7 +82,8 @@ class _Element:
     block: "_Element | None" = None
     container: "_Element | None" = None
     body: "_Element | None" = None
-    kin: str | None = None
+    path: int = 0
+    is_section: bool = False
     unseen: bool = False
     furniture: bool = False
     dropped: bool = False
@@ -136,8 +139,8 @@ class _Parser(HTMLParser):
         )
         inline_furniture = element.furniture and tag not in BLOCKS
         element.unseen = parent.unseen or tag in UNSEEN or hidden or inline_furniture
-        if tag == "section" or (tag != "article" and values.get("class")):
-            element.kin = f"{self._open_tags.total()} {tag} {values.get('class', '')}"
+        element.path = zlib.crc32(f"<{tag} {values.get('class', '')}".encode(), parent.path)
+        element.is_section = tag == "section" or (tag != "article" and "class" in values)
         self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.events.append((element, "", 0))

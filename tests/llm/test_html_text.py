@@ -43,6 +43,10 @@ CASES = {
         f"<section><h2>Later</h2><p>{TWO}</p></section><div>Contact</div>",
         f"Harbour\n{ONE}\n{ONE}\nLater\n{TWO}",
     ),
+    "wrapped paragraphs": (
+        f"<div>Sign in</div><div><div><div>{ONE}</div></div><div><div>{TWO}</div></div></div>",
+        f"{ONE}\n{TWO}",
+    ),
     "table layout": (
         f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<td>Weather</table>",
         f"{ONE}\n{TWO}",
