@@ -116,7 +116,7 @@ def releases_to_annual_report(
     inputs, root = Study.open(spark, data).inputs, output_folder(spark, output)
     store = ReleaseStore(spark, f"{root}/releases")
     store.apply(inputs.read("release_archives"))
-    study = Study(inputs, store.snapshot().select(*RECORD_TYPES))
+    study = Study(inputs, store.snapshot().select(*RECORD_TYPES), revision=f"load {store.loads}")
     study = stored_study(study, f"{root}/release_tables", [NEIGHBOURHOOD], overlay=BOROUGH)
     return write_table(city_headlines(study), f"{_edition_folder(study, root)}/headlines")
 

@@ -1,5 +1,6 @@
 """The data behind a set of reports, with the groundwork that they share done once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -15,7 +16,7 @@ from beatlens.operators.aggregation import count_by
 from beatlens.operators.periods import latest_month
 from beatlens.operators.spatial.containment import assign_area
 from beatlens.operators.validation import check_schema
-from beatlens.plans.geography import PLACE_SOURCES, Geography, city_place
+from beatlens.plans.geography import BOROUGH, PLACE_SOURCES, Geography, city_place
 from beatlens.plans.records import (
     POSITION,
     QUARANTINE_TYPES,
@@ -33,7 +34,6 @@ from beatlens.sources.shelf import FolderShelf, SealedShelf, Shelf
 from beatlens.sources.tables import Target, read_table, table_notes, write_split, write_table
 
 YEAR = "search_year"
-SEARCH_SOURCES = ("search_records", "label_map", "area_boundaries")
 
 
 class Study:
@@ -42,17 +42,22 @@ class Study:
     Every job takes either an input folder or a study. Give several jobs the same study and they
     share its groundwork; give them a ``stored`` one and they also stop re-reading the raw records.
     With a ``FolderShelf`` the lookups and maps outlast the run too. ``records`` can replace the
-    cleaned ``search_records``.
+    cleaned ``search_records``; a ``revision`` that changes with them lets their searches be reused.
     """
 
     def __init__(
-        self, inputs: Inputs, records: DataFrame | None = None, shelf: Shelf | None = None
+        self,
+        inputs: Inputs,
+        records: DataFrame | None = None,
+        shelf: Shelf | None = None,
+        revision: str | None = None,
     ):
         self.spark = inputs.spark
         self.inputs = inputs
         self.shelf = shelf or Shelf()
         self.geography = Geography(inputs, shelf=self.shelf)
         self._records = records
+        self._revision = None if records is None else revision or uuid.uuid4().hex
 
     @staticmethod
     def open(spark: SparkSession, data: "Data") -> "Study":
@@ -103,7 +108,8 @@ class Study:
 
     def shelved(self, folder: str, force: bool = False) -> "Study":
         """A study of the same inputs that keeps its lookups and maps in ``folder``."""
-        return Study(self.inputs, self._records, FolderShelf(self.inputs, folder, force))
+        shelf = FolderShelf(self.inputs, folder, force)
+        return Study(self.inputs, self._records, shelf, self._revision)
 
     def stored(self, folder: str, *places: str) -> "StoredStudy":
         """Keep the ``searches`` and ``quarantine`` tables in ``folder``, and read from there on.
@@ -114,10 +120,12 @@ class Study:
         if not isinstance(shelf, FolderShelf):
             shelf = FolderShelf(self.inputs, folder)
         notes = table_notes(self.spark, f"{folder}/searches")
-        from_files = self._records is None
-        if not (from_files and shelf.is_current(notes) and set(places) <= set(notes["columns"])):
-            sources = set(SEARCH_SOURCES).union(*(PLACE_SOURCES[place] for place in places))
-            self._write_searches(folder, places, lambda: shelf.stamp(sources if from_files else ()))
+        is_current = shelf.is_current(notes) and notes["revision"] == self._revision
+        if not (is_current and set(places) <= set(notes["columns"])):
+            sources = {"label_map"}.union(*(PLACE_SOURCES[place] for place in (BOROUGH, *places)))
+            if self._records is None:
+                sources.add("search_records")
+            self._write_searches(folder, places, partial(shelf.stamp, sources))
         return StoredStudy.read(self.inputs, folder, self.shelf)
 
     def store_quarantine(self, folder: str) -> None:
@@ -134,7 +142,12 @@ class Study:
         )
         screened = screened.withColumn(YEAR, F.when(~is_quarantined(), F.year("month_start")))
         columns = screened.drop("failed_rules").columns
-        notes = {"last_month": month and month.isoformat(), "inputs": inputs, "columns": columns}
+        notes = {
+            "last_month": month and month.isoformat(),
+            "inputs": inputs,
+            "revision": self._revision,
+            "columns": columns,
+        }
         targets = {
             False: Target(f"{folder}/searches", columns, notes),
             True: Target(f"{folder}/quarantine", list(QUARANTINE_TYPES)),

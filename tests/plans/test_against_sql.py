@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement must return exactly what it says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatlens.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
@@ -10,9 +12,18 @@ from beatlens.sources.inputs import Inputs
 from tests.support import assert_same_table, duckdb_over
 
 
+@pytest.fixture(scope="module")
+def tables(request, result):
+    """The results of the selected jobs. They are small, so running several at once saves time."""
+    tests = [test for test in request.session.items if getattr(test, "function", None) is test_job]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: result(job).toArrow(), name) for name in names}
+
+
 @pytest.mark.parametrize("name", sql.job_names())
-def test_job(result, expected, name):
-    assert_same_table(result(name), expected[name])
+def test_job(tables, expected, name):
+    assert_same_table(tables[name].result(), expected[name])
 
 
 def test_a_statement_runs_on_its_own(result, input_folder):

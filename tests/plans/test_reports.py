@@ -119,6 +119,8 @@ def test_the_report_from_releases_equals_one_from_their_current_records(
     expected = duckdb_over(stacked).sql(sql.statement("city_annual_report")).to_arrow_table()
     assert_same_table(report, expected)
     assert table_version(spark, f"{output}/releases/ledger") == 1
+    assert rows(reports.releases_to_annual_report(spark, study, output)) == rows(report)
+    assert table_version(spark, f"{output}/release_tables/searches") == 1
 
 
 def test_a_stopped_refresh_finishes_only_what_is_missing(spark, study, tmp_path, monkeypatch):

@@ -83,10 +83,10 @@ class ExpectedTables:
         return self._connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, doubles to seven digits."""
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert list(zip(found.schema.names, found.schema.types)) == list(
         zip(wanted.schema.names, wanted.schema.types)
     )
