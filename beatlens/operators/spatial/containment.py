@@ -26,7 +26,9 @@ TILE = ("tile_x", "tile_y")
 # A strip of the index is a run of 64 tiles from west to east, so that each has a bit in a bigint.
 STRIP = ("strip_x", "tile_y")
 STRIP_BITS = 6
-MASKS = ("border", "inside")
+LEADING_CANDIDATES = 6
+# Edges are taken to reach this fraction of a tile farther than they do, to allow for rounding.
+TILE_MARGIN = 1e-4
 # Upper bounds on what Spark's hash tables spend on each part of an index, text aside.
 BYTES_PER_ROW, BYTES_PER_KEY, BYTES_PER_EDGE = 128, 16, 56
 
@@ -128,12 +130,23 @@ class AreaIndex:
         tiled = self.tiling.place(points, x, y)
         tiled = tiled.selectExpr("*", f"shiftright(tile_x, {STRIP_BITS}) AS strip_x")
         nearby = enrich(tiled, self.strips.drop("size"), STRIP, measured_bytes=self.size_bytes)
-        on_border, inside = (f"(shiftright(_one.{mask}, tile_x) & 1) = 1" for mask in MASKS)
-        holds = f"if({on_border}, {_holds('_one.edges', *quoted([x, y]))}, {inside})"
-        area = f"get(filter(_candidates, _one -> {holds}), 0).area"
-        # A generator, so that later filters read the result instead of computing it again.
-        found = f"inline(array({area})) AS ({', '.join(quoted(into))})"
-        return nearby.selectExpr(*quoted(points.columns), found)
+        own = quoted(points.columns)
+
+        # Spark interprets lambdas, so the usual case is settled first, in generated code. Each step
+        # ends in a generator, which keeps Catalyst from merging it with the next or repeating it.
+        leading = (f"get(_candidates, {number})" for number in range(LEADING_CANDIDATES))
+        shortcuts = " ".join(f"WHEN {_has_tile(f'{c}.inside')} THEN {c}.area" for c in leading)
+        settled = f"CASE WHEN {_has_tile('_border')} THEN NULL {shortcuts} END AS _settled"
+        rest = "inline(array(struct(_settled, if(_settled IS NULL, _candidates, NULL) AS _open)))"
+        by_edges = _holds("_one.edges", *quoted([x, y]))
+        holds = f"if({_has_tile('_one.border')}, {by_edges}, {_has_tile('_one.inside')})"
+        area = f"coalesce(_settled, get(filter(_open, _one -> {holds}), 0).area) AS _area"
+        return (
+            nearby.selectExpr("*", settled)
+            .selectExpr(*own, "tile_x", rest)
+            .selectExpr(*own, area)
+            .selectExpr(*own, f"inline(array(_area)) AS ({', '.join(quoted(into))})")
+        )
 
 
 def index_strips(layer: Layer) -> DataFrame:
@@ -143,12 +156,7 @@ def index_strips(layer: Layer) -> DataFrame:
     each other tile that it covers. ``edges`` are those that a ray from a border tile could meet.
     """
     tiling, keys = layer.tiling, layer.keys
-    banded = pointing_up(layer.edges).selectExpr(
-        "*",
-        f"explode(sequence({tiling.row('y1')}, {tiling.row('y2')})) AS tile_y",
-        f"{tiling.column('least(x1, x2)')} AS west",
-        f"{tiling.column('greatest(x1, x2)')} AS east",
-    )
+    banded = _in_rows(pointing_up(layer.edges), tiling)
     # One shuffle by row of tiles serves the window and both groupings.
     cores = banded.sparkSession.sparkContext.defaultParallelism
     band_west = F.min("west").over(Window.partitionBy("tile_y", *keys))
@@ -168,9 +176,10 @@ def index_strips(layer: Layer) -> DataFrame:
         .where("(border | inside) != 0")
         .withColumn("edges", F.expr("if(border != 0, edges, array())"))
     )
-    area = F.struct(*keys).alias("area")
+    candidate = F.struct(F.struct(*keys).alias("area"), "border", "inside", "edges")
     return entries.groupBy(*STRIP).agg(
-        F.sort_array(F.collect_list(F.struct(area, *MASKS, "edges"))).alias("_candidates"),
+        F.sort_array(F.collect_list(candidate)).alias("_candidates"),
+        F.bit_or("border").alias("_border"),
         F.sum(_row_bytes(keys) + BYTES_PER_EDGE * F.size("edges")).alias("size"),
     )
 
@@ -191,6 +200,28 @@ def geofence(
     return kept.selectExpr(*quoted(points.columns))
 
 
+def _in_rows(edges: DataFrame, tiling: Tiling) -> DataFrame:
+    """Copy upward edges to each ``tile_y``, with their ``west`` and ``east`` columns there."""
+
+    def x_at(level: str, if_flat: int) -> str:
+        along = f"coalesce(try_divide(({level}) * {tiling.height}D - y1, y2 - y1), {if_flat})"
+        return f"x1 + (x2 - x1) * least(greatest({along}, 0), 1)"
+
+    ends = f"{x_at(f'tile_y - {TILE_MARGIN}D', 0)}, {x_at(f'tile_y + {1 + TILE_MARGIN}D', 1)}"
+    margin = TILE_MARGIN * tiling.width
+    rows = f"explode(sequence({tiling.row('y1')}, {tiling.row('y2')})) AS tile_y"
+    return (
+        edges.selectExpr("*", rows)
+        .selectExpr("*", f"least({ends}) - {margin}D low", f"greatest({ends}) + {margin}D high")
+        .selectExpr("*", f"{tiling.column('low')} AS west", f"{tiling.column('high')} AS east")
+    )
+
+
+def _has_tile(mask: str) -> str:
+    """SQL for whether a strip's mask has the bit of ``tile_x``. Shifts wrap around at 64."""
+    return f"(shiftright({mask}, tile_x) & 1) = 1"
+
+
 def _tiles_before(column: str) -> str:
     """SQL for the bits of a strip's tiles that lie west of a column of tiles."""
     count = f"({column} - shiftleft(bigint(strip_x), {STRIP_BITS}))"

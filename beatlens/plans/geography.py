@@ -46,6 +46,8 @@ class Geography:
         self._inputs = inputs
         self._shapes = shapes
         self._shelf = shelf or Shelf()
+        # Edges come straight from the inputs, so that no index waits for the areas to be stored.
+        self._source = self if shelf is None else Geography(inputs, shapes)
 
     @property
     def borough_regions(self) -> DataFrame:
@@ -87,14 +89,15 @@ class Geography:
     @once
     def layer(self, place: str) -> Layer:
         """The areas, in degrees, that give searches the column ``place``."""
+        source = self._source
         if place == REGION:
-            areas, keys = self.with_region(self.boroughs), [BOROUGH, REGION]
+            areas, keys = source.with_region(source.boroughs), [BOROUGH, REGION]
         elif place == BOROUGH:
-            areas, keys = self.boroughs, [BOROUGH]
+            areas, keys = source.boroughs, [BOROUGH]
         elif place == WARD:
-            areas, keys = self.wards, [WARD]
+            areas, keys = source.wards, [WARD]
         elif place == NEIGHBOURHOOD:
-            areas, keys = self.neighbourhoods, [NEIGHBOURHOOD]
+            areas, keys = source.neighbourhoods, [NEIGHBOURHOOD]
         else:
             raise ValueError(f"searches cannot be placed by {place!r}")
         return Layer(shape_edges(areas, keys), keys, JOIN_TILES)

@@ -122,10 +122,7 @@ class Study:
         notes = table_notes(self.spark, f"{folder}/searches")
         is_current = shelf.is_current(notes) and notes["revision"] == self._revision
         if not (is_current and set(places) <= set(notes["columns"])):
-            sources = {"label_map"}.union(*(PLACE_SOURCES[place] for place in (BOROUGH, *places)))
-            if self._records is None:
-                sources.add("search_records")
-            self._write_searches(folder, places, partial(shelf.stamp, sources))
+            self._write_searches(folder, places, shelf)
         return StoredStudy.read(self.inputs, folder, self.shelf)
 
     def store_quarantine(self, folder: str) -> None:
@@ -133,18 +130,24 @@ class Study:
         invalid = screen_records(self.records, self.vocabulary).where(is_quarantined())
         write_table(invalid.select(*QUARANTINE_TYPES), f"{folder}/quarantine")
 
-    def _write_searches(self, folder: str, places: Sequence[str], stamp: Callable) -> None:
+    def _write_searches(self, folder: str, places: Sequence[str], shelf: FolderShelf) -> None:
+        sources = {"label_map"}.union(*(PLACE_SOURCES[place] for place in (BOROUGH, *places)))
+        if self._records is None:
+            sources.add("search_records")
+
         def screen() -> DataFrame:
+            # The files are noted before they are read, so one that lands in between is not missed.
+            shelf.stamp(sources)
             return screen_records(spread(self.records, "searched_at"), self.vocabulary)
 
-        screened, month, inputs = concurrently(
-            self.spark, lambda: self._placed(screen, places), lambda: self._latest_month, stamp
+        screened, month = concurrently(
+            self.spark, lambda: self._placed(screen, places), lambda: self._latest_month
         )
         screened = screened.withColumn(YEAR, F.when(~is_quarantined(), F.year("month_start")))
         columns = screened.drop("failed_rules").columns
         notes = {
             "last_month": month and month.isoformat(),
-            "inputs": inputs,
+            "inputs": shelf.stamp(sources),
             "revision": self._revision,
             "columns": columns,
         }

@@ -35,7 +35,7 @@ RECORDS = [
     ("b/ragged.csv", "long", "1"),
     ("b/ragged.csv", "short", None),
 ]
-FRAGMENTS = [b"a", b" ", b",", b",", b'"', b"\n", b"\r\n", b"\r", b"\xff", "﻿é".encode()]
+FRAGMENTS = [b"a", b" ", b",", b",", b'"', b"\n", b"\r\n", b"\r", b"\xff", "\ufeffé".encode()]
 
 
 def archives(*contents: bytes):
