@@ -5,12 +5,15 @@ own, in the bucket of its length, so nothing is padded and no sequence crosses d
 """
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -30,11 +33,15 @@ from beatlens.sources.tables import write_table
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 TOKEN_TYPE = np.dtype("<u4")
-# Larger chunks repeat more of their words, and each distinct word is encoded once per chunk.
-ENCODING_CHUNK_BYTES = 12 << 20
+ENCODING_CHUNK_BYTES = 8 << 20
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 1000
-# The bytes with which a white-space character can begin in UTF-8.
-WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
+# Classes of UTF-8 bytes. White-space characters begin with a byte up to 0x20 or one of these four.
+BYTES = np.arange(256)
+STARTS_VISIBLE = (BYTES > SPACE) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+IS_ASCII_VISIBLE = (BYTES > SPACE) & (BYTES < 0x7F)
+IS_ASCII_LETTER = np.isin(BYTES, list(ascii_letters.encode()))
 
 
 def pack_documents(
@@ -60,7 +67,8 @@ def split_pieces(
         raise ValueError("max_length must be a power of two")
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     cut = partial(_cut_documents, WordwiseEncoder(Tokenizer.from_file(path)), max_length, end_id)
-    return spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text")).mapInArrow(cut, PIECE_SCHEMA)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    return spread(texts).mapInArrow(cut, PIECE_SCHEMA)
 
 
 def bucket_pieces(pieces: DataFrame) -> DataFrame:
@@ -79,8 +87,8 @@ def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
 class WordwiseEncoder:
     """Gives the ids of a byte-level BPE tokenizer while encoding each distinct word only once.
 
-    Such a tokenizer never merges across the point before a space that precedes a visible
-    character, so the stretches between those points can be encoded independently.
+    Such a tokenizer never merges across the points of ``word_cuts``, so the stretches between them
+    can be encoded independently. A task remembers its first ``REMEMBERED_WORDS``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -88,28 +96,38 @@ class WordwiseEncoder:
         plain = isinstance(splitter, ByteLevel) and splitter.use_regex
         if not plain or splitter.add_prefix_space or tokenizer.normalizer is not None:
             raise ValueError("expected a byte-level BPE tokenizer that leaves the text unchanged")
+        for added in tokenizer.get_added_tokens_decoder().values():
+            if added.lstrip or added.rstrip or re.search(r"[^!-~]|[.,]", added.content):
+                raise ValueError(f"the added token {added.content!r} could span several words")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = pa.array([], pa.large_binary())
+        self._ids = self._encode_each(self._words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets that divide them."""
         data, bounds = utf8_bytes(texts)
-        values = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(values[:-1] == SPACE)
-        is_cut = np.zeros(len(values) + 1, bool)
-        is_cut[spaces] = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)[values[spaces + 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = word_cuts(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_each(words.dictionary).take(words.indices)
+        encoded = self._recall_or_encode(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.LargeListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(places)
+
     def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
-        spellings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        spellings = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encode = partial(
             self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
@@ -118,11 +136,28 @@ class WordwiseEncoder:
             for start in range(0, len(spellings), WORDS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(calls), TOKEN_TYPE)
-        word_bounds = offsets_of([len(word.encode()) for word in spellings])
+        word_bounds = offsets_of(pc.binary_length(words).to_numpy())
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
+def word_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and points in them where byte-level pre-tokenisation always splits.
+
+    These lie before a space that a visible character follows, between a letter and a full stop or
+    comma, and after a lone line break.
+    """
+    values = np.frombuffer(data, np.uint8)
+    spaces, breaks, stops, commas = (np.flatnonzero(values[1:-1] == byte) + 1 for byte in b" \n.,")
+    is_cut = np.zeros(len(values) + 1, bool)
+    is_cut[spaces] = STARTS_VISIBLE[values[spaces + 1]]
+    for marks in (stops, commas):
+        is_cut[marks] = IS_ASCII_LETTER[values[marks - 1]]
+    is_cut[breaks + 1] |= IS_ASCII_VISIBLE[values[breaks - 1]] & STARTS_VISIBLE[values[breaks + 1]]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def binary_pieces(counts: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and length of every piece, in order, for documents with these token counts."""
     lengths = max_length >> np.arange(max_length.bit_length())

@@ -22,7 +22,7 @@ from beatlens.llm.packing import (
 )
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*"ab1.'é \n\t\x1c\x85  　😀", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.,'é \n\t\x1c\x85\u00a0\u2003\u3000😀", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
