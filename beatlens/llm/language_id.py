@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.llm.frames import on_texts, unwrap, wrap
@@ -138,21 +138,26 @@ def _normalised(text: Column) -> Column:
 def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
     """The languages from the commonest down, and the sampled texts with their language's number."""
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    census = drawn.groupBy("lang").agg(F.count_distinct("draw").alias("texts"))
-    census = census.orderBy(F.desc("texts"), "lang").limit(MAX_LANGUAGES + 1).collect()
+    draws = materialize(drawn.select("lang", "draw").distinct())
+    census = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     rates = labelled.sparkSession.createDataFrame(
-        [(row.lang, number, size / row.texts) for number, row in enumerate(census)],
+        [(lang, number, size / texts) for number, (lang, texts) in enumerate(census)],
         "lang string, language int, rate double",
     )
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    sample = (
-        drawn.join(F.broadcast(rates), "lang")
+    # The rate gives about the right number of draws, and the cutoff trims any excess.
+    cutoff = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, size))
+    cutoffs = (
+        draws.join(F.broadcast(rates), "lang")
         .where("draw <= rate")
+        .groupBy("lang", "language")
+        .agg(cutoff.alias("cutoff"))
+    )
+    sample = (
+        drawn.join(F.broadcast(cutoffs), "lang")
+        .where("draw <= cutoff")
         .dropDuplicates(["language", "draw"])
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= size)
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "draw")
     )
     return [row.lang for row in census], sample
