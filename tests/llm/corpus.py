@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  WORDS\n",
-    "É é no break \x00 \x1c 😀 漢字",
+    "É é\u00a0no\u2003break \x00 \x1c 😀 漢字",
     "x" * 5000,
     "la " * 300,
     "a b\na b\n\n \na b\r\na b",

@@ -12,7 +12,7 @@ LAYOUT = {"wide": np.int64, "narrow": np.uint8}
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text(alphabet="aB é\t\n\x0b\x1c 😀"), max_size=6))
+@given(st.lists(st.none() | st.text(alphabet="aB é\t\n\x0b\x1c\u00a0😀"), max_size=6))
 def test_words_are_those_of_the_pattern(texts):
     found = split_words(pa.array(texts, pa.string()), LOWER_CASE)
     spelled = [word.decode() for word in found.vocabulary.take(found.codes).to_pylist()]
