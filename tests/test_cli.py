@@ -7,6 +7,7 @@ from beatlens.cli import main
 from beatlens.operators.validation import ValidationError
 from beatlens.plans import places
 from beatlens.plans.catalogue import JOBS
+from beatlens.plans.releases import ReleaseStore
 from beatlens.sources.tables import read_table
 from tests.support import assert_same_table
 
@@ -41,4 +42,4 @@ def test_streaming_what_has_landed(spark, data_root, tmp_path, folders):
     landing.mkdir()
     shutil.copy(data_root / "sf0.001" / "release_archives.parquet", landing)
     main(["stream", "releases", "--landing", str(landing), *folders])
-    assert not read_table(spark, f"{tmp_path}/releases/files").isEmpty()
+    assert not ReleaseStore(spark, f"{tmp_path}/releases").files().isEmpty()
