@@ -11,7 +11,7 @@ from beatlens.operators.ranking import distinct_first
 from beatlens.runtime import materialize_measured
 
 MAX_CANDIDATES = 16
-# The locations' extent is 2 ** GRID_BITS cells wide, and a round splits a tile into 8 x 8.
+# The locations' extent is 2 ** GRID_BITS cells wide, and a pass splits a tile into 8 x 8.
 GRID_BITS, SPLIT_BITS = 48, 3
 TILE = ["shift", "tile_x", "tile_y"]
 
