@@ -1,18 +1,85 @@
 """A generalised suffix automaton (Blumer et al., 1987) over sequences of integer tokens."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import chain
+
+import numpy as np
+
+from beatlens.llm.words import mix, offsets_of
 
 ROOT = 0
 NO_STATE = -1
+# A token that no sequence has, so that it ends every match.
+BREAK = -1
+LANE_TOKENS = 64
 
 
 class SuffixAutomaton:
     """Recognises every run of tokens in any of the sequences, with at most two states per token.
 
     A state stands for runs that end in the same places. ``lengths`` gives the longest of them, and
-    ``links`` leads to the state of their longest suffix that also ends elsewhere.
+    ``links`` leads to the state of their longest suffix that also ends elsewhere. All is held in
+    flat arrays, which are cheap to send to tasks.
     """
 
+    def __init__(self, sequences: Iterable[Iterable[int]]):
+        draft = _Draft(sequences)
+        self.links = np.maximum(draft.links, ROOT).astype(np.int32)
+        self.lengths = np.array(draft.lengths, np.int32)
+
+        origins = np.repeat(np.arange(len(draft.moves)), list(map(len, draft.moves)))
+        keys = _move_keys(origins, np.fromiter(chain.from_iterable(draft.moves), np.int32))
+        targets = np.fromiter(chain.from_iterable(map(dict.values, draft.moves)), np.int32)
+        order = np.argsort(keys)
+        self._keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self._targets = np.append(targets[order], np.int32(NO_STATE))
+        # The keys are evenly spread, so their leading bits tell nearly where each one lies.
+        bits = len(self._keys).bit_length()
+        self._shift = 64 - bits
+        slots = np.bincount((keys >> self._shift).view(np.int64), minlength=2**bits)
+        self._first_in_slot = offsets_of(slots).astype(np.int32)
+
+    def matches(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each token: the state and length of the longest known run that ends with it.
+
+        A reader starts at every ``LANE_TOKENS``-th token and all step together. One that comes to
+        tokens already read goes on only while its match is the longer, so the outcome is that of a
+        single reader from the start.
+        """
+        best = np.append(np.full(len(tokens), -1), np.iinfo(np.int64).max)
+        tokens = np.append(tokens, BREAK).astype(np.int32)
+        at = np.arange(0, len(tokens), LANE_TOKENS)
+        states, lengths = np.full(len(at), ROOT), np.zeros(len(at), np.int64)
+        while len(at):
+            targets = self._move(states, tokens[at])
+            moved = targets != NO_STATE
+            consumed = moved | (states == ROOT)
+            states = np.where(moved, targets, self.links[states])
+            lengths = np.where(moved, lengths + 1, self.lengths[states])
+            found = np.where(consumed, lengths << 32 | states, -1)
+            going = np.flatnonzero(~consumed | (found > best[at]))
+            np.maximum.at(best, at, found)
+            at, states, lengths = (at + consumed)[going], states[going], lengths[going]
+        return best[:-1].astype(np.int32), best[:-1] >> 32
+
+    def _move(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        keys = _move_keys(states, tokens)
+        at = self._first_in_slot[(keys >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < keys[behind]]
+        return np.where(self._keys[at] == keys, self._targets[at], NO_STATE)
+
+
+def _move_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A different key for every pair of a state and a token."""
+    return mix(states.astype(np.int64) << 32 | tokens.view(np.uint32))
+
+
+class _Draft:
+    """The automaton while it grows, token by token."""
+
     def __init__(self, sequences: Iterable[Iterable[int]]):
         self.moves: list[dict[int, int]] = [{}]
         self.links = [NO_STATE]
@@ -22,18 +89,6 @@ class SuffixAutomaton:
             for token in sequence:
                 state = self._extend(state, token)
 
-    def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each token: the state and length of the longest known run that ends with it."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        state, length = ROOT, 0
-        for token in tokens:
-            while state != ROOT and token not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(token, ROOT)
-            length = 0 if state == ROOT else length + 1
-            yield state, length
-
     def _extend(self, last: int, token: int) -> int:
         if token in self.moves[last]:
             return self._exact_successor(last, token)

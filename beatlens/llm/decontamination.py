@@ -3,18 +3,28 @@
 The corpus is streamed through the automaton where it lies; it is never shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.llm.automaton import ROOT, SuffixAutomaton
+from beatlens.llm.automaton import BREAK, ROOT, SuffixAutomaton
 from beatlens.llm.frames import edit_texts, unwrap, wrap
-from beatlens.llm.words import ALPHANUMERIC, Words, chunk_bounds, run_starts, split_words
+from beatlens.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    chunk_bounds,
+    offsets_of,
+    owners_and_positions,
+    run_starts,
+    split_words,
+)
 from beatlens.runtime import Checkpoint, spread
 
 FINDING_TYPE = (
@@ -38,7 +48,8 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     max_hit_percent: float = 5,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 4 << 20,
+    automata_per_pass: int = 4,
 ) -> DataFrame:
     """Mark the words of each ``text`` that repeat the ``benchmark`` (``item_id``, ``text``).
 
@@ -48,22 +59,25 @@ def find_contamination(
     ranges of word numbers), ``items`` (the matched ids, sorted as strings), ``contaminated`` (hits
     cover ``max_hit_percent`` or more) and ``clean_text``, which lacks the spans.
 
-    A benchmark is dealt into automata of about ``automaton_bytes`` of text, which bounds what is
-    collected and sent to tasks; each takes one pass over the documents and about 150 times its text
-    in memory. Null and empty texts have no words, on either side. Items without an id cause hits
-    but are not listed. Document rows are independent, so repeats and null ids pass through.
+    Tasks build one automaton for about every ``automaton_bytes`` of the benchmark, some ten times
+    that in size. At most ``automata_per_pass`` are broadcast at a time, so by default one pass over
+    the documents serves 16 MiB of items. Neither limit changes a result.
+
+    Null and empty texts have no words, on either side. Items without an id cause hits but are not
+    listed. Document rows are independent, so repeats and null ids pass through.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if min(window, automaton_bytes, automata_per_pass) < 1:
+        raise ValueError("window, automaton_bytes and automata_per_pass must be positive")
     rows = wrap(spread(docs), finding=F.lit(None).cast(FINDING_TYPE))
     stored = None
-    for number, items in enumerate(_item_batches(benchmark, automaton_bytes)):
+    passes = _index_batches(benchmark, window, automaton_bytes, automata_per_pass)
+    for number, indexes in enumerate(passes):
         if number:
             previous, stored = stored, Checkpoint(rows)
             rows = stored.rows
             if previous:
                 previous.discard()
-        scan = _scanner(BenchmarkIndex(items, window))
+        scan = _scanner(indexes)
         finding = F.explode(F.array(scan(F.make_valid_utf8("row_text"), "finding")))
         rows = rows.withColumn("finding", finding)
     covered = 100 * F.col("n_hit") >= max_hit_percent * F.col("n_words")
@@ -89,97 +103,133 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: float) -> Dat
     return edit_texts(docs, clean)
 
 
+class Hits(NamedTuple):
+    """A text's occurrences of windows: their spans of words, longest match and items."""
+
+    text: int
+    spans: list[list[int]]
+    longest_match: int
+    items: list[str]
+
+
 class BenchmarkIndex:
     """The automaton of some items, in which each window's state knows the items that have it."""
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
-        sequences = [part.tolist() for part in np.split(words.codes, words.offsets[1:])[:-1]]
+        sequences = (part.tolist() for part in np.split(words.codes, words.offsets[1:]))
+        self._ids = items["item_id"].combine_chunks()
         self._vocabulary = words.vocabulary
         self._window = window
-        self._shortest = min([window, *filter(None, map(len, sequences))])
+        self._shortest = words.counts[words.counts > 0].min(initial=window)
         self._automaton = automaton = SuffixAutomaton(sequences)
 
         # Longer matches are represented by the state of their last window.
-        self._window_state = list(range(len(automaton.lengths)))
-        for state in np.argsort(automaton.lengths)[1:].tolist():
-            if automaton.lengths[link := automaton.links[state]] >= window:
-                self._window_state[state] = self._window_state[link]
-        self._owners: dict[int, set[str | None]] = defaultdict(set)
-        for item, sequence in zip(items["item_id"].to_pylist(), sequences, strict=True):
-            for state, length in automaton.matches(sequence):
-                if length >= min(window, len(sequence)):
-                    self._owners[self._window_state[state]].add(item)
-
-    def hits(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """Every occurrence of a window: text, start, end, its state and the length of the match."""
-        automaton = self._automaton
-        for text, first, tokens in self._known_runs(words):
-            for end, (state, length) in enumerate(automaton.matches(tokens), first + 1):
-                if length < self._shortest:
-                    continue
-                state = self._window_state[state]
-                while state != ROOT:
-                    size = min(automaton.lengths[state], self._window)
-                    if size <= length and state in self._owners:
-                        yield text, end - size, end, state, length
-                    state = automaton.links[state]
-
-    def items_with(self, states: Iterable[int]) -> set[str]:
-        return set().union(*(self._owners[state] for state in states)) - {None}
-
-    def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """A word that no item has resets the automaton, so only long runs of others can match."""
-        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
+        links, size = automaton.links, len(automaton.links)
+        window_state = np.where(automaton.lengths[links] >= window, links, np.arange(size))
+        while ((jumped := window_state[window_state]) != window_state).any():
+            window_state = jumped
+        self._window_state = window_state.astype(np.int32)
+
+        states, lengths = automaton.matches(np.insert(words.codes, words.offsets[1:], BREAK))
+        owners, _ = owners_and_positions(words.counts + 1)
+        ends_window = lengths >= words.counts.clip(1, window)[owners]
+        pairs = np.sort((window_state[states] << 32 | owners)[ends_window])
+        pairs = pairs[run_starts(pairs)]
+        owner_counts = np.bincount(pairs >> 32, minlength=size)
+        self._is_window = owner_counts > 0
+        self._owners = pa.ListArray.from_arrays(offsets_of(owner_counts), pairs.astype(np.int32))
+
+    def hits(self, words: Words) -> Iterator[Hits]:
+        """The hits of each text that has any."""
+        places, tokens = self._known_runs(words)
+        states, lengths = self._automaton.matches(tokens)
+        at, states, sizes = self._windows_ending(states, lengths)
+        texts = np.searchsorted(words.offsets, places[at], "right") - 1
+        ends = places[at] + 1 - words.offsets[texts]
+        spans = np.column_stack([ends - sizes, ends])
+        for first, last in pairwise([*run_starts(texts), len(texts)]):
+            owners = self._owners.take(np.unique(states[first:last])).flatten().unique()
+            items = self._ids.take(owners).drop_null().to_pylist()
+            longest = int(lengths[at[first:last]].max())
+            yield Hits(int(texts[first]), spans[first:last].tolist(), longest, items)
+
+    def _known_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The places and tokens of the words worth reading, with a break after each run.
+
+        A word that no item has resets the automaton, so only long runs of others can match.
+        """
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(BREAK).to_numpy()
         tokens = known[words.codes]
         texts = np.repeat(np.arange(len(words.counts)), words.counts)
-        starts = run_starts(tokens >= 0, texts)
+        starts = run_starts(tokens != BREAK, texts)
         sizes = np.diff(starts, append=len(tokens))
-        promising = (tokens[starts] >= 0) & (sizes >= self._shortest)
-        for start, size in zip(starts[promising].tolist(), sizes[promising].tolist(), strict=True):
-            text = int(texts[start])
-            yield text, start - int(words.offsets[text]), tokens[start : start + size].tolist()
-
+        promising = (tokens[starts] != BREAK) & (sizes >= self._shortest)
+        places, ends = np.flatnonzero(np.repeat(promising, sizes)), np.cumsum(sizes[promising])
+        return np.insert(places, ends, 0), np.insert(tokens[places], ends, BREAK)
+
+    def _windows_ending(self, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Position, state and size of every window that is a suffix of a match, in order."""
+        at = np.flatnonzero(lengths >= self._shortest)
+        states, found = self._window_state[states[at]], [np.empty((3, 0), np.int64)]
+        while len(at):
+            sizes = np.minimum(self._automaton.lengths[states], self._window)
+            whole = self._is_window[states] & (sizes <= lengths[at])
+            found.append(np.stack([at[whole], states[whole], sizes[whole]]))
+            states = self._automaton.links[states]
+            at, states = at[states != ROOT], states[states != ROOT]
+        windows = np.hstack(found)
+        return windows[:, np.argsort(windows[0])]
+
+
+def _index_batches(
+    benchmark: DataFrame, window: int, index_bytes: int, batch_size: int
+) -> Iterator[Broadcast]:
+    """The benchmark's pickled indexes, built in tasks and broadcast ``batch_size`` at a time."""
+
+    def build(items: pa.Table) -> pa.Table:
+        return pa.table({"index": [cloudpickle.dumps(BenchmarkIndex(items, window))]})
 
-def _item_batches(benchmark: DataFrame, batch_bytes: int) -> Iterator[pa.Table]:
     text = F.make_valid_utf8("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), text).distinct()
     stored = Checkpoint(items, size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
-    batches = (stored.measured["size"] or 0) // batch_bytes + 1
-    for batch in range(batches):
-        yield stored.rows.where(F.pmod(F.xxhash64("item_id", "text"), batches) == batch).toArrow()
+    parts = (stored.measured["size"] or 0) // index_bytes + 1
+    dealt = stored.rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), parts))
+    for first in range(0, parts, batch_size):
+        batch = dealt.where(F.col("part").between(first, first + batch_size - 1))
+        # A fixed count keeps adaptive execution from merging these small but costly groups.
+        groups = batch.repartition(min(parts, batch_size), "part").groupBy("part")
+        built = groups.applyInArrow(build, "index binary").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([row["index"] for row in built])
     stored.discard()
 
 
-def _scanner(index: BenchmarkIndex):
+def _scanner(pickled: Broadcast):
     """A column function from a text and its finding in earlier passes to the updated finding."""
 
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        indexes = list(map(cloudpickle.loads, pickled.value))
         for texts, earlier in batches:
             for start, end in chunk_bounds(texts):
-                yield _update_findings(index, texts[start:end], earlier[start:end].to_pylist())
+                yield _update_findings(indexes, texts[start:end], earlier[start:end].to_pylist())
 
     return F.arrow_udf(scan, FINDING_TYPE)
 
 
 def _update_findings(
-    index: BenchmarkIndex, texts: pa.Array, earlier: list[dict | None]
+    indexes: Sequence[BenchmarkIndex], texts: pa.Array, earlier: list[dict | None]
 ) -> pa.Array:
     words = split_words(texts, ALPHANUMERIC)
     findings = [
         finding or {"n_words": count, "longest_match": 0, "hit_spans": [], "items": []}
         for finding, count in zip(earlier, words.counts.tolist(), strict=True)
     ]
-    states = defaultdict(set)
-    for text, start, end, state, length in index.hits(words):
-        findings[text]["hit_spans"].append([start, end])
-        findings[text]["longest_match"] = max(findings[text]["longest_match"], length)
-        states[text].add(state)
-    for text, matched in states.items():
-        finding = findings[text]
-        finding["hit_spans"] = _merged(finding["hit_spans"])
-        finding["items"] = sorted(index.items_with(matched).union(finding["items"]))
-        finding["cut_text"] = words.text_without(text, finding["hit_spans"]).decode()
+    for hits in chain.from_iterable(index.hits(words) for index in indexes):
+        finding = findings[hits.text]
+        finding["longest_match"] = max(finding["longest_match"], hits.longest_match)
+        finding["hit_spans"] = _merged(finding["hit_spans"] + hits.spans)
+        finding["items"] = sorted({*finding["items"], *hits.items})
+        finding["cut_text"] = words.text_without(hits.text, finding["hit_spans"]).decode()
     return pa.array(findings, FINDING)
 
 

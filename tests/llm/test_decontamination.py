@@ -2,12 +2,13 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatlens.llm import queries
-from beatlens.llm.automaton import SuffixAutomaton
+from beatlens.llm.automaton import LANE_TOKENS, SuffixAutomaton
 from beatlens.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, lower, prose
 
@@ -38,25 +39,42 @@ def expected_hits(texts, items, window):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(TOKENS, max_size=4), TOKENS)
-def test_automaton_tracks_the_longest_match(sequences, stream):
+@given(st.lists(TOKENS, max_size=4), TOKENS, st.sampled_from([1, 15]))
+def test_automaton_tracks_the_longest_match(sequences, phrase, repeats):
+    stream = phrase * repeats
     runs = {tuple(s[a:b]) for s in sequences for b in range(len(s) + 1) for a in range(b)} | {()}
     longest = [
         max(end - start for start in range(end + 1) if tuple(stream[start:end]) in runs)
         for end in range(1, len(stream) + 1)
     ]
     automaton = SuffixAutomaton(sequences)
-    assert [length for _, length in automaton.matches(stream)] == longest
+    assert automaton.matches(np.array(stream))[1].tolist() == longest
     assert len(automaton.lengths) <= 2 * sum(map(len, sequences)) + 1
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 250])
-def test_hits_match_brute_force_with_one_automaton_or_several(spark, rng, automaton_bytes):
+def test_a_match_is_followed_across_many_lanes(rng):
+    item = [rng.randrange(3) for _ in range(10 * LANE_TOKENS)]
+    _, lengths = SuffixAutomaton([item]).matches(np.array([9, *item, 9, *item[5:]]))
+    assert lengths.tolist() == [*range(len(item) + 1), *range(len(item) - 4)]
+
+
+def test_several_automata_share_one_pass_over_the_documents(spark, folder, executed_plans):
+    docs, items = (queries.read_corpus_table(spark, folder, t) for t in ("documents", "benchmark"))
+    found = []
+    plans = executed_plans(
+        lambda: found.extend(in_id_order(find_contamination(docs, items, 13, 5, 2000, 1000)))
+    )
+    assert found == in_id_order(find_contamination(docs, items))
+    assert sum("ArrowEvalPython" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("limits", [(1 << 20, 1), (250, 1), (250, 3), (250, 8)])
+def test_hits_match_brute_force_with_one_automaton_or_several(spark, rng, limits):
     items = [(n, prose(rng, rng.randrange(3, 16), vocabulary=4)) for n in range(25)]
     items += [items[0], (30, items[1][1]), (31, None), (32, "?!"), (33, "É"), (34, "two-words")]
     texts = [*ODD_TEXTS, *(prose(rng, 60, vocabulary=5).replace(" w1", ",W1") for _ in range(60))]
     benchmark = spark.createDataFrame(items, ITEM_SCHEMA)
-    marked = find_contamination(documents(spark, texts), benchmark, 5, 5, automaton_bytes)
+    marked = find_contamination(documents(spark, texts), benchmark, 5, 5, *limits)
     found = [(r.n_words, r.n_hit, r["items"], tokens(r.clean_text)) for r in in_id_order(marked)]
     assert found == list(expected_hits(texts, items, 5))
 
