@@ -14,20 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.llm.frames import number_rows, unwrap, wrap
-from beatlens.runtime import materialize
+from beatlens.runtime import Checkpoint, materialize
 from beatlens.sources.tables import write_table
 
-# The most ranges that one refinement brings to the summary.
-RANGES_PER_PASS = 16_384
+# The most ranges that one refinement brings to the summary for each shard.
+PARTS_PER_RANGE = 512
 MAX_SHARDS = 1024
 
 
 class KeyRange(NamedTuple):
-    """The total size of the groups from key ``low`` to key ``high``, both of which exist."""
+    """The totals of the groups from key ``low`` to key ``high``, both of which exist."""
 
     low: int
     high: int
     size: int
+    rows: int
+
+    def ignored_bits(self, parts: int) -> int:
+        """How many low bits of the keys to ignore so as to get at most ``parts`` + 1 ranges.
+
+        Every cut moves a little when those before it become exact. So a range is either resolved
+        into its groups or split into parts that stay wide enough to hold such a move.
+        """
+        if self.rows <= parts:
+            return 0
+        parts = min(parts, 4 * self.rows // parts)
+        return max((self.high - self.low).bit_length() - parts.bit_length() + 1, 0)
 
 
 def text_key(text: Column) -> Column:
@@ -66,18 +78,22 @@ def assign_shards(
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
     key, size = (F.coalesce(column.cast("long"), F.lit(0)) for column in (key, size))
     stored = materialize(wrap(rows, key=key, size=size, id=F.col(row_id)))
-    placed = stored.withColumn("shard", _rank_among(F.col("key"), first_keys(stored, shards)[1:]))
+    # A checkpoint is read with all its columns, so the search gets a narrow one of its own.
+    sizes = Checkpoint(stored.select("key", "size"))
+    cuts = first_keys(sizes.rows, shards)[1:]
+    sizes.discard()
+    placed = stored.withColumn("shard", _rank_among(F.col("key"), cuts))
     numbered = number_rows(placed, "slot", "shard", ["key", "id"], restart=True)
     return unwrap(numbered, "shard", "slot")
 
 
-def first_keys(rows: DataFrame, shards: int, ranges_per_pass: int = RANGES_PER_PASS) -> list[int]:
+def first_keys(rows: DataFrame, shards: int, parts: int = PARTS_PER_RANGE) -> list[int]:
     """The smallest ``key`` of each shard in use, under the smallest feasible capacity.
 
     Ranges with several groups are assumed to be divisible anywhere, which can only understate the
     capacity. Once no cut relies on that assumption, the capacity is feasible and so optimal.
     """
-    whole = KeyRange(*rows.agg(F.min("key"), F.max("key"), F.sum("size")).first())
+    whole = KeyRange(*rows.agg(*_totals()).first())
     if not whole.size:
         return []
     ranges = [whole]
@@ -88,8 +104,8 @@ def first_keys(rows: DataFrame, shards: int, ranges_per_pass: int = RANGES_PER_P
         vague = sorted({ranges[i] for i in openers if ranges[i].low < ranges[i].high})
         if not vague:
             return [ranges[i].low for i in openers]
-        parts = _refine(rows, vague, max(2, ranges_per_pass // len(vague)))
-        ranges = sorted({*ranges, *parts}.difference(vague))
+        replaced = set(vague)
+        ranges = sorted([r for r in ranges if r not in replaced] + _refine(rows, vague, parts))
 
 
 def _smallest_capacity(ranges: Sequence[KeyRange], ends: Sequence[int], shards: int) -> int:
@@ -116,18 +132,23 @@ def _greedy_starts(
 def _refine(rows: DataFrame, ranges: Sequence[KeyRange], parts: int) -> list[KeyRange]:
     """Split each of the sorted ranges into at most ``parts`` + 1 smaller ones."""
     key = F.col("key")
-    shifts = [max((r.high - r.low).bit_length() - parts.bit_length() + 1, 0) for r in ranges]
+    shifts = [part.ignored_bits(parts) for part in ranges]
     highs = F.array(*(F.lit(part.high).cast("long") for part in ranges))
     index = F.col("index")
     summary = (
         rows.withColumn("index", _rank_among(key, [part.low for part in ranges]) - 1)
         .where(key <= F.get(highs, index))
         .groupBy("index", F.call_function("shiftright", key, F.get(F.lit(shifts), index)))
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
+        .agg(*_totals())
     )
     return [KeyRange(*row) for row in summary.select(*KeyRange._fields).collect()]
 
 
+def _totals() -> list[Column]:
+    totals = F.min("key"), F.max("key"), F.sum("size"), F.count("*")
+    return [total.alias(name) for total, name in zip(totals, KeyRange._fields, strict=True)]
+
+
 def _rank_among(key: Column, bounds: Sequence[int], below: int = 0) -> Column:
     """How many of the sorted bounds are at most ``key``, as a binary decision tree."""
     if not bounds:

@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
@@ -30,19 +31,35 @@ def assert_gapless(rows):
 
 
 @pytest.mark.parametrize(
-    ("seed", "shards", "spread"), [(0, 1, 9), (1, 4, 63), (2, 7, 9), (3, 16, 63)]
+    ("seed", "shards", "spread", "parts"),
+    [(0, 1, 9, 32), (1, 4, 63, 8), (2, 7, 9, 4), (3, 16, 63, 2)],
 )
-def test_capacity_is_the_optimum_however_coarse_the_summary(spark, seed, shards, spread):
+def test_capacity_is_the_optimum_however_coarse_the_summary(spark, seed, shards, spread, parts):
     rng = random.Random(seed)
     keys = sorted({rng.randrange(-(2**spread), 2**spread) for _ in range(120)})
     groups = [(key, int(rng.paretovariate(1.2) * 10)) for key in keys]
-    firsts = first_keys(spark.createDataFrame(groups, "key long, size long"), shards, 32)
+    firsts = first_keys(spark.createDataFrame(groups, "key long, size long"), shards, parts)
     loads = [sum(n for key, n in groups if a <= key < b) for a, b in pairwise([*firsts, 2**63])]
     sizes = [size for _, size in groups]
     assert len(loads) <= shards and sum(loads) == sum(sizes)
     assert max(loads) == optimal_capacity(sizes, shards)
 
 
+def test_many_shards_take_few_passes_and_get_the_optimum(spark, executed_plans):
+    groups = spark.range(200_000).selectExpr("xxhash64(id) AS key", "1 + id % 997 AS size")
+    firsts = []
+    plans = executed_plans(lambda: firsts.extend(first_keys(groups, 256)))
+    keys, sizes = (column.to_pylist() for column in groups.toArrow().sort_by("key").columns)
+    loads = Counter()
+    for key, size in zip(keys, sizes, strict=True):
+        loads[bisect_right(firsts, key)] += size
+    smaller, needed, room = max(loads.values()) - 1, 0, 0
+    for size in sizes:
+        needed, room = (needed, room - size) if size <= room else (needed + 1, smaller - size)
+    assert len(loads) <= 256 < needed
+    assert len(plans) <= 8
+
+
 def test_a_hot_group_gets_a_shard_alone_and_the_rest_is_balanced(spark, rng):
     hot = prose(rng, 20)
     texts = [hot] * 300 + [prose(rng, 20) for _ in range(700)]
