@@ -31,6 +31,8 @@ FURNITURE_WORDS = set(
     newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
     subscribe widget""".split()
 )
+# Parts of names that tell an element's topic or what lies beside it, and not what it is.
+QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*|(?<!\S)(?:category|tag)-\S*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MENU_LINK_SHARE = 0.7
 
@@ -88,7 +90,7 @@ class _Element:
     furniture: bool = False
     dropped: bool = False
     article: bool = False
-    has_headline: bool = False
+    holds_main: bool = False
     weight: int = 0
     own_weight: int = 0
     own_lines: int = 0
@@ -99,7 +101,7 @@ class _Element:
             return
         outer = self.parent.block
         # Some sites wrap everything in a form, or in an element named after its sidebar.
-        wraps_page = self.has_headline and self.tag != "header" and 2 * self.weight > page_weight
+        wraps_page = self.holds_main and self.tag != "header" and 2 * self.weight > page_weight
         own_headline = self.tag == "h1" and outer.body is not None and not outer.body.dropped
         self.dropped = (outer.dropped and not own_headline) or (self.furniture and not wraps_page)
         holds_text = self.own_lines > 1 and 2 * self.own_weight > self.weight
@@ -129,7 +131,7 @@ class _Parser(HTMLParser):
             return
         parent, values = self._open, {name: value or "" for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+        words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", QUALIFIER.sub("", names)))
         hidden = "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
         element = self._open = _Element(tag, parent, article=parent.article or tag == "article")
         element.block = element if tag in BLOCKS else parent.block
@@ -173,7 +175,7 @@ class _Parser(HTMLParser):
             self.events.append((element, "", 0))
         self._open = element.parent
         self._open.weight += element.weight
-        self._open.has_headline |= element.has_headline or element.tag == "h1"
+        self._open.holds_main |= element.holds_main or element.tag in ("h1", "main")
         self._open_tags[element.tag] -= 1
         return element
 

@@ -55,6 +55,16 @@ CASES = {
         f"<form><div class='has-sidebar'><div>{BODY}</div><div class='sidebar'>{ASIDE}</div></div>",
         ARTICLE,
     ),
+    "main part in a form": (f"<form><main><p>{ONE}<p>{TWO}</main></form>", f"{ONE}\n{TWO}"),
+    "named after its topics": (
+        f"<article class='post tag-social category-ads has-comments'>{BODY}</article>"
+        f"<div class='comments has-avatars'>{f'<p>{ASIDE}</p>' * 30}</div>",
+        ARTICLE,
+    ),
+    "named after its neighbour": (
+        f"<div class='page-with-sidebar'><p>{ONE}<p><span class='noAds'>{TWO}</span></div>",
+        f"{ONE}\n{TWO}",
+    ),
     "short article": (f"<div>{ASIDE}</div><article><h1>Hi</h1><p><b>Ho.<br></article>", "Hi\nHo."),
     "references": ("<p> a&amp;b \n&lt;p&gt;\t<i>c</i>d &#x1F600; <a>e</a></p>", "a&b <p> cd 😀 e"),
     "broken": ("</div><![odd]><p>1 < 2 <b><i>so</b></p></p>", "1 < 2 so"),
