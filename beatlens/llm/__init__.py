@@ -13,5 +13,6 @@ Operators:
 * ``packing``: token sequences of power-of-two lengths that never cross documents.
 * ``sharding``: shards of the smallest possible capacity that keep groups together.
 
-``queries`` applies each of them to a folder of tables. The other modules are their shared parts.
+``queries`` applies each of them to a folder of tables, and ``sql`` restates most queries for the
+tests. The other modules are the operators' shared parts.
 """

@@ -15,7 +15,10 @@ from beatlens.llm.quality import filter_quality, fit_quality_cutoffs
 from beatlens.llm.queries import describe_sequences, read_corpus_table, with_checksums
 from beatlens.llm.substrings import remove_repeats
 from beatlens.runtime import output_folder
+from beatlens.sources.inputs import Inputs
+from beatlens.sources.tables import read_table, table_location, table_notes, write_table
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
 REPEAT_WINDOW = 20
 
 
@@ -62,12 +65,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the sequences.
 
-    Each stage's result is written as Parquet under ``output``, by default a new folder in the
-    shared one, and read back for the next stage.
+    Each stage's result is stored as a Parquet table under ``output``, by default a new folder in
+    the shared one, and read back for the next stage. A rerun with the same ``output`` keeps the
+    finished stages unless an input file has changed; after changing a stage, use a new folder.
     """
     folder = output_folder(spark, output)
     docs = read_corpus_table(spark, sf_dir, "documents")
+    origin = Inputs(spark, sf_dir).fingerprint(*INPUT_TABLES)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path, notes = f"{folder}/{name}", {"built_from": origin}
+        if table_notes(spark, path) != notes:
+            write_table(stage(spark, docs, sf_dir), path, notes=notes)
+        docs, origin = read_table(spark, path), table_location(spark, path)
     return docs

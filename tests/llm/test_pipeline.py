@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from beatlens.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, mutated, prose
 
 SCHEMAS = {
@@ -53,7 +55,7 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
         [*clean, first, row(401, own), row(501, long_own)],
     ]
     for stage, expected in zip(FILTERS, survivors, strict=True):
-        written = spark.read.parquet(f"{folder}/out/{stage}")
+        written = read_table(spark, f"{folder}/out/{stage}")
         assert Counter(map(tuple, written.collect())) == Counter(expected), stage
     packed = Counter()
     for piece in sequences:
@@ -71,5 +73,33 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tmp_pat
     assert name not in FILTERS or result.dtypes == docs.dtypes
 
 
+def test_a_stopped_run_resumes_and_a_changed_input_starts_over(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path, documents=[row(1, "a")])
+    started, broken = [], {"c"}
+
+    def appending(letter):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            added = F.raise_error("stopped") if letter in broken else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", added))
+
+        return letter, stage
+
+    def texts():
+        return sorted(doc.text for doc in corpus_pipeline.run(spark, folder, output).collect())
+
+    output = f"{folder}/out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "bcd")))
+    with pytest.raises(Exception, match="stopped"):
+        texts()
+    broken.clear()
+    assert texts() == texts() == ["abcd"]
+    assert "".join(started) == "bccd"
+
+    late = spark.createDataFrame([row(2, "z")], SCHEMAS["documents"])
+    late.write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert texts() == ["abcd", "zbcd"]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).collect() == []
