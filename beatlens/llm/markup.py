@@ -33,6 +33,7 @@ FURNITURE_WORDS = set(
 )
 # Parts of names that tell an element's topic or what lies beside it, and not what it is.
 QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*|(?<!\S)(?:category|tag)-\S*")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MENU_LINK_SHARE = 0.7
 
@@ -77,6 +78,12 @@ def strip_markup(html: str) -> list[Line]:
     return lines
 
 
+def _names_furniture(attributes: dict[str, str]) -> bool:
+    names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+    words = names and NAME_WORD.findall(QUALIFIER.sub("", " ".join(names)))
+    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
@@ -130,14 +137,13 @@ class _Parser(HTMLParser):
         if tag in VOID:
             return
         parent, values = self._open, {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", QUALIFIER.sub("", names)))
-        hidden = "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
+        style = values.get("style")
+        hidden = "hidden" in values or bool(style and HIDDEN_STYLE.search(style))
         element = self._open = _Element(tag, parent, article=parent.article or tag == "article")
         element.block = element if tag in BLOCKS else parent.block
         element.container = element if tag in CONTAINERS else parent.container
         element.furniture = tag in FURNITURE or (
-            tag not in ("body", "html", "main") and not FURNITURE_WORDS.isdisjoint(words)
+            tag not in ("body", "html", "main") and _names_furniture(values)
         )
         inline_furniture = element.furniture and tag not in BLOCKS
         element.unseen = parent.unseen or tag in UNSEEN or hidden or inline_furniture
@@ -162,6 +168,10 @@ class _Parser(HTMLParser):
         # Browsers read "<![" as a comment, where the inherited method raises on unknown keywords.
         return self.parse_bogus_comment(start, report)
 
+    def updatepos(self, start: int, end: int) -> int:
+        # The inherited method counts source lines after every tag, and nothing here needs them.
+        return end
+
     def close(self) -> None:
         super().close()
         while self._open is not self.root:
@@ -180,9 +190,11 @@ class _Parser(HTMLParser):
         return element
 
     def _end_line(self) -> None:
+        if not self._parts:
+            return
         words, linked, block = "".join(self._parts).split(), self._linked, self._open.block
         self._parts, self._linked = [], 0
-        size = sum(map(len, words))
+        size = len("".join(words))
         is_prose = block.tag == "p" or block.tag in HEADINGS
         if size and (is_prose or linked < MENU_LINK_SHARE * size):
             weight = max(size - linked, 1)
