@@ -1,24 +1,11 @@
 """Tasks that die after doing their work, as when an executor is lost, must change no result."""
 
 import pytest
-from pyspark import TaskContext
 
 from beatlens.plans.catalogue import JOBS
 from beatlens.plans.study import Study
 from beatlens.sources.inputs import Inputs
-from tests.support import assert_same_table
-
-
-def dying_once(table):
-    """The table, read by tasks whose first attempt fails after passing on all its rows."""
-
-    def pass_on_then_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up loss of an executor")
-
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores).mapInArrow(pass_on_then_die, table.schema)
+from tests.support import assert_same_table, dying_once
 
 
 @pytest.mark.parametrize(
