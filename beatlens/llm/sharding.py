@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.llm.frames import number_rows, unwrap, wrap
-from beatlens.runtime import Checkpoint, materialize
+from beatlens.runtime import materialize
 from beatlens.sources.tables import write_table
 
 # The most ranges that one refinement brings to the summary for each shard.
@@ -79,9 +79,7 @@ def assign_shards(
     key, size = (F.coalesce(column.cast("long"), F.lit(0)) for column in (key, size))
     stored = materialize(wrap(rows, key=key, size=size, id=F.col(row_id)))
     # A checkpoint is read with all its columns, so the search gets a narrow one of its own.
-    sizes = Checkpoint(stored.select("key", "size"))
-    cuts = first_keys(sizes.rows, shards)[1:]
-    sizes.discard()
+    cuts = first_keys(materialize(stored.select("key", "size")), shards)[1:]
     placed = stored.withColumn("shard", _rank_among(F.col("key"), cuts))
     numbered = number_rows(placed, "slot", "shard", ["key", "id"], restart=True)
     return unwrap(numbered, "shard", "slot")
