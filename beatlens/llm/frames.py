@@ -36,16 +36,20 @@ def unwrap(df: DataFrame, *results: str) -> DataFrame:
     return df.select(*kept, *pending.values())
 
 
-def identify(docs: DataFrame) -> DataFrame:
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether no ``doc_id`` occurs twice. Nulls count as one id."""
+    return docs.groupBy(_id_or_last()).count().where("count > 1").isEmpty()
+
+
+def identify(docs: DataFrame, unique_ids: bool) -> DataFrame:
     """Wrap documents and add ``doc`` and ``variant``, which identify and order them.
 
     ``doc`` is the ``doc_id``, with null placed last. ``variant`` tells apart different texts under
-    one id; where no id repeats it is constant, and so costs nothing in a shuffle. Rows that agree
+    one id; with ``unique_ids`` it is constant, and so costs nothing in a shuffle. Rows that agree
     in id and text are one document.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
-    return wrap(docs, doc=doc, variant=F.lit(0).cast("long") if unique else F.xxhash64("text"))
+    variant = F.lit(0).cast("long") if unique_ids else F.xxhash64("text")
+    return wrap(docs, doc=_id_or_last(), variant=variant)
 
 
 def edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -99,5 +103,9 @@ def number_rows(
     )
 
 
+def _id_or_last() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+
+
 def _column(name: str) -> Column:
     return F.col(*quoted([name]))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.llm.components import EDGE_SCHEMA, connected_components, spanning_stars
-from beatlens.llm.frames import identify, unwrap
+from beatlens.llm.frames import has_unique_ids, identify, unwrap
 from beatlens.llm.minhash import CHUNKS_PER_WORD, SignatureScheme, shingle_sets
 from beatlens.llm.occurrences import ANCHORED_OCCURRENCE, repeats_among, send_occurrences
 from beatlens.llm.parcels import PARCEL_SCHEMA, Records, Route, bucket_count
@@ -71,14 +71,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     last. Rows equal in id and text are one document and get the same result; different texts under
     one id are ordered by their hash. Other columns are ignored.
     """
-    return _groups(identify(docs), similarity).drop(*DOCUMENT)
+    return _groups(identify(docs, has_unique_ids(docs)), similarity).drop(*DOCUMENT)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each group of ``near_duplicate_groups``."""
-    documents = identify(docs)
+    unique_ids = has_unique_ids(docs)
+    documents = identify(docs, unique_ids)
     dropped = _groups(documents, similarity).where("NOT kept").select(*DOCUMENT).distinct()
-    return unwrap(documents.dropDuplicates(DOCUMENT).join(dropped, DOCUMENT, "left_anti"))
+    # Merging repeated rows sorts and shuffles every text, so it is left out if there are none.
+    distinct = documents if unique_ids else documents.dropDuplicates(DOCUMENT)
+    return unwrap(distinct.join(dropped, DOCUMENT, "left_anti"))
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:

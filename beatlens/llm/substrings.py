@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.llm.frames import identify, unwrap
+from beatlens.llm.frames import has_unique_ids, identify, unwrap
 from beatlens.llm.occurrences import LATER, OCCURRENCE, repeats_among, send_occurrences
 from beatlens.llm.parcels import PARCEL_SCHEMA, Records, Route, bucket_count, take
 from beatlens.llm.words import (
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_length: int | None = N
     """
     if window < 1 or (max_length is not None and max_length < window):
         raise ValueError("window must be positive and at most max_length")
-    documents = identify(docs)
+    documents = identify(docs, has_unique_ids(docs))
     texts = documents.selectExpr("doc", "variant", "row_text AS text")
     findings = (
         stack(*_levels(texts, window, max_length))
