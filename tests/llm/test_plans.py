@@ -5,6 +5,9 @@ import re
 import pytest
 
 from beatlens.llm import queries
+from beatlens.llm.near_duplicates import drop_near_duplicates
+from beatlens.llm.sharding import shard_documents
+from tests.llm.corpus import documents
 
 
 def judge_pages(spark, folder):
@@ -19,3 +22,15 @@ def test_sql_operators_run_no_python_and_read_texts_once(spark, folder, executed
     assert "FileScan" in plans
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop|html:string", plans)
     assert plans.count("documents.parquet") <= 1
+
+
+def test_sharding_needs_no_rdd(spark, monkeypatch):
+    docs = documents(spark, ["a", "b"])
+    monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("an RDD was asked for")))
+    assert {row.shard for row in shard_documents(docs, 2).collect()} == {0, 1}
+
+
+def test_documents_with_unique_ids_are_dropped_without_regrouping_their_texts(spark):
+    kept = drop_near_duplicates(documents(spark, ["a b", "A b", "c"]))
+    assert "first(row_text" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(kept.collect()) == [(0, "a b"), (2, "c")]
