@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "BEATLENS_LOCAL_FOLDER"
 MAX_CONCURRENT_ACTIONS = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 # No result depends on any of these settings; they only make the jobs faster or tidier.
@@ -29,7 +30,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_FILES_SETTING: "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -62,6 +63,18 @@ def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def with_open_files(df: DataFrame) -> DataFrame:
+    """``df`` for a partitioned write in which each task keeps one file open per partition.
+
+    By default Spark sorts a task's rows by partition first, and a full split of Parquet unpacks to
+    more than fits in memory, so the sort spills several times what is written. A session that has
+    its own limit on open files keeps it. Beyond the limit, Spark sorts the remaining rows.
+    """
+    if df.sparkSession.conf.get(OPEN_FILES_SETTING, None) is not None:
+        return df
+    return with_settings(df, {OPEN_FILES_SETTING: SQL_DEFAULTS[OPEN_FILES_SETTING]})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

@@ -23,6 +23,8 @@ from beatlens.sources.folders import Folder, literal_path
 
 MARKERS = "_published"
 ROUTE = "route"
+# Each open file holds a row group in memory, so tasks that write several at once keep them small.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
 
 Notes = Mapping[str, object]
 

@@ -30,9 +30,9 @@ from beatlens.plans.records import (
 from beatlens.plans.releases import ReleaseStore
 from beatlens.plans.study import StoredStudy, Study
 from beatlens.plans.terms import SECTION_60
-from beatlens.runtime import with_settings
+from beatlens.runtime import with_open_files, with_settings
 from beatlens.sources.inputs import SCHEMAS, Inputs
-from beatlens.sources.tables import write_table
+from beatlens.sources.tables import SMALL_ROW_GROUPS, write_table
 
 # Tasks add up their own rows first, so only a few thousand subtotals each reach the state.
 STATE_PARTITIONS = 4
@@ -61,9 +61,10 @@ def follow_searches(
     screened = screen_records(clean_records(raw), study.vocabulary)
     city, *layers = map(study.geography.index, (city_place(places), *places))
     placed = place_in_city(screened, city, layers)
-    routed = placed.withColumn("quarantined", is_quarantined())
+    routed = with_open_files(placed.withColumn("quarantined", is_quarantined()))
     writer = routed.writeStream.format("parquet").partitionBy("quarantined")
-    return _start(writer.option("path", f"{output}/screened"), f"{output}/screened", interval)
+    path = f"{output}/screened"
+    return _start(writer.options(path=path, **SMALL_ROW_GROUPS), path, interval)
 
 
 def streamed_searches(spark: SparkSession, output: str) -> DataFrame:

@@ -49,6 +49,15 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def default_writers(spark, settings):
+    """Spark's own way of writing partitions, as in a session that the library did not start."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    settings({name: "0"})
+    spark.conf.unset(name)
+    return name
+
+
 @pytest.fixture
 def executed_plans(spark, settings):
     """The physical plans of all queries that an action runs, those behind checkpoints included."""

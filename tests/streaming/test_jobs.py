@@ -12,7 +12,7 @@ from beatlens.plans.study import Study
 from beatlens.sources.tables import read_table
 from beatlens.streaming import jobs
 from tests.plans.test_releases import HISTORY, archives, assert_up_to_date
-from tests.support import ExpectedTables, assert_same_table, rows
+from tests.support import ExpectedTables, assert_same_table, raw_records, rows
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,16 @@ def test_searches(spark, expected, study, follow, tmp_path):
         assert_same_table(JOBS[name](spark, live), expected[name])
 
 
+def test_searches_are_appended_unsorted_in_any_session(spark, study, default_writers, tmp_path):
+    raw_records(months=2, copies=3).write.parquet(f"{tmp_path}/landing")
+    raw = jobs.read_arrivals(spark, f"{tmp_path}/landing", "search_records")
+    query = jobs.follow_searches(raw, study, str(tmp_path))
+    query.awaitTermination()
+    assert jobs.streamed_searches(spark, str(tmp_path)).count() == 6
+    assert int(query._jsq.sparkSession().conf().get(default_writers)) > 2
+    assert spark.conf.get(default_writers, None) is None
+
+
 def test_monthly_hit_rates(spark, expected, follow):
     output = follow(jobs.follow_monthly_hit_rates)
     statement = """

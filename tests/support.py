@@ -46,6 +46,19 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def raw_records(months: int, copies: int) -> DataFrame:
+    """Made-up records: one valid search a month from 2019 on, each repeated, in order of time."""
+    search = {
+        "source_path": "metropolitan-stop-and-search.csv",
+        "search_type": "Person search",
+        "latitude": 52.669,
+        "longitude": -0.155,
+    }
+    days = [utc(f"{2019 + month // 12}-{month % 12 + 1:02}-15") for month in range(months)]
+    records = [search | {"searched_at": day} for day in days for _ in range(copies)]
+    return frame(SCHEMAS["search_records"], records)
+
+
 def zipped(members: dict[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:
