@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatlens.functions.columns import quoted
+from beatlens.runtime import with_open_files
 from beatlens.sources.folders import Folder, literal_path
 
 MARKERS = "_published"
@@ -64,7 +65,8 @@ def write_split(
     version = _version_name()
     home = Folder(df.sparkSession, f"{tables[keys[0]].path}/{version}")
     routed = df.withColumn(ROUTE, F.array_position(F.lit(keys), route)).where(F.col(ROUTE) > 0)
-    routed.write.partitionBy(ROUTE, *partition_by).parquet(home.path)
+    writer = with_open_files(routed).write.options(**SMALL_ROW_GROUPS)
+    writer.partitionBy(ROUTE, *partition_by).parquet(home.path)
 
     for number, key in reversed(list(enumerate(keys, 1))):
         if number > 1 and home.holds(f"{ROUTE}={number}"):

@@ -67,6 +67,18 @@ def test_one_pass_fills_several_tables(spark, tmp_path):
     assert contents() == [[], [(3,)], [(3,)]]
 
 
+@pytest.mark.parametrize("parts", [3, 40], ids=["few partitions", "more than open files"])
+def test_split_rows_are_not_sorted_first(spark, default_writers, executed_plans, tmp_path, parts):
+    records = [(n % 2 == 1, n % parts or None, n) for n in range(120)] * 2
+    table = frame("odd boolean, part int, n int", records).coalesce(1)
+    targets = {odd: Target(f"{tmp_path}/{odd}") for odd in (False, True)}
+    plans = "".join(executed_plans(lambda: write_split(table, F.col("odd"), targets, ["part"])))
+    assert "WriteFiles" in plans and "Sort" not in plans
+    assert spark.conf.get(default_writers, None) is None
+    for odd, target in targets.items():
+        assert rows(read_table(spark, target.path)) == rows(table.where(F.col("odd") == odd))
+
+
 def test_a_fingerprint_follows_the_files(spark, tmp_path):
     inputs, path = Inputs(spark, tmp_path), f"{tmp_path}/stations.parquet"
     spark.range(1).write.parquet(path)
