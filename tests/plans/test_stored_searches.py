@@ -13,6 +13,7 @@ from tests.support import raw_records
 REPORTS = {
     "city_annual_report": {"sections": ()},
     "regional_reports": {"sections": ()},
+    "build_report_tables": {},
 }
 
 
