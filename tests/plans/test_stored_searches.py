@@ -14,6 +14,7 @@ REPORTS = {
     "city_annual_report": {"sections": ()},
     "regional_reports": {"sections": ()},
     "build_report_tables": {},
+    "stored_tables_to_reports": {},
 }
 
 
