@@ -15,6 +15,7 @@ REPORTS = {
     "regional_reports": {"sections": ()},
     "build_report_tables": {},
     "stored_tables_to_reports": {},
+    "quarterly_and_monthly_editions": {"editions": ["2020_q3"]},
 }
 
 
