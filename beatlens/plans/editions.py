@@ -18,10 +18,11 @@ from beatlens.operators.joins import enrich, fill_universe, level_table, stack
 from beatlens.operators.ranking import distinct_first, top_per_group
 from beatlens.operators.spatial.hexgrid import CELL, hex_counts
 from beatlens.operators.spatial.hotspots import name_leading_cells
+from beatlens.operators.spatial.projection import project
 from beatlens.plans import disparity, places
 from beatlens.plans.geography import BOROUGH, NEIGHBOURHOOD, WARD
 from beatlens.plans.headlines import month_headlines, quarter_headlines, quarter_starts
-from beatlens.plans.hotspots import CITY_HOTSPOTS_NAMED, city_locations, station_points
+from beatlens.plans.hotspots import CITY_HOTSPOTS_NAMED, station_points
 from beatlens.plans.lookups import deprivation_ranks
 from beatlens.plans.maps import OVERVIEW_CELLS
 from beatlens.plans.reports import stored_study
@@ -132,9 +133,10 @@ def quarterly_and_monthly_editions(
 
 def _busiest_places(editions: Editions, root: str) -> DataFrame:
     study = editions.study
-    locations = city_locations(editions.searches(BOROUGH), *EDITION)
+    # Few places repeat within an edition, so tasks count by cell and shuffle only those totals.
+    points = project(editions.searches(BOROUGH).where(F.col(BOROUGH).isNotNull()))
     grids = editions.each(study.geography.city_grid(OVERVIEW_CELLS))
-    cells = hex_counts(locations, grids, OVERVIEW_CELLS, EDITION, "searches", into="searches")
+    cells = hex_counts(points, grids, OVERVIEW_CELLS, EDITION, into="searches")
     busy = editions.store(cells, root, "hex_counts").where("searches > 0")
     station = "station_id", "place_name"
     limits = BUSIEST_CELLS, CITY_HOTSPOTS_NAMED

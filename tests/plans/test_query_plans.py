@@ -66,3 +66,11 @@ def test_stored_searches_are_pruned_by_year(study, tmp_path):
     plan = planned(study.stored(str(tmp_path), REGION).year_searches(REGION))
     assert re.search(r"PartitionFilters: \[[^]]*search_year#\d+ >= 2021", plan)
     assert "Join" not in plan
+
+
+def test_editions_shuffle_cell_totals_and_no_positions(spark, study, executed_plans, tmp_path):
+    job = JOBS["edition_hotspots"]
+    plans = "".join(executed_plans(lambda: job(spark, study, str(tmp_path), ["2020_q3"])))
+    keys = " ".join(re.findall(r"Exchange hashpartitioning\(([^)]*)", plans))
+    assert "period_start" in keys
+    assert "longitude" not in keys
