Substring dedup: shuffle copied passages as runs

Symptom: repeated_passages wrote 4,811 MB of shuffle for 0.51 GB of documents.
Evidence: The levels after the first wrote 2,949 MB of it, because every window of a copied passage travelled twice per level with a hash that does not compress.
Fix: Name a repeated window after its first place, so that consecutive windows travel as one record with a count. Frequent windows keep hashed names and stay spread over the buckets.
Effect: at 0.6 GB of input CPU 732 -> 824 s, shuffle 5.16 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5192 -> 5596 s, shuffle 82.92 -> 52.83 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 408 -> 488 s, shuffle 1.31 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,9 +7,10 @@ then goes to that key's bucket; the others are spread by document, so no key can
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from beatlens.llm.parcels import Records, Route, take
-from beatlens.llm.words import combine, mix, run_starts
+from beatlens.llm.words import combine, mix, owners_and_positions, run_starts
 
 ALONE, FIRST, LATER = range(3)
 PLACE = ("doc", "variant", "position")
@@ -25,12 +26,35 @@ OCCURRENCE = {
 ANCHORED_OCCURRENCE = {**OCCURRENCE, "anchor": np.int64}
 
 
-def send_occurrences(route: Route, occurrences: Records) -> pa.Table:
-    """Parcels of the occurrences. Columns of ``OCCURRENCE`` that are not given are zero."""
+class RunRoute(Route):
+    """A route on which a run of occurrences travels as one record: its first, with a count.
+
+    Along a run ``key`` and ``position`` rise by one at each step, and nothing else changes.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int):
+        super().__init__(spark, {**OCCURRENCE, "count": np.int32}, buckets)
+
+    def send(self, records: Records, buckets: np.ndarray) -> pa.Table:
+        starts = run_starts(buckets, *_advanced(records, -np.arange(len(buckets))).values())
+        runs = take(records, starts) | {"count": np.diff(starts, append=len(buckets))}
+        return super().send(runs, buckets[starts])
+
+    def receive(self, parcels: pa.Table) -> Records:
+        runs = super().receive(parcels)
+        owners, steps = owners_and_positions(runs.pop("count"))
+        return _advanced(take(runs, owners), steps)
+
+
+def send_occurrences(route: Route, occurrences: Records, together: int = 1) -> pa.Table:
+    """Parcels of the occurrences. Columns of ``OCCURRENCE`` that are not given are zero.
+
+    Keys are dealt to the buckets in ranges of ``together`` consecutive values.
+    """
     size = len(occurrences["key"])
     records = {name: np.zeros(size, kind) for name, kind in OCCURRENCE.items()} | occurrences
     _settle(records)
-    addresses = mix(records["key"])
+    addresses = mix(records["key"] // together)
     later = np.flatnonzero(records["state"] == LATER)
     addresses[later] = combine(records["doc"][later], records["variant"][later])
     return route.send(records, route.bucket_of(addresses))
@@ -42,6 +66,12 @@ def repeats_among(records: Records) -> Records:
     return take(records, np.flatnonzero(records["state"] != ALONE))
 
 
+def _advanced(records: Records, steps: np.ndarray) -> Records:
+    """The occurrences that lie so many steps further along their runs."""
+    rising = ("key", "position")
+    return records | {name: records[name] + steps.astype(OCCURRENCE[name]) for name in rising}
+
+
 def _settle(records: Records) -> None:
     """Raise the states as far as these records alone prove."""
     rows, starts = _equal_key_groups(records["key"], records["check"])

@@ -3,6 +3,9 @@
 A window of words can repeat only if both of its halves do. All short windows are compared once;
 those that repeat are joined into windows of twice the length, named after their halves, and so on
 until no candidate survives. Only the first level reads the texts or touches every word.
+
+A window that repeats is renamed after the place where it first occurs. The windows of a copied
+passage thus have consecutive names, and later levels shuffle them as runs, not one by one.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatlens.llm.frames import has_unique_ids, identify, unwrap
-from beatlens.llm.occurrences import LATER, OCCURRENCE, repeats_among, send_occurrences
+from beatlens.llm.occurrences import (
+    ALONE,
+    FIRST,
+    LATER,
+    OCCURRENCE,
+    RunRoute,
+    repeats_among,
+    send_occurrences,
+)
 from beatlens.llm.parcels import PARCEL_SCHEMA, Records, Route, bucket_count, take
 from beatlens.llm.words import (
     chunk_bounds,
@@ -36,7 +47,11 @@ SHORTEST_LEVEL = 4
 # removal would need all the other parts of the two windows to agree as well.
 SEED_NAME_BITS = 48
 TYPICAL_WORD_BYTES = 6
-LEVEL_SCHEMA = f"{PARCEL_SCHEMA}, doc long, variant long, spans array<array<int>>"
+# This many consecutive names share a bucket, so a long passage is still spread over many.
+LONGEST_RUN = 64
+# Marks a window that a single sender has met more than once.
+FREQUENT = -1
+LEVEL_SCHEMA = f"{PARCEL_SCHEMA}, survivors long, doc long, variant long, spans array<array<int>>"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, max_length: int | None = None) -> DataFrame:
@@ -92,25 +107,26 @@ def _levels(texts: DataFrame, window: int, max_length: int | None) -> Iterator[D
     spark = texts.sparkSession
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     survivors = text_bytes // TYPICAL_WORD_BYTES
-    route = Route(spark, OCCURRENCE, bucket_count(spark, survivors))
+    buckets = bucket_count(spark, survivors)
+    route, home = Route(spark, OCCURRENCE, buckets), RunRoute(spark, buckets)
     # Sorted input gives a retried task the same chunks, and so the same parcels.
     ordered = spread(texts).sortWithinPartitions("doc", "variant")
     seed = partial(_seed_windows, route, window)
     candidates, previous = ordered.mapInArrow(seed, PARCEL_SCHEMA), None
 
     for length, doubled in pairwise(level_lengths(window)):
-        onward = Route(spark, OCCURRENCE, bucket_count(spark, survivors))
+        onward = RunRoute(spark, bucket_count(spark, survivors))
         last = max_length is not None and doubled > max_length
-        level = _Level(length, None if last else doubled, window, route, onward)
+        level = _Level(length, None if last else doubled, window, home, onward)
         repeats = route.process(candidates, level.keep_repeats, PARCEL_SCHEMA)
-        extended = route.process(repeats, level.extend, LEVEL_SCHEMA)
-        stored = Checkpoint(extended, survivors=F.sum("size"))
+        extended = home.process(repeats, level.extend, LEVEL_SCHEMA)
+        stored = Checkpoint(extended, survivors=F.sum("survivors"))
         if previous:
             previous.discard()
         survivors, route, previous = stored.measured["survivors"], onward, stored
         candidates = stored.rows.where("parcel IS NOT NULL").select("bucket", "parcel")
         if length >= window or not survivors:
-            found = stored.rows.where("parcel IS NULL").select("doc", "variant", "spans")
+            found = stored.rows.where("doc IS NOT NULL").select("doc", "variant", "spans")
             yield materialize(found.withColumn("length", F.lit(length).cast("long")))
         if not survivors:
             stored.discard()
@@ -146,38 +162,60 @@ class _Level:
     length: int
     doubled: int | None
     window: int
-    route: Route
+    home: Route
     onward: Route
 
     def keep_repeats(self, candidates: Records) -> pa.Table:
+        # Equal windows all get the smallest of their anchors: one row's number, or FREQUENT.
+        candidates["anchor"] = np.arange(len(candidates["key"]), dtype=np.int32)
+        candidates["anchor"][candidates["state"] != ALONE] = FREQUENT
         repeats = repeats_among(candidates)
-        repeats["check"][:] = 0
-        homes = self.route.bucket_of(combine(repeats["doc"], repeats["variant"]))
-        return self.route.send(repeats, homes)
+        candidates.clear()
+        self._rename(repeats, repeats.pop("anchor"))
+        homes = self.home.bucket_of(combine(repeats["doc"], repeats["variant"]))
+        return self.home.send(repeats, homes)
 
     def extend(self, repeats: Records) -> pa.Table:
-        """Rows of two kinds: parcels of the next level's candidates, and findings per document."""
-        owners = pa.array(combine(repeats["doc"], repeats["variant"])).dictionary_encode().indices
-        places = owners.to_numpy().astype(np.int64) << 32 | repeats["position"]
-        order = np.argsort(places)
-        order = order[run_starts(places[order])]
-        repeats, places = take(repeats, order), places[order]
-        rows = [self._candidates(repeats, places), self._findings(repeats, places)]
-        return pa.concat_tables(rows, promote_options="default")
-
-    def _candidates(self, repeats: Records, places: np.ndarray) -> pa.Table:
+        """Rows of three kinds: parcels of new candidates, their number, findings per document."""
+        places = _sort_by_place(repeats)
+        findings, candidates = self._findings(repeats, places), self._candidates(repeats, places)
+        repeats.clear()
+        parcels = send_occurrences(self.onward, candidates, together=LONGEST_RUN)
+        survivors = pa.table({"survivors": [len(candidates["key"])]})
+        return pa.concat_tables([parcels, survivors, findings], promote_options="default")
+
+    def _rename(self, repeats: Records, groups: np.ndarray) -> None:
+        """Name each group after its first window: the end as ``key``, the document as ``check``.
+
+        A frequent window is spread over several buckets, which could not agree on the first. Its
+        name stays a hash, which also keeps the windows of a common passage out of one bucket.
+        """
+        keys, checks, frequent = repeats["key"], repeats["check"], groups == FREQUENT
+        firsts = np.flatnonzero(~frequent & (repeats["state"] == FIRST))
+        first_of_group = np.zeros(groups.max(initial=0) + 1, np.int32)
+        first_of_group[groups[firsts]] = firsts
+        sources = first_of_group[groups[~frequent]]
+        keys[~frequent] = repeats["position"][sources] + self.length
+        checks[~frequent] = repeats["doc"][sources] ^ repeats["variant"][sources]
+        if self.length > next(level_lengths(self.window)):
+            keys[frequent] = combine(keys[frequent], checks[frequent])
+        checks[frequent] = 0
+
+    def _candidates(self, repeats: Records, places: np.ndarray) -> Records:
         heads = tails = np.arange(0)
         if self.doubled:
             # A longer window needs all of the shorter ones within it to repeat.
             step = self.doubled - self.length
             heads = np.flatnonzero(places[step:] - places[:-step] == step)
             tails = heads + step
-        names = repeats["key"]
+        keys, checks = repeats["key"], repeats["check"]
         windows = {name: repeats[name][heads] for name in ("doc", "variant", "position")}
-        windows["key"] = combine(names[heads], names[tails])
+        # The link is constant along a copied passage, so consecutive names stay consecutive.
+        links = combine(checks[heads], combine(checks[tails], keys[tails] - keys[heads]))
+        windows["key"], windows["check"] = keys[heads] + links, checks[heads]
         if self.doubled == self.window:
-            windows["check"] = names[heads]
-        return send_occurrences(self.onward, windows)
+            windows["check"] = combine(checks[heads], links)
+        return windows
 
     def _findings(self, repeats: Records, places: np.ndarray) -> pa.Table:
         firsts = run_starts(places >> 32) if self.length >= self.window else np.arange(0)
@@ -188,6 +226,16 @@ class _Level:
         return pa.table({**owners, "spans": spans})
 
 
+def _sort_by_place(repeats: Records) -> np.ndarray:
+    """Order the records by document and position, one for each place, and return the places."""
+    owners = pa.array(combine(repeats["doc"], repeats["variant"])).dictionary_encode().indices
+    places = owners.to_numpy().astype(np.int64) << 32 | repeats["position"]
+    order = np.argsort(places)
+    order = order[run_starts(places[order])]
+    repeats.update(take(repeats, order))
+    return places[order]
+
+
 def _merged_spans(places: np.ndarray, length: int, documents: int) -> pa.Array:
     """Per document, the ranges covered by windows at the sorted places (document, position)."""
     apart = np.ones(len(places) + 1, bool)

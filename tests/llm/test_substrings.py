@@ -2,11 +2,15 @@ import hashlib
 from collections import Counter
 from itertools import islice
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatlens.llm import queries
+from beatlens.llm import queries, substrings
+from beatlens.llm.occurrences import OCCURRENCE, RunRoute
+from beatlens.llm.parcels import BUCKET_SETTING
 from beatlens.llm.substrings import level_lengths, remove_repeats
+from beatlens.runtime import Checkpoint
 from tests.llm.corpus import (
     DOCUMENT_SCHEMA,
     ODD_TEXTS,
@@ -87,6 +91,63 @@ def test_odd_ids_and_clashing_columns(spark):
     assert sorted(row.n_words for row in result) == [3, 4, 4, 4, 6]
 
 
+@pytest.fixture
+def sent(monkeypatch) -> list[dict]:
+    """For each level, the records and bytes that it hands to the next one's shuffle."""
+    levels = []
+
+    def measured(rows, **measures):
+        sizes = {"records": F.sum("size"), "bytes": F.sum(F.length("parcel"))}
+        stored = Checkpoint(rows, **measures, **sizes)
+        levels.append(stored.measured)
+        return stored
+
+    monkeypatch.setattr(substrings, "Checkpoint", measured)
+    return levels
+
+
+def test_a_copied_passage_is_shuffled_as_runs(spark, rng, settings, sent):
+    settings({BUCKET_SETTING: "100000"})
+    passage = prose(rng, 20_000)
+    docs = documents(spark, [passage, f"{prose(rng, 7)} {passage}"])
+    rows = in_id_order(remove_repeats(docs, max_length=80))
+    assert [(row.n_removed, row.longest_repeat) for row in rows] == [(0, 80), (20_000, 80)]
+    assert len(sent) == 5
+    for level in sent[1:-1]:
+        assert level["records"] < 1_000
+        assert level["bytes"] < 40_000
+
+
+def test_runs_arrive_as_the_occurrences_that_were_sent(spark):
+    records = {name: np.zeros(24, kind) for name, kind in OCCURRENCE.items()}
+    records["key"] = np.arange(-2, 22).astype(np.uint64)
+    records["position"] = np.arange(24, dtype=np.int32)
+    for at, column in enumerate(records.values(), 1):
+        column[3 * at :] += 1
+    route = RunRoute(spark, 2)
+    parcels = route.send(records, np.arange(24) // 21)
+    assert parcels["size"].to_pylist() == [7, 1]
+    np.testing.assert_equal(route.receive(parcels), records)
+
+
+@pytest.mark.parametrize("unique_ids", [True, False])
+def test_rare_and_common_passages_among_odd_rows_match_brute_force(spark, rng, crowded, unique_ids):
+    source, common = prose(rng, 300).split(), prose(rng, 45)
+    texts = ["a " * 90 + " ".join(source), *ODD_TEXTS]
+    for _ in range(25):
+        quotes = (source[at : at + rng.randrange(3, 50)] for at in rng.sample(range(300), 2))
+        texts.append(" ".join([*map(" ".join, quotes), mutated(rng, common, rng.randrange(2))]))
+    texts.append(texts[-1])
+    ids = [*range(len(texts) - 1), None]
+    rows = list(zip(ids, texts))
+    rows += [] if unique_ids else rows[::3]
+    result = remove_repeats(spark.createDataFrame(rows, DOCUMENT_SCHEMA)).collect()
+    expected = dict(zip(ids, zip(kept_words(texts, 20), longest_repeats(texts, 20))))
+    assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
+    for row in result:
+        assert (words(row.text), row.longest_repeat) == expected[row.doc_id]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
